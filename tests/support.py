@@ -1,9 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -73,16 +74,61 @@ def column(rows: DataFrame, name: str, order: str = "seq") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, keys: Sequence[str]) -> None:
-    """Check column names, types and all values. Doubles may differ by one part in 10^9, or by 10^-9 near zero."""
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, keys: Sequence[str] = ()) -> None:
+    """Check column names, types and all values. Doubles may differ by one part in 10^9, or by 10^-9 near zero.
+
+    Rows are matched by ``keys``, by default all the columns that aren't doubles.
+    """
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
+    doubles = [field.name for field in actual.schema if field.type == pa.float64()]
+    keys = list(keys) or [name for name in actual.column_names if name not in doubles]
     actual, expected = (rows.sort_by([(key, "ascending") for key in keys]) for rows in (actual, expected))
     for name in actual.column_names:
         left, right = (rows[name].to_numpy() for rows in (actual, expected))
-        is_null = expected[name].is_null().to_numpy()
-        equal = np.isclose(left, right, rtol=1e-9, atol=1e-9) if actual[name].type == pa.float64() else left == right
-        wrong = np.flatnonzero(np.where(is_null, actual[name].is_valid().to_numpy(), ~equal))
-        examples = [(actual.select(list(keys)).slice(row, 1).to_pylist(), left[row], right[row]) for row in wrong[:3]]
+        equal = np.isclose(left, right, rtol=1e-9, atol=1e-9) if name in doubles else left == right
+        wrong = np.flatnonzero(np.where(expected[name].is_null(), actual[name].is_valid(), ~equal))
+        examples = [(actual.select(keys).slice(row, 1).to_pylist(), left[row], right[row]) for row in wrong[:3]]
         assert not examples, f"{name} differs in {len(wrong)} rows, such as {examples}"
+
+
+def macro_f1(truths: Sequence, picks: Sequence) -> float:
+    """Macro-F1 by its definition."""
+    truths, picks = np.asarray(truths), np.asarray(picks)
+    matches = [(truths == label, picks == label) for label in {*truths, *picks}]
+    return np.mean([2 * np.sum(true & picked) / (np.sum(true) + np.sum(picked)) for true, picked in matches])
+
+
+def csv_lines(folder: Path) -> list[str]:
+    """The sorted lines of all the CSV files in a folder."""
+    return sorted(line for part in folder.glob("*.csv") for line in part.read_text(encoding="utf-8").splitlines())
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """Every file under a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def softmax_optimum(inputs: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The second-level model's probabilities, found by Newton's method. Rows whose code is NaN aren't learned from."""
+    known = ~np.isnan(codes)
+    seen = np.unique(codes[known]).astype(int)
+    design = np.column_stack([inputs, np.ones(len(inputs))])
+    rows, truth = design[known], codes[known, None] == seen
+    penalty = np.tile([1.0] * inputs.shape[1] + [0.0], len(seen))
+    weights = np.zeros(len(penalty))
+    for _ in range(30):
+        odds = np.exp(design @ weights.reshape(len(seen), -1).T)
+        chances = odds / odds.sum(axis=1, keepdims=True)
+        slope = 0.5 * ((chances[known] - truth).T @ rows).ravel() + penalty * weights
+        bends = (np.kron(np.diag(p) - np.outer(p, p), np.outer(row, row)) for p, row in zip(chances[known], rows))
+        weights -= np.linalg.lstsq(0.5 * sum(bends) + np.diag(penalty), slope)[0]
+    return chances @ np.eye(3)[seen]

@@ -11,6 +11,7 @@ TEST = "test"
 # The vessel comes first because Spark sorts fastest on a selective leading key.
 VESSEL = ("vessel_id",)
 VESSEL_IN_SPLIT = ("vessel_id", "split")
+LABELLED_TRACK = ("split", "vessel_id", "label")
 
 # What puts a track in order: the place in the delivered table, or the vessel's clock in the live feed.
 TABLE_ORDER = ("seq",)

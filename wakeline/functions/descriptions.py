@@ -4,10 +4,14 @@ One sort of a list yields its mode, quantiles and extremes, and its deviations f
 aggregate can give. Spark's ``mode`` and ``percentile`` would each build a hash map per measure and track instead.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from wakeline.functions.batched import batched_function
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p25": 0.25, "median": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 
@@ -16,10 +20,10 @@ DESCRIPTION_FIELDS = ("n", "min", "max", "mean", "mode", "m2", "m3", "m4", "mad"
 PLACE_FIELDS = ("modal_x", "modal_y", "modal_count", "distinct_stops")
 
 
-def describe_values(values: Column, trim: int = 0) -> Column:
-    """A struct of ``DESCRIPTION_FIELDS`` for a list of finite doubles, less its ``trim`` lowest and highest.
+def describe_values(columns: Sequence[str], trim: int = 0) -> dict[str, Column]:
+    """For each column of lists of finite doubles, a struct of ``DESCRIPTION_FIELDS``.
 
-    The struct is null if no value is left.
+    The ``trim`` lowest and highest values of a list are left out. The struct is null if none remains.
     """
 
     def describe(lists: pa.Array) -> pa.Array:
@@ -28,16 +32,17 @@ def describe_values(values: Column, trim: int = 0) -> Column:
         ordered, sizes = _sort_each(kept.flatten().to_numpy(), kept.value_lengths().to_numpy(), trim)
         return _as_structs(_describe_sorted(ordered, sizes), filled)
 
-    return F.arrow_udf(describe, _doubles(DESCRIPTION_FIELDS))(values)
+    function = batched_function(describe, _doubles(DESCRIPTION_FIELDS))
+    return {column: function(column) for column in columns}
 
 
-def describe_places(x: Column, y: Column, stopped: Column) -> Column:
-    """A struct of ``PLACE_FIELDS`` for three aligned lists without nulls; null if they are empty."""
-    return F.arrow_udf(_describe_places, _doubles(PLACE_FIELDS))(x, y, stopped)
+def describe_places(x: str, y: str, stopped: str) -> Column:
+    """A struct of ``PLACE_FIELDS`` for three columns of aligned lists without nulls; null if they are empty."""
+    return batched_function(_describe_places, _doubles(PLACE_FIELDS))(x, y, stopped)
 
 
-def _doubles(names: tuple[str, ...]) -> str:
-    return ", ".join(f"{name} double" for name in names)
+def _doubles(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, DoubleType()) for name in names])
 
 
 def _describe_sorted(ordered: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:

@@ -24,18 +24,6 @@ def total(values: Sequence[Column]) -> Column:
     return reduce(add, values)
 
 
-def median_of_five(values: Sequence[Column]) -> Column:
-    """The middle of five values, found by comparisons alone; null if any is null.
-
-    The lowest and the highest of the first four cannot be the median, which leaves a median of three.
-    """
-    a, b, c, d, e = values
-    second = F.greatest(F.least(a, b), F.least(c, d))
-    third = F.least(F.greatest(a, b), F.greatest(c, d))
-    middle = F.greatest(F.least(second, third), F.least(F.greatest(second, third), e))
-    return F.when(total(values).isNotNull(), middle)
-
-
 def first_highest(values: Sequence[Column], tolerance: float = 0.0) -> Column:
     """The index of the highest value. Values within ``tolerance`` of it tie, and the first one wins."""
     highest = F.greatest(*values)

@@ -11,19 +11,28 @@ DAYTIME_HOURS = (5, 19)
 
 SECONDS_PER_HOUR = 3600
 
-_REPORT_TIME_SHAPE = r"\A[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _FIRST_MIDNIGHT = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
-def parse_report_time(text: Column, year: int = DEFAULT_YEAR) -> Column:
-    """Read exactly ``MMdd HH:mm:ss``. Any other text, or an impossible date or time, gives null."""
-    iso_text = F.concat(F.lit(f"{year:04d}-"), text.substr(1, 2), F.lit("-"), text.substr(3, 11))
-    return F.when(text.rlike(_REPORT_TIME_SHAPE), iso_text.try_cast("timestamp_ntz"))
+def parse_report_time(column: str, year: int = DEFAULT_YEAR) -> Column:
+    """Read a column's text as exactly ``MMdd HH:mm:ss``. Any other text, or an impossible date or time, gives null.
+
+    The cast alone would also take short fields, padding, fractions and zones. Pinning the length, two separators and
+    the last digit rules those out, at a fraction of the cost of a regular expression.
+    """
+    return F.expr(f"""
+        IF(octet_length({column}) = 13 AND substr({column}, 5, 1) = ' ' AND substr({column}, 11, 1) = ':'
+                AND substr({column}, 13) >= '0' AND substr({column}, 13) <= '9',
+            try_cast(concat('{year:04d}-', substr({column}, 1, 2), '-', substr({column}, 3)) AS timestamp_ntz), NULL)
+    """)
 
 
 def elapsed_seconds(start: Column, end: Column) -> Column:
-    """Seconds from ``start`` to ``end``, negative if time runs backwards."""
-    return F.timestamp_diff("MICROSECOND", start, end) / 1e6
+    """Seconds from ``start`` to ``end``, negative if time runs backwards.
+
+    ``timestamp_diff`` would pass through the session's time zone, and stumble over its daylight-saving gaps.
+    """
+    return (end - start).cast("decimal(18, 6)").cast("double")
 
 
 def per_hour(change: Column, seconds: Column) -> Column:
@@ -38,7 +47,7 @@ def is_daytime(time: Column, hours: tuple[int, int] = DAYTIME_HOURS) -> Column:
 
 def slot_number(time: Column, seconds: int) -> Column:
     """The number of the slot that holds the time, with slots of ``seconds`` counted from a midnight."""
-    return F.call_function("div", F.timestamp_diff("SECOND", F.expr(_FIRST_MIDNIGHT), time), F.lit(seconds))
+    return F.call_function("div", (time - F.expr(_FIRST_MIDNIGHT)).cast("bigint"), F.lit(seconds))
 
 
 def slot_start(slot: Column, seconds: int) -> Column:

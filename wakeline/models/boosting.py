@@ -5,6 +5,7 @@ The held-out fold both picks the boosting round and is scored with it, so held-o
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,21 +13,24 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
+from wakeline.functions.batched import batched_function
 from wakeline.functions.gear import CLASSES, score_columns
 from wakeline.models.matrix import BIN_COUNT, TrainingSet, as_lists, as_matrix
-from wakeline.models.trees import LEAF, BoostedModel, Tree, read_trees
+from wakeline.models.trees import BoostedModel, Tree, read_trees
 from wakeline.operators.evaluation import confusion_counts, macro_f1, stop_early
-from wakeline.operators.features import feature_array
+from wakeline.operators.features import pack_features
 from wakeline.sources.tables import small_table
 from wakeline.sources.workspace import cut_lineage
 
 # What early stopping can follow, as SQL in which higher is better.
 _GOALS = {"macro_f1": "macro_f1", "log_loss": "-log_loss"}
 
-TREE_SCHEMA = (
-    "fold int, normalised boolean, round_no int, class_code int, feature array<int>, value array<double>, right array<int>"
-)
+MODEL_SCHEMA = """
+    fold int, normalised boolean, features array<string>,
+    rounds array<array<struct<feature: array<int>, value: array<double>, right: array<int>>>>
+"""
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,10 @@ class BoostingSettings:
     goal: str = "macro_f1"
     seed: int = 2019
 
+    def __post_init__(self) -> None:
+        if min(self.round_limit, self.patience) < 1 or self.goal not in _GOALS:
+            raise ValueError(f"Boosting needs a round limit and patience of at least 1, and a goal in {list(_GOALS)}")
+
     def limited_to(self, round_limit: int | None) -> "BoostingSettings":
         """The settings for a shorter run, with a patience of at most half the new limit. None changes nothing."""
         if round_limit is None:
@@ -56,7 +64,7 @@ class BoostingSettings:
 
 
 ONE_AGAINST_REST = BoostingSettings(
-    max_depth=5, learning_rate=0.09, round_limit=10_000, patience=600, feature_share=0.5, balanced=True
+    max_depth=4, learning_rate=0.09, round_limit=10_000, patience=600, feature_share=0.5, balanced=True
 )
 SHALLOW = BoostingSettings(
     max_depth=5, learning_rate=0.1, round_limit=2000, patience=200, normalised=True, goal="log_loss"
@@ -94,12 +102,12 @@ class FoldModels:
                 sums[scored] += model.scores(features[scored])
             return as_lists(sums / np.where(fold_of_row < 0, len(models), 1)[:, None])
 
-        scored = rows.withColumn("values", F.arrow_udf(score, "array<double>")("values", "fold"))
+        scored = rows.withColumn("values", batched_function(score, ArrayType(DoubleType()))("values", "fold"))
         return scored.select("*", *score_columns(F.col("values"))).drop("values")
 
     def score_features(self, table: DataFrame, carried: Sequence[str]) -> DataFrame:
         """The ``carried`` columns of a feature table, with the mean scores of all models."""
-        rows = table.selectExpr(*carried, f"{feature_array(self.features)} AS values", "int(NULL) AS fold")
+        rows = pack_features(table, carried, self.features).withColumn("fold", F.lit(None).cast("int"))
         return self.score_matrix(rows).drop("fold")
 
     def with_best_round(self, rows: DataFrame) -> DataFrame:
@@ -107,24 +115,23 @@ class FoldModels:
         cases = " ".join(f"WHEN {fold} THEN {len(model.rounds)}" for fold, model in self.models.items())
         return rows.withColumn("best_round", F.expr(f"CASE fold {cases} END"))
 
-    def tree_table(self, spark: SparkSession) -> DataFrame:
-        """One row of ``TREE_SCHEMA`` per tree. The settings bound its size, whatever that of the data."""
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row of ``MODEL_SCHEMA`` per fold. The settings bound its size, whatever that of the data."""
         rows = [
-            (fold, model.normalised, round_no, code, tree.feature, tree.value, tree.right)
+            (fold, model.normalised, list(self.features), [[vars(tree) for tree in trees] for trees in model.rounds])
             for fold, model in self.models.items()
-            for round_no, trees in enumerate(model.rounds, start=1)
-            for code, tree in enumerate(trees)
         ]
-        return small_table(spark, rows, TREE_SCHEMA)
+        return small_table(spark, rows, MODEL_SCHEMA)
 
     def split_counts(self, spark: SparkSession) -> DataFrame:
         """One row per fold and feature: the nodes that test it, their total over the folds, and the rank of that."""
-        tested = self.tree_table(spark).select("fold", F.explode("feature").alias("place")).where(f"place != {LEAF}")
+        table = self.as_table(spark)
+        tested = table.selectExpr("fold", "explode(flatten(flatten(rounds).feature)) AS place")
         counts = tested.groupBy("fold", "place").agg(F.count("*").alias("splits"))
-        cells = [(fold, place, name) for fold in self.models for place, name in enumerate(self.features)]
-        splits = small_table(spark, cells, "fold int, place int, feature string").join(counts, ["fold", "place"], "left")
         return (
-            splits.fillna({"splits": 0})
+            table.select("fold", F.posexplode("features").alias("place", "feature"))
+            .join(counts, ["fold", "place"], "left")
+            .fillna({"splits": 0})
             .withColumn("total_splits", F.sum("splits").over(Window.partitionBy("feature")))
             .withColumn("importance_rank", F.rank().over(Window.partitionBy("fold").orderBy(F.desc("total_splits"))))
             .drop("place")
@@ -134,9 +141,7 @@ class FoldModels:
 def fit_folds(training: TrainingSet, settings: BoostingSettings) -> tuple[FoldModels, DataFrame]:
     """Fit every fold. Returns the models, and their held-out measures per fold and boosting round."""
     fits = training.in_parallel(lambda fold: fit_fold(training, fold, settings), range(training.fold_count))
-    curve = fits[0].curve
-    for fit in fits[1:]:
-        curve = curve.unionByName(fit.curve)
+    curve = reduce(DataFrame.unionByName, (fit.curve for fit in fits))
     return FoldModels({fit.fold: fit.model for fit in fits}, training.features), curve
 
 

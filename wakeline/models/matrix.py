@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.gear import class_code
-from wakeline.operators.features import feature_array
+from wakeline.operators.features import FEATURES
 from wakeline.operators.folds import FOLD_COUNT, with_folds
 from wakeline.sources.workspace import cut_lineage
 
@@ -40,14 +40,15 @@ class Matrix:
 
     @classmethod
     def of(
-        cls, table: DataFrame, features: Sequence[str], stratified: bool = True, fold_count: int = FOLD_COUNT
+        cls, packed: DataFrame, features: Sequence[str], stratified: bool = True, fold_count: int = FOLD_COUNT
     ) -> "Matrix":
-        """Deal the labelled tracks of a stored feature table into folds."""
-        rows = table.select(*IDENTITY[:3], class_code(F.col("label")).alias("class_code"), F.expr(feature_array(features)).alias("values"))
-        rows = cut_lineage(rows)
-        has_class = F.col("class_code").isNotNull()
-        labelled = with_folds(rows.where(has_class), ["class_code"] if stratified else [], fold_count)
-        return cls(labelled.unionByName(rows.where(~has_class), allowMissingColumns=True), features, fold_count)
+        """Take the named features from a stored table that has all ``FEATURES`` packed, and deal it into folds."""
+        places = ", ".join(str(FEATURES.index(name)) for name in features)
+        chosen = F.expr(f"transform(array({places}), place -> values[place])")
+        rows = packed.withColumns({"values": chosen, "class_code": class_code(F.col("label"))})
+        labelled = with_folds(rows.where("class_code IS NOT NULL"), ["class_code"] if stratified else [], fold_count)
+        dealt = labelled.unionByName(rows.where("class_code IS NULL"), allowMissingColumns=True)
+        return cls(cut_lineage(dealt), features, fold_count)
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,7 @@ class TrainingSet:
 def _bin_edges(labelled: DataFrame) -> np.ndarray:
     shares = [step / BIN_COUNT for step in range(1, BIN_COUNT)]
     values = labelled.select(F.posexplode("values").alias("place", "value"))
-    quantiles = values.groupBy("place").agg(F.percentile_approx("value", shares)).collect()
+    quantiles = values.groupBy("place").agg(F.percentile_approx("value", shares, 10 * BIN_COUNT)).collect()
     return np.array([edges for _, edges in sorted(quantiles)])
 
 

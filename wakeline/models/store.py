@@ -1,93 +1,26 @@
-"""A cross-validation kept in a folder, so that it can be resumed after a stop and its models applied later."""
-
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from itertools import batched, groupby
-from operator import itemgetter
+"""Saved fold models: one small Parquet table that holds the trees, up to the best boosting round, and the features."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from wakeline.functions.gear import CLASSES
-from wakeline.models.boosting import TREE_SCHEMA, BoostingSettings, FoldModels, fit_fold
-from wakeline.models.matrix import Matrix, TrainingSet
+from wakeline.models.boosting import MODEL_SCHEMA, FoldModels
 from wakeline.models.trees import BoostedModel, Tree
-from wakeline.sources.tables import complete_tables, small_table, write_table
-
-_PLAN_SCHEMA = "features array<string>, fold_count int, settings string"
-
-
-@dataclass(frozen=True)
-class ModelStore:
-    """The folder holds the ``matrix`` with its folds, the ``plan`` with the feature list, and a subfolder per fold.
-
-    A fold's ``trees`` end at its best boosting round. Its held-out ``scores`` are written last and mark it finished.
-    """
-
-    spark: SparkSession
-    path: str
-
-    def train(
-        self, build_matrix: Callable[[], Matrix], settings: BoostingSettings, folds: Iterable[int] | None = None
-    ) -> list[int]:
-        """Fit those of the ``folds``, by default all, that aren't finished yet, and return their numbers.
-
-        ``build_matrix`` is only called by the first run. Later runs must use the same settings.
-        """
-        matrix = self._prepare(build_matrix, settings)
-        finished = self.finished_folds()
-        pending = [fold for fold in (range(matrix.fold_count) if folds is None else folds) if fold not in finished]
-        if not pending:
-            return pending
-        attempt = 1 + (self.held_out_scores().agg(F.max("attempt")).first()[0] or 0) if finished else 1
-        training = TrainingSet.of(matrix)
-
-        def finish(fold: int) -> None:
-            fit = fit_fold(training, fold, settings)
-            models = FoldModels({fold: fit.model}, matrix.features)
-            scores = models.with_best_round(models.score_matrix(matrix.rows.where(f"fold = {fold}")))
-            write_table(models.tree_table(self.spark), f"{self.path}/fold-{fold}/trees")
-            write_table(fit.curve, f"{self.path}/fold-{fold}/curve")
-            write_table(scores.withColumn("attempt", F.lit(attempt)), f"{self.path}/fold-{fold}/scores")
-
-        training.in_parallel(finish, pending)
-        return pending
-
-    def finished_folds(self) -> list[int]:
-        """The folds whose scores were written completely."""
-        paths = complete_tables(self.spark, f"{self.path}/fold-*/scores")
-        return sorted(int(path.removesuffix("/scores").rpartition("-")[2]) for path in paths)
+from wakeline.sources.tables import complete_tables, write_table
 
-    def held_out_scores(self) -> DataFrame:
-        """The scores of the finished folds' tracks, with ``best_round`` and the ``attempt`` that fitted the fold."""
-        return self.spark.read.parquet(*(f"{self.path}/fold-{fold}/scores" for fold in self.finished_folds()))
 
-    def load_models(self) -> FoldModels:
-        """The models and their feature list. All folds must be finished."""
-        plan, folds = self._read_plan(), self.finished_folds()
-        if plan is None or len(folds) < plan.fold_count:
-            raise ValueError(f"The training in {self.path} isn't finished")
-        table = self.spark.read.schema(TREE_SCHEMA).parquet(*(f"{self.path}/fold-{fold}/trees" for fold in folds))
-        rows = sorted(table.collect(), key=itemgetter("fold", "round_no", "class_code"))
-        models = {}
-        for (fold, normalised), saved in groupby(rows, itemgetter("fold", "normalised")):
-            trees = [Tree(np.array(row.feature), np.array(row.value), np.array(row.right)) for row in saved]
-            models[fold] = BoostedModel(list(batched(trees, len(CLASSES))), normalised)
-        return FoldModels(models, plan.features)
+def save_models(spark: SparkSession, models: FoldModels, path: str) -> None:
+    """Write the models in place of any earlier ones."""
+    write_table(models.as_table(spark), path)
 
-    def _read_plan(self):
-        paths = complete_tables(self.spark, f"{self.path}/plan")
-        return self.spark.read.schema(_PLAN_SCHEMA).parquet(*paths).first() if paths else None
 
-    def _prepare(self, build_matrix: Callable[[], Matrix], settings: BoostingSettings) -> Matrix:
-        plan = self._read_plan()
-        if plan is None:
-            matrix = build_matrix()
-            rows = write_table(matrix.rows, f"{self.path}/matrix")
-            new_plan = [(list(matrix.features), matrix.fold_count, repr(settings))]
-            write_table(small_table(self.spark, new_plan, _PLAN_SCHEMA), f"{self.path}/plan")
-            return Matrix(rows, matrix.features, matrix.fold_count)
-        if plan.settings != repr(settings):
-            raise ValueError(f"The training in {self.path} was begun with other settings: {plan.settings}")
-        return Matrix(self.spark.read.parquet(f"{self.path}/matrix"), plan.features, plan.fold_count)
+def load_models(spark: SparkSession, path: str) -> FoldModels:
+    """Read the models saved in a folder, or in all folders that match a glob pattern."""
+    folders = complete_tables(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"No complete models in {path}")
+    saved = sorted(spark.read.schema(MODEL_SCHEMA).parquet(*folders).collect())
+    models = {
+        row.fold: BoostedModel([[Tree(*map(np.array, tree)) for tree in trees] for trees in row.rounds], row.normalised)
+        for row in saved
+    }
+    return FoldModels(models, saved[0].features)

@@ -41,7 +41,7 @@ def clean_reports(
     def clean(rows: DataFrame, window: WindowSpec) -> DataFrame:
         if "label" in rows.columns:
             whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            rows = rows.withColumn("opening_label", F.when(F.col("pos") <= 1, F.first("label").over(whole)))
+            rows = rows.withColumn("opening_label", F.first("label").over(whole))
         thinned = smoother.apply(rows, window).where(rules.thinning.keeps(F.col("pos"), F.col("track_points")))
         return add_steps(thinned, window)
 

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.columns import COORDINATES, MOTION
+from wakeline.columns import COORDINATES, MEASURES, MOTION
 from wakeline.functions.speeds import BAND_COUNTS, BAND_SHARES, count_bands, count_stops
 from wakeline.operators import profiles
 from wakeline.operators.points import RATIOS, with_ratios
+from wakeline.operators.steps import DIFFS
 from wakeline.operators.summaries import Statistic, statistics, summarise
 from wakeline.operators.tracks import Tracks
 
@@ -86,20 +87,27 @@ def track_features(clean: Tracks, names: Sequence[str] = FEATURES) -> DataFrame:
         *count_bands(),
         *profiles.daytime_averages(),
     ]
-    summary = summarise(clean.with_long_staged().transform(with_ratios), _STATISTICS, aggregates, places=True)
+    inputs = [*clean.keys, *(["opening_label", "pos"] if labels else []), "ts", *MEASURES, *DIFFS, "implied_speed"]
+    points = clean.select(*inputs).with_long_staged().transform(with_ratios)
+    summary = summarise(points, _STATISTICS, aggregates, places=True)
     derived = profiles.with_formulas(summary, profiles.BOUNDING_BOX | profiles.SPEED_SHARES | profiles.crosses())
     return derived.selectExpr(*clean.keys, *labels, *(f"coalesce(double({name}), 0D) AS {name}" for name in names))
 
 
-def feature_array(names: Sequence[str]) -> str:
-    """SQL for the named features as one array."""
-    return f"CAST(array({', '.join(names)}) AS array<double>)"
+def pack_features(table: DataFrame, carried: Sequence[str], names: Sequence[str] = FEATURES) -> DataFrame:
+    """The ``carried`` columns, and the named features as the array ``values``, which keeps later plans narrow."""
+    return table.selectExpr(*carried, f"array({', '.join(names)}) AS values")
+
+
+def unpack_features(packed: DataFrame, carried: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The ``carried`` columns, and a column for each named feature of a table that has all ``FEATURES`` packed."""
+    return packed.selectExpr(*carried, *(f"values[{FEATURES.index(name)}] AS {name}" for name in names))
 
 
 def one_row_per_feature(table: DataFrame, carried: Sequence[str], names: Sequence[str] = FEATURES) -> DataFrame:
-    """Turn a feature table on its side: the ``carried`` columns, ``feature``, ``feature_no`` from 1, ``feature_value``."""
+    """Turn a feature table on its side: the ``carried`` columns, ``feature``, ``feature_no`` and ``feature_value``."""
     listed = ", ".join(f"'{name}'" for name in names)
-    values = table.selectExpr(*carried, f"posexplode({feature_array(names)}) AS (place, feature_value)")
-    return values.selectExpr(
-        *carried, f"string(array({listed})[place]) AS feature", "place + 1 AS feature_no", "feature_value"
+    cells = pack_features(table, carried, names).selectExpr(*carried, "posexplode(values) AS (place, value)")
+    return cells.selectExpr(
+        *carried, f"string(array({listed})[place]) AS feature", "place + 1 AS feature_no", "double(value) AS feature_value"
     )

@@ -31,7 +31,7 @@ def with_finite_measures(reports: DataFrame) -> DataFrame:
 
 def with_time(reports: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Add ``ts``, the parsed ``report_time``."""
-    return reports.withColumn("ts", parse_report_time(F.col("report_time"), year))
+    return reports.withColumn("ts", parse_report_time("report_time", year))
 
 
 def with_time_parts(points: DataFrame) -> DataFrame:

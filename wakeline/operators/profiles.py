@@ -87,8 +87,7 @@ def absolute_averages() -> list[Column]:
 def interval_profile(tracks: Tracks) -> DataFrame:
     """Count each track's forward, backward and zero intervals, and give their median and longest absolute length."""
     seconds = F.col("seconds")
-    gaps = with_changes(tracks).transform(lambda rows: rows.withColumn("gap", F.abs(seconds)))
-    gaps = gaps.transform(lambda rows: rows.select(*tracks.keys, "seconds", "gap")).with_long_staged()
+    gaps = with_changes(tracks).select(*tracks.keys, "seconds", "abs(seconds) AS gap").with_long_staged()
     directions = {"rising": seconds > 0, "falling": seconds < 0, "same_time": seconds == 0}
     counts = [F.count_if(holds).alias(name) for name, holds in directions.items()]
     summary = summarise(gaps, statistics(["gap"], ("median", "max")), counts)

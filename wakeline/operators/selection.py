@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline.columns import TEST, TRAIN
 from wakeline.functions.gear import CLASSES, class_code
-from wakeline.operators.features import FEATURES, feature_array, one_row_per_feature
+from wakeline.operators.features import FEATURES, one_row_per_feature
 
 # The correlation from which a feature is a copy of another, leaving room for rounding.
 COPY_CORRELATION = 1 - 1e-10
@@ -27,12 +27,12 @@ class Verdict(NamedTuple):
     duplicate_of: str | None = None
 
 
-def correlation_matrix(table: DataFrame, names: Sequence[str] = FEATURES) -> np.ndarray:
-    """Pearson correlations of the features, NaN where either is constant. Its size doesn't grow with the table."""
+def correlation_matrix(packed: DataFrame, names: Sequence[str] = FEATURES) -> np.ndarray:
+    """Pearson correlations of the features packed in a stored table's ``values``, NaN where either is constant."""
     matrix = np.full((len(names), len(names)), np.nan)
-    if table.isEmpty():
+    if packed.isEmpty():
         return matrix
-    vectors = table.select(array_to_vector(F.expr(feature_array(names))).alias("raw"))
+    vectors = packed.select(array_to_vector(F.col("values")).alias("raw"))
     # MLlib takes a variance under 1e-12 for none, and speed over a coordinate is that small until it is rescaled.
     scaler = MinMaxScaler(inputCol="raw", outputCol="scaled").fit(vectors)
     varies = scaler.originalMin.toArray() < scaler.originalMax.toArray()
@@ -42,9 +42,9 @@ def correlation_matrix(table: DataFrame, names: Sequence[str] = FEATURES) -> np.
     return np.where(np.outer(varies, varies), np.clip(correlations, -1, 1), matrix)
 
 
-def pruning_verdicts(table: DataFrame, names: Sequence[str] = FEATURES) -> list[Verdict]:
-    """Go through the features in order, keeping each that varies and isn't a copy of one kept before."""
-    correlations = correlation_matrix(table, names)
+def pruning_verdicts(packed: DataFrame, names: Sequence[str] = FEATURES) -> list[Verdict]:
+    """Go through the packed features in order, keeping each that varies and isn't a copy of one kept before."""
+    correlations = correlation_matrix(packed, names)
     verdicts, kept = [], []
     for index, name in enumerate(names):
         original = next((other for other in kept if correlations[index, other] >= COPY_CORRELATION), None)

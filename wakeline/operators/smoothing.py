@@ -1,13 +1,13 @@
 """Five-point smoothers. Each measure is smoothed on its own, and a null among its five values gives null."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.columns import MEASURES
-from wakeline.functions.numbers import finite, median_of_five, total
 from wakeline.operators.tracks import Tracks
 
 # Weights of the moving average, from two rows before to two rows after.
@@ -16,7 +16,6 @@ KERNEL_WEIGHTS = (0.1, 0.2, 0.4, 0.2, 0.1)
 # The one pattern of five equally spaced values that no cubic can follow. Its squares sum to 70.
 _FOURTH_DIFFERENCE = (1, -4, 6, -4, 1)
 
-_CENTRED = range(-2, 3)
 _IN_TRACK = "_in_track"
 
 
@@ -25,49 +24,47 @@ def _neighbour(name: str, offset: int) -> str:
     return name if offset == 0 else f"_{name}_{'ahead' if offset > 0 else 'behind'}_{abs(offset)}"
 
 
-def _values(measure: str, offsets: Iterable[int]) -> list[Column]:
-    return [F.col(_neighbour(measure, offset)) for offset in offsets]
+def _is_outside(offset: int) -> str:
+    return f"{_neighbour(_IN_TRACK, offset)} = 0"
 
 
-def _is_outside(offset: int) -> Column:
-    return F.col(_neighbour(_IN_TRACK, offset)) == 0
+def _weighted_sum(measure: str, weights: Sequence[float], first_offset: int) -> str:
+    terms = (f"{weight}D * {_neighbour(measure, offset)}" for offset, weight in enumerate(weights, first_offset))
+    return f"({' + '.join(terms)})"
 
 
-def _weighted(values: Sequence[Column], weights: Sequence[float]) -> Column:
-    return total([value * weight for value, weight in zip(values, weights)])
+def _running_median(measure: str) -> str:
+    """The lowest and the highest of any four cannot be the median of five, which leaves a median of three."""
+    a, b, c, d, e = (_neighbour(measure, offset) for offset in range(-2, 3))
+    inner_two = f"greatest(least({a}, {b}), least({c}, {d})), least(greatest({a}, {b}), greatest({c}, {d}))"
+    middle = f"greatest(least({inner_two}), least(greatest({inner_two}), {e}))"
+    return f"IF({a} + {b} + {c} + {d} + {e} IS NULL, NULL, {middle})"
 
 
-def _running_median(measure: str) -> Column:
-    return median_of_five(_values(measure, _CENTRED))
+def _moving_average(measure: str) -> str:
+    return _weighted_sum(measure, KERNEL_WEIGHTS, -2)
 
 
-def _moving_average(measure: str) -> Column:
-    return _weighted(_values(measure, _CENTRED), KERNEL_WEIGHTS)
-
-
-def _least_squares_cubic(measure: str) -> Column:
+def _least_squares_cubic(measure: str) -> str:
     """The Savitzky-Golay value: the row's own, less its share of the fourth difference of its five."""
 
-    def fitted(place: int) -> Column:
-        misfit = _weighted(_values(measure, range(-place, 5 - place)), _FOURTH_DIFFERENCE)
-        return F.col(measure) - misfit * _FOURTH_DIFFERENCE[place] / 70
-
-    return (
-        F.when(total(_values(_IN_TRACK, range(-4, 5))) < 5, F.col(measure))
-        .when(_is_outside(-1), fitted(0))
-        .when(_is_outside(-2), fitted(1))
-        .when(_is_outside(1), fitted(4))
-        .when(_is_outside(2), fitted(3))
-        .otherwise(fitted(2))
-    )
+    def fitted(place: int) -> str:
+        return f"{measure} - {_weighted_sum(measure, _FOURTH_DIFFERENCE, -place)} * {_FOURTH_DIFFERENCE[place]} / 70"
+
+    return f"""CASE
+        WHEN {_weighted_sum(_IN_TRACK, [1] * 9, -4)} < 5 THEN {measure}
+        WHEN {_is_outside(-1)} THEN {fitted(0)}
+        WHEN {_is_outside(-2)} THEN {fitted(1)}
+        WHEN {_is_outside(1)} THEN {fitted(4)}
+        WHEN {_is_outside(2)} THEN {fitted(3)}
+        ELSE {fitted(2)} END"""
 
 
 def _with_neighbours(rows: DataFrame, window: WindowSpec, measures: Sequence[str], reach: int) -> DataFrame:
     """Fetch every neighbouring value once. Places beyond the ends of the track hold 0."""
     neighbours = {
         _neighbour(name, offset): F.lead(name, offset, 0).over(window)
-        for name in (*measures, _IN_TRACK)
-        for offset in range(-reach, reach + 1)
+        for name, offset in product((*measures, _IN_TRACK), range(-reach, reach + 1))
         if offset
     }
     return rows.withColumn(_IN_TRACK, F.lit(1)).withColumns(neighbours)
@@ -75,21 +72,21 @@ def _with_neighbours(rows: DataFrame, window: WindowSpec, measures: Sequence[str
 
 @dataclass(frozen=True)
 class Smoother:
-    """A formula for a measure's smoothed value, and how many rows it looks to either side."""
+    """SQL for a measure's smoothed value, and how many rows it looks to either side."""
 
-    formula: Callable[[str], Column]
+    formula: Callable[[str], str]
     reach: int
 
     def apply(self, rows: DataFrame, window: WindowSpec, measures: Sequence[str] = MEASURES) -> DataFrame:
         """Replace the measures by their smoothed values along the window."""
-        surrounded = _with_neighbours(rows, window, measures, self.reach)
-        return surrounded.select(*(self.formula(name).alias(name) if name in measures else name for name in rows.columns))
+        columns = (f"{self.formula(name)} AS {name}" if name in measures else f"`{name}`" for name in rows.columns)
+        return _with_neighbours(rows, window, measures, self.reach).selectExpr(*columns)
 
 
 # ``median`` and ``kernel`` count places beyond a track's ends as 0. ``cubic`` uses the first or last five values
 # there, and leaves tracks of under five rows as they are.
 SMOOTHERS = {
-    "none": Smoother(F.col, reach=0),
+    "none": Smoother(lambda measure: measure, reach=0),
     "median": Smoother(_running_median, reach=2),
     "cubic": Smoother(_least_squares_cubic, reach=4),
     "kernel": Smoother(_moving_average, reach=2),
@@ -111,22 +108,16 @@ def smoothing_changes(
     """
     reach = max(2, *(SMOOTHERS[method].reach for method in methods))
     surrounded = tracks.along(lambda rows, window: _with_neighbours(rows, window, measures, reach), reach).points
-    pairs = {f"{method}_{measure}": (method, measure) for method in methods for measure in measures}
-    smoothed = surrounded.select(
-        (_is_outside(-2) | _is_outside(2)).alias("at_edge"),
-        *((SMOOTHERS[method].formula(measure) - F.col(measure)).alias(name) for name, (method, measure) in pairs.items()),
+    pairs = list(product(methods, measures))
+    changes = surrounded.selectExpr(
+        f"{_is_outside(-2)} OR {_is_outside(2)} AS at_edge",
+        *(f"abs({SMOOTHERS[method].formula(measure)} - {measure}) AS {method}_{measure}" for method, measure in pairs),
     )
 
-    def summary(name: str, method: str, measure: str) -> Column:
-        change = F.abs(finite(F.col(name)))
-        return F.struct(
-            F.lit(method).alias("method"),
-            F.lit(measure).alias("measure"),
-            "at_edge",
-            F.count(change).alias("points"),
-            F.avg(change).alias("mean_change"),
-            F.max(change).alias("max_change"),
-        )
-
-    summaries = F.array(*(summary(name, *pair) for name, pair in pairs.items())).alias("summaries")
-    return smoothed.groupBy("at_edge").agg(summaries).select(F.inline("summaries")).where(F.col("points") > 0)
+    def summary(method: str, measure: str) -> str:
+        change = f"{method}_{measure}"
+        return f"""struct('{method}' AS method, '{measure}' AS measure, at_edge,
+            count({change}) AS points, avg({change}) AS mean_change, max({change}) AS max_change)"""
+
+    summaries = F.expr(f"array({', '.join(summary(*pair) for pair in pairs)}) AS summaries")
+    return changes.groupBy("at_edge").agg(summaries).select(F.inline("summaries")).where("points > 0")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.columns import MEASURES
@@ -16,11 +16,23 @@ DIFFS = tuple(f"{measure}_diff" for measure in MEASURES)
 STEP_REACH = 2
 
 
-def add_changes(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add the signed ``DIFFS`` and ``seconds`` since the previous row, the ``step`` length and ``implied_speed``."""
-    diffs = {name: F.col(measure) - F.lag(measure).over(window) for name, measure in zip(DIFFS, MEASURES)}
+def _change(measure: str, window: WindowSpec, rows_back: int = 0) -> Column:
+    later = F.lag(measure, rows_back).over(window) if rows_back else F.col(measure)
+    return later - F.lag(measure, rows_back + 1).over(window)
+
+
+def _zero_at_rest(speed: Column, step: Column) -> Column:
+    return F.when(step == 0, 0.0).otherwise(speed)
+
+
+def add_changes(rows: DataFrame, window: WindowSpec, **others: Column) -> DataFrame:
+    """Add the signed ``DIFFS`` and ``seconds`` since the previous row, the ``step`` length and ``implied_speed``.
+
+    Any ``others`` are added in the same pass along the window.
+    """
+    diffs = {name: _change(measure, window) for name, measure in zip(DIFFS, MEASURES)}
     return (
-        rows.withColumns(diffs | {"seconds": elapsed_seconds(F.lag("ts").over(window), F.col("ts"))})
+        rows.withColumns({**diffs, "seconds": elapsed_seconds(F.lag("ts").over(window), F.col("ts")), **others})
         .withColumn("step", planar_distance(F.col("x_diff"), F.col("y_diff")))
         .withColumn("implied_speed", per_hour(F.col("step"), F.col("seconds")))
     )
@@ -28,9 +40,10 @@ def add_changes(rows: DataFrame, window: WindowSpec) -> DataFrame:
 
 def add_steps(rows: DataFrame, window: WindowSpec) -> DataFrame:
     """As :func:`add_changes`, but a vessel that hasn't moved gets speed 0, and ``speed_diff`` follows that."""
-    speed = F.when(F.col("step") == 0, 0.0).otherwise(F.col("speed"))
-    corrected = add_changes(rows, window).withColumn("speed", speed)
-    return corrected.withColumn("speed_diff", F.col("speed") - F.lag("speed").over(window))
+    last_step = planar_distance(_change("x", window, rows_back=1), _change("y", window, rows_back=1))
+    changes = add_changes(rows, window, _last_speed=_zero_at_rest(F.lag("speed").over(window), last_step))
+    speed = _zero_at_rest(F.col("speed"), F.col("step"))
+    return changes.withColumns({"speed": speed, "speed_diff": speed - F.col("_last_speed")}).drop("_last_speed")
 
 
 def with_changes(tracks: Tracks) -> Tracks:

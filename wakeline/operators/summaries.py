@@ -7,8 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.descriptions import PLACE_FIELDS, QUANTILES, describe_places, describe_values
-from wakeline.functions.positions import has_position
-from wakeline.functions.speeds import is_stopped
 from wakeline.operators.distributions import describe_large_groups
 from wakeline.operators.places import place_profile
 from wakeline.operators.tracks import Tracks
@@ -28,6 +26,9 @@ _FORMULAS = {
                ELSE (({d}.n + 1) * ({d}.m4 / {d}.m2 / {d}.m2 - 3) + 6) * ({d}.n - 1) / ({d}.n - 2) / ({d}.n - 3) END""",
 }
 
+# The lists from which the places of a short track are described.
+_LOCATED = {"_xs": "x", "_ys": "y", "_stopped": "speed <=> 0"}
+
 
 class Statistic(NamedTuple):
     """One statistic of one measure, such as the median of ``speed``. ``missing`` stands in where it has no value."""
@@ -78,14 +79,15 @@ def _describe_short(
     tracks: Tracks, measures: list[str], aggregates: Sequence[Column], places: bool, trim: int
 ) -> DataFrame:
     """Gather each short track's values; ``Tracks`` has checked that they fit in memory."""
-    descriptions = [describe_values(F.collect_list(measure), trim).alias(measure) for measure in measures]
-    grouped = tracks.short.groupBy(*tracks.keys)
+    lists = [f"collect_list({measure}) AS {measure}" for measure in measures]
+    descriptions = describe_values(measures, trim)
+    if places:
+        lists += [f"collect_list({value}) FILTER (WHERE x + y IS NOT NULL) AS {name}" for name, value in _LOCATED.items()]
+        descriptions["places"] = describe_places(*_LOCATED)
+    described = tracks.short.groupBy(*tracks.keys).agg(*map(F.expr, lists), *aggregates).withColumns(descriptions)
     if not places:
-        return grouped.agg(*descriptions, *aggregates)
-    stopped = F.coalesce(is_stopped(F.col("speed")), F.lit(False))
-    located = [F.collect_list(F.when(has_position(), value)) for value in (F.col("x"), F.col("y"), stopped)]
-    described = grouped.agg(*descriptions, *aggregates, describe_places(*located).alias("places"))
-    return described.select("*", "places.*").drop("places").fillna(0, ["modal_count", "distinct_stops"])
+        return described
+    return described.select("*", "places.*").drop("places", *_LOCATED).fillna(0, ["modal_count", "distinct_stops"])
 
 
 def _describe_long(

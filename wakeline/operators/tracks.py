@@ -61,6 +61,10 @@ class Tracks:
         """Apply a step that looks at one row at a time."""
         return self._with_rows(step(self.short), step)
 
+    def select(self, *columns: str) -> "Tracks":
+        """Keep only the given columns or SQL expressions."""
+        return self.transform(lambda rows: rows.selectExpr(*columns))
+
     def along(self, step: WindowStep, reach: int, numbered: bool = False) -> "Tracks":
         """Apply ``step(rows, window)``, whose result for a row depends on at most ``reach`` rows on either side.
 
@@ -71,9 +75,9 @@ class Tracks:
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
         short = self.short
         if numbered:
-            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            place = F.row_number().over(window).cast("bigint") - 1
-            short = short.withColumns({"pos": place, "track_points": F.count("*").over(whole)})
+            # As plain window functions, these two merge with the step's first ones into a single pass.
+            before, whole = (window.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+            short = short.withColumns({"pos": F.count("*").over(before), "track_points": F.count("*").over(whole)})
         return self._with_rows(step(short, window), lambda rows: self._along_blocks(rows, step, reach, numbered))
 
     def numbered(self) -> "Tracks":

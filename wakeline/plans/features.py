@@ -6,47 +6,41 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.columns import VESSEL_IN_SPLIT
+from wakeline.columns import LABELLED_TRACK
 from wakeline.functions.gear import class_code
 from wakeline.operators import selection
 from wakeline.operators.cleaning import clean_reports
-from wakeline.operators.features import FEATURES, HAND_PICKED, one_row_per_feature, track_features
-from wakeline.plans.inputs import all_reports, train_reports
+from wakeline.operators.features import FEATURES, HAND_PICKED, one_row_per_feature, track_features, unpack_features
+from wakeline.plans.inputs import all_features, packed_features, train_reports
 from wakeline.sources.tables import small_table, write_table
 from wakeline.sources.workspace import new_folder
 
 _VERDICT_SCHEMA = "feature string, feature_no int, verdict string, duplicate_of string"
 
 
-def _features(spark: SparkSession, folder: str, names: Sequence[str] = FEATURES) -> DataFrame:
-    return track_features(clean_reports(all_reports(spark, folder), VESSEL_IN_SPLIT), names)
-
-
-def store_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the feature table by split, with one row per clean track and one column per feature, and return it."""
-    return write_table(_features(spark, folder), f"{output or new_folder(spark, 'features')}/features", ["split"])
-
-
 def vessel_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the table of 207 features that the models learn from, and list it as one row per track and feature."""
-    listed = one_row_per_feature(store_features(spark, folder, output), ["split", "vessel_id", "label"])
-    return listed.select("split", "vessel_id", "feature", "feature_no", "label", "feature_value")
+    """Store the 207 features that the models learn from, by split, with a row per track and a column per feature.
+
+    Returns the stored table as one row per track and feature.
+    """
+    table = write_table(all_features(spark, folder), f"{output or new_folder(spark, 'features')}/features", ["split"])
+    return one_row_per_feature(table, LABELLED_TRACK).select("split", "vessel_id", "feature", "feature_no", "label", "feature_value")
 
 
 def hand_picked_features(spark: SparkSession, folder: str, names: Sequence[str] = HAND_PICKED) -> DataFrame:
     """List only the named features of each clean track, by default a hand-picked 96. Unknown names are refused."""
-    listed = one_row_per_feature(_features(spark, folder, names), ["split", "vessel_id", "label"], names)
+    listed = one_row_per_feature(all_features(spark, folder, names), LABELLED_TRACK, names)
     return listed.select("split", "vessel_id", "feature", "label", "feature_value")
 
 
 def prune_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Tell which features are constant or copies, and store the list of the others and their table."""
     output = output or new_folder(spark, "pruned")
-    table = store_features(spark, folder, output)
-    verdicts = selection.pruning_verdicts(table)
+    packed = packed_features(spark, folder)
+    verdicts = selection.pruning_verdicts(packed)
     kept = selection.kept_features(verdicts)
     write_table(small_table(spark, [(kept,)], "features array<string>"), f"{output}/kept_features")
-    write_table(table.selectExpr("split", "vessel_id", "label", *kept), f"{output}/pruned_features", ["split"])
+    write_table(unpack_features(packed, LABELLED_TRACK, kept), f"{output}/pruned_features", ["split"])
     return small_table(spark, verdicts, _VERDICT_SCHEMA)
 
 
@@ -56,12 +50,12 @@ def model_matrices(spark: SparkSession, folder: str, output: str | None = None)
     The matrices are the tables ``matrices/split=train`` and ``matrices/split=test``. Returns one row per cell.
     """
     output = output or new_folder(spark, "matrices")
-    table = store_features(spark, folder, output).withColumn("class_code", class_code(F.col("label")))
-    kept = selection.kept_features(selection.pruning_verdicts(table))
+    packed = packed_features(spark, folder).withColumn("class_code", class_code(F.col("label")))
+    kept = selection.kept_features(selection.pruning_verdicts(packed))
     is_usable = selection.is_usable()
-    write_table(table.where(~is_usable).select("vessel_id", "label"), f"{output}/unusable_labels")
+    write_table(packed.where(~is_usable).select("vessel_id", "label"), f"{output}/unusable_labels")
     identity = ["split", "vessel_id", "class_code"]
-    matrices = write_table(table.where(is_usable).selectExpr(*identity, *kept), f"{output}/matrices", ["split"])
+    matrices = write_table(unpack_features(packed.where(is_usable), identity, kept), f"{output}/matrices", ["split"])
     return one_row_per_feature(matrices, identity, kept).selectExpr(
         "split", "vessel_id", "feature", "feature_no - 1 AS column_no", "class_code", "feature_value"
     )
@@ -69,7 +63,7 @@ def model_matrices(spark: SparkSession, folder: str, output: str | None = None)
 
 def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The Pearson correlation of every pair of features, null where one is constant, to see which are redundant."""
-    matrix = selection.correlation_matrix(store_features(spark, folder))
+    matrix = selection.correlation_matrix(packed_features(spark, folder))
     pairs = [
         (FEATURES[a], FEATURES[b], None if np.isnan(matrix[a, b]) else matrix[a, b])
         for a, b in zip(*np.triu_indices(len(FEATURES), k=1))
@@ -84,4 +78,4 @@ def feature_gear_contrast(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_split_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Find features that differ between training and test vessels, on which held-out scores may not carry over."""
-    return selection.split_shift(_features(spark, folder))
+    return selection.split_shift(all_features(spark, folder))

@@ -1,10 +1,16 @@
 """The report tables in the forms that jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.columns import LABELLED_TRACK, VESSEL_IN_SPLIT
+from wakeline.operators.cleaning import clean_reports
+from wakeline.operators.features import FEATURES, pack_features, track_features
 from wakeline.operators.points import union_splits, with_finite_measures, with_time
 from wakeline.operators.tracks import Tracks
 from wakeline.sources.tables import read_table
+from wakeline.sources.workspace import cut_lineage
 
 
 def train_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,3 +31,13 @@ def train_points(spark: SparkSession, folder: str) -> DataFrame:
 def train_tracks(spark: SparkSession, folder: str) -> Tracks:
     """The uncleaned :func:`train_points` as one track per vessel, in table order."""
     return Tracks.of(train_points(spark, folder))
+
+
+def all_features(spark: SparkSession, folder: str, names: Sequence[str] = FEATURES) -> DataFrame:
+    """The named features of every clean track of both splits."""
+    return track_features(clean_reports(all_reports(spark, folder), VESSEL_IN_SPLIT), names)
+
+
+def packed_features(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`all_features`, computed once and packed into ``values``, for the jobs that pass over them often."""
+    return cut_lineage(pack_features(all_features(spark, folder), LABELLED_TRACK))

@@ -6,6 +6,11 @@ CLASS_CODE = "CASE label WHEN '拖网' THEN 0 WHEN '围网' THEN 1 WHEN '刺网'
 LOCATED = "x IS NOT NULL AND y IS NOT NULL"
 DAYTIME = "hour(ts) BETWEEN 5 AND 19"
 
+RATIO_COLUMNS = """
+    x / nullif(y + 1e-4, 0) AS x_per_y,
+    speed / nullif(x + 1e-4, 0) AS speed_per_x, speed / nullif(y + 1e-4, 0) AS speed_per_y
+"""
+
 SPEED_BANDS = """
     count(*) FILTER (speed > 0 AND speed <= 1) AS speed_bin1, count(*) FILTER (speed > 1 AND speed <= 2) AS speed_bin2,
     count(*) FILTER (speed > 2 AND speed <= 6) AS speed_bin3, count(*) FILTER (speed > 6 AND speed <= 8) AS speed_bin4,

@@ -3,7 +3,16 @@
 from itertools import combinations
 
 from wakeline.plans.cleaning_sql import cleaned
-from wakeline.plans.inputs_sql import DAYTIME, LOCATED, MEASURES, SPEED_BANDS, TRAIN_POINTS, each, with_changes
+from wakeline.plans.inputs_sql import (
+    DAYTIME,
+    LOCATED,
+    MEASURES,
+    RATIO_COLUMNS,
+    SPEED_BANDS,
+    TRAIN_POINTS,
+    each,
+    with_changes,
+)
 from wakeline.plans.reports_sql import POSITION_CODES
 
 # Statistics over a track's values v. Here ``uses`` counts the rows of a value, ``shifted`` is the value less the
@@ -62,12 +71,7 @@ def described(points: str, measures: tuple[str, ...], kinds: tuple[str, ...], mi
 
 def ratios(points: str) -> str:
     """Seven statistics of each of the three ratios."""
-    divided = f"""(
-        SELECT *, x / nullif(y + 1e-4, 0) AS x_per_y, speed / nullif(x + 1e-4, 0) AS speed_per_x,
-            speed / nullif(y + 1e-4, 0) AS speed_per_y
-        FROM {points}
-    )"""
-    return described(divided, RATIOS, SEVEN, missing_mode="-1")
+    return described(f"(SELECT *, {RATIO_COLUMNS} FROM {points})", RATIOS, SEVEN, missing_mode="-1")
 
 
 def totals(points: str) -> str:

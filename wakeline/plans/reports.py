@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from wakeline.columns import COORDINATES, MEASURES, MOTION, TABLE_ORDER
 from wakeline.functions.gear import class_code
 from wakeline.functions.positions import has_position
+from wakeline.functions.speeds import speed_band
 from wakeline.operators import points
 from wakeline.operators.labels import declared_labels
 from wakeline.operators.places import with_position_codes
 from wakeline.operators.profiles import with_median_offsets, with_vessel_stats
 from wakeline.operators.quality import track_quality
 from wakeline.operators.ranking import first_per_key
+from wakeline.operators.thinning import dense_tracks
 from wakeline.plans.inputs import all_reports, train_points, train_reports
 from wakeline.sources.tables import read_table, write_table
 from wakeline.sources.workspace import new_folder
@@ -52,6 +54,28 @@ def rescale_positions(spark: SparkSession, folder: str) -> DataFrame:
     return rescaled.select("seq", "vessel_id", "x_log", "y_log", "x_whole", "y_whole")
 
 
+def report_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every report the three ratios and the speed band, from 0, that its vessel's features summarise."""
+    band = speed_band(F.col("speed")).alias("speed_band")
+    return points.with_ratios(train_points(spark, folder)).select("seq", "vessel_id", *points.RATIOS, band)
+
+
+def stopped_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """List when and where vessels report a speed of zero."""
+    stops = points.with_finite_measures(points.stopped_points(train_reports(spark, folder)))
+    return stops.select("seq", "vessel_id", "ts", *COORDINATES)
+
+
+def daytime_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """List the reports of the working day, from 05:00:00 to 19:59:59."""
+    return points.daytime_points(train_points(spark, folder)).select("seq", "vessel_id", "ts", *MEASURES)
+
+
+def dense_track_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """List the reports of the vessels that have over 1000, whose tracks cleaning will thin."""
+    return dense_tracks(train_points(spark, folder)).select("seq", "vessel_id", "ts", *MEASURES)
+
+
 def first_report_per_position(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the first report that each vessel made at each position, with the number it made there."""
     located = train_points(spark, folder).where(has_position())

@@ -1,6 +1,6 @@
 """The results of ``reports`` as DuckDB SQL."""
 
-from wakeline.plans.inputs_sql import CLASS_CODE, DAYTIME, LOCATED, POINTS, TRAIN_POINTS, each
+from wakeline.plans.inputs_sql import CLASS_CODE, DAYTIME, LOCATED, POINTS, RATIO_COLUMNS, TRAIN_POINTS, each
 
 STACK_REPORT_TABLES = f"""
     SELECT split, seq, vessel_id, x, y, speed, heading, ts, hour(ts)::INT AS report_hour, day(ts)::INT AS report_day,
@@ -38,6 +38,22 @@ RESCALE_POSITIONS = f"""
     FROM {TRAIN_POINTS}
 """
 
+REPORT_RATIOS = f"""
+    SELECT seq, vessel_id, {RATIO_COLUMNS},
+        CASE WHEN speed > 0 AND speed <= 15 THEN len(list_filter([1, 2, 6, 8], lambda edge: edge < speed))::INT
+            END AS speed_band
+    FROM {TRAIN_POINTS}
+"""
+
+STOPPED_REPORTS = f"SELECT seq, vessel_id, ts, x, y FROM {TRAIN_POINTS} WHERE speed = 0"
+
+DAYTIME_REPORTS = f"SELECT seq, vessel_id, ts, x, y, speed, heading FROM {TRAIN_POINTS} WHERE {DAYTIME}"
+
+DENSE_TRACK_REPORTS = f"""
+    SELECT seq, vessel_id, ts, x, y, speed, heading FROM {TRAIN_POINTS}
+    QUALIFY count(*) OVER (PARTITION BY vessel_id) > 1000
+"""
+
 FIRST_REPORT_PER_POSITION = f"""
     SELECT vessel_id, x, y, seq, speed, heading, report_time, count(*) OVER place AS reports
     FROM {TRAIN_POINTS} WHERE {LOCATED}

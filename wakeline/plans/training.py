@@ -13,24 +13,23 @@ from wakeline.models import search
 from wakeline.models.boosting import DEEP, ONE_AGAINST_REST, SHALLOW, BoostingSettings, fit_folds
 from wakeline.models.forest import ForestSettings, forest_scores
 from wakeline.models.matrix import Matrix, TrainingSet
-from wakeline.models.reporting import report_macro_f1
+from wakeline.models.reporting import TRACK_SCORES, publish_boosting, publish_scores, report_macro_f1
+from wakeline.models.resumable import ResumableTraining
 from wakeline.models.stacker import with_stacker_scores
-from wakeline.models.store import ModelStore
 from wakeline.operators.features import FEATURE_BLOCKS
 from wakeline.operators.folds import FOLD_COUNT, with_folds
 from wakeline.operators.labels import vessel_classes
 from wakeline.operators.scores import stack_scores, stacked_names, with_prediction
 from wakeline.operators.selection import is_usable, kept_features, pruning_verdicts
-from wakeline.plans.features import store_features
-from wakeline.plans.inputs import train_reports
+from wakeline.plans.inputs import packed_features, train_reports
 from wakeline.sources.results import write_predictions
 from wakeline.sources.tables import write_table
 from wakeline.sources.workspace import cut_lineage, new_folder
 
-ROUND_LIMIT = 20
+ROUND_LIMIT = 10
 
 # A search cross-validates many times over, and only needs to rank its trials.
-SEARCH_ROUND_LIMIT = 8
+SEARCH_ROUND_LIMIT = 6
 SEARCH_FOLD_COUNT = 3
 
 
@@ -44,36 +43,18 @@ def shuffled_folds(spark: SparkSession, folder: str) -> DataFrame:
     return with_folds(cut_lineage(vessel_classes(train_reports(spark, folder))))
 
 
-def pruned_features(spark: SparkSession, folder: str, output: str | None = None) -> tuple[DataFrame, list[str]]:
-    """The stored features of the test tracks and of the training tracks with a known gear, and those worth keeping."""
-    table = store_features(spark, folder, output)
-    return table.where(is_usable()), kept_features(pruning_verdicts(table))
-
-
-def boosted_scores(matrix: Matrix, training: TrainingSet, settings: BoostingSettings, model: str, output: str) -> DataFrame:
-    """Cross-validate boosted trees. Stores their curves, macro-F1 and the scores of all tracks, and returns those."""
-    models, curve = fit_folds(training, settings)
-    write_table(curve.select("fold", "round_no", "macro_f1", "log_loss"), f"{output}/curves/{model}")
-    return _publish(models.with_best_round(models.score_matrix(matrix.rows)), model, output)
-
-
-def _publish(scores: DataFrame, model: str, output: str) -> DataFrame:
-    stored = write_table(with_prediction(scores), f"{output}/scores/{model}")
-    report_macro_f1(stored, model, output)
-    return stored
+def _pruned_features(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+    """The packed features of test tracks and of training tracks with a known gear, and the names worth keeping."""
+    packed = packed_features(spark, folder)
+    return packed.where(is_usable()), kept_features(pruning_verdicts(packed))
 
 
 def _boost(
     spark: SparkSession, folder: str, output: str | None, model: str, settings: BoostingSettings, stratified: bool = True
 ) -> DataFrame:
     output = output or new_folder(spark, model)
-    matrix = Matrix.of(*pruned_features(spark, folder, output), stratified)
-    return boosted_scores(matrix, TrainingSet.of(matrix), settings, model, output)
-
-
-def scores_by_track(scores: DataFrame) -> DataFrame:
-    """The columns in which jobs return the scores of training and test tracks together."""
-    return scores.select("split", "vessel_id", "label", "fold", *SCORES, "predicted")
+    matrix = Matrix.of(*_pruned_features(spark, folder), stratified)
+    return publish_boosting(matrix, TrainingSet.of(matrix), settings, model, output)
 
 
 def cross_validate_boosted_trees(
@@ -99,14 +80,14 @@ def shallow_boosting_scores(
     spark: SparkSession, folder: str, output: str | None = None, round_limit: int | None = ROUND_LIMIT
 ) -> DataFrame:
     """Class probabilities from shallow boosted trees that stop on log loss: held out, or averaged for test tracks."""
-    return scores_by_track(_boost(spark, folder, output, "shallow_boost", SHALLOW.limited_to(round_limit)))
+    return _boost(spark, folder, output, "shallow_boost", SHALLOW.limited_to(round_limit)).select(*TRACK_SCORES)
 
 
 def deep_boosting_scores(
     spark: SparkSession, folder: str, output: str | None = None, round_limit: int | None = ROUND_LIMIT
 ) -> DataFrame:
     """Class probabilities from deeper, subsampled boosted trees: held out, or averaged for test tracks."""
-    return scores_by_track(_boost(spark, folder, output, "deep_boost", DEEP.limited_to(round_limit), stratified=False))
+    return _boost(spark, folder, output, "deep_boost", DEEP.limited_to(round_limit), stratified=False).select(*TRACK_SCORES)
 
 
 def random_forest_scores(
@@ -114,8 +95,8 @@ def random_forest_scores(
 ) -> DataFrame:
     """Class probabilities from a random forest: held out, or averaged for test tracks."""
     output = output or new_folder(spark, "forest")
-    training = TrainingSet.of(Matrix.of(*pruned_features(spark, folder, output), stratified=False))
-    return scores_by_track(_publish(forest_scores(training, forest), "forest", output))
+    training = TrainingSet.of(Matrix.of(*_pruned_features(spark, folder), stratified=False))
+    return publish_scores(forest_scores(training, forest), "forest", output).select(*TRACK_SCORES)
 
 
 def stacked_gear_ensemble(
@@ -130,16 +111,16 @@ def stacked_gear_ensemble(
     That model learns from held-out scores only, which are all that training tracks have.
     """
     output = output or new_folder(spark, "ensemble")
-    table, features = pruned_features(spark, folder, output)
-    stratified, shuffled = (Matrix.of(table, features, by_class) for by_class in (True, False))
+    packed, features = _pruned_features(spark, folder)
+    stratified, shuffled = (Matrix.of(packed, features, by_class) for by_class in (True, False))
     stratified_bins, shuffled_bins = TrainingSet.of(stratified), TrainingSet.of(shuffled)
-    scores = _publish(forest_scores(shuffled_bins, forest), "forest", output).withColumn("model", F.lit("forest"))
+    scores = publish_scores(forest_scores(shuffled_bins, forest), "forest", output).withColumn("model", F.lit("forest"))
     for model, settings, matrix, training in (
         ("ovr_boost", ONE_AGAINST_REST, stratified, stratified_bins),
         ("shallow_boost", SHALLOW, stratified, stratified_bins),
         ("deep_boost", DEEP, shuffled, shuffled_bins),
     ):
-        boosted = boosted_scores(matrix, training, settings.limited_to(round_limit), model, output)
+        boosted = publish_boosting(matrix, training, settings.limited_to(round_limit), model, output)
         scores = scores.unionByName(boosted.drop("best_round").withColumn("model", F.lit(model)))
     stacked = cut_lineage(stack_scores(scores, ["split", "vessel_id", "label", "class_code"]))
     return with_prediction(with_stacker_scores(stacked, stacked_names())).select(
@@ -149,36 +130,31 @@ def stacked_gear_ensemble(
 
 def feature_split_counts(spark: SparkSession, folder: str, round_limit: int | None = ROUND_LIMIT) -> DataFrame:
     """Rank the features by how often each fold's boosted trees split on them."""
-    training = TrainingSet.of(Matrix.of(*pruned_features(spark, folder)))
+    training = TrainingSet.of(Matrix.of(*_pruned_features(spark, folder)))
     models, _ = fit_folds(training, ONE_AGAINST_REST.limited_to(round_limit))
     return models.split_counts(spark)
 
 
-def train_and_save(
-    spark: SparkSession, folder: str, output: str, round_limit: int | None = ROUND_LIMIT, folds: range = range(FOLD_COUNT)
-) -> ModelStore:
-    """Fit and save the one-against-the-rest models of the ``folds``, taking up whatever ``output`` already holds."""
-    store = ModelStore(spark, output)
-    store.train(lambda: Matrix.of(*pruned_features(spark, folder, output)), ONE_AGAINST_REST.limited_to(round_limit), folds)
-    return store
-
-
 def resume_fold_training(
     spark: SparkSession, folder: str, output: str | None = None, round_limit: int | None = ROUND_LIMIT, pause_after: int = 2
 ) -> DataFrame:
     """Cross-validate in two sittings: ``pause_after`` folds, then the others from nothing but what was saved.
 
-    ``attempt`` tells which sitting fitted the model that scored a vessel.
+    ``attempt`` tells which sitting fitted the model that scored a vessel. Given the ``output`` of a run that was cut
+    short, the job fits only the folds that are missing there.
     """
     output = output or new_folder(spark, "training")
-    train_and_save(spark, folder, output, round_limit, range(pause_after))
-    scores = with_prediction(train_and_save(spark, folder, output, round_limit).held_out_scores())
+    settings = ONE_AGAINST_REST.limited_to(round_limit)
+    for folds in (range(pause_after), range(FOLD_COUNT)):
+        sitting = ResumableTraining(spark, output)
+        sitting.run(lambda: Matrix.of(*_pruned_features(spark, folder)), settings, folds)
+    scores = with_prediction(sitting.held_out_scores())
     report_macro_f1(scores, "ovr_boost", output)
     return scores.select("vessel_id", "label", "fold", "attempt", "best_round", *SCORES, "predicted")
 
 
 def _search_set(spark: SparkSession, folder: str, fold_count: int) -> TrainingSet:
-    return TrainingSet.of(Matrix.of(*pruned_features(spark, folder), fold_count=fold_count))
+    return TrainingSet.of(Matrix.of(*_pruned_features(spark, folder), fold_count=fold_count))
 
 
 def feature_block_ablation(

@@ -9,7 +9,7 @@ MAX_BROADCAST_ROWS = "spark.wakeline.maxBroadcastRows"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

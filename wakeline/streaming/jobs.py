@@ -8,15 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.operators.points import with_finite_measures
 from wakeline.sources.tables import SCHEMAS
+from wakeline.sources.workspace import cut_lineage
 
 
-def read_feed(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The live feed, as a stream of the Parquet files that arrive in a folder, at most ``max_files`` per batch."""
-    return spark.readStream.schema(SCHEMAS["report_feed"]).load(folder, "parquet", **_limit(max_files))
-
-
-def _limit(max_files: int | None) -> dict[str, int]:
-    return {} if max_files is None else {"maxFilesPerTrigger": max_files}
+def read_feed(spark: SparkSession, folder: str, **options: object) -> DataFrame:
+    """The live feed, as a stream of the Parquet files that arrive in a folder. Takes Spark's file source options."""
+    return spark.readStream.schema(SCHEMAS["report_feed"]).options(**options).parquet(folder)
 
 
 class StreamingJob(ABC):
@@ -49,13 +46,10 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
 
     def _store_batch(self, rows: DataFrame, batch: int) -> None:
-        # Counting computes the whole batch, which the state store needs even if the tables have it already.
-        rows.persist()
-        try:
-            if rows.count():
-                self.store(rows, batch)
-        finally:
-            rows.unpersist()
+        # This computes the whole batch just once, which the state store needs even if the tables have it already.
+        rows = cut_lineage(rows)
+        if not rows.isEmpty():
+            self.store(rows, batch)
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:

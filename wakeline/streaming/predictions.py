@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.columns import FEED_ORDER, VESSEL
 from wakeline.functions.gear import SCORES
-from wakeline.models.store import ModelStore
+from wakeline.models.store import load_models
 from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.features import track_features
 from wakeline.operators.lookup import rows_of
@@ -25,7 +25,7 @@ class LivePredictions(StreamingJob):
 
     def __init__(self, spark: SparkSession, output: str, models: str) -> None:
         super().__init__(spark, output)
-        self.models = ModelStore(spark, models).load_models()
+        self.models = load_models(spark, models)
         self.log = AppendTable(spark, f"{output}/messages", SCHEMAS["report_feed"])
         scores = ", ".join(f"{name} double" for name in SCORES)
         schema = f"vessel_id bigint, point_count bigint, stop_count bigint, {scores}, predicted string"
