@@ -63,5 +63,6 @@ def write_tables(spark: SparkSession, folder: Path, tables: dict[str, list[tuple
 def write_odd_tables(spark: SparkSession, folder: Path) -> str:
     """Store the report and archive tables, in shuffled order."""
     rng = random.Random(7)
-    tables = {"train_reports": _reports(rng, -3), "test_reports": [row[:-1] for row in _reports(rng, 9)]} | _archive(rng)
+    tables = {"train_reports": _reports(rng, -3), "test_reports": [row[:-1] for row in _reports(rng, 9)]}
+    tables |= _archive(rng)
     return write_tables(spark, folder, {name: rng.sample(rows, len(rows)) for name, rows in tables.items()})

@@ -19,7 +19,9 @@ NAN = math.nan
 INF = math.inf
 START = datetime(2000, 2, 28, 12)
 
-POINT_SCHEMA = "vessel_id bigint, seq bigint, ts timestamp_ntz, x double, y double, speed double, heading double, label string"
+POINT_SCHEMA = """
+    vessel_id bigint, seq bigint, ts timestamp_ntz, x double, y double, speed double, heading double, label string
+"""
 
 
 def data_folder(scale: str) -> str:

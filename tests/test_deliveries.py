@@ -31,7 +31,7 @@ MALFORMED = [
 ]
 
 FILES = {
-    "train/1.csv": f"﻿any header\r\n{GOOD}\r\n\r\n" + "\n".join(MALFORMED) + "\n-2,-.5,1e3,NaN,,, 围网 ",
+    "train/1.csv": f"\ufeffany header\r\n{GOOD}\r\n\r\n" + "\n".join(MALFORMED) + "\n-2,-.5,1e3,NaN,,, 围网 ",
     "train/1 副本+%.csv": f"\n{GOOD}\n{GOOD}\n",
     "train/headless.csv": f"{GOOD}\n",
     "train/empty.csv": "",
@@ -88,7 +88,8 @@ def test_watched_folders_take_each_file_once_across_restarts(spark, tmp_path):
     for arrivals in (names[:1], [], names[1:]):
         main(["watch", *deliver(tmp_path, {name: FILES[name] for name in arrivals}), f"{tmp_path}/out"])
     job = FolderIngest(spark, f"{tmp_path}/out")
-    assert sorted(job.result().collect()) == [("test", 3, 1, 1, 0, 0), ("train", -2, 1, 1, 0, 0), ("train", 1, 2, 3, 3, 3)]
+    counts = [("test", 3, 1, 1, 0, 0), ("train", -2, 1, 1, 0, 0), ("train", 1, 2, 3, 3, 3)]
+    assert sorted(job.result().collect()) == counts
     assert (job.points.read().count(), job.quarantine.read().count()) == (5, len(MALFORMED) + 1)
 
 

@@ -16,7 +16,9 @@ from wakeline.sources.tables import small_table
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
 def folder(request, spark, tmp_path_factory):
-    return data_folder("sf0.01") if request.param == "sample" else write_odd_tables(spark, tmp_path_factory.mktemp("odd"))
+    if request.param == "sample":
+        return data_folder("sf0.01")
+    return write_odd_tables(spark, tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="module")

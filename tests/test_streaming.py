@@ -50,7 +50,8 @@ def make_messages():
         vessel = number % 3
         time = START + timedelta(minutes=10 * rng.randrange(70 if vessel else 7000))
         received = time + timedelta(minutes=rng.choice((-5, 0, 1, 2, 3000)))
-        x, speed = rng.choice((None, *[1.0, 4.0, 7.5] * 5)), rng.choice((0.0, 0.0, 0.0, 0.0, -1.0, 2.0, 7.0, 13.0, None))
+        x = rng.choice((None, *[1.0, 4.0, 7.5] * 5))
+        speed = rng.choice((0.0, 0.0, 0.0, 0.0, -1.0, 2.0, 7.0, 13.0, None))
         yield Message(number, vessel, time if number % 25 else None, received, x, 2.0, speed, float(number))
 
 

@@ -61,7 +61,8 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on a folder of Parquet tables, and store its result under its name."""
     job = TABLE_JOBS[args.job]
-    options = {name: getattr(args, name) for name in ("output", "round_limit") & inspect.signature(job).parameters.keys()}
+    accepted = inspect.signature(job).parameters
+    options = {name: getattr(args, name) for name in ("output", "round_limit") if name in accepted}
     write_table(job(spark, args.tables, **options), f"{args.output}/results/{args.job}")
 
 
@@ -72,7 +73,8 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _predict_live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a gear prediction current for every vessel in the live feed."""
-    LivePredictions(spark, args.output, args.models).start(read_feed(spark, args.feed), args.interval).awaitTermination()
+    job = LivePredictions(spark, args.output, args.models)
+    job.start(read_feed(spark, args.feed), args.interval).awaitTermination()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -70,7 +70,14 @@ SHALLOW = BoostingSettings(
     max_depth=5, learning_rate=0.1, round_limit=2000, patience=200, normalised=True, goal="log_loss"
 )
 DEEP = BoostingSettings(
-    max_depth=7, learning_rate=0.1, round_limit=1000, patience=200, row_share=0.8, feature_share=0.36, normalised=True, seed=2020
+    max_depth=7,
+    learning_rate=0.1,
+    round_limit=1000,
+    patience=200,
+    row_share=0.8,
+    feature_share=0.36,
+    normalised=True,
+    seed=2020,
 )
 
 

@@ -96,7 +96,7 @@ class TrainingSet:
         return self.rows.where(f"fold != {fold}")
 
     def in_parallel(self, fit: Callable, cases: Iterable, limit: int = 16) -> list:
-        """Run ``fit`` on every case. The fits share the cluster, as each alone would leave it idle between tree levels."""
+        """Run ``fit`` on every case at once, since one fit alone leaves the cluster idle between tree levels."""
         with ThreadPoolExecutor(limit) as pool:
             runs = [pool.submit(inheritable_thread_target(self.rows.sparkSession)(fit), case) for case in cases]
             return [run.result() for run in runs]

@@ -37,7 +37,7 @@ def publish_scores(scores: DataFrame, model: str, output: str) -> DataFrame:
 def publish_boosting(
     matrix: Matrix, training: TrainingSet, settings: BoostingSettings, model: str, output: str
 ) -> DataFrame:
-    """Cross-validate boosted trees, store the models and their held-out curves, and publish the scores of all tracks."""
+    """Cross-validate boosted trees, store the models and their held-out curves, and publish all tracks' scores."""
     models, curve = fit_folds(training, settings)
     save_models(curve.sparkSession, models, f"{output}/models/{model}")
     write_table(curve.select("fold", "round_no", "macro_f1", "log_loss"), f"{output}/curves/{model}")

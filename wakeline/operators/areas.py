@@ -48,7 +48,8 @@ def connect_cells(cells: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
     pieces = tiled.groupBy("tile_x", "tile_y").applyInArrow(_flood_tile, schema)
     # A cell lies in four tiles at most.
     copies = Window.partitionBy(*_CELL).orderBy("piece")
-    pieces = cut_lineage(pieces.withColumns({"parent": F.first("piece").over(copies), "copy": F.row_number().over(copies)}))
+    pieces = pieces.withColumns({"parent": F.first("piece").over(copies), "copy": F.row_number().over(copies)})
+    pieces = cut_lineage(pieces)
     roots = _contract_to_stars(pieces.where("piece != parent").select("piece", "parent").distinct())
     placed = pieces.where("copy = 1").drop("parent").join(roots, "piece", "left")
     return placed.select(*_CELL, F.coalesce("parent", "piece").alias("area"))
@@ -89,4 +90,5 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether no piece with a parent takes part in a second link."""
     ends = links.select(F.posexplode(F.array("parent", "piece")).alias("has_parent", "piece"))
-    return ends.groupBy("piece").agg(F.expr("max(has_parent) = 1 AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    pieces = ends.groupBy("piece").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("links"))
+    return pieces.where("has_parent = 1 AND links > 1").isEmpty()

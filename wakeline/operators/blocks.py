@@ -56,7 +56,8 @@ def _count_marks_passed(rows: DataFrame, place: Column, most_marks: int) -> Data
     rows = rows.withColumns({"_place": place, "_passed": F.lit(0)})
     for power in reversed(range(most_marks.bit_length())):
         stride = 2**power
-        rows = rows.withColumn("_passed", F.expr(f"_passed + IF(get(_marks, _passed + {stride - 1}) <= _place, {stride}, 0)"))
+        is_behind = f"get(_marks, _passed + {stride - 1}) <= _place"
+        rows = rows.withColumn("_passed", F.expr(f"_passed + IF({is_behind}, {stride}, 0)"))
     return rows
 
 

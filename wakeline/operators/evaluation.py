@@ -15,7 +15,9 @@ _CELLS = {(truth, pick): f"true_{truth}_as_{pick}" for truth in CLASSES for pick
 
 def confusion_counts(picks: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
     """One row per group: how often each true ``class_code`` met each ``pick``, and any ``others`` aggregates."""
-    cells = (F.expr(f"count_if(class_code = {truth} AND pick = {pick}) AS {name}") for (truth, pick), name in _CELLS.items())
+    cells = (
+        F.expr(f"count_if(class_code = {truth} AND pick = {pick}) AS {name}") for (truth, pick), name in _CELLS.items()
+    )
     return picks.groupBy(*keys).agg(*cells, *others)
 
 
@@ -57,7 +59,7 @@ def macro_f1_by_fold(picks: DataFrame) -> DataFrame:
 
 
 def class_report(picks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and class: what its vessels were taken for, and its precision, recall and F1 (0 if undefined)."""
+    """One row per group and class: what it was taken for, and its precision, recall and F1, each 0 if undefined."""
 
     def row(code: int) -> str:
         fields = [

@@ -109,5 +109,8 @@ def one_row_per_feature(table: DataFrame, carried: Sequence[str], names: Sequenc
     listed = ", ".join(f"'{name}'" for name in names)
     cells = pack_features(table, carried, names).selectExpr(*carried, "posexplode(values) AS (place, value)")
     return cells.selectExpr(
-        *carried, f"string(array({listed})[place]) AS feature", "place + 1 AS feature_no", "double(value) AS feature_value"
+        *carried,
+        f"string(array({listed})[place]) AS feature",
+        "place + 1 AS feature_no",
+        "double(value) AS feature_value",
     )

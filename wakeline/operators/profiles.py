@@ -50,10 +50,14 @@ CROSSED = ("modal_x", "modal_y", "x_per_y_min", "x_per_y_mode", "x_per_y_max", "
 
 
 def crosses(features: Sequence[str] = CROSSED, with_quotients: bool = False) -> dict[str, str]:
-    """SQL for the difference, sum and product of each pair of features; optionally the other difference and quotient."""
+    """SQL for each pair's difference, sum and product; optionally also its other difference and its quotient."""
     formulas = {}
     for a, b in combinations(features, 2):
-        formulas |= {f"{b}__minus__{a}": f"{b} - {a}", f"{a}__plus__{b}": f"{a} + {b}", f"{a}__times__{b}": f"{a} * {b}"}
+        formulas |= {
+            f"{b}__minus__{a}": f"{b} - {a}",
+            f"{a}__plus__{b}": f"{a} + {b}",
+            f"{a}__times__{b}": f"{a} * {b}",
+        }
         if with_quotients:
             formulas |= {f"{a}__minus__{b}": f"{a} - {b}", f"{a}__over__{b}": f"try_divide({a}, {b})"}
     return formulas

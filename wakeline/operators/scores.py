@@ -46,7 +46,7 @@ def stack_scores(scores: DataFrame, keys: Sequence[str], models: Sequence[str] =
 
 def label_disputes(stacked: DataFrame, models: Sequence[str] = BASE_MODELS) -> DataFrame:
     """Let each model vote on every vessel with a ``class_code``; it is ``disputed`` if none backs that class."""
-    ballots = {model: first_highest([F.col(name) for name in stacked_names([model])], TIE_TOLERANCE) for model in models}
+    ballots = {model: first_highest(list(map(F.col, stacked_names([model]))), TIE_TOLERANCE) for model in models}
     votes = F.array(*(total([(F.col(model) == code).cast("int") for model in models]) for code in CLASSES))
     tallied = stacked.where(F.col("class_code").isNotNull()).withColumns(ballots).withColumn("votes", votes)
     against = [F.when(F.col("class_code") == code, 0).otherwise(F.get("votes", code)) for code in CLASSES]

@@ -51,7 +51,8 @@ class Statistic(NamedTuple):
 
 def statistics(measures: Sequence[str], kinds: Sequence[str], missing_mode: float | None = None) -> list[Statistic]:
     """Each kind of statistic for each measure, measure by measure."""
-    return [Statistic(measure, kind, missing_mode if kind == "mode" else None) for measure in measures for kind in kinds]
+    stand_ins = {"mode": missing_mode}
+    return [Statistic(measure, kind, stand_ins.get(kind)) for measure in measures for kind in kinds]
 
 
 def summarise(
@@ -82,7 +83,7 @@ def _describe_short(
     lists = [f"collect_list({measure}) AS {measure}" for measure in measures]
     descriptions = describe_values(measures, trim)
     if places:
-        lists += [f"collect_list({value}) FILTER (WHERE x + y IS NOT NULL) AS {name}" for name, value in _LOCATED.items()]
+        lists += [f"collect_list({sql}) FILTER (WHERE x + y IS NOT NULL) AS {name}" for name, sql in _LOCATED.items()]
         descriptions["places"] = describe_places(*_LOCATED)
     described = tracks.short.groupBy(*tracks.keys).agg(*map(F.expr, lists), *aggregates).withColumns(descriptions)
     if not places:

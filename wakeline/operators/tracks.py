@@ -76,7 +76,8 @@ class Tracks:
         short = self.short
         if numbered:
             # As plain window functions, these two merge with the step's first ones into a single pass.
-            before, whole = (window.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+            before = window.rowsBetween(Window.unboundedPreceding, -1)
+            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             short = short.withColumns({"pos": F.count("*").over(before), "track_points": F.count("*").over(whole)})
         return self._with_rows(step(short, window), lambda rows: self._along_blocks(rows, step, reach, numbered))
 

@@ -61,7 +61,8 @@ def best_boosting_round(spark: SparkSession, folder: str) -> DataFrame:
 
 def stack_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Put the four models' class scores side by side, as twelve second-level features per vessel."""
-    stacked = scores.stack_scores(_scores(spark, folder), ["vessel_id"]).join(_classes(spark, folder), "vessel_id", "left")
+    stacked = scores.stack_scores(_scores(spark, folder), ["vessel_id"])
+    stacked = stacked.join(_classes(spark, folder), "vessel_id", "left")
     return stacked.select("vessel_id", "class_code", *scores.stacked_names())
 
 

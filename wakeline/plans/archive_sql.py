@@ -44,7 +44,8 @@ MACRO_F1_BY_MODEL = f"""
 
 GEAR_CONFUSION_REPORT = f"""
     SELECT * EXCLUDE (hits, picked, actual), coalesce(hits / nullif(picked, 0), 0) AS class_precision,
-        coalesce(hits / nullif(actual, 0), 0) AS class_recall, coalesce(2 * hits / nullif(picked + actual, 0), 0) AS class_f1
+        coalesce(hits / nullif(actual, 0), 0) AS class_recall,
+        coalesce(2 * hits / nullif(picked + actual, 0), 0) AS class_f1
     FROM (
         SELECT model, class_code, {each("count(*) FILTER (truth = class_code AND pick = @) AS predicted_@", _CODES)},
             count(*) FILTER (truth = class_code AND pick = class_code) AS hits,
@@ -83,7 +84,9 @@ BEST_BOOSTING_ROUND = f"""
     USING (fold) GROUP BY fold, best_round, best_macro_f1
 """
 
-_SIDE_BY_SIDE = ", ".join(each(f"avg(scores[@ + 1]) FILTER (model = '{model}') AS {model}_@", _CODES) for model in _MODELS)
+_SIDE_BY_SIDE = ", ".join(
+    each(f"avg(scores[@ + 1]) FILTER (model = '{model}') AS {model}_@", _CODES) for model in _MODELS
+)
 
 STACK_MODEL_SCORES = f"""
     SELECT vessel_id, class_code, {_SIDE_BY_SIDE}
@@ -97,7 +100,8 @@ DISPUTED_GEAR_LABELS = f"""
         coalesce(max(votes) FILTER (vote != class_code), 0) AS rival_votes, votes_for = 0 AS disputed
     FROM (
         SELECT vessel_id, class_code, vote, count(*)::INT AS votes
-        FROM (SELECT *, unnest([{each(_BEST, _MODELS)}]) AS vote FROM ({STACK_MODEL_SCORES}) WHERE class_code IS NOT NULL)
+        FROM (SELECT *, unnest([{each(_BEST, _MODELS)}]) AS vote FROM ({STACK_MODEL_SCORES}))
+        WHERE class_code IS NOT NULL
         GROUP BY ALL
     ) GROUP BY vessel_id, class_code
 """

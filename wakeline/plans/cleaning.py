@@ -57,13 +57,14 @@ def thin_until_limit(spark: SparkSession, folder: str) -> DataFrame:
 
 def thin_to_ten_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Even out irregular reporting by keeping each vessel's earliest report in every ten minutes of the clock."""
-    return thin_by_time(train_points(spark, folder)).select("vessel_id", "slot_start", "reports", "seq", "ts", *MEASURES)
+    thinned = thin_by_time(train_points(spark, folder))
+    return thinned.select("vessel_id", "slot_start", "reports", "seq", "ts", *MEASURES)
 
 
 def point_steps(spark: SparkSession, folder: str) -> DataFrame:
     """Give every report its change from the previous one, the speed that implies, and zero speed if it hasn't moved."""
     return with_steps(train_tracks(spark, folder)).points.select(
-        "seq", "vessel_id", "x_diff", "y_diff", "heading_diff", "seconds", "step", "speed", "speed_diff", "implied_speed"
+        *"seq vessel_id x_diff y_diff heading_diff seconds step speed speed_diff implied_speed".split()
     )
 
 

@@ -96,4 +96,6 @@ def cleaned(points: str) -> str:
     )""")
 
 
-CLEAN_TRACKS = f"SELECT split, seq, vessel_id, ts, x, y, speed, heading, step, implied_speed, label FROM {cleaned(POINTS)}"
+CLEAN_TRACKS = f"""
+    SELECT split, seq, vessel_id, ts, x, y, speed, heading, step, implied_speed, label FROM {cleaned(POINTS)}
+"""

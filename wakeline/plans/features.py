@@ -24,7 +24,8 @@ def vessel_features(spark: SparkSession, folder: str, output: str | None = None)
     Returns the stored table as one row per track and feature.
     """
     table = write_table(all_features(spark, folder), f"{output or new_folder(spark, 'features')}/features", ["split"])
-    return one_row_per_feature(table, LABELLED_TRACK).select("split", "vessel_id", "feature", "feature_no", "label", "feature_value")
+    listed = one_row_per_feature(table, LABELLED_TRACK)
+    return listed.select("split", "vessel_id", "feature", "feature_no", "label", "feature_value")
 
 
 def hand_picked_features(spark: SparkSession, folder: str, names: Sequence[str] = HAND_PICKED) -> DataFrame:

@@ -28,7 +28,9 @@ _SUMMARY = family.side_by_side(
     family.modal("points"),
 )
 
-_VALUES = each("coalesce(@, 0)::DOUBLE", _ORDER).replace("__minus__", " - ").replace("__plus__", " + ").replace("__times__", " * ")
+# The name of a cross spells out its arithmetic.
+_FILLED = each("coalesce(@, 0)::DOUBLE", _ORDER)
+_VALUES = _FILLED.replace("__minus__", " - ").replace("__plus__", " + ").replace("__times__", " * ")
 
 # The 207 standard features, followed by four optional ones.
 _ALL_FEATURES = f"""(
@@ -56,7 +58,8 @@ HAND_PICKED_FEATURES = f"""
 _CORRELATIONS = f"""
     cells AS MATERIALIZED ({VESSEL_FEATURES}),
     vectors AS MATERIALIZED (
-        SELECT feature, feature_no, varies, CASE WHEN varies THEN list_transform(vs, lambda v: (v - mean) / norm) END AS unit
+        SELECT feature, feature_no, varies,
+            CASE WHEN varies THEN list_transform(vs, lambda v: (v - mean) / norm) END AS unit
         FROM (
             SELECT feature, feature_no, min(feature_value) < max(feature_value) AS varies, favg(feature_value) AS mean,
                 sqrt(var_pop(feature_value) * count(*)) AS norm, list(feature_value ORDER BY split, vessel_id) AS vs
@@ -75,19 +78,21 @@ _VERDICTS = f"""
     {_CORRELATIONS},
     candidates AS MATERIALIZED (
         SELECT feature, feature_no, varies,
-            coalesce((SELECT list(feature_a) FROM pairs WHERE feature_b = feature AND correlation >= 1 - 1e-10), []) AS twins
+            (SELECT coalesce(list(feature_a), []) FROM pairs WHERE feature_b = feature AND correlation >= 1 - 1e-10)
+                AS twins
         FROM vectors
     ),
     walk AS (
         SELECT 0 AS feature_no, []::VARCHAR[] AS kept
         UNION ALL
-        SELECT c.feature_no, CASE WHEN varies AND NOT list_has_any(kept, twins) THEN list_append(kept, feature) ELSE kept END
+        SELECT c.feature_no, IF(varies AND NOT list_has_any(kept, twins), list_append(kept, feature), kept)
         FROM walk JOIN candidates c ON c.feature_no = walk.feature_no + 1
     ),
     verdicts AS (
         SELECT feature, feature_no,
-            CASE WHEN NOT varies THEN 'constant' WHEN list_contains(kept, feature) THEN 'kept' ELSE 'duplicate' END AS verdict,
-            list_filter(kept, lambda name: list_contains(twins, name))[1] AS duplicate_of, (len(kept) - 1)::INT AS column_no
+            IF(varies, IF(list_contains(kept, feature), 'kept', 'duplicate'), 'constant') AS verdict,
+            list_filter(kept, lambda name: list_contains(twins, name))[1] AS duplicate_of,
+            (len(kept) - 1)::INT AS column_no
         FROM candidates JOIN walk USING (feature_no)
     )
 """
@@ -102,7 +107,8 @@ MODEL_MATRICES = f"""
 
 FEATURE_GEAR_CONTRAST = f"""
     SELECT feature, {each("favg(feature_value) FILTER (class_code = @) AS mean_@", tuple("012"))},
-        CASE WHEN min(feature_value) < max(feature_value) THEN var_pop(class_mean) / var_pop(feature_value) END AS separation
+        CASE WHEN min(feature_value) < max(feature_value)
+            THEN var_pop(class_mean) / var_pop(feature_value) END AS separation
     FROM (
         SELECT *, {CLASS_CODE} AS class_code, avg(feature_value) OVER (PARTITION BY feature, class_code) AS class_mean
         FROM ({VESSEL_FEATURES}) WHERE class_code IS NOT NULL

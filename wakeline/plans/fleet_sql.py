@@ -4,7 +4,8 @@ from wakeline.plans.inputs_sql import LOCATED, SPEED_BANDS, TRAIN_POINTS, each
 from wakeline.plans.reports_sql import VESSEL_LABELS
 
 _CLASSED = f"""
-    {TRAIN_POINTS} JOIN (SELECT vessel_id, class_code FROM ({VESSEL_LABELS}) WHERE class_code IS NOT NULL) USING (vessel_id)
+    {TRAIN_POINTS}
+    JOIN (SELECT vessel_id, class_code FROM ({VESSEL_LABELS}) WHERE class_code IS NOT NULL) USING (vessel_id)
 """
 
 GEAR_ACTIVITY_BY_HOUR = f"""
@@ -14,7 +15,8 @@ GEAR_ACTIVITY_BY_HOUR = f"""
 """
 
 GEAR_BY_AREA = f"""
-    SELECT *, list_position([vessels_0, vessels_1, vessels_2], greatest(vessels_0, vessels_1, vessels_2)) - 1 AS leading_class
+    SELECT *,
+        list_position([vessels_0, vessels_1, vessels_2], greatest(vessels_0, vessels_1, vessels_2)) - 1 AS leading_class
     FROM (
         SELECT floor(x / 10000)::BIGINT AS cell_x, floor(y / 10000)::BIGINT AS cell_y, count(*) AS reports,
             {each("count(DISTINCT vessel_id) FILTER (class_code = @) AS vessels_@", tuple("012"))}

@@ -20,7 +20,8 @@ def train_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_reports(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`train_reports`, together with the unlabelled reports and tagged by ``split``."""
-    return with_time(union_splits(read_table(spark, folder, "train_reports"), read_table(spark, folder, "test_reports")))
+    train, test = read_table(spark, folder, "train_reports"), read_table(spark, folder, "test_reports")
+    return with_time(union_splits(train, test))
 
 
 def train_points(spark: SparkSession, folder: str) -> DataFrame:

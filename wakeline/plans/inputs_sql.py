@@ -38,7 +38,8 @@ TRAIN_POINTS = f"(SELECT * FROM {POINTS} WHERE split = 'train')"
 def with_changes(points: str) -> str:
     """The points with their differences from the previous row, step length and implied speed."""
     return f"""(
-        SELECT *, sqrt(x_diff * x_diff + y_diff * y_diff) AS step, abs(3600 * step / nullif(seconds, 0)) AS implied_speed
+        SELECT *, sqrt(x_diff * x_diff + y_diff * y_diff) AS step,
+            abs(3600 * step / nullif(seconds, 0)) AS implied_speed
         FROM (
             SELECT *, {each("@ - lag(@) OVER track AS @_diff")}, epoch(ts - lag(ts) OVER track) AS seconds
             FROM {points} WINDOW track AS ({ALONG})

@@ -33,7 +33,8 @@ _STATISTICS = {
     **{f"p{percent:02d}": f"quantile_cont(v, {percent / 100})" for percent in (1, 5, 25, 75, 95, 99)},
 }
 _STATISTICS |= {
-    f"{kind}_mode": f"{_STATISTICS[kind]} / nullif({_STATISTICS['mode']}, 0)" for kind in ("max", "min", "mean", "median")
+    f"{kind}_mode": f"{_STATISTICS[kind]} / nullif({_STATISTICS['mode']}, 0)"
+    for kind in ("max", "min", "mean", "median")
 }
 
 SEVEN = tuple("mode max min mean ptp std median".split())
@@ -58,9 +59,11 @@ def described(points: str, measures: tuple[str, ...], kinds: tuple[str, ...], mi
     template = f"""(
         SELECT split, vessel_id, {", ".join(f"{formulas[kind]} AS @_{kind}" for kind in kinds)}
         FROM (
-            SELECT *, avg(shifted) OVER track AS centre, (shifted - centre) / nullif(max(abs(shifted)) OVER track, 0) AS scaled
+            SELECT *, avg(shifted) OVER track AS centre,
+                (shifted - centre) / nullif(max(abs(shifted)) OVER track, 0) AS scaled
             FROM (
-                SELECT split, vessel_id, @ AS v, count(@) OVER (PARTITION BY split, vessel_id, @) AS uses, @ - middle AS shifted
+                SELECT split, vessel_id, @ AS v, @ - middle AS shifted,
+                    count(@) OVER (PARTITION BY split, vessel_id, @) AS uses
                 FROM {points} JOIN (SELECT split, vessel_id, median(@) AS middle FROM {points} GROUP BY ALL)
                 USING (split, vessel_id)
             ) WINDOW track AS (PARTITION BY split, vessel_id)
@@ -114,7 +117,7 @@ MODAL_POSITION = _per_vessel(modal("points"))
 DELTA_PROFILE = _per_vessel(described("points", DIFFS, SEVEN, missing_mode="-1"), points=_CHANGES)
 STEP_LENGTH_PROFILE = _per_vessel(described("points", ("step",), FOURTEEN), points=_CHANGES)
 IMPLIED_SPEED_PROFILE = _per_vessel(described("points", ("implied_speed",), ("max", "mean", "median")), points=_CHANGES)
-BOUNDING_BOX = _per_vessel(totals("points"), "vessel_id, x_max_x_min, y_max_y_min, y_max_x_min, x_max_y_min, slope, area")
+BOUNDING_BOX = _per_vessel(totals("points"), "vessel_id, COLUMNS('_max_._min'), slope, area")
 STOP_PROFILE = _per_vessel(totals("points"), "vessel_id, point_count, stop_count, distinct_positions, distinct_stops")
 DAYTIME_MEANS = _per_vessel(totals("points"), "vessel_id, day_points, day_speed_mean, day_heading_mean")
 SPEED_BIN_PROFILE = _per_vessel(totals("points"), "vessel_id, COLUMNS('speed_bin')")
@@ -127,7 +130,8 @@ DWELL_SUMMARY = _per_vessel(
 
 REPORT_INTERVAL_PROFILE = f"""
     SELECT vessel_id, count(*) FILTER (seconds > 0) AS rising, count(*) FILTER (seconds < 0) AS falling,
-        count(*) FILTER (seconds = 0) AS same_time, median(abs(seconds)) AS median_seconds, max(abs(seconds)) AS max_seconds
+        count(*) FILTER (seconds = 0) AS same_time,
+        median(abs(seconds)) AS median_seconds, max(abs(seconds)) AS max_seconds
     FROM {_CHANGES} GROUP BY vessel_id
 """
 
@@ -136,7 +140,8 @@ TRIMMED_PROFILE = _per_vessel(
     described("points", ("trimmed",), ("points", *TEN)),
     f"vessel_id, split AS measure, trimmed_points AS points, {each('trimmed_@', TEN)}",
     points=f"""(
-        SELECT measure AS split, vessel_id, CASE WHEN row_number() OVER (PARTITION BY vessel_id, measure ORDER BY v NULLS LAST)
+        SELECT measure AS split, vessel_id,
+            CASE WHEN row_number() OVER (PARTITION BY vessel_id, measure ORDER BY v NULLS LAST)
             BETWEEN 6 AND count(v) OVER (PARTITION BY vessel_id, measure) - 5 THEN v END AS trimmed
         FROM (SELECT vessel_id, unnest({list(MEASURES)}) AS measure, unnest([{each("@")}]) AS v FROM {TRAIN_POINTS})
     )""",
@@ -167,7 +172,8 @@ EXTRA_FEATURES = f"""
 
 VOYAGE_PROFILE = f"""
     WITH timed AS (
-        SELECT * REPLACE (row_number() OVER (ORDER BY ts, seq) AS seq) FROM {TRAIN_POINTS} WHERE ts IS NOT NULL AND speed < 13
+        SELECT * REPLACE (row_number() OVER (ORDER BY ts, seq) AS seq)
+        FROM {TRAIN_POINTS} WHERE ts IS NOT NULL AND speed < 13
     ), numbered AS (
         SELECT *, 1 + count(*) FILTER (seconds > 21600) OVER (PARTITION BY vessel_id ORDER BY seq) AS voyage_no
         FROM {with_changes("timed")}

@@ -50,7 +50,12 @@ def _pruned_features(spark: SparkSession, folder: str) -> tuple[DataFrame, list[
 
 
 def _boost(
-    spark: SparkSession, folder: str, output: str | None, model: str, settings: BoostingSettings, stratified: bool = True
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    model: str,
+    settings: BoostingSettings,
+    stratified: bool = True,
 ) -> DataFrame:
     output = output or new_folder(spark, model)
     matrix = Matrix.of(*_pruned_features(spark, folder), stratified)
@@ -60,7 +65,7 @@ def _boost(
 def cross_validate_boosted_trees(
     spark: SparkSession, folder: str, output: str | None = None, round_limit: int | None = ROUND_LIMIT
 ) -> DataFrame:
-    """Fit five folds of one-against-the-rest boosted trees; score each training vessel with the one that held it out."""
+    """Fit five folds of one-against-the-rest boosted trees, and give every training vessel its held-out scores."""
     scores = _boost(spark, folder, output, "ovr_boost", ONE_AGAINST_REST.limited_to(round_limit))
     return scores.where(F.col("split") != TEST).select("vessel_id", "label", "fold", "best_round", *SCORES, "predicted")
 
@@ -87,7 +92,8 @@ def deep_boosting_scores(
     spark: SparkSession, folder: str, output: str | None = None, round_limit: int | None = ROUND_LIMIT
 ) -> DataFrame:
     """Class probabilities from deeper, subsampled boosted trees: held out, or averaged for test tracks."""
-    return _boost(spark, folder, output, "deep_boost", DEEP.limited_to(round_limit), stratified=False).select(*TRACK_SCORES)
+    scores = _boost(spark, folder, output, "deep_boost", DEEP.limited_to(round_limit), stratified=False)
+    return scores.select(*TRACK_SCORES)
 
 
 def random_forest_scores(
@@ -136,7 +142,11 @@ def feature_split_counts(spark: SparkSession, folder: str, round_limit: int | No
 
 
 def resume_fold_training(
-    spark: SparkSession, folder: str, output: str | None = None, round_limit: int | None = ROUND_LIMIT, pause_after: int = 2
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    round_limit: int | None = ROUND_LIMIT,
+    pause_after: int = 2,
 ) -> DataFrame:
     """Cross-validate in two sittings: ``pause_after`` folds, then the others from nothing but what was saved.
 
@@ -184,6 +194,6 @@ def tune_boosting_settings(
     round_limit: int | None = SEARCH_ROUND_LIMIT,
     fold_count: int = SEARCH_FOLD_COUNT,
 ) -> DataFrame:
-    """Search depth, learning rate and sampling shares by cross-validated macro-F1. Stores the trials, the best marked."""
+    """Search depth, learning rate and sampling shares by held-out macro-F1. Stores the trials, the best marked."""
     trials = search.tune_settings(_search_set(spark, folder, fold_count), ONE_AGAINST_REST.limited_to(round_limit))
     return write_table(trials, f"{output or new_folder(spark, 'tuning')}/tuning_trials")

@@ -14,7 +14,9 @@ _MEASURES = "x double, y double, speed double, heading double"
 SCHEMAS = {
     "train_reports": f"seq bigint, vessel_id bigint, {_MEASURES}, report_time string, label string",
     "test_reports": f"seq bigint, vessel_id bigint, {_MEASURES}, report_time string",
-    "report_feed": f"message_id bigint, vessel_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz, {_MEASURES}",
+    "report_feed": (
+        f"message_id bigint, vessel_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz, {_MEASURES}"
+    ),
     "archive_labels": "vessel_id bigint, label string",
     "archive_scores": "vessel_id bigint, model string, fold int, scores array<double>",
     "archive_rounds": "vessel_id bigint, fold int, picks array<int>",

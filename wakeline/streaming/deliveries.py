@@ -75,4 +75,5 @@ class FeatureStore:
     def result(self) -> DataFrame:
         """One row per vessel. ``action`` tells whether the last delivery left it unchanged, inserted or updated it."""
         is_fresh = F.col("batch") == self.features.changes.next_batch() - 1
-        return self.features.read().withColumn("action", F.when(is_fresh, F.col("action")).otherwise("unchanged")).drop("batch")
+        action = F.when(is_fresh, F.col("action")).otherwise("unchanged")
+        return self.features.read().withColumn("action", action).drop("batch")

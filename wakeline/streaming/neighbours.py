@@ -21,7 +21,7 @@ _VESSEL_DAY = [*VESSEL, "sent_on"]
 class _NeighbourJob(StreamingJob):
     """Logs messages by day, and after each batch recomputes those whose neighbourhood it has changed.
 
-    A message's result looks ``behind`` rows back and ``ahead`` rows on. A small table of counts per vessel and day tells
+    A message's result looks ``behind`` rows back and ``ahead`` rows on. A table of counts per vessel and day tells
     which days hold those neighbours, so a batch reads only them, however long the log has grown.
     """
 
@@ -74,7 +74,8 @@ class LiveSteps(_NeighbourJob):
     """Each message's time, distance and implied speed since the one before, and speed 0 if it hasn't moved."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output, "seconds double, step double, implied_speed double, speed double", behind=1, ahead=0)
+        columns = "seconds double, step double, implied_speed double, speed double"
+        super().__init__(spark, output, columns, behind=1, ahead=0)
 
     def compute(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
         return add_steps(rows.withColumn("ts", F.col("sent_at")), window)
