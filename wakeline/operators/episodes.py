@@ -29,8 +29,9 @@ def number_episodes(spans: DataFrame, start: str, end: str, max_gap: int, name:
 
 def voyages(reports: DataFrame, max_gap: int = VOYAGE_GAP) -> DataFrame:
     """Cut each vessel's timed, plausible reports into voyages at silences, and summarise each voyage."""
-    timed = with_finite_measures(drop_speed_outliers(reports)).where(F.col("ts").isNotNull())
-    moves = with_changes(Tracks.of(timed, order=("ts", "seq"))).points
+    tracks = Tracks.of(with_finite_measures(drop_speed_outliers(reports)), order=("ts", "seq"))
+    # Untimed reports sort first and add no distance. Dropping them only here means that each time is parsed once.
+    moves = with_changes(tracks).points.where(F.col("ts").isNotNull())
     spans = moves.groupBy(*VESSEL, slot_number(F.col("ts"), max_gap)).agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),

@@ -86,10 +86,11 @@ def gear_contrast(table: DataFrame, names: Sequence[str] = FEATURES) -> DataFram
     n, mean, feature = F.col("n"), F.col("mean"), Window.partitionBy("feature")
     classes = classes.withColumn("overall_mean", F.sum(n * mean).over(feature) / F.sum(n).over(feature))
     between, within = F.sum(n * (mean - F.col("overall_mean")) ** 2), F.sum(n * F.col("variance"))
-    return classes.groupBy("feature").agg(
+    contrasts = classes.groupBy("feature").agg(
         *(F.max(F.when(F.col("class_code") == code, mean)).alias(f"mean_{code}") for code in CLASSES),
         F.when(F.min("min") < F.max("max"), F.try_divide(between, between + within)).alias("separation"),
     )
+    return _for_every_feature(contrasts, names)
 
 
 def split_shift(table: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
@@ -101,7 +102,7 @@ def split_shift(table: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
 
     value = F.col("feature_value")
     train, test = (F.when(F.col("split") == split, value) for split in (TRAIN, TEST))
-    return (
+    shifts = (
         one_row_per_feature(table, ["split"], names)
         .groupBy("feature")
         .agg(
@@ -112,3 +113,10 @@ def split_shift(table: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
             F.try_divide(F.avg(test) - F.avg(train), deviation(value)).alias("shift"),
         )
     )
+    return _for_every_feature(shifts, names)
+
+
+def _for_every_feature(summary: DataFrame, names: Sequence[str]) -> DataFrame:
+    """List all features, with nulls if there were no tracks to summarise."""
+    listed = small_table(summary.sparkSession, [(name,) for name in names], "feature string")
+    return listed.join(summary, "feature", "left")

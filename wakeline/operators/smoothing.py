@@ -115,7 +115,7 @@ def smoothing_changes(
     )
 
     def summary(method: str, measure: str) -> str:
-        change = f"{method}_{measure}"
+        change = f"IF({method}_{measure} < double('inf'), {method}_{measure}, NULL)"
         return f"""struct('{method}' AS method, '{measure}' AS measure, at_edge,
             count({change}) AS points, avg({change}) AS mean_change, max({change}) AS max_change)"""
 

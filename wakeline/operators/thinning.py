@@ -33,10 +33,6 @@ class Thinning:
         """Whether one pass keeps the row at zero-based ``pos`` of a track of that length."""
         return (length <= self.max_points) | (pos % self.every != 0) | (pos == length - 1)
 
-    def place_after(self, pos: Column) -> Column:
-        """Where a row that one pass keeps comes to lie in its dense track."""
-        return pos - F.call_function("div", pos + (self.every - 1), F.lit(self.every))
-
 
 def dense_tracks(points: DataFrame, max_points: int = DENSE_POINTS) -> DataFrame:
     """Keep the reports of vessels that have more than ``max_points``."""
@@ -52,30 +48,36 @@ def thin_once(tracks: Tracks, thinning: Thinning = Thinning()) -> DataFrame:
 def thin_to_limit(tracks: Tracks, thinning: Thinning = Thinning()) -> DataFrame:
     """The rows left once no track is dense, with their final ``pos`` and the ``passes`` that their track needed.
 
-    A row's fate follows from its place and its track's length alone, so any number of passes costs one shuffle.
+    Which places survive follows from a track's length alone, so any number of passes costs one shuffle of the rows.
     """
-
-    def state(pos: Column, length: Column, passes: Column) -> Column:
-        return F.struct(pos.alias("pos"), length.alias("length"), passes.alias("passes"))
-
-    def one_pass(row: Column, _: Column) -> Column:
-        pos, length = row["pos"], row["length"]
-        moved = state(thinning.place_after(pos), thinning.place_after(length - 1) + 1, row["passes"] + 1)
-        return F.when(row.isNull() | (length <= thinning.max_points), row).when(thinning.keeps(pos, length), moved)
-
-    # Each pass removes at least one in ``every`` of the rows before the last, which bounds the number of passes.
-    shrinkage = thinning.every / (thinning.every - 1)
-    most_passes = F.ceil(F.log(shrinkage, F.col("track_points") / thinning.max_points)) + 1
-    start = state(F.col("pos"), F.col("track_points"), F.lit(0))
+    lengths = tracks.points.groupBy(*tracks.keys).agg(F.count("*").alias("track_points")).select("track_points")
     is_dense = F.col("track_points") > thinning.max_points
-    end = F.when(is_dense, F.aggregate(F.sequence(F.lit(1), most_passes), start, one_pass)).otherwise(start)
-    # Going through a generator keeps the filter from being pushed down, which would run the passes twice.
-    fates = tracks.numbered().points.select("*", F.explode(F.array(end)).alias("_end")).where(F.col("_end").isNotNull())
-    return fates.withColumns({"pos": F.col("_end.pos"), "passes": F.col("_end.passes")}).drop("_end", "track_points")
+    survivors = Lookup.of(_surviving_places(lengths.where(is_dense).distinct(), thinning), ["track_points", "pos"])
+    kept = survivors.join_onto(tracks.numbered().points, "left").where(~is_dense | F.col("passes").isNotNull())
+    placed = kept.withColumns({"pos": F.coalesce("final_pos", "pos"), "passes": F.coalesce("passes", F.lit(0))})
+    return placed.drop("final_pos", "track_points")
+
+
+def _surviving_places(lengths: DataFrame, thinning: Thinning) -> DataFrame:
+    """For each dense ``track_points``: its ``passes``, and the first ``pos`` and ``final_pos`` of each row left."""
+    every, limit = thinning.every, thinning.max_points
+    # A pass removes at least one in ``every`` of the rows before the last, which bounds the number of passes.
+    most_passes = f"ceil(log({every} / {every - 1}, track_points / {limit})) + 1"
+    one_pass = f"struct(track.size - (track.size + {every - 2}) DIV {every} AS size, track.passes + 1 AS passes)"
+    all_passes = f"""aggregate(sequence(1, {most_passes}), struct(track_points AS size, 0 AS passes),
+        (track, pass) -> IF(track.size > {limit}, {one_pass}, track))"""
+    traced_back = f"aggregate(sequence(1, passes), final_pos, (place, pass) -> place + place DIV {every - 1} + 1)"
+    return (
+        lengths.selectExpr("track_points", f"inline(array({all_passes}))")
+        .selectExpr("*", "explode(sequence(0, size - 1)) AS final_pos")
+        .selectExpr("*", f"IF(final_pos = size - 1, track_points - 1, {traced_back}) AS pos")
+        .drop("size")
+    )
 
 
 def thin_by_time(points: DataFrame, seconds: int = USUAL_INTERVAL) -> DataFrame:
     """Each vessel's earliest report in every slot of ``seconds``, with ``slot_start`` and the slot's ``reports``."""
     slot = slot_number(F.col("ts"), seconds).alias("slot")
-    firsts = first_per_key(points.where(F.col("ts").isNotNull()), [*VESSEL, slot], ["ts", "seq"], MEASURES)
+    # Dropping the untimed reports first would have the filter parse every time a second time.
+    firsts = first_per_key(points, [*VESSEL, slot], ["ts", "seq"], MEASURES).where(F.col("ts").isNotNull())
     return firsts.withColumn("slot_start", slot_start(F.col("slot"), seconds)).drop("slot")

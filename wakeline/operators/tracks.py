@@ -32,7 +32,7 @@ class LongTracks:
 class Tracks:
     """A point table, divided into the tracks that fit one task and those that don't.
 
-    ``keys`` name a track. ``order`` puts its rows in sequence and must be unique within it. Neither may be null.
+    ``keys`` name a track and are never null. ``order`` puts its rows in sequence and must be unique within it.
     """
 
     keys: Sequence[str]
@@ -45,17 +45,25 @@ class Tracks:
         """Find the long tracks, with one pass over the key columns."""
         sizes = points.groupBy(*keys).agg(F.count("*").alias("track_points"))
         sizes = cut_lineage(sizes.where(F.col("track_points") > max_group_rows(points.sparkSession)))
-        track_count, row_count = sizes.agg(F.count("*"), F.sum("track_points")).first()
+        totals = sizes.agg(F.count("*"), F.sum("track_points"), F.min(keys[0]), F.max(keys[0]))
+        track_count, row_count, lowest_key, highest_key = totals.first()
         if not track_count:
             return cls(keys, order, points)
         lookup = Lookup(sizes, keys, track_count)
-        long = LongTracks(lookup.join_onto(points, "left_semi"), lookup, row_count)
+        # The range lets a scan skip the files and row groups that hold no long track.
+        candidates = points.where(F.col(keys[0]).between(lowest_key, highest_key))
+        long = LongTracks(lookup.join_onto(candidates, "left_semi"), lookup, row_count)
         return cls(keys, order, lookup.join_onto(points, "left_anti"), long)
 
     @property
     def points(self) -> DataFrame:
         """The rows of all tracks."""
-        return self.short.unionByName(self.long.rows) if self.long else self.short
+        return self.combine(lambda rows: rows)
+
+    def combine(self, reduce_tracks: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Aggregate the short and the long tracks apart, so that the short ones keep their partitioning."""
+        short = reduce_tracks(self.short)
+        return short.unionByName(reduce_tracks(self.long.rows)) if self.long else short
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Tracks":
         """Apply a step that looks at one row at a time."""

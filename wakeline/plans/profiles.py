@@ -19,8 +19,8 @@ from wakeline.plans.inputs import train_points, train_reports, train_tracks
 
 def dwell_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Clean each track, then tell where the vessel dwells, how often it is stopped and how fast it moves at most."""
-    clean = clean_reports(train_reports(spark, folder)).points
-    return place_profile(clean, peaks=["implied_speed"]).select(
+    clean = clean_reports(train_reports(spark, folder))
+    return clean.combine(lambda points: place_profile(points, peaks=["implied_speed"])).select(
         "vessel_id", "point_count", "stop_count", "modal_x", "modal_y", "modal_count", "implied_speed_max"
     )
 

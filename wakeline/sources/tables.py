@@ -22,6 +22,9 @@ SCHEMAS = {
     "archive_rounds": "vessel_id bigint, fold int, picks array<int>",
 }
 
+# Left alone, a stream of files ignores any that was last changed a week before the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""

@@ -11,7 +11,7 @@ from wakeline.operators.points import drop_speed_outliers, with_finite_measures,
 from wakeline.sources.batches import AppendTable, UpsertTable
 from wakeline.sources.tables import SCHEMAS
 from wakeline.sources.workspace import cut_lineage
-from wakeline.streaming.jobs import timed
+from wakeline.streaming.jobs import DATED_MESSAGE_SCHEMA, dated, on_days_of, timed
 
 
 class CorrectedReports:
@@ -21,7 +21,7 @@ class CorrectedReports:
     _VERSION = ("received_at", "message_id")
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.table = UpsertTable(spark, f"{output}/reports", SCHEMAS["report_feed"], self._REPORT)
+        self.table = UpsertTable(spark, f"{output}/reports", DATED_MESSAGE_SCHEMA, self._REPORT, ["sent_on"])
         self.quarantine = AppendTable(spark, f"{output}/quarantine", SCHEMAS["report_feed"])
 
     def merge(self, delivery: DataFrame) -> None:
@@ -29,14 +29,15 @@ class CorrectedReports:
 
         Only what is newer than the stored version is written, so deliveries may come in any order, or again.
         """
-        messages = with_finite_measures(timed(delivery))
-        stored = self.table.read(rows_of(messages, VESSEL))
+        messages = dated(with_finite_measures(timed(delivery)))
+        same_reports = rows_of(messages, self._REPORT)
+        stored = self.table.read(lambda versions: same_reports(versions.where(on_days_of(messages))))
         # On equal versions the stored row wins, as only it has a batch.
         latest = F.max(F.struct(*self._VERSION, "batch", *MEASURES)).alias("latest")
         winners = stored.unionByName(messages, allowMissingColumns=True).groupBy(*self._REPORT).agg(latest)
         changed = cut_lineage(winners.select(*self._REPORT, "latest.*").where("batch IS NULL"))
         if not changed.isEmpty():
-            self.table.upsert(changed, self.table.changes.next_batch())
+            self.table.upsert(dated(changed), self.table.changes.next_batch())
 
         untimed = delivery.where("sent_at IS NULL").dropDuplicates(["message_id"])
         unseen = cut_lineage(untimed.join(self.quarantine.read(), "message_id", "left_anti"))

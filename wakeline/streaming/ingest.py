@@ -8,8 +8,9 @@ from wakeline.operators.lookup import rows_of
 from wakeline.operators.points import KEPT, first_failed
 from wakeline.sources import csv_reports
 from wakeline.sources.batches import AppendTable, UpsertTable
-from wakeline.sources.tables import SCHEMAS, stage_table
-from wakeline.streaming.jobs import StreamingJob, first_deliveries
+from wakeline.sources.tables import SCHEMAS
+from wakeline.sources.workspace import cut_lineage
+from wakeline.streaming.jobs import DATED_MESSAGE_SCHEMA, StreamingJob, dated, first_deliveries
 
 
 class FeedIngest(StreamingJob):
@@ -17,12 +18,12 @@ class FeedIngest(StreamingJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.points = AppendTable(spark, f"{output}/points", f"{SCHEMAS['report_feed']}, sent_on date", ["sent_on"])
+        self.points = AppendTable(spark, f"{output}/points", DATED_MESSAGE_SCHEMA, ["sent_on"])
         self.quarantine = AppendTable(spark, f"{output}/quarantine", f"{SCHEMAS['report_feed']}, verdict string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         checks = {"bad_time": F.col("sent_at") <= F.col("received_at"), "bad_speed": is_plausible(F.col("speed"))}
-        return first_deliveries(stream).withColumns({"verdict": first_failed(checks), "sent_on": F.to_date("sent_at")})
+        return dated(first_deliveries(stream)).withColumn("verdict", first_failed(checks))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.points.append(rows.where(F.col("verdict") == KEPT), batch)
@@ -50,7 +51,7 @@ class FolderIngest(StreamingJob):
         self.counts = UpsertTable(spark, f"{output}/counts", schema, self._KEYS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        parsed = stage_table(csv_reports.parse_lines(rows), "parsed-lines")
+        parsed = cut_lineage(csv_reports.parse_lines(rows))
         self.quarantine.append(csv_reports.malformed_lines(parsed), batch)
         self.points.append(csv_reports.good_points(parsed), batch)
         # A file belongs to one batch, so all four counts simply add up.

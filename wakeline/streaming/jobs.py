@@ -2,18 +2,20 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.operators.points import with_finite_measures
-from wakeline.sources.tables import SCHEMAS
+from wakeline.sources.tables import FILES_OF_ANY_AGE, SCHEMAS
 from wakeline.sources.workspace import cut_lineage
 
+DATED_MESSAGE_SCHEMA = f"{SCHEMAS['report_feed']}, sent_on date"
+
 
 def read_feed(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """The live feed, as a stream of the Parquet files that arrive in a folder. Takes Spark's file source options."""
-    return spark.readStream.schema(SCHEMAS["report_feed"]).options(**options).parquet(folder)
+    return spark.readStream.schema(SCHEMAS["report_feed"]).options(**FILES_OF_ANY_AGE | options).parquet(folder)
 
 
 class StreamingJob(ABC):
@@ -64,3 +66,13 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 def timed(feed: DataFrame) -> DataFrame:
     """The messages that say when they were sent."""
     return feed.where(F.col("sent_at").isNotNull())
+
+
+def dated(feed: DataFrame) -> DataFrame:
+    """Add ``sent_on``, the day by which tables of messages are partitioned."""
+    return feed.withColumn("sent_on", F.to_date("sent_at"))
+
+
+def on_days_of(changes: DataFrame) -> Column:
+    """A filter for the partitions of the days that occur in ``changes``, whose number the calendar bounds."""
+    return F.col("sent_on").isin([row.sent_on for row in changes.select("sent_on").distinct().collect()])

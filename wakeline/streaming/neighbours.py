@@ -12,8 +12,7 @@ from wakeline.operators.smoothing import SMOOTHERS
 from wakeline.operators.steps import add_steps
 from wakeline.operators.tracks import Tracks
 from wakeline.sources.batches import AppendTable, UpsertTable
-from wakeline.sources.tables import SCHEMAS
-from wakeline.streaming.jobs import StreamingJob, first_deliveries, timed
+from wakeline.streaming.jobs import DATED_MESSAGE_SCHEMA, StreamingJob, dated, first_deliveries, on_days_of, timed
 
 _VESSEL_DAY = [*VESSEL, "sent_on"]
 
@@ -28,7 +27,7 @@ class _NeighbourJob(StreamingJob):
     def __init__(self, spark: SparkSession, output: str, columns: str, behind: int, ahead: int) -> None:
         super().__init__(spark, output)
         self.behind, self.ahead = behind, ahead
-        self.log = AppendTable(spark, f"{output}/messages", f"{SCHEMAS['report_feed']}, sent_on date", ["sent_on"])
+        self.log = AppendTable(spark, f"{output}/messages", DATED_MESSAGE_SCHEMA, ["sent_on"])
         self.days = AppendTable(spark, f"{output}/vessel_days", "vessel_id bigint, sent_on date, count bigint")
         schema = f"message_id bigint, vessel_id bigint, {columns}"
         self.table = UpsertTable(spark, f"{output}/results", schema, ["message_id"])
@@ -38,7 +37,7 @@ class _NeighbourJob(StreamingJob):
         """Give the messages their results along the window."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(timed(stream)).withColumn("sent_on", F.to_date("sent_at"))
+        return dated(first_deliveries(timed(stream)))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.log.append(rows, batch)
@@ -63,8 +62,7 @@ class _NeighbourJob(StreamingJob):
             distances[name] = F.col(name) - F.col("count") - F.max(F.when(F.col("is_new"), F.col(name))).over(window)
         near = days.withColumns(distances).where(F.least(*distances) < self.behind + self.ahead)
         needed = Lookup.of(near.select(_VESSEL_DAY), _VESSEL_DAY)
-        calendar_days = [row.sent_on for row in needed.table.select("sent_on").distinct().collect()]
-        return needed.join_onto(self.log.read().where(F.col("sent_on").isin(calendar_days)), "left_semi")
+        return needed.join_onto(self.log.read().where(on_days_of(needed.table)), "left_semi")
 
     def result(self) -> DataFrame:
         return self.table.read().drop("batch")
