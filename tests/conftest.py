@@ -1,9 +1,10 @@
 """The Spark session that all tests share."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import settings
-from wakeline.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, start_session
+from wakeline.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, overriding, start_session
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "shared"),
@@ -26,9 +28,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def background():
+    """Runs a module's cases side by side, since a job on small tables mostly waits for Spark to plan."""
+    pool = ThreadPoolExecutor(4)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(params=["whole", "in_blocks"])
 def any_track_size(request, spark):
     """Run a test twice: with tracks that fit one task, and with limits so low that every track is cut up."""
     limits = {MAX_GROUP_ROWS: 4, MAX_BROADCAST_ROWS: 1000} if request.param == "in_blocks" else {}
-    with settings(spark, limits):
+    with overriding(spark, limits):
         yield

@@ -5,10 +5,11 @@ import random
 import pandas as pd
 import pytest
 
-from tests.support import column, csv_lines, settings
+from tests.support import column, csv_lines
 from wakeline.cli import main
 from wakeline.functions.gear import GEAR_LABELS
 from wakeline.plans.deliveries import audit_delivery, load_delivery
+from wakeline.session import overriding
 from wakeline.sources.csv_reports import read_lines
 from wakeline.streaming.ingest import FolderIngest
 
@@ -65,7 +66,7 @@ def test_good_lines_are_typed_and_the_others_quarantined(spark, tmp_path):
 def test_line_order_survives_a_file_that_is_read_in_chunks(spark, tmp_path):
     lines = [f"1,{place},0,0,0,," if place % 7 else "junk" for place in range(3000)]
     folders = deliver(tmp_path, {"train/long.csv": "\r\n".join(["header", *lines])})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
         assert read_lines(spark.read, *folders).select("chunk_start").distinct().count() > 10
         points = load_delivery(spark, *folders, f"{tmp_path}/out")
     assert column(points, "x", "row_no") == [place for place in range(3000) if place % 7]
@@ -110,12 +111,12 @@ def test_from_csv_files_to_a_result_and_again_with_the_saved_models(spark, tmp_p
     folders = deliver(tmp_path, files)
     expected = sorted(f"{vessel},{GEAR_LABELS[vessel % 3]}" for vessel in range(42, 51))
 
-    main(["classify", *folders, f"{tmp_path}/first", "--round-limit", "2"])
-    assert csv_lines(tmp_path / "first/result") == expected
+    main(["classify", *folders, f"{tmp_path}/result", "--output", f"{tmp_path}/first", "--round-limit", "2"])
+    assert csv_lines(tmp_path / "result") == expected
     assert pd.read_parquet(tmp_path / "first/metrics/ovr_boost")["overall_macro_f1"].min() == pytest.approx(1, abs=0.1)
     scores = pd.read_parquet(tmp_path / "first/scores/ovr_boost")
     assert (len(scores), scores["fold"].count()) == (55, 45)
 
     main(["score", f"{tmp_path}/first/models/ovr_boost", *folders, f"{tmp_path}/second"])
-    assert csv_lines(tmp_path / "second/result/split=test") == expected
-    assert len(csv_lines(tmp_path / "second/result/split=train")) == 46
+    assert csv_lines(tmp_path / "second/split=test") == expected
+    assert len(csv_lines(tmp_path / "second/split=train")) == 46

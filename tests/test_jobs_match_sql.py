@@ -3,7 +3,7 @@
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, data_folder, run_sql, settings
+from tests.support import assert_same_rows, data_folder, run_sql, session_with
 from wakeline.cli import TABLE_JOBS
 from wakeline.plans import archive_sql, cleaning_sql, features_sql, fleet_sql, profiles_sql, reports_sql
 from wakeline.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
@@ -21,29 +21,30 @@ SENSITIVE_TO_SIZE = (
     "voyage_profile vessel_features gear_by_area"
 ).split()
 
+LIMITS = {"usual_limits": {}, "tiny_limits": {MAX_GROUP_ROWS: 6, MAX_BROADCAST_ROWS: 5}}
 
-@pytest.fixture(scope="module")
-def odd_folder(spark, tmp_path_factory):
-    return write_odd_tables(spark, tmp_path_factory.mktemp("odd"))
-
-
-def check(spark, folder, job):
-    expected = run_sql(folder, SQL[job])
-    assert expected.num_rows
-    assert_same_rows(TABLE_JOBS[job](spark, folder), expected)
+CASES = [
+    *((job, "odd_rows", "tiny_limits") for job in SENSITIVE_TO_SIZE),
+    *((job, tables, "usual_limits") for job in SQL for tables in ("sample_fleet", "odd_rows")),
+]
 
 
-@pytest.mark.parametrize("job", SQL)
-def test_on_the_sample_fleet(spark, job):
-    check(spark, data_folder("sf0.01"), job)
+@pytest.fixture(scope="module")
+def results(request, spark, background, tmp_path_factory):
+    """Start all the selected cases. Each gives the job's rows and those of its SQL."""
+    odd_rows = write_odd_tables(spark, tmp_path_factory.mktemp("odd"))
+    folders = {"sample_fleet": data_folder("sf0.01"), "odd_rows": odd_rows}
 
+    def run(job, tables, limits):
+        session = session_with(spark, LIMITS[limits])
+        return TABLE_JOBS[job](session, folders[tables]).toArrow(), run_sql(folders[tables], SQL[job])
 
-@pytest.mark.parametrize("job", SQL)
-def test_on_odd_rows(spark, odd_folder, job):
-    check(spark, odd_folder, job)
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    return {case: background.submit(run, *case) for case in selected}
 
 
-@pytest.mark.parametrize("job", SENSITIVE_TO_SIZE)
-def test_when_tracks_and_lookups_are_too_large_for_one_task(spark, odd_folder, job):
-    with settings(spark, {MAX_GROUP_ROWS: 6, MAX_BROADCAST_ROWS: 5}):
-        check(spark, odd_folder, job)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_sql(results, case):
+    actual, expected = results[case].result()
+    assert expected.num_rows
+    assert_same_rows(actual, expected)

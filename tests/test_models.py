@@ -127,17 +127,17 @@ def test_resumed_training_fits_only_what_is_missing(spark, matrix, fitted, tmp_p
 
     run = ResumableTraining(spark, str(tmp_path))
     assert run.run(lambda: matrix, QUICK, folds=[0]) == [0]
-    first_fold = file_states(tmp_path / "fold-0")
+    first_fold = file_states(tmp_path / "fit=0")
     # Made-up remains of a write that was cut short.
-    (tmp_path / "fold-1/scores").mkdir(parents=True)
-    (tmp_path / "fold-1/scores/part-0.parquet").write_bytes(b"PAR1")
+    (tmp_path / "fit=1/try=cut/scores").mkdir(parents=True)
+    (tmp_path / "fit=1/try=cut/scores/part-0.parquet").write_bytes(b"PAR1")
 
     assert run.run(never, QUICK) == [1, 2]
-    assert file_states(tmp_path / "fold-0") == first_fold
+    assert file_states(tmp_path / "fit=0") == first_fold
     scores = run.held_out_scores()
     assert set(scores.select("fold", "attempt").collect()) == {(0, 1), (1, 2), (2, 2)}
     assert_same_rows(scores.drop("attempt", "best_round"), fitted[0].score_matrix(matrix.rows.dropna()))
-    assert sorted(load_models(spark, f"{tmp_path}/fold-*/model").models) == [0, 1, 2]
+    assert sorted(run.models().models) == [0, 1, 2]
 
     finished = file_states(tmp_path)
     assert run.run(never, QUICK) == []

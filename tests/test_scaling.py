@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_folder, physical_plan, settings
+from tests.support import assert_same_rows, data_folder, physical_plan
 from wakeline.operators import blocks
 from wakeline.operators.blocks import BLOCK, cut_into_blocks, is_at_home
 from wakeline.operators.lookup import Lookup
@@ -14,7 +14,7 @@ from wakeline.operators.tracks import Tracks
 from wakeline.plans.features import feature_split_shift
 from wakeline.plans.inputs import all_features
 from wakeline.plans.profiles import bounding_box, dwell_summary
-from wakeline.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from wakeline.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, overriding
 
 ROWS = 90_000
 GROUP_LIMIT = 2000
@@ -23,7 +23,7 @@ GROUP_LIMIT = 2000
 @pytest.fixture
 def skewed(spark):
     """Vessel 0 has every third row, and ``seq`` has gaps that grow without bound."""
-    with settings(spark, {MAX_GROUP_ROWS: GROUP_LIMIT}):
+    with overriding(spark, {MAX_GROUP_ROWS: GROUP_LIMIT}):
         yield spark.range(ROWS).selectExpr("IF(id % 3 = 0, 0, 1 + id DIV 300) AS vessel_id", "id * id * id AS seq")
 
 
@@ -56,7 +56,7 @@ def test_dense_codes_run_on_across_the_blocks_of_a_frequent_value(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_joins_like_any_table(spark, skewed, how):
     table = spark.range(0, 400, 2).selectExpr("id AS vessel_id", "-id AS berth")
-    with settings(spark, {MAX_BROADCAST_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with overriding(spark, {MAX_BROADCAST_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1}):
         joined = Lookup.of(table, ["vessel_id"]).join_onto(skewed, how)
         assert "SortMergeJoin" in physical_plan(joined)
         assert_same_rows(joined, skewed.join(table, "vessel_id", how))
@@ -69,8 +69,8 @@ def test_cleaning_and_summarising_share_one_shuffle_and_push_the_speed_filter_do
     assert "LessThan(speed,13.0)" in plan
 
 
-def test_each_measure_is_described_once_whatever_reads_the_features(spark):
-    assert physical_plan(feature_split_shift(spark, data_folder("sf0.001"))).count("describe(") == 11
+def test_tracks_are_described_once_whatever_reads_the_features(spark):
+    assert physical_plan(feature_split_shift(spark, data_folder("sf0.001"))).count("describe(") == 1
 
 
 def test_jobs_read_only_the_columns_they_need(spark):

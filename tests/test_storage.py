@@ -4,12 +4,14 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.support import data_folder
+from tests.support import csv_lines, data_folder
 from wakeline.cli import main
 from wakeline.plans import features, reports
 from wakeline.sources.batches import AppendTable, UpsertTable
-from wakeline.sources.tables import SchemaMismatch, read_table, small_table
+from wakeline.sources.results import write_predictions
+from wakeline.sources.tables import SchemaMismatch, read_table, small_table, write_table
 from wakeline.sources.workspace import CHECKPOINT_DIR, new_folder, shared_folder
 
 SCHEMA = "vessel_id bigint, port string"
@@ -31,6 +33,27 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_table_is_never_overwritten(spark, tmp_path):
+    stored = write_table(small_table(spark, [(1, "north")], SCHEMA), f"{tmp_path}/ports")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_table(small_table(spark, [], SCHEMA), f"{tmp_path}/ports")
+    assert stored.collect() == [(1, "north")]
+
+
+def test_a_result_replaces_an_earlier_result_and_nothing_else(spark, tmp_path):
+    def write(vessel, path):
+        rows = small_table(spark, [("test", vessel, "刺网")], "split string, vessel_id bigint, predicted string")
+        write_predictions(rows, str(path), ["split"])
+
+    write(1, tmp_path)
+    write(2, tmp_path)
+    (tmp_path / "split=test/notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "split=test/notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(3, path)
+    assert csv_lines(tmp_path / "split=test") == ["2,刺网"]
+
+
 def test_only_complete_batches_count_and_none_is_written_twice(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA, ["port"])
     assert table.read().collect() == []
@@ -38,8 +61,8 @@ def test_only_complete_batches_count_and_none_is_written_twice(spark, tmp_path):
     table.append(small_table(spark, [(9, "again")], SCHEMA), 0)
     table.append(small_table(spark, [], SCHEMA), 1)
     # Made-up remains of a write that was cut short.
-    (tmp_path / "batch=2/port=west").mkdir(parents=True)
-    (tmp_path / "batch=2/port=west/part-0.parquet").write_bytes(b"PAR1")
+    (tmp_path / "batch=2/try=cut/port=west").mkdir(parents=True)
+    (tmp_path / "batch=2/try=cut/port=west/part-0.parquet").write_bytes(b"PAR1")
     assert table.read().collect() == [(1, "north", 0)]
     table.append(small_table(spark, [(2, "south")], SCHEMA), table.next_batch())
     assert sorted(table.read().collect()) == [(1, "north", 0), (2, "south", 2)]

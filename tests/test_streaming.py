@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import NAN, START, assert_same_rows, file_states, settings
+from tests.support import NAN, START, assert_same_rows, file_states, session_with
 from wakeline.columns import FEED_ORDER, VESSEL
 from wakeline.models.boosting import FoldModels
 from wakeline.models.store import save_models
@@ -92,10 +92,10 @@ def replay(spark, folder, make_job):
         delivery.write.mode("append").parquet(f"{folder}/inbox")
         if number == 1:
             with pytest.raises(StreamingQueryException, match="made-up crash"):
-                Crashing(spark, f"{folder}/out").catch_up(read_feed(spark, f"{folder}/inbox"))
+                Crashing(spark, f"{folder}/out").follow(read_feed(spark, f"{folder}/inbox"))
         job = make_job(spark, f"{folder}/out")
-        job.catch_up(read_feed(spark, f"{folder}/inbox"))
-    return job.result()
+        job.follow(read_feed(spark, f"{folder}/inbox"))
+    return job
 
 
 def check(spark, result, expected):
@@ -103,44 +103,76 @@ def check(spark, result, expected):
     assert_same_rows(result, small_table(spark, expected, result.schema.toDDL()))
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
-        yield
+def stump(feature, threshold):
+    return Tree(np.array([feature, LEAF, LEAF]), np.array([threshold, -0.1, 0.1]), np.array([2, LEAF, LEAF]))
 
 
-def test_ingest_stores_each_message_once_with_its_verdict(spark, tmp_path):
+# A made-up model whose scores move with every small change of three features.
+MODELS = FoldModels(
+    {0: BoostedModel([[stump(feature, threshold) for feature in range(3)] for threshold in range(0, 120, 2)])},
+    ["heading_mean", "heading_diff_std", "point_count"],
+)
+
+
+@pytest.fixture(scope="module")
+def replayed(spark, background, tmp_path_factory):
+    """Start the replay of every job. Gives a function that waits for the named one."""
+    models = str(tmp_path_factory.mktemp("saved") / "models")
+    save_models(spark, MODELS, models)
+
+    class Predictions(LivePredictions):
+        def __init__(self, session, output):
+            super().__init__(session, output, models)
+
+    def start(make_job, group_limit=100_000):
+        session = session_with(spark, {"spark.sql.shuffle.partitions": 2, MAX_GROUP_ROWS: group_limit})
+        return background.submit(replay, session, tmp_path_factory.mktemp("feed"), make_job)
+
+    runs = {
+        "median_in_blocks": start(LiveMedian, group_limit=8),
+        "predictions": start(Predictions),
+        "median": start(LiveMedian),
+        "steps": start(LiveSteps),
+        "ingest": start(FeedIngest),
+        "status": start(VesselStatus),
+        "hours": start(HourlySpeedBands),
+        "stops": start(StopSessions),
+    }
+    return lambda name: runs[name].result()
+
+
+def test_ingest_stores_each_message_once_with_its_verdict(spark, replayed):
     def verdict(message):
         if message.sent_at is None or message.sent_at > message.received_at:
             return "bad_time"
         return "kept" if is_plausible(message) else "bad_speed"
 
     expected = [(*message[:3], *message[4:], verdict(message)) for message in MESSAGES]
-    check(spark, replay(spark, tmp_path, FeedIngest), expected)
-    assert (tmp_path / f"out/points/batch=0/sent_on={START.date()}").is_dir()
+    check(spark, replayed("ingest").result(), expected)
+    assert all("/sent_on=2000-" in path for path in replayed("ingest").points.read().inputFiles())
 
 
-def test_status_follows_the_latest_message_whenever_it_came(spark, tmp_path):
+def test_status_follows_the_latest_message_whenever_it_came(spark, replayed):
     expected = []
     for track in tracks(is_plausible):
         speeds, last = [message.speed for message in track], track[-1]
         xs = [message.x for message in track if message.x is not None]
         totals = (len(track), speeds.count(0), mean(speeds), min(xs), max(xs), 2.0, 2.0)
         expected.append((last.vessel_id, *totals, last.sent_at, last.x, last.y, last.speed))
-    check(spark, replay(spark, tmp_path, VesselStatus), expected)
+    check(spark, replayed("status").result(), expected)
 
 
-def test_late_messages_revise_their_hour(spark, tmp_path):
+def test_late_messages_revise_their_hour(spark, replayed):
     expected = []
     for track in tracks(is_plausible):
         for hour, messages in groupby(track, lambda message: message.sent_at.replace(minute=0)):
             speeds = [message.speed for message in messages]
             bands = (0, speeds.count(2), 0, speeds.count(7), 0)
             expected.append((track[0].vessel_id, hour, len(speeds), speeds.count(0), *bands))
-    check(spark, replay(spark, tmp_path, HourlySpeedBands), expected)
+    check(spark, replayed("hours").result(), expected)
 
 
-def test_late_messages_extend_and_join_stops(spark, tmp_path):
+def test_late_messages_extend_and_join_stops(spark, replayed):
     stops = []
     for track in tracks(lambda message: message.speed == 0):
         for before, message in pairwise([None, *track]):
@@ -152,10 +184,10 @@ def test_late_messages_extend_and_join_stops(spark, tmp_path):
         (stop[0].vessel_id, stop[0].sent_at, stop[-1].sent_at, len(stop), mean(xs) if xs else None, 2.0)
         for stop, xs in zip(stops, places)
     ]
-    check(spark, replay(spark, tmp_path, StopSessions), expected)
+    check(spark, replayed("stops").result(), expected)
 
 
-def test_a_late_message_revises_the_step_after_it(spark, tmp_path):
+def test_a_late_message_revises_the_step_after_it(spark, replayed):
     expected = []
     for track in tracks():
         expected.append((*track[0][:2], None, None, None, track[0].speed))
@@ -164,39 +196,27 @@ def test_a_late_message_revises_the_step_after_it(spark, tmp_path):
             step = None if None in (before.x, message.x) else math.dist(before[4:6], message[4:6])
             implied = 3600 * step / seconds if seconds and step is not None else None
             expected.append((*message[:2], seconds, step, implied, 0.0 if step == 0 else message.speed))
-    check(spark, replay(spark, tmp_path, LiveSteps), expected)
+    check(spark, replayed("steps").result(), expected)
 
 
-@pytest.mark.parametrize("group_limit", [100_000, 8])
-def test_a_late_message_revises_the_medians_around_it_and_no_others(spark, tmp_path, group_limit):
+@pytest.mark.parametrize("name", ["median", "median_in_blocks"])
+def test_a_late_message_revises_the_medians_around_it_and_no_others(spark, replayed, name):
     expected = []
     for track in tracks(is_plausible):
         padded = [(0.0,) * 4] * 2 + [message[4:] for message in track] + [(0.0,) * 4] * 2
         for place, message in enumerate(track):
             fives = zip(*padded[place : place + 5])
             expected.append((*message[:2], *(None if None in five else median(five) for five in fives)))
-    with settings(spark, {MAX_GROUP_ROWS: group_limit}):
-        check(spark, replay(spark, tmp_path, LiveMedian), expected)
-    job = LiveMedian(spark, f"{tmp_path}/out")
+    job = replayed(name)
+    check(spark, job.result(), expected)
     assert 0 < job.table.changes.read([2]).count() <= 5 * job.log.read([2]).count()
 
 
-def test_live_predictions_equal_those_for_whole_tracks(spark, tmp_path):
-    def stump(feature, threshold):
-        return Tree(np.array([feature, LEAF, LEAF]), np.array([threshold, -0.1, 0.1]), np.array([2, LEAF, LEAF]))
-
-    rounds = [[stump(feature, threshold) for feature in range(3)] for threshold in range(0, 120, 2)]
-    models = FoldModels({0: BoostedModel(rounds)}, ["heading_mean", "heading_diff_std", "point_count"])
-    save_models(spark, models, f"{tmp_path}/models")
-
-    class Job(LivePredictions):
-        def __init__(self, session, output):
-            super().__init__(session, output, f"{tmp_path}/models")
-
+def test_live_predictions_equal_those_for_whole_tracks(spark, replayed):
     whole = feed_table(spark, [message for track in tracks() for message in track]).withColumn("ts", F.col("sent_at"))
     features = track_features(clean_reports(whole, VESSEL, FEED_ORDER))
-    expected = models.score_features(features, ["vessel_id", "bigint(point_count)", "bigint(stop_count)"])
-    assert_same_rows(replay(spark, tmp_path, Job), with_prediction(expected))
+    expected = MODELS.score_features(features, ["vessel_id", "bigint(point_count)", "bigint(stop_count)"])
+    assert_same_rows(replayed("predictions").result(), with_prediction(expected))
 
 
 @pytest.mark.parametrize("direction", [1, -1])

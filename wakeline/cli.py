@@ -40,12 +40,12 @@ _FOLDERS = ("train_folder", "test_folder")
 
 def _classify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on a folder of labelled CSV files and name the gear of the vessels in another."""
-    deliveries.classify_delivery(spark, args.train_folder, args.test_folder, args.output, args.round_limit)
+    deliveries.classify_delivery(spark, args.train_folder, args.test_folder, args.result, args.output, args.round_limit)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Name the gear of the vessels in folders of CSV files, with saved models."""
-    deliveries.score_delivery(spark, args.models, args.train_folder, args.test_folder, args.output)
+    deliveries.score_delivery(spark, args.models, args.train_folder, args.test_folder, args.result, args.output)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,19 +68,19 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files of the live feed."""
-    FEED_JOBS[args.job](spark, args.output).start(read_feed(spark, args.feed), args.interval).awaitTermination()
+    FEED_JOBS[args.job](spark, args.output).follow(read_feed(spark, args.feed), args.interval)
 
 
 def _predict_live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a gear prediction current for every vessel in the live feed."""
     job = LivePredictions(spark, args.output, args.models)
-    job.start(read_feed(spark, args.feed), args.interval).awaitTermination()
+    job.follow(read_feed(spark, args.feed), args.interval)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the CSV files that arrive in two folders to a point table."""
     lines = read_lines(spark.readStream, args.train_folder, args.test_folder)
-    FolderIngest(spark, args.output).start(lines, args.interval).awaitTermination()
+    FolderIngest(spark, args.output).follow(lines, args.interval)
 
 
 def _round_limit(text: str) -> int | None:
@@ -97,20 +97,23 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         if jobs:
             subparser.add_argument("job", choices=jobs, metavar="job", help=", ".join(jobs))
-        for path in (*paths, "output"):
+        for path in paths:
             subparser.add_argument(path)
         return subparser
 
-    fitting = [command("classify", _classify, *_FOLDERS), command("run", _run, "tables", jobs=list(TABLE_JOBS))]
-    command("score", _score, "models", *_FOLDERS)
-    command("load", _load, *_FOLDERS)
-    command("audit", _audit, *_FOLDERS)
+    classify = command("classify", _classify, *_FOLDERS, "result")
+    score = command("score", _score, "models", *_FOLDERS, "result")
+    command("load", _load, *_FOLDERS, "output")
+    command("audit", _audit, *_FOLDERS, "output")
+    run = command("run", _run, "tables", "output", jobs=list(TABLE_JOBS))
     streaming = [
-        command("follow", _follow, "feed", jobs=list(FEED_JOBS)),
-        command("predict-live", _predict_live, "models", "feed"),
-        command("watch", _watch, *_FOLDERS),
+        command("follow", _follow, "feed", "output", jobs=list(FEED_JOBS)),
+        command("predict-live", _predict_live, "models", "feed", "output"),
+        command("watch", _watch, *_FOLDERS, "output"),
     ]
-    for subparser in fitting:
+    for subparser in (classify, score):
+        subparser.add_argument("--output", help="a new folder in which to keep the points, scores and models")
+    for subparser in (classify, run):
         help_text = "the most boosting rounds, or 'full' for the model's own limit (default: %(default)s)"
         subparser.add_argument("--round-limit", type=_round_limit, default=training.ROUND_LIMIT, help=help_text)
     for subparser in streaming:

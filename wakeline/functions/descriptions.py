@@ -1,10 +1,11 @@
-"""Describe the list of values that Spark has gathered for each track, a whole Arrow batch of tracks at a time.
+"""Describe the points that Spark has gathered for each track, a whole Arrow batch of tracks at a time.
 
-One sort of a list yields its mode, quantiles and extremes, and its deviations from the mean, which no one-pass
+One sort of a measure yields its mode, quantiles and extremes, and its deviations from the mean, which no one-pass
 aggregate can give. Spark's ``mode`` and ``percentile`` would each build a hash map per measure and track instead.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,102 +21,113 @@ DESCRIPTION_FIELDS = ("n", "min", "max", "mean", "mode", "m2", "m3", "m4", "mad"
 PLACE_FIELDS = ("modal_x", "modal_y", "modal_count", "distinct_stops")
 
 
-def describe_values(columns: Sequence[str], trim: int = 0) -> dict[str, Column]:
-    """For each column of lists of finite doubles, a struct of ``DESCRIPTION_FIELDS``.
+def describe_points(column: str, measures: Sequence[str], places: bool = False, trim: int = 0) -> Column:
+    """Describe a column that holds each track's points, as a non-empty list of structs of finite or null doubles.
 
-    The ``trim`` lowest and highest values of a list are left out. The struct is null if none remains.
+    The result has a struct of ``DESCRIPTION_FIELDS`` for each measure, less its ``trim`` lowest and highest values.
+    If asked, it also has ``places``, a struct of ``PLACE_FIELDS``. Each is null if there is nothing to describe.
     """
 
-    def describe(lists: pa.Array) -> pa.Array:
-        filled = lists.value_lengths().to_numpy() > 2 * trim
-        kept = lists.filter(filled)
-        ordered, sizes = _sort_each(kept.flatten().to_numpy(), kept.value_lengths().to_numpy(), trim)
-        return _as_structs(_describe_sorted(ordered, sizes), filled)
+    def describe(tracks: pa.Array) -> pa.Array:
+        lengths, points = tracks.value_lengths().to_numpy(), tracks.flatten()
+        values = {field.name: points.field(field.name).to_numpy(zero_copy_only=False) for field in points.type}
+        parts = {name: _describe_measure(_sort_each(values[name], lengths, trim)) for name in measures}
+        if places:
+            parts["places"] = _describe_places(values["x"], values["y"], values["speed"], lengths)
+        return pa.StructArray.from_arrays(parts.values(), list(parts))
 
-    function = batched_function(describe, _doubles(DESCRIPTION_FIELDS))
-    return {column: function(column) for column in columns}
+    fields = [_struct_field(measure, DESCRIPTION_FIELDS) for measure in measures]
+    if places:
+        fields.append(_struct_field("places", PLACE_FIELDS))
+    return batched_function(describe, StructType(fields))(column)
 
 
-def describe_places(x: str, y: str, stopped: str) -> Column:
-    """A struct of ``PLACE_FIELDS`` for three columns of aligned lists without nulls; null if they are empty."""
-    return batched_function(_describe_places, _doubles(PLACE_FIELDS))(x, y, stopped)
+def _struct_field(name: str, doubles: Sequence[str]) -> StructField:
+    return StructField(name, StructType([StructField(double, DoubleType()) for double in doubles]))
 
 
-def _doubles(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, DoubleType()) for name in names])
+class _SortedTracks(NamedTuple):
+    """The sorted ``values`` of the tracks that have any, end to end. ``filled`` marks those among all tracks."""
 
+    values: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    filled: np.ndarray
 
-def _describe_sorted(ordered: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
-    starts = np.cumsum(sizes) - sizes
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each run of equal values begins, and how many runs each track has."""
+        is_new = np.ones(len(self.values), dtype=bool)
+        is_new[1:] = self.values[1:] != self.values[:-1]
+        is_new[self.starts] = True
+        return np.flatnonzero(is_new), np.add.reduceat(is_new, self.starts)
 
-    def mean_of(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, starts) / sizes
+    def modes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each track's smallest most frequent value, and its count."""
+        runs, run_counts = self.runs()
+        lengths, first_runs = np.diff(runs, append=len(self.values)), _starts(run_counts)
+        longest = np.maximum.reduceat(lengths, first_runs)
+        winners = np.flatnonzero(lengths == np.repeat(longest, run_counts))
+        return self.values[runs[winners[np.searchsorted(winners, first_runs)]]], longest
 
-    def quantile(share: float) -> np.ndarray:
-        place = share * (sizes - 1)
-        below, above = (ordered[starts + rounded(place).astype(np.int64)] for rounded in (np.floor, np.ceil))
-        return below + (above - below) * (place - np.floor(place))
+    def quantiles(self, share: float) -> np.ndarray:
+        """Each track's quantile, interpolated linearly."""
+        fraction, place = np.modf(share * (self.sizes - 1))
+        below = self.starts + place.astype(np.int64)
+        return self.values[below] + (self.values[below + (fraction > 0)] - self.values[below]) * fraction
 
+    def means(self, terms: np.ndarray) -> np.ndarray:
+        """Each track's mean of terms that correspond to its values."""
+        return np.add.reduceat(terms, self.starts) / self.sizes
+
+    def as_structs(self, fields: dict[str, np.ndarray]) -> pa.Array:
+        """One struct per track, null for those without values."""
+        structs = pa.StructArray.from_arrays([field.astype(np.float64) for field in fields.values()], list(fields))
+        return structs.take(pa.array(np.cumsum(self.filled) - 1, mask=~self.filled))
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes
+
+
+def _sort_each(values: np.ndarray, lengths: np.ndarray, trim: int = 0) -> _SortedTracks:
+    """Sort and trim the tracks that lie end to end in ``values``, leaving out NaN, which sorts last."""
+    starts = _starts(lengths)
+    sizes = np.add.reduceat(~np.isnan(values), starts) - 2 * trim
+    filled = sizes > 0
+    spans = np.column_stack([starts, starts + lengths, sizes])[filled].tolist()
+    ordered = [np.sort(values[start:end])[trim : trim + size] for start, end, size in spans]
+    return _SortedTracks(np.concatenate([values[:0], *ordered]), _starts(sizes[filled]), sizes[filled], filled)
+
+
+def _describe_measure(tracks: _SortedTracks) -> pa.Array:
     # Measuring from a middle value keeps the digits of coordinates in the millions, and equal values exact.
-    middle = ordered[starts + sizes // 2]
-    deviations = ordered - np.repeat(middle, sizes)
-    mean_from_middle = mean_of(deviations)
-    deviations -= np.repeat(mean_from_middle, sizes)
+    middle = tracks.values[tracks.starts + tracks.sizes // 2]
+    deviations = tracks.values - np.repeat(middle, tracks.sizes)
+    mean_from_middle = tracks.means(deviations)
+    deviations -= np.repeat(mean_from_middle, tracks.sizes)
     squares = deviations * deviations
-    return {
-        "n": sizes,
-        "min": ordered[starts],
-        "max": ordered[starts + sizes - 1],
-        "mean": middle + mean_from_middle,
-        "mode": _most_frequent(ordered, sizes)[0],
-        "m2": mean_of(squares),
-        "m3": mean_of(squares * deviations),
-        "m4": mean_of(squares * squares),
-        "mad": mean_of(np.abs(deviations)),
-        **{name: quantile(share) for name, share in QUANTILES.items()},
-    }
-
-
-def _describe_places(x: pa.Array, y: pa.Array, stopped: pa.Array) -> pa.Array:
-    lengths = x.value_lengths().to_numpy()
-    filled = lengths > 0
-    sizes = lengths[filled]
+    return tracks.as_structs(
+        {
+            "n": tracks.sizes,
+            "min": tracks.quantiles(0.0),
+            "max": tracks.quantiles(1.0),
+            "mean": middle + mean_from_middle,
+            "mode": tracks.modes()[0],
+            "m2": tracks.means(squares),
+            "m3": tracks.means(squares * deviations),
+            "m4": tracks.means(squares * squares),
+            "mad": tracks.means(np.abs(deviations)),
+            **{name: tracks.quantiles(share) for name, share in QUANTILES.items()},
+        }
+    )
+
+
+def _describe_places(x: np.ndarray, y: np.ndarray, speed: np.ndarray, lengths: np.ndarray) -> pa.Array:
     # Complex numbers sort by x and then y, which is the order that breaks ties between positions.
-    places = x.flatten().to_numpy() + 1j * y.flatten().to_numpy()
-    at_rest = stopped.flatten().to_numpy(zero_copy_only=False)
-    stop_sizes = np.add.reduceat(at_rest, np.cumsum(sizes) - sizes)
-    modal, modal_count = _most_frequent(*_sort_each(places, sizes))
-    new_stops = _run_starts(*_sort_each(places[at_rest], stop_sizes[stop_sizes > 0]))
-    distinct_stops = np.diff(np.searchsorted(new_stops, np.cumsum(stop_sizes)), prepend=0)
-    return _as_structs(dict(zip(PLACE_FIELDS, (modal.real, modal.imag, modal_count, distinct_stops))), filled)
-
-
-def _sort_each(values: np.ndarray, sizes: np.ndarray, trim: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Sort and trim lists that lie end to end in ``values``. Returns them end to end, and their new sizes."""
-    ends = np.cumsum(sizes).tolist()
-    lists = [np.sort(values[end - size : end])[trim : size - trim] for end, size in zip(ends, sizes.tolist())]
-    return np.concatenate(lists or [values]), sizes - 2 * trim
-
-
-def _run_starts(ordered: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Where a new list or a new value begins."""
-    is_new = np.ones(len(ordered), dtype=bool)
-    is_new[1:] = ordered[1:] != ordered[:-1]
-    is_new[np.cumsum(sizes) - sizes] = True
-    return np.flatnonzero(is_new)
-
-
-def _most_frequent(ordered: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest most frequent value of each sorted list, and its count."""
-    runs = _run_starts(ordered, sizes)
-    lengths = np.diff(runs, append=len(ordered))
-    first_runs = np.searchsorted(runs, np.cumsum(sizes) - sizes)
-    longest = np.maximum.reduceat(lengths, first_runs)
-    winners = np.flatnonzero(lengths == np.repeat(longest, np.diff(first_runs, append=len(runs))))
-    return ordered[runs[winners[np.searchsorted(winners, first_runs)]]], longest
-
-
-def _as_structs(fields: dict[str, np.ndarray], filled: np.ndarray) -> pa.Array:
-    """One struct per list, null where ``filled`` is false."""
-    structs = pa.StructArray.from_arrays([values.astype(np.float64) for values in fields.values()], list(fields))
-    return structs.take(pa.array(np.cumsum(filled) - 1, mask=~filled))
+    positions = x + 1j * y
+    visits, stops = _sort_each(positions, lengths), _sort_each(np.where(speed == 0, positions, np.nan), lengths)
+    modal, modal_count = visits.modes()
+    distinct_stops = np.zeros(len(lengths))
+    distinct_stops[stops.filled] = stops.runs()[1]
+    fields = (modal.real, modal.imag, modal_count, distinct_stops[visits.filled])
+    return visits.as_structs(dict(zip(PLACE_FIELDS, fields)))

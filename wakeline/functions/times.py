@@ -22,7 +22,7 @@ def parse_report_time(column: str, year: int = DEFAULT_YEAR) -> Column:
     """
     return F.expr(f"""
         IF(octet_length({column}) = 13 AND substr({column}, 5, 1) = ' ' AND substr({column}, 11, 1) = ':'
-                AND substr({column}, 13) >= '0' AND substr({column}, 13) <= '9',
+                AND substr({column}, 13) BETWEEN '0' AND '9',
             try_cast(concat('{year:04d}-', substr({column}, 1, 2), '-', substr({column}, 3)) AS timestamp_ntz), NULL)
     """)
 

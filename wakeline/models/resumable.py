@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 
 from wakeline.models.boosting import BoostingSettings, FoldModels, fit_fold
 from wakeline.models.matrix import Matrix, TrainingSet
-from wakeline.models.store import save_models
-from wakeline.sources.tables import complete_tables, small_table, write_table
+from wakeline.models.store import load_models, save_models
+from wakeline.sources.folders import finished_attempts, new_attempt
+from wakeline.sources.tables import small_table, write_table
 
 _PLAN_SCHEMA = "features array<string>, fold_count int, settings string"
 
 
 @dataclass(frozen=True)
 class ResumableTraining:
-    """The folder holds the ``matrix`` with its folds, the ``plan`` with the feature list, and a subfolder per fold.
+    """First the ``matrix`` with its folds and the ``plan`` with the feature list are saved, then each fold in turn.
 
     A fold's held-out ``scores`` are written after its ``model`` and ``curve``, and mark it as finished.
-    ``load_models`` reads all folds from ``<path>/fold-*/model``.
     """
 
     spark: SparkSession
@@ -45,32 +45,38 @@ class ResumableTraining:
             fit = fit_fold(training, fold, settings)
             models = FoldModels({fold: fit.model}, matrix.features)
             scores = models.with_best_round(models.score_matrix(matrix.rows.where(f"fold = {fold}")))
-            save_models(self.spark, models, f"{self.path}/fold-{fold}/model")
-            write_table(fit.curve, f"{self.path}/fold-{fold}/curve")
-            write_table(scores.withColumn("attempt", attempt), f"{self.path}/fold-{fold}/scores")
+            folder = new_attempt(self.path, "fit", fold)
+            save_models(self.spark, models, f"{folder}/model")
+            write_table(fit.curve, f"{folder}/curve")
+            write_table(scores.withColumn("attempt", attempt), f"{folder}/scores")
 
         training.in_parallel(finish, pending)
         return pending
 
-    def finished_folds(self) -> list[int]:
-        """The folds whose scores were written completely."""
-        paths = complete_tables(self.spark, f"{self.path}/fold-*/scores")
-        return sorted(int(path.removesuffix("/scores").rpartition("-")[2]) for path in paths)
+    def finished_folds(self) -> dict[int, str]:
+        """The folds whose scores were written completely, each with its folder."""
+        return finished_attempts(self.spark, self.path, "fit", "scores")
 
     def held_out_scores(self) -> DataFrame:
         """The scores of the finished folds' tracks, with ``best_round`` and the ``attempt`` that fitted the fold."""
-        return self.spark.read.parquet(*(f"{self.path}/fold-{fold}/scores" for fold in self.finished_folds()))
+        return self.spark.read.parquet(*(f"{folder}/scores" for folder in self.finished_folds().values()))
+
+    def models(self) -> FoldModels:
+        """The models of the finished folds."""
+        return load_models(self.spark, *(f"{folder}/model" for folder in self.finished_folds().values()))
 
     def _saved_matrix(self, settings: BoostingSettings) -> Matrix | None:
-        if not complete_tables(self.spark, f"{self.path}/plan"):
+        folder = finished_attempts(self.spark, self.path, "setup", "plan").get(0)
+        if folder is None:
             return None
-        plan = self.spark.read.schema(_PLAN_SCHEMA).parquet(f"{self.path}/plan").first()
+        plan = self.spark.read.schema(_PLAN_SCHEMA).parquet(f"{folder}/plan").first()
         if plan.settings != repr(settings):
             raise ValueError(f"The training in {self.path} was begun with other settings: {plan.settings}")
-        return Matrix(self.spark.read.parquet(f"{self.path}/matrix"), plan.features, plan.fold_count)
+        return Matrix(self.spark.read.parquet(f"{folder}/matrix"), plan.features, plan.fold_count)
 
     def _save_matrix(self, matrix: Matrix, settings: BoostingSettings) -> Matrix:
-        write_table(matrix.rows, f"{self.path}/matrix")
+        folder = new_attempt(self.path, "setup", 0)
+        write_table(matrix.rows, f"{folder}/matrix")
         plan = (list(matrix.features), matrix.fold_count, repr(settings))
-        write_table(small_table(self.spark, [plan], _PLAN_SCHEMA), f"{self.path}/plan")
+        write_table(small_table(self.spark, [plan], _PLAN_SCHEMA), f"{folder}/plan")
         return matrix

@@ -5,20 +5,21 @@ from pyspark.sql import SparkSession
 
 from wakeline.models.boosting import MODEL_SCHEMA, FoldModels
 from wakeline.models.trees import BoostedModel, Tree
-from wakeline.sources.tables import complete_tables, write_table
+from wakeline.sources.folders import complete_tables
+from wakeline.sources.tables import write_table
 
 
 def save_models(spark: SparkSession, models: FoldModels, path: str) -> None:
-    """Write the models in place of any earlier ones."""
+    """Write the models to a new folder."""
     write_table(models.as_table(spark), path)
 
 
-def load_models(spark: SparkSession, path: str) -> FoldModels:
-    """Read the models saved in a folder, or in all folders that match a glob pattern."""
-    folders = complete_tables(spark, path)
-    if not folders:
-        raise FileNotFoundError(f"No complete models in {path}")
-    saved = sorted(spark.read.schema(MODEL_SCHEMA).parquet(*folders).collect())
+def load_models(spark: SparkSession, *paths: str) -> FoldModels:
+    """Read the models saved in a folder, or in several that hold different folds of one training."""
+    for path in paths:
+        if not complete_tables(spark, path):
+            raise FileNotFoundError(f"No complete models in {path}")
+    saved = sorted(spark.read.schema(MODEL_SCHEMA).parquet(*paths).collect())
     models = {
         row.fold: BoostedModel([[Tree(*map(np.array, tree)) for tree in trees] for trees in row.rounds], row.normalised)
         for row in saved

@@ -29,7 +29,7 @@ _PLACES = {name: f"({share}D * (n - 1))" for name, share in QUANTILES.items()}
 def describe_large_groups(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str], row_count: int, trim: int = 0
 ) -> DataFrame:
-    """One row per group that has values, holding for each measure the struct that ``describe_values`` would give.
+    """One row per group that has values, holding for each measure the struct that ``describe_points`` would give.
 
     ``row_count`` is an upper bound on the number of rows.
     """

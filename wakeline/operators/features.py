@@ -73,7 +73,7 @@ _STATISTICS = (
 def track_features(clean: Tracks, names: Sequence[str] = FEATURES) -> DataFrame:
     """One row per track of ``clean_reports``: its keys, its ``label`` if it has one, and the named features.
 
-    All features are doubles, with 0 for what cannot be computed. Work that the named ones don't need is left undone.
+    All features are doubles, with 0 for what cannot be computed.
     """
     unknown = [name for name in names if name not in FEATURES + OPTIONAL_FEATURES]
     if unknown:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.descriptions import PLACE_FIELDS, QUANTILES, describe_places, describe_values
+from wakeline.functions.descriptions import PLACE_FIELDS, QUANTILES, describe_points
 from wakeline.operators.distributions import describe_large_groups
 from wakeline.operators.places import place_profile
 from wakeline.operators.tracks import Tracks
@@ -26,9 +26,6 @@ _FORMULAS = {
                ELSE (({d}.n + 1) * ({d}.m4 / {d}.m2 / {d}.m2 - 3) + 6) * ({d}.n - 1) / ({d}.n - 2) / ({d}.n - 3) END""",
 }
 
-# The lists from which the places of a short track are described.
-_LOCATED = {"_xs": "x", "_ys": "y", "_stopped": "speed <=> 0"}
-
 
 class Statistic(NamedTuple):
     """One statistic of one measure, such as the median of ``speed``. ``missing`` stands in where it has no value."""
@@ -80,15 +77,13 @@ def _describe_short(
     tracks: Tracks, measures: list[str], aggregates: Sequence[Column], places: bool, trim: int
 ) -> DataFrame:
     """Gather each short track's values; ``Tracks`` has checked that they fit in memory."""
-    lists = [f"collect_list({measure}) AS {measure}" for measure in measures]
-    descriptions = describe_values(measures, trim)
-    if places:
-        lists += [f"collect_list({sql}) FILTER (WHERE x + y IS NOT NULL) AS {name}" for name, sql in _LOCATED.items()]
-        descriptions["places"] = describe_places(*_LOCATED)
-    described = tracks.short.groupBy(*tracks.keys).agg(*map(F.expr, lists), *aggregates).withColumns(descriptions)
+    gathered = dict.fromkeys([*measures, *(("x", "y", "speed") if places else ())])
+    grouped = tracks.short.groupBy(*tracks.keys).agg(F.collect_list(F.struct(*gathered)).alias("_points"), *aggregates)
+    described = grouped.withColumn("_points", describe_points("_points", measures, places, trim))
+    described = described.select("*", "_points.*").drop("_points")
     if not places:
         return described
-    return described.select("*", "places.*").drop("places", *_LOCATED).fillna(0, ["modal_count", "distinct_stops"])
+    return described.select("*", "places.*").drop("places").fillna(0, ["modal_count", "distinct_stops"])
 
 
 def _describe_long(

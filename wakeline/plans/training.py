@@ -71,13 +71,20 @@ def cross_validate_boosted_trees(
 
 
 def predict_test_gear(
-    spark: SparkSession, folder: str, output: str | None = None, round_limit: int | None = ROUND_LIMIT
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    round_limit: int | None = ROUND_LIMIT,
+    result: str | None = None,
 ) -> DataFrame:
-    """Predict each test vessel's gear from the mean scores of the five fold models, and write the ``result`` file."""
+    """Predict each test vessel's gear from the mean scores of the five fold models.
+
+    The predictions replace any earlier ones in ``result``, by default a folder of that name in ``output``.
+    """
     output = output or new_folder(spark, "predicted")
     scores = _boost(spark, folder, output, "ovr_boost", ONE_AGAINST_REST.limited_to(round_limit))
     predictions = scores.where(F.col("split") == TEST).select("vessel_id", *SCORES, "predicted")
-    write_predictions(predictions, f"{output}/result")
+    write_predictions(predictions, result or f"{output}/result")
     return predictions
 
 
@@ -159,7 +166,7 @@ def resume_fold_training(
         sitting = ResumableTraining(spark, output)
         sitting.run(lambda: Matrix.of(*_pruned_features(spark, folder)), settings, folds)
     scores = with_prediction(sitting.held_out_scores())
-    report_macro_f1(scores, "ovr_boost", output)
+    report_macro_f1(scores, "ovr_boost", new_folder(spark, "report"))
     return scores.select("vessel_id", "label", "fold", "attempt", "best_round", *SCORES, "predicted")
 
 

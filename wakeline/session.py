@@ -1,17 +1,25 @@
 """The Spark session and the two settings with which a cluster bounds Wakeline's tasks."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.wakeline.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.wakeline.maxBroadcastRows"
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The feature plan alone nearly fills the default cache, and a stream runs it again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streams remember every message id, which must not have to fit in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -20,6 +28,22 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wakeline").config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one track that a task may hold in memory. Longer tracks are spread over tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))

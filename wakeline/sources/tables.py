@@ -46,8 +46,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table in place of its earlier version, and return it as read from storage."""
-    writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    """Write a new table, and return it as read from storage. An existing one is an error, and is left as it is."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
@@ -62,10 +62,3 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     declared = StructType.fromDDL(schema)
     records = [dict(zip(declared.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
-
-
-def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders matching a glob pattern that were written to the end, on any file system that Spark can read."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(markers)
-    return [marker.getPath().getParent().toString() for marker in found or ()]

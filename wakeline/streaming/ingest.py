@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.speeds import count_stops, is_plausible
 from wakeline.operators.lookup import rows_of
 from wakeline.operators.points import KEPT, first_failed
+from wakeline.session import overriding
 from wakeline.sources import csv_reports
 from wakeline.sources.batches import AppendTable, UpsertTable
 from wakeline.sources.tables import SCHEMAS
@@ -50,6 +51,12 @@ class FolderIngest(StreamingJob):
         schema = "split string, vessel_id bigint, " + ", ".join(f"{name} bigint" for name in self._COUNTS)
         self.counts = UpsertTable(spark, f"{output}/counts", schema, self._KEYS)
 
+    def follow(self, stream: DataFrame, interval: str | None = None) -> None:
+        # Spark would start one task per new file just to look up its size, and there is a small file per vessel.
+        tasks = self.spark.sparkContext.defaultParallelism
+        with overriding(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            super().follow(stream, interval)
+
     def store(self, rows: DataFrame, batch: int) -> None:
         parsed = cut_lineage(csv_reports.parse_lines(rows))
         self.quarantine.append(csv_reports.malformed_lines(parsed), batch)

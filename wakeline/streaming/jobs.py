@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.operators.points import with_finite_measures
 from wakeline.sources.tables import FILES_OF_ANY_AGE, SCHEMAS
@@ -37,15 +36,11 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Take a batch every ``interval``, such as ``"1 minute"``; without one, take what has arrived and end."""
+    def follow(self, stream: DataFrame, interval: str | None = None) -> None:
+        """Take a batch every ``interval``, such as ``"1 minute"``; without one, take what has arrived and return."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._store_batch)
-        return writer.option("checkpointLocation", f"{self.output}/progress").trigger(**trigger).start()
-
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived since the last run, then return."""
-        self.start(stream).awaitTermination()
+        writer.option("checkpointLocation", f"{self.output}/progress").trigger(**trigger).start().awaitTermination()
 
     def _store_batch(self, rows: DataFrame, batch: int) -> None:
         # This computes the whole batch just once, which the state store needs even if the tables have it already.
@@ -58,7 +53,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each message once, with finite measures.
 
     There is no watermark, because a message counts however late it comes. The state is one key per message, spread
-    evenly over the cluster; use Spark's RocksDB state store for a large feed.
+    evenly over the cluster; ``start_session`` keeps it on disk, in RocksDB.
     """
     return with_finite_measures(feed).dropDuplicates(["message_id"])
 
