@@ -1,4 +1,4 @@
-"""The training jobs on the sample fleet, judged by held-out accuracy."""
+"""The training jobs on the sample fleet, measured by held-out accuracy."""
 
 import numpy as np
 import pandas as pd

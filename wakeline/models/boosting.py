@@ -156,7 +156,7 @@ def fit_fold(training: TrainingSet, fold: int, settings: BoostingSettings) -> Fo
     """Fit on the other folds, and keep the earliest boosting round that does best on this one.
 
     MLlib can neither stop on macro-F1 nor continue a fit. So the number of boosting rounds is doubled until the
-    patience runs out within it, which costs at most twice the last fit.
+    patience runs out within it, which costs a small multiple of the last fit.
     """
     budget = min(2 * settings.patience, settings.round_limit)
     while True:
@@ -201,7 +201,7 @@ def _fit_classes(training: TrainingSet, fold: int, settings: BoostingSettings, r
 def _held_out_curve(training: TrainingSet, fold: int, model: BoostedModel) -> DataFrame:
     """The fold's confusion counts, ``log_loss`` and ``macro_f1`` after every boosting round."""
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pick_by_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             truth = batch["class_code"].to_numpy()
             for round_no, scores in enumerate(model.scores_by_round(as_matrix(batch["bins"])), start=1):
@@ -215,6 +215,6 @@ def _held_out_curve(training: TrainingSet, fold: int, model: BoostedModel) -> Da
                 )
 
     held_out = training.rows.where(f"fold = {fold}").select("class_code", vector_to_array("bins").alias("bins"))
-    picks = held_out.mapInArrow(judge, "round_no int, class_code int, pick bigint, loss double")
+    picks = held_out.mapInArrow(pick_by_round, "round_no int, class_code int, pick bigint, loss double")
     counts = confusion_counts(picks, ["round_no"], F.avg("loss").alias("log_loss"))
     return counts.withColumns({"fold": F.lit(fold), "macro_f1": macro_f1()})

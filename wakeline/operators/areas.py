@@ -1,7 +1,7 @@
 """Join the grid cells where vessels stop into connected areas, such as harbours and anchorages.
 
 Cells are first joined into *pieces* within square tiles of bounded size. Tiles overlap by one cell, so pieces that
-share a cell belong together, and that far smaller graph is contracted with joins.
+share a cell belong together, and that far smaller graph is resolved with joins.
 """
 
 from itertools import product
@@ -50,7 +50,7 @@ def connect_cells(cells: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
     copies = Window.partitionBy(*_CELL).orderBy("piece")
     pieces = pieces.withColumns({"parent": F.first("piece").over(copies), "copy": F.row_number().over(copies)})
     pieces = cut_lineage(pieces)
-    roots = _contract_to_stars(pieces.where("piece != parent").select("piece", "parent").distinct())
+    roots = _reduce_to_stars(pieces.where("piece != parent").select("piece", "parent").distinct())
     placed = pieces.where("copy = 1").drop("parent").join(roots, "piece", "left")
     return placed.select(*_CELL, F.coalesce("parent", "piece").alias("area"))
 
@@ -68,7 +68,7 @@ def _flood_tile(tile: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(rows)
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def _reduce_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links from a ``piece`` to a smaller ``parent`` until each leads straight to the smallest of its area.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and

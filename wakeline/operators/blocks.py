@@ -19,6 +19,9 @@ BLOCK = "_block"
 HOME_BLOCK = "_home_block"
 LAST_BLOCK = "_last_block"
 
+# Blocks are small, so that hashing them to tasks evens out.
+_BLOCK_ROWS = 10_000
+
 # Blocks grow once there would be more than this many. So, whatever the size of the data, there are about a million
 # marks at most, and at most twice this many blocks in the groups that are cut: both can always be broadcast.
 MAX_BLOCKS = 8192
@@ -33,7 +36,8 @@ def cut_into_blocks(
     With a ``reach``, rows near a cut are repeated in the blocks next to their ``HOME_BLOCK``, up to their
     ``LAST_BLOCK``, so that each row at home finds ``reach`` neighbours on either side in its block.
     """
-    block_rows = max(math.ceil(max_group_rows(rows.sparkSession) / 2), math.ceil(row_count / MAX_BLOCKS))
+    wanted_rows = min(_BLOCK_ROWS, max_group_rows(rows.sparkSession) / 2)
+    block_rows = math.ceil(max(wanted_rows, row_count / MAX_BLOCKS))
     marks_per_block = min(_MARKS_PER_BLOCK, math.ceil(block_rows / 2))
     share = marks_per_block / block_rows
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])

@@ -31,7 +31,8 @@ class Lookup:
         """``rows.join(table, keys, how)`` for an inner, left, semi or anti join.
 
         A small table is broadcast. Of a large one only the entries of the busiest keys are, so that their rows
-        stay where they lie, and the other rows meet the table in an evenly spread shuffle.
+        stay where they lie, and the other rows meet the table in an evenly spread shuffle. That takes three passes
+        over ``rows``, so they should be cheap to read.
         """
         keys = list(self.keys)
         limit = max_broadcast_rows(rows.sparkSession)

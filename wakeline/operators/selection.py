@@ -1,4 +1,4 @@
-"""Judge features: which are constant, which repeat another, which tell gears apart and which drift between splits."""
+"""Which features are constant, which repeat another, which tell gears apart and which drift between splits."""
 
 from collections.abc import Sequence
 from typing import NamedTuple

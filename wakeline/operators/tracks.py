@@ -50,8 +50,10 @@ class Tracks:
         if not track_count:
             return cls(keys, order, points)
         lookup = Lookup(sizes, keys, track_count)
-        # The range lets a scan skip the files and row groups that hold no long track.
-        candidates = points.where(F.col(keys[0]).between(lowest_key, highest_key))
+        candidates = points
+        if isinstance(lowest_key, int | str):
+            # The range lets a scan skip the files and row groups that hold no long track.
+            candidates = points.where(F.col(keys[0]).between(lowest_key, highest_key))
         long = LongTracks(lookup.join_onto(candidates, "left_semi"), lookup, row_count)
         return cls(keys, order, lookup.join_onto(points, "left_anti"), long)
 

@@ -175,8 +175,8 @@ VOYAGE_PROFILE = f"""
         SELECT * REPLACE (row_number() OVER (ORDER BY ts, seq) AS seq)
         FROM {TRAIN_POINTS} WHERE ts IS NOT NULL AND speed < 13
     ), numbered AS (
-        SELECT *, 1 + count(*) FILTER (seconds > 21600) OVER (PARTITION BY vessel_id ORDER BY seq) AS voyage_no
-        FROM {with_changes("timed")}
+        SELECT *, 1 + (sum(IF(seconds > 21600, 1, 0)) OVER so_far)::BIGINT AS voyage_no
+        FROM {with_changes("timed")} WINDOW so_far AS (PARTITION BY vessel_id ORDER BY seq ROWS UNBOUNDED PRECEDING)
     )
     SELECT vessel_id, voyage_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS point_count,
         count(*) FILTER (speed = 0) AS stop_count, avg(speed) AS speed_mean,

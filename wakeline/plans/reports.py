@@ -37,8 +37,8 @@ def filter_outlier_reports(spark: SparkSession, folder: str, output: str | None
 
     One pass stores whole reports by verdict: ``verdict=kept`` is the clean table, its siblings the quarantine.
     """
-    judged = points.with_verdict(read_table(spark, folder, "train_reports"))
-    stored = write_table(judged, f"{output or new_folder(spark, 'filtered')}/reports", ["verdict"])
+    checked = points.with_verdict(read_table(spark, folder, "train_reports"))
+    stored = write_table(checked, f"{output or new_folder(spark, 'filtered')}/reports", ["verdict"])
     return stored.select("seq", "vessel_id", "verdict")
 
 

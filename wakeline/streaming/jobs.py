@@ -1,7 +1,10 @@
 """What all streaming jobs share: saved progress, and a batch that is stored exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +58,15 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     There is no watermark, because a message counts however late it comes. The state is one key per message, spread
     evenly over the cluster; ``start_session`` keeps it on disk, in RocksDB.
     """
-    return with_finite_measures(feed).dropDuplicates(["message_id"])
+    # Spark doesn't thin out copies before this shuffle, so a message stuck in a loop would swamp one task.
+    thinned = feed.mapInArrow(_drop_nearby_copies, feed.schema)
+    return with_finite_measures(thinned).dropDuplicates(["message_id"])
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)
 
 
 def timed(feed: DataFrame) -> DataFrame:
