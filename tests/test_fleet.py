@@ -55,6 +55,12 @@ def test_sketches_of_overlapping_deliveries_merge_without_counting_twice(spark):
     assert merged[1:] == (12_000, pytest.approx(9000, rel=0.03), 0)
 
 
+def test_stored_sketches_absorb_a_repeated_delivery(spark, tmp_path):
+    first = fleet.approx_distinct_positions(spark, data_folder("sf0.001"), str(tmp_path))
+    second = fleet.approx_distinct_positions(spark, data_folder("sf0.001"), earlier=str(tmp_path))
+    assert sorted(second.collect()) == sorted((vessel, 2 * count, *rest) for vessel, count, *rest in first.collect())
+
+
 def check_frequent(listed, positions):
     counts, total = positions.value_counts(), len(positions)
     estimates = {(x, y): estimate for x, y, estimate, _ in listed}

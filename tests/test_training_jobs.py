@@ -1,4 +1,4 @@
-"""The training jobs on the sample fleet, measured by held-out accuracy."""
+"""The training jobs on the sample fleet, measured by held-out accuracy. Short runs are enough for that."""
 
 import numpy as np
 import pandas as pd
@@ -6,12 +6,82 @@ import pytest
 
 from tests.support import csv_lines, data_folder, macro_f1, run_sql, softmax_optimum
 from wakeline.functions.gear import GEAR_LABELS, SCORES
+from wakeline.models.forest import ForestSettings
+from wakeline.operators.features import FEATURE_BLOCKS
 from wakeline.operators.scores import BASE_MODELS
 from wakeline.plans import training
+from wakeline.plans.features_sql import MODEL_MATRICES
 
+BOOSTING = {"round_limit": 2}
+FOREST = {"forest": ForestSettings(trees=20)}
+SEARCH = {"round_limit": 1, "fold_count": 2}
 
-def test_the_ensemble_and_each_of_its_models_classify_held_out_vessels(spark, tmp_path):
-    rows = training.stacked_gear_ensemble(spark, data_folder("sf0.01"), str(tmp_path)).toArrow().to_pandas()
+
+@pytest.fixture(scope="module")
+def output(tmp_path_factory):
+    return tmp_path_factory.mktemp("training")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, background, output):
+    """Start every job. Gives a function that waits for the rows of one."""
+    (output / "result").mkdir()
+    (output / "result/part-old.csv").write_text("1,earlier\n")
+    options = {
+        training.stacked_gear_ensemble: BOOSTING | FOREST | {"output": f"{output}/ensemble"},
+        training.feature_block_ablation: SEARCH,
+        training.eliminate_weak_features: SEARCH,
+        training.tune_boosting_settings: SEARCH,
+        training.cross_validate_boosted_trees: BOOSTING | {"output": f"{output}/main"},
+        training.predict_test_gear: BOOSTING | {"result": f"{output}/result"},
+        training.resume_fold_training: BOOSTING,
+        training.feature_split_counts: BOOSTING,
+    }
+
+    def run(job):
+        return job(spark, data_folder("sf0.01"), **options[job]).toArrow().to_pandas()
+
+    runs = {job: background.submit(run, job) for job in options}
+    return lambda job: runs[job].result()
+
+
+@pytest.fixture(scope="module")
+def cells():
+    """The tracks and features that the models should be given."""
+    return run_sql(data_folder("sf0.01"), MODEL_MATRICES).to_pandas()
+
+
+def vessels(cells, split):
+    return sorted(set(cells.loc[cells["split"] == split, "vessel_id"]))
+
+
+def test_every_training_vessel_is_scored_once_by_a_model_that_held_it_out(result_of, cells, output):
+    rows = result_of(training.cross_validate_boosted_trees)
+    assert sorted(rows["vessel_id"]) == vessels(cells, "train")
+    assert np.ptp(pd.crosstab(rows["label"], rows["fold"]).to_numpy(), axis=1).max() <= 1
+    assert macro_f1(rows["label"], rows["predicted"]) >= 0.6
+    assert len(pd.read_parquet(output / "main/curves/ovr_boost")) == 5 * BOOSTING["round_limit"]
+
+
+def test_every_test_vessel_gets_one_line_in_the_result(result_of, cells, output):
+    rows = result_of(training.predict_test_gear)
+    assert sorted(rows["vessel_id"]) == vessels(cells, "test")
+    assert set(rows["predicted"]) == set(GEAR_LABELS)
+    assert csv_lines(output / "result") == sorted(f"{row.vessel_id},{row.predicted}" for row in rows.itertuples())
+
+
+def test_training_in_two_sittings_keeps_the_folds(result_of):
+    resumed, straight = (
+        result_of(job).set_index("vessel_id").sort_index()
+        for job in (training.resume_fold_training, training.cross_validate_boosted_trees)
+    )
+    assert resumed["fold"].equals(straight["fold"])
+    assert (resumed["attempt"] == np.where(resumed["fold"] < 2, 1, 2)).all()
+    assert macro_f1(resumed["label"], resumed["predicted"]) >= 0.6
+
+
+def test_the_ensemble_and_each_of_its_models_classify_held_out_vessels(result_of, output):
+    rows = result_of(training.stacked_gear_ensemble)
     codes = rows["label"].map({label: code for code, label in enumerate(GEAR_LABELS)}).to_numpy()
     base, is_train = np.stack(rows["base_scores"]), (rows["split"] == "train").to_numpy()
     np.testing.assert_allclose(rows[list(SCORES)], softmax_optimum(base, codes), rtol=1e-4)
@@ -21,18 +91,20 @@ def test_the_ensemble_and_each_of_its_models_classify_held_out_vessels(spark, tm
         assert ((scores >= 0) & (scores <= 1)).all()
         assert np.allclose(scores.sum(axis=1), 1) == (model != "ovr_boost")
         held_out_f1 = macro_f1(codes[is_train], scores[is_train].argmax(axis=1))
-        reported = pd.read_parquet(tmp_path / "metrics" / model)
+        reported = pd.read_parquet(output / "ensemble/metrics" / model)
         assert list(reported["overall_macro_f1"]) == pytest.approx([held_out_f1] * 5)
         assert held_out_f1 >= 0.6
 
 
-def test_every_test_vessel_with_a_plausible_report_gets_one_line_in_the_result(spark, tmp_path):
-    folder = data_folder("sf0.01")
-    (tmp_path / "result").mkdir()
-    (tmp_path / "result/part-old.csv").write_text("1,earlier\n")
-    rows = training.predict_test_gear(spark, folder, str(tmp_path)).collect()
-    vessels = run_sql(folder, "SELECT DISTINCT vessel_id FROM test_reports WHERE speed < 13")["vessel_id"].to_pylist()
-    assert sorted(row.vessel_id for row in rows) == sorted(vessels)
-    assert {row.predicted for row in rows} == set(GEAR_LABELS)
-    assert csv_lines(tmp_path / "result") == sorted(f"{row.vessel_id},{row.predicted}" for row in rows)
-    assert len(pd.read_parquet(tmp_path / "curves/ovr_boost")) == 5 * training.ROUND_LIMIT
+def test_split_counts_and_ablation_cover_all_kept_features(result_of, cells):
+    kept = cells["feature"].drop_duplicates()
+    assert sorted(result_of(training.feature_split_counts)["feature"]) == sorted(kept.repeat(5))
+    blocks = result_of(training.feature_block_ablation).set_index("block")
+    assert blocks["features"].to_dict() == kept.map(FEATURE_BLOCKS).value_counts().to_dict()
+
+
+def test_searches_choose_one_trial_that_is_no_worse_than_their_first(result_of):
+    steps = result_of(training.eliminate_weak_features).set_index("step")
+    assert steps.loc[steps["chosen"], "macro_f1"].item() >= steps.loc[0, "macro_f1"] - 0.01
+    trials = result_of(training.tune_boosting_settings)
+    assert trials.loc[trials["is_best"], "macro_f1"].item() == trials["macro_f1"].max() >= 0.6

@@ -13,8 +13,8 @@ from wakeline.operators.tracks import Tracks
 # Weights of the moving average, from two rows before to two rows after.
 KERNEL_WEIGHTS = (0.1, 0.2, 0.4, 0.2, 0.1)
 
-# The one pattern of five equally spaced values that no cubic can follow. Its squares sum to 70.
-_FOURTH_DIFFERENCE = (1, -4, 6, -4, 1)
+# A cubic can follow all of five equally spaced values but their fourth difference. These shares of it fall on each.
+_MISFIT_SHARES = (1 / 70, -4 / 70, 6 / 70, -4 / 70, 1 / 70)
 
 _IN_TRACK = "_in_track"
 
@@ -24,50 +24,52 @@ def _neighbour(name: str, offset: int) -> str:
     return name if offset == 0 else f"_{name}_{'ahead' if offset > 0 else 'behind'}_{abs(offset)}"
 
 
-def _is_outside(offset: int) -> str:
-    return f"{_neighbour(_IN_TRACK, offset)} = 0"
-
-
-def _weighted_sum(measure: str, weights: Sequence[float], first_offset: int) -> str:
-    terms = (f"{weight}D * {_neighbour(measure, offset)}" for offset, weight in enumerate(weights, first_offset))
-    return f"({' + '.join(terms)})"
+def _five(measure: str, place: int = 2) -> list[str]:
+    """The columns of five consecutive values, among which the row's own has the given place."""
+    return [_neighbour(measure, offset) for offset in range(-place, 5 - place)]
 
 
 def _running_median(measure: str) -> str:
     """The lowest and the highest of any four cannot be the median of five, which leaves a median of three."""
-    a, b, c, d, e = (_neighbour(measure, offset) for offset in range(-2, 3))
+    a, b, c, d, e = _five(measure)
     inner_two = f"greatest(least({a}, {b}), least({c}, {d})), least(greatest({a}, {b}), greatest({c}, {d}))"
     middle = f"greatest(least({inner_two}), least(greatest({inner_two}), {e}))"
     return f"IF({a} + {b} + {c} + {d} + {e} IS NULL, NULL, {middle})"
 
 
 def _moving_average(measure: str) -> str:
-    return _weighted_sum(measure, KERNEL_WEIGHTS, -2)
+    return " + ".join(f"{weight}D * {value}" for weight, value in zip(KERNEL_WEIGHTS, _five(measure)))
 
 
 def _least_squares_cubic(measure: str) -> str:
     """The Savitzky-Golay value: the row's own, less its share of the fourth difference of its five."""
 
     def fitted(place: int) -> str:
-        return f"{measure} - {_weighted_sum(measure, _FOURTH_DIFFERENCE, -place)} * {_FOURTH_DIFFERENCE[place]} / 70"
+        a, b, c, d, e = _five(measure, place)
+        return f"{measure} - ({a} + {e} - 4 * ({b} + {d}) + 6 * {c}) * {_MISFIT_SHARES[place]}D"
 
     return f"""CASE
-        WHEN {_weighted_sum(_IN_TRACK, [1] * 9, -4)} < 5 THEN {measure}
-        WHEN {_is_outside(-1)} THEN {fitted(0)}
-        WHEN {_is_outside(-2)} THEN {fitted(1)}
-        WHEN {_is_outside(1)} THEN {fitted(4)}
-        WHEN {_is_outside(2)} THEN {fitted(3)}
+        WHEN _rows_behind + _rows_ahead < 4 THEN {measure}
+        WHEN _rows_behind = 0 THEN {fitted(0)}
+        WHEN _rows_behind = 1 THEN {fitted(1)}
+        WHEN _rows_ahead = 1 THEN {fitted(3)}
+        WHEN _rows_ahead = 0 THEN {fitted(4)}
         ELSE {fitted(2)} END"""
 
 
 def _with_neighbours(rows: DataFrame, window: WindowSpec, measures: Sequence[str], reach: int) -> DataFrame:
-    """Fetch every neighbouring value once. Places beyond the ends of the track hold 0."""
+    """Fetch every neighbouring value once, with 0 beyond the ends of the track, and count the rows within reach."""
     neighbours = {
         _neighbour(name, offset): F.lead(name, offset, 0).over(window)
         for name, offset in product((*measures, _IN_TRACK), range(-reach, reach + 1))
         if offset
     }
-    return rows.withColumn(_IN_TRACK, F.lit(1)).withColumns(neighbours)
+
+    def count_rows(direction: int) -> str:
+        return " + ".join(_neighbour(_IN_TRACK, direction * distance) for distance in range(1, reach + 1)) or "0"
+
+    surrounded = rows.withColumn(_IN_TRACK, F.lit(1)).withColumns(neighbours)
+    return surrounded.selectExpr("*", f"{count_rows(-1)} AS _rows_behind", f"{count_rows(1)} AS _rows_ahead")
 
 
 @dataclass(frozen=True)
@@ -108,16 +110,24 @@ def smoothing_changes(
     """
     reach = max(2, *(SMOOTHERS[method].reach for method in methods))
     surrounded = tracks.along(lambda rows, window: _with_neighbours(rows, window, measures, reach), reach).points
-    pairs = list(product(methods, measures))
-    changes = surrounded.selectExpr(
-        f"{_is_outside(-2)} OR {_is_outside(2)} AS at_edge",
-        *(f"abs({SMOOTHERS[method].formula(measure)} - {measure}) AS {method}_{measure}" for method, measure in pairs),
-    )
+    offsets = range(-reach, reach + 1)
+
+    # With a row per measure each formula occurs once, which keeps the generated code small enough to be compiled.
+    def as_row(measure: str) -> str:
+        values = ", ".join(f"{_neighbour(measure, offset)} AS {_neighbour('value', offset)}" for offset in offsets)
+        return f"struct('{measure}' AS measure, {values})"
 
-    def summary(method: str, measure: str) -> str:
-        change = f"IF({method}_{measure} < double('inf'), {method}_{measure}, NULL)"
-        return f"""struct('{method}' AS method, '{measure}' AS measure, at_edge,
+    def summary(method: str) -> str:
+        change = f"IF({method} < double('inf'), {method}, NULL)"
+        return f"""struct('{method}' AS method, measure, at_edge,
             count({change}) AS points, avg({change}) AS mean_change, max({change}) AS max_change)"""
 
-    summaries = F.expr(f"array({', '.join(summary(*pair) for pair in pairs)}) AS summaries")
-    return changes.groupBy("at_edge").agg(summaries).select(F.inline("summaries")).where("points > 0")
+    changes = (f"abs({SMOOTHERS[method].formula('value')} - value) AS {method}" for method in methods)
+    return (
+        surrounded.selectExpr("_rows_behind", "_rows_ahead", f"inline(array({', '.join(map(as_row, measures))}))")
+        .selectExpr("measure", "least(_rows_behind, _rows_ahead) < 2 AS at_edge", *changes)
+        .groupBy("measure", "at_edge")
+        .agg(F.expr(f"array({', '.join(map(summary, methods))}) AS summaries"))
+        .select(F.inline("summaries"))
+        .where("points > 0")
+    )

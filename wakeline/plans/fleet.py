@@ -34,9 +34,17 @@ def approx_quantile_profile(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.estimate_quantiles(train_points(spark, folder))
 
 
-def approx_distinct_positions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Estimate each vessel's distinct positions and stopping places, and store the sketches for later merging."""
+def approx_distinct_positions(
+    spark: SparkSession, folder: str, output: str | None = None, earlier: str | None = None
+) -> DataFrame:
+    """Estimate each vessel's distinct positions and stopping places, and store the sketches behind the estimates.
+
+    ``earlier`` is the output of a run on earlier reports, whose sketches are merged in without rereading those.
+    """
     summaries = sketches.sketch_positions(train_points(spark, folder))
+    if earlier:
+        known = spark.read.parquet(f"{earlier}/position_sketches")
+        summaries = sketches.merge_position_sketches(summaries.unionByName(known))
     stored = write_table(summaries, f"{output or new_folder(spark, 'sketches')}/position_sketches")
     return sketches.estimate_positions(stored)
 
