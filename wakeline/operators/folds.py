@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.sources.workspace import cut_lineage
+from wakeline.operators.ranking import count_in_earlier_buckets
 
 FOLD_COUNT = 5
 FOLD_SEED = 2019
@@ -25,9 +25,6 @@ def with_folds(
     draw = F.xxhash64(F.lit(seed), "vessel_id")
     pile = [*strata, "_pile"]
     piled = vessels.withColumn("_pile", F.pmod(draw, F.lit(_PILES)))
-    # One row per pile, however many vessels there are.
-    sizes = piled.groupBy(pile).count()
-    starts = sizes.select(*pile, (F.sum("count").over(Window.orderBy(*pile)) - F.col("count")).alias("_dealt"))
+    dealt = count_in_earlier_buckets(piled, pile, F.lit(True), "_dealt")
     turn = F.col("_dealt") + F.row_number().over(Window.partitionBy(*pile).orderBy(draw, "vessel_id")) - 1
-    dealt = piled.join(F.broadcast(cut_lineage(starts)), pile)
     return dealt.select(*vessels.columns, (turn % folds).cast("int").alias("fold"))

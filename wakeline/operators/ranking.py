@@ -1,12 +1,13 @@
 """Ranks and first rows, without sorting a whole table or group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators.blocks import BLOCK, count_in_earlier_blocks, cut_into_blocks, is_at_home
-from wakeline.sources.tables import stage_table
+from wakeline.operators.blocks import BLOCK, cut_into_blocks, is_at_home
+from wakeline.sources.tables import small_table, stage_table
 
 
 def first_per_key(
@@ -21,6 +22,17 @@ def first_per_key(
     return groups.select(*groups.columns[: len(keys)], "_first.*", "reports")
 
 
+def count_in_earlier_buckets(rows: DataFrame, bucket: Sequence[str], counted: Column, name: str) -> DataFrame:
+    """Add the number of rows in all earlier buckets for which ``counted`` holds.
+
+    One count per bucket is collected, so the number of buckets must be fixed, not grow with the data.
+    """
+    counts = rows.groupBy(*bucket).agg(F.count_if(counted).alias(name))
+    ordered = sorted(counts.collect())
+    offsets = [(*row[:-1], end - row[-1]) for row, end in zip(ordered, accumulate(row[-1] for row in ordered))]
+    return rows.join(F.broadcast(small_table(rows.sparkSession, offsets, counts.schema.toDDL())), list(bucket))
+
+
 def with_dense_codes(rows: DataFrame, column: str, code: str, row_id: Sequence[str]) -> DataFrame:
     """Add ``code``: the number of distinct values of ``column``, which holds no nulls, that sort before the row's.
 
@@ -33,5 +45,5 @@ def with_dense_codes(rows: DataFrame, column: str, code: str, row_id: Sequence[s
     flagged = blocked.withColumn("_is_new", ~F.lag(column).over(window).eqNullSafe(F.col(column))).where(is_at_home())
     seen = F.count_if("_is_new").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     counted = stage_table(flagged.select(*rows.columns, BLOCK, "_is_new", seen.alias("_seen")), "sorted-blocks")
-    coded = count_in_earlier_blocks(counted, (), F.col("_is_new"), code)
+    coded = count_in_earlier_buckets(counted, [BLOCK], F.col("_is_new"), code)
     return coded.select(*rows.columns, (F.col(code) + F.col("_seen") - 1).alias(code))
