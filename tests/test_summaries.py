@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import points, track
 from wakeline.operators import profiles
-from wakeline.operators.cleaning import clean_reports
+from wakeline.operators.cleaning import CleaningRules, clean_reports
 from wakeline.operators.features import FEATURES, HAND_PICKED, track_features
 from wakeline.operators.selection import Verdict, correlation_matrix, pruning_verdicts
 from wakeline.operators.summaries import statistics, summarise
@@ -69,6 +69,17 @@ def test_a_lone_report_gets_every_feature(spark):
     }
 
 
+def test_a_track_gets_the_same_features_under_other_keys_and_among_other_tracks(spark, any_track_size):
+    own = track(1, x=[float(place * place) for place in range(9)], speed=[0.0, 3.0, 7.0] * 3)
+    rules, names = CleaningRules(smoother="none"), ["x_skew", "speed_diff_std", "implied_speed_max", "distinct_stops"]
+    fleet = points(spark, own, track(2, x=[5.0] * 6)).selectExpr(
+        "'412000001' AS mmsi", "vessel_id AS trip", "-seq AS report_id", "ts", "x", "y", "speed", "heading"
+    )
+    among_others = track_features(clean_reports(fleet, ["mmsi", "trip"], ["ts", "report_id"], rules), names)
+    alone = track_features(clean_reports(points(spark.newSession(), own), rules=rules), names)
+    assert among_others.where("trip = 1").first()[2:] == pytest.approx(alone.first()[2:])
+
+
 def test_feature_lists_have_their_sizes_and_unknown_names_are_refused(spark):
     assert (len(set(FEATURES)), len(set(HAND_PICKED))) == (207, 96)
     with pytest.raises(ValueError, match="Unknown features: x_p50"):

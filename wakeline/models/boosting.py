@@ -9,7 +9,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from wakeline.functions.batched import batched_function
 from wakeline.functions.gear import CLASSES, score_columns
+from wakeline.models.estimators import Booster
 from wakeline.models.matrix import BIN_COUNT, TrainingSet, as_lists, as_matrix
 from wakeline.models.trees import BoostedModel, Tree, read_trees
 from wakeline.operators.evaluation import confusion_counts, macro_f1, stop_early
@@ -182,7 +182,7 @@ def _fit_classes(training: TrainingSet, fold: int, settings: BoostingSettings, r
         sides = training.learned_by(fold).selectExpr(
             "bins", f"double(class_code = {code}) AS label", f"IF(class_code = {code}, {own_weight}D, 1D) AS weight"
         )
-        booster = GBTClassifier(
+        booster = Booster(
             featuresCol="bins",
             weightCol="weight",
             maxIter=round_count,

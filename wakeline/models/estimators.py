@@ -1,0 +1,34 @@
+"""MLlib's tree ensembles, whose models don't mirror their trees in Python.
+
+PySpark reads a model's ``trees`` attribute while it looks for parameters, and so builds a wrapper for every tree after
+every fit, at about ninety calls into the JVM each. Nothing here uses those wrappers.
+"""
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+
+
+class _BoosterModel(GBTClassificationModel):
+    trees = None
+
+
+class _ForestModel(RandomForestClassificationModel):
+    trees = None
+
+
+class Booster(GBTClassifier):
+    """Gradient-boosted trees for one class against the rest."""
+
+    def _create_model(self, java_model) -> GBTClassificationModel:
+        return _BoosterModel(java_model)
+
+
+class Forest(RandomForestClassifier):
+    """A random forest for all classes."""
+
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return _ForestModel(java_model)
