@@ -1,6 +1,7 @@
 """Sketches against exact counts, and connected areas against a plain search."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -31,6 +32,7 @@ def test_estimated_quantiles_are_within_one_percent_of_their_rank(spark, folder,
     exact = {key: np.sort(group) for key, group in values.groupby(["vessel_id", "measure"])["value"]}
     rows = fleet.approx_quantile_profile(spark, folder).collect()
     assert len(rows) == len(sketches.PERCENTS) * len(exact)
+    assert all(lower[:2] != higher[:2] or lower.estimate <= higher.estimate for lower, higher in pairwise(sorted(rows)))
     for vessel, measure, percent, count, estimate in rows:
         ordered = exact[vessel, measure]
         assert count == len(ordered) and ordered[0] <= estimate <= ordered[-1]
@@ -55,6 +57,12 @@ def test_sketches_of_overlapping_deliveries_merge_without_counting_twice(spark):
     assert merged[1:] == (12_000, pytest.approx(9000, rel=0.03), 0)
 
 
+def test_neither_repeats_nor_row_order_change_an_estimate(spark):
+    once = spark.range(20_000, numPartitions=1).selectExpr("1 AS vessel_id", "sqrt(id) AS x", "1D AS y", "0D AS speed")
+    variants = (once, once.sortWithinPartitions(once.x.desc()), once.union(once).repartition(5))
+    assert len({sketches.estimate_positions(sketches.sketch_positions(rows)).first()[2:] for rows in variants}) == 1
+
+
 def test_stored_sketches_absorb_a_repeated_delivery(spark, tmp_path):
     first = fleet.approx_distinct_positions(spark, data_folder("sf0.001"), str(tmp_path))
     second = fleet.approx_distinct_positions(spark, data_folder("sf0.001"), earlier=str(tmp_path))

@@ -57,8 +57,11 @@ def merge_position_sketches(summaries: DataFrame) -> DataFrame:
 
 
 def estimate_positions(summaries: DataFrame) -> DataFrame:
-    """Replace the sketches by the numbers of distinct positions and stopping places that they estimate."""
-    return summaries.withColumns({name: F.hll_sketch_estimate(name) for name in _SKETCHES})
+    """Replace the sketches by the numbers of distinct positions and stopping places that they estimate.
+
+    A fresh sketch's estimate depends on the order of its rows. Merging it with itself leaves only what it has seen.
+    """
+    return summaries.withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in _SKETCHES})
 
 
 def frequent_positions(points: DataFrame, one_in: int = 1000) -> DataFrame:
