@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.positions import grid_cell, has_position
+from wakeline.operators.components import reduce_to_stars
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.points import stopped_points, with_finite_measures
 from wakeline.sources.workspace import cut_lineage
@@ -50,7 +51,7 @@ def connect_cells(cells: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
     copies = Window.partitionBy(*_CELL).orderBy("piece")
     pieces = pieces.withColumns({"parent": F.first("piece").over(copies), "copy": F.row_number().over(copies)})
     pieces = cut_lineage(pieces)
-    roots = _reduce_to_stars(pieces.where("piece != parent").select("piece", "parent").distinct())
+    roots = reduce_to_stars(pieces.where("piece != parent").select("piece", "parent").distinct())
     placed = pieces.where("copy = 1").drop("parent").join(roots, "piece", "left")
     return placed.select(*_CELL, F.coalesce("parent", "piece").alias("area"))
 
@@ -66,29 +67,3 @@ def _flood_tile(tile: pa.Table) -> pa.Table:
             rows += [{"cell_x": x, "cell_y": y, "piece": dict(zip(_CELL, seed))} for x, y in frontier]
             frontier = {(x + dx, y + dy) for x, y in frontier for dx, dy in product((-1, 0, 1), repeat=2)} & unvisited
     return pa.Table.from_pylist(rows)
-
-
-def _reduce_to_stars(links: DataFrame) -> DataFrame:
-    """Rewire links from a ``piece`` to a smaller ``parent`` until each leads straight to the smallest of its area.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), which shorten a chain by a constant factor each time.
-    """
-
-    def with_lowest_parent(edges: DataFrame) -> DataFrame:
-        return Lookup.of(edges.groupBy("piece").agg(F.min("parent").alias("lowest")), ["piece"]).join_onto(edges)
-
-    while not _are_stars(links):
-        both_ways = with_lowest_parent(links.union(links.select("parent", "piece")))
-        large = both_ways.where("parent > piece").selectExpr("parent AS piece", "least(piece, lowest) AS parent")
-        hooked = with_lowest_parent(large)
-        small = hooked.select(F.explode(F.array("piece", "parent")).alias("piece"), F.col("lowest").alias("parent"))
-        links = cut_lineage(small.where("piece != parent").distinct())
-    return links
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no piece with a parent takes part in a second link."""
-    ends = links.select(F.posexplode(F.array("parent", "piece")).alias("has_parent", "piece"))
-    pieces = ends.groupBy("piece").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("links"))
-    return pieces.where("has_parent = 1 AND links > 1").isEmpty()

@@ -7,6 +7,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor of {master} can reach")
     folder = tempfile.mkdtemp(prefix="wakeline-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -35,6 +37,17 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder for tables that only the steps of one ``with`` block read. It is removed when the block ends."""
+    folder = new_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a reliable checkpoint."""
     shared_folder(rows.sparkSession)
