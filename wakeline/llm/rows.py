@@ -33,6 +33,9 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The columns that were packed, then the results. A result takes the place of a column with its name."""
+    # Results are computed first, or a working column in them could resolve to an unpacked column of the same name.
+    computed = packed.select(ROW, *(column.alias(f"{ROW}_{name}") for name, column in results.items()))
     names = packed.schema[ROW].dataType.names
-    columns = {name.lower() if name.lower() in results else name: F.col(ROW)[name] for name in names} | results
-    return packed.select(*(column.alias(name) for name, column in columns.items()))
+    columns = {name.lower() if name.lower() in results else name: F.col(ROW)[name] for name in names}
+    columns |= {name: F.col(f"{ROW}_{name}") for name in results}
+    return computed.select(*(column.alias(name) for name, column in columns.items()))
