@@ -108,11 +108,14 @@ def _scan_passages(passages: pa.Table, min_bytes: int, nested: bool) -> pa.Table
     names = [xxhash.xxh3_128_digest(content[place : place + length]) for place, length in zip(places[firsts], lengths)]
     repeat, number = enumerate_runs(ends - firsts)
     rank = firsts[repeat] + number
-    if not nested:
+    if nested:
+        # The suffixes of a copied passage are listed twice, but its copies are counted when they are joined back on.
+        chosen = (number == 0) | (places[rank] != places[rank - 1])
+    else:
         order = np.lexsort((-lengths[repeat], places[rank]))
         reach = np.maximum.accumulate((places[rank] + lengths[repeat])[order])
-        outermost = order[np.diff(reach, prepend=0) > 0]
-        repeat, rank = repeat[outermost], rank[outermost]
+        chosen = order[np.diff(reach, prepend=0) > 0]
+    repeat, rank = repeat[chosen], rank[chosen]
     return pa.table(
         {
             "passage": passages["passage"].take(index.passage[rank]),
