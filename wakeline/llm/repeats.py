@@ -75,7 +75,10 @@ def _search_documents(docs: DataFrame, min_bytes: int, limit: int, stage: Stage,
 
 
 def _search(texts: DataFrame, anchoring: Anchoring, limit: int, stage: Stage, nested: bool) -> DataFrame:
-    """Occurrences as ``key``, ``repeat``, ``start`` and ``length``; those inside another one only if ``nested``."""
+    """Occurrences as ``key``, ``repeat``, ``start`` and ``length``.
+
+    Unless they are wanted ``nested``, those that overlap in a passage are merged before they go to all its copies.
+    """
     passages = stage(shared_passages(texts, anchoring, stage).withColumn("passage", digest(F.col("bytes"))))
     variety = passages.select("anchor", "passage").distinct().groupBy("anchor").count()
     crowded = Lookup.of(variety.where((F.col("count") > limit) & F.lit(anchoring.grams > 1)), ["anchor"])
@@ -92,7 +95,10 @@ def _search(texts: DataFrame, anchoring: Anchoring, limit: int, stage: Stage, ne
         corpus = stage(distinct("left_semi").select(F.col("passage").alias("key"), "bytes", "copies"))
         finer = _search(corpus, anchoring.finer(), limit, stage, nested)
         found = found.unionByName(finer.withColumnRenamed("key", "passage"))
-    occurrence = F.struct(F.col("start").alias("offset"), "length", (F.col("repeat") if nested else F.lit(b"")).alias("repeat"))
+    if not nested:
+        runs = _merge_overlaps(found, ["passage"])
+        found = runs.select("passage", F.lit(b"").alias("repeat"), "start", F.expr("end - start AS length"))
+    occurrence = F.struct(F.col("start").alias("offset"), "length", "repeat")
     by_passage = stage(found.groupBy("passage").agg(F.collect_list(occurrence).alias("occurrences")))
     placed = join_spread(passages.select("key", "start", "passage"), by_passage, "passage", spread_by="key")
     listed = placed.select("key", "start", F.inline("occurrences"))
