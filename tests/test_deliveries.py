@@ -5,12 +5,15 @@ import random
 import pandas as pd
 import pytest
 
-from tests.support import column, csv_lines
+from tests.support import column, csv_lines, physical_plan
 from wakeline.cli import main
 from wakeline.functions.gear import GEAR_LABELS
+from wakeline.models import reporting
 from wakeline.plans.deliveries import audit_delivery, load_delivery
-from wakeline.session import overriding
-from wakeline.sources.csv_reports import read_lines
+from wakeline.sources.csv_reports import CsvFiles
+from wakeline.sources.delivered_files import list_files
+from wakeline.sources.tables import read_published
+from wakeline.sources.workspace import cut_lineage
 from wakeline.streaming.ingest import FolderIngest
 
 GOOD = "1,10,20,0,90,0229 12:00:00,拖网"
@@ -59,20 +62,30 @@ def test_good_lines_are_typed_and_the_others_quarantined(spark, tmp_path):
         ("train", "1.csv", 0, *good),
         ("train", "1.csv", 1, -2, -0.5, 1000, None, None, None, " 围网 "),
     ]
-    quarantined = sorted(spark.read.parquet(f"{tmp_path}/out/quarantine").collect())
+    quarantined = sorted(read_published(spark, f"{tmp_path}/out/quarantine").collect())
     assert quarantined == sorted([("test", "1.csv", GOOD), *(("train", "1.csv", line) for line in MALFORMED)])
 
 
 def test_line_order_survives_a_file_that_is_read_in_chunks(spark, tmp_path):
     lines = [f"1,{place},0,0,0,," if place % 7 else "junk" for place in range(3000)]
     folders = deliver(tmp_path, {"train/long.csv": "\r\n".join(["header", *lines])})
-    with overriding(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        assert read_lines(spark.read, *folders).select("chunk_start").distinct().count() > 10
-        points = load_delivery(spark, *folders, f"{tmp_path}/out")
+    files = CsvFiles(cut_lineage(list_files(spark, *folders)), chunk_bytes=13)
+    points = files.good_points()
+    assert files.sorted_lines().count() > len(lines)
+    # The one shuffle deals out the chunks before any is read.
+    assert physical_plan(points).partition("MapInArrow")[0].count("Exchange") == 0
     assert column(points, "x", "row_no") == [place for place in range(3000) if place % 7]
     assert column(points, "row_no", "row_no") == list(range(points.count()))
 
 
+def test_files_are_read_whatever_their_names_and_a_last_carriage_return_is_text(spark, tmp_path):
+    names = ["_a.csv", ".a.csv", "6 10:00.csv", "[a]*%41.csv"]
+    folders = deliver(tmp_path, {f"train/{name}": f"header\n{GOOD}\r" for name in names})
+    points = load_delivery(spark, *folders, f"{tmp_path}/out")
+    assert dict(points.select("file_name", "label").collect()) == dict.fromkeys(names, "拖网\r")
+    assert dict(audit_delivery(spark, *folders).select("file_name", "status").collect()) == dict.fromkeys(names, "ok")
+
+
 def test_the_audit_accounts_for_every_file(spark, tmp_path):
     assert sorted(audit_delivery(spark, *deliver(tmp_path, FILES)).collect()) == [
         ("test", "1.csv", "damaged", 1, 1, 1, 0),
@@ -104,14 +117,21 @@ def vessel_file(vessel, labelled):
     return "\n".join(["header", *(f"{line},{GEAR_LABELS[code]}" if labelled else line for line in lines)])
 
 
-def test_from_csv_files_to_a_result_and_again_with_the_saved_models(spark, tmp_path):
+def test_from_csv_files_to_a_result_despite_a_stop_and_again_with_the_saved_models(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("made-up stop")
+
     files = {f"train/{vessel}.csv": vessel_file(vessel, labelled=True) for vessel in range(45)}
     files |= {f"test/{vessel}.csv": vessel_file(vessel, labelled=False) for vessel in range(42, 51)}
     files |= {"test/racer.csv": "header\n99,1,1,13,0,", "train/unknown.csv": "header\n98,1,1,1,0,,钓具"}
     folders = deliver(tmp_path, files)
     expected = sorted(f"{vessel},{GEAR_LABELS[vessel % 3]}" for vessel in range(42, 51))
 
-    main(["classify", *folders, f"{tmp_path}/result", "--output", f"{tmp_path}/first", "--round-limit", "2"])
+    classify = ["classify", *folders, f"{tmp_path}/result", "--output", f"{tmp_path}/first", "--round-limit", "2"]
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="made-up stop"):
+        stopping.setattr(reporting, "fit_folds", stop)
+        main(classify)
+    main(classify)
     assert csv_lines(tmp_path / "result") == expected
     assert pd.read_parquet(tmp_path / "first/metrics/ovr_boost")["overall_macro_f1"].min() == pytest.approx(1, abs=0.1)
     scores = pd.read_parquet(tmp_path / "first/scores/ovr_boost")

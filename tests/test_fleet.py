@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import data_folder, points, track
+from tests.support import assert_same_rows, data_folder, points, track
 from wakeline.operators import sketches
 from wakeline.operators.areas import connect_cells
 from wakeline.plans import fleet
 from wakeline.plans.inputs import train_points
 from wakeline.sources.tables import small_table
+from wakeline.streaming.deliveries import PositionSummaries
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
@@ -69,6 +70,18 @@ def test_stored_sketches_absorb_a_repeated_delivery(spark, tmp_path):
     assert sorted(second.collect()) == sorted((vessel, 2 * count, *rest) for vessel, count, *rest in first.collect())
 
 
+def test_daily_summaries_merge_and_a_replayed_day_counts_once(spark, tmp_path):
+    folder = data_folder("sf0.001")
+    merged = [fleet.merge_position_sketches(spark, folder, str(tmp_path)).toArrow() for _ in range(2)]
+    assert_same_rows(*merged)
+    assert_same_rows(merged[0].drop_columns("deliveries"), fleet.approx_distinct_positions(spark, folder))
+    later = points(spark, track(8888888888, x=[1.0, 2.0])).selectExpr("*", "'later' AS delivery")
+    summaries = PositionSummaries(spark, str(tmp_path))
+    summaries.add(later)
+    grown = summaries.result().toArrow().to_pandas().sum() - merged[0].to_pandas().sum()
+    assert (grown["deliveries"], grown["point_count"]) == (1, 2)
+
+
 def check_frequent(listed, positions):
     counts, total = positions.value_counts(), len(positions)
     estimates = {(x, y): estimate for x, y, estimate, _ in listed}

@@ -4,24 +4,26 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, file_states, macro_f1
 from wakeline.functions.gear import GEAR_LABELS, SCORES
 from wakeline.models import search
-from wakeline.models.boosting import ONE_AGAINST_REST, SHALLOW, fit_fold, fit_folds
+from wakeline.models.boosting import fit_fold, fit_folds, training_log
 from wakeline.models.forest import ForestSettings, forest_scores
-from wakeline.models.matrix import Matrix, TrainingSet
+from wakeline.models.matrix import Matrix
+from wakeline.models.recipe import SHALLOW, Recipe, load_recipe
 from wakeline.models.resumable import ResumableTraining
+from wakeline.models.retraining import ModelsInService
 from wakeline.models.store import load_models, save_models
-from wakeline.models.trees import LEAF, BoostedModel, read_trees
+from wakeline.models.trees import LEAF, read_tree
 from wakeline.operators.features import FEATURES
 from wakeline.sources.tables import small_table
 
 NAMES = list(FEATURES[:6])
-QUICK = replace(ONE_AGAINST_REST, max_depth=2, feature_share=1.0).limited_to(3)
+QUICK = Recipe().with_smoother("cubic").with_boosting(max_depth=2, feature_share=1.0, round_limit=3, patience=2)
+ONE_ROUND = QUICK.with_boosting(round_limit=1)
 
 
 def packed_table(spark, codes, values):
@@ -42,13 +44,8 @@ def matrix(spark):
 
 
 @pytest.fixture(scope="module")
-def training(matrix):
-    return TrainingSet.of(matrix)
-
-
-@pytest.fixture(scope="module")
-def fitted(training):
-    return fit_folds(training, QUICK)
+def fitted(matrix):
+    return fit_folds(matrix, QUICK)
 
 
 def by_vessel(rows):
@@ -60,12 +57,12 @@ def held_out_f1(scores):
     return macro_f1(held_out["class_code"], held_out[list(SCORES)].to_numpy().argmax(axis=1))
 
 
-def test_trees_read_from_mllib_score_raw_values_as_mllib_scores_bins(matrix, training):
-    rows = training.rows.withColumn("label", F.expr("double(class_code <=> 1)"))
-    mllib = GBTClassifier(featuresCol="bins", maxIter=4, maxDepth=4, stepSize=0.3).fit(rows)
-    expected = by_vessel(mllib.transform(rows).select("vessel_id", vector_to_array("probability")[1].alias("chance")))
-    model = BoostedModel([[tree.unbinned(training.edges)] for tree in read_trees(mllib)])
-    np.testing.assert_allclose(model.scores(np.stack(by_vessel(matrix.rows)["values"]))[:, 0], expected["chance"])
+def test_trees_read_from_mllib_score_raw_values_as_mllib_scores_bins(matrix):
+    rows, edges = matrix.binned_for(0, bin_count=32)
+    mllib = DecisionTreeRegressor(featuresCol="bins", labelCol="vessel_id", maxDepth=4).fit(rows)
+    expected = by_vessel(mllib.transform(rows).select("vessel_id", "prediction"))["prediction"]
+    tree = read_tree(mllib, weight=0.3).unbinned(edges)
+    np.testing.assert_allclose(tree.log_odds(np.stack(by_vessel(matrix.rows)["values"])), 0.3 * expected)
 
 
 def test_tracks_get_their_own_folds_scores_or_else_the_mean(matrix, fitted):
@@ -77,26 +74,30 @@ def test_tracks_get_their_own_folds_scores_or_else_the_mean(matrix, fitted):
     assert held_out_f1(scores) > 0.85
 
 
-def test_models_end_at_their_earliest_best_boosting_round(matrix, fitted):
-    models, curve = fitted
+def test_models_end_at_their_earliest_best_boosting_round(spark, matrix, fitted):
+    models, fits = fitted
     scores = by_vessel(models.score_matrix(matrix.rows))
-    for fold, points in curve.orderBy("round_no").toArrow().to_pandas().groupby("fold"):
-        assert len(models.models[fold].rounds) == np.argmax(points["macro_f1"]) + 1
+    for fold, points in training_log(spark, fits).orderBy("round_no").toArrow().to_pandas().groupby("fold"):
+        assert len(models.models[fold].rounds) == np.argmax(points["macro_f1"]) + 1 == np.argmax(points["is_best"]) + 1
+        assert set(points["confusion"].map(sum)) == {np.sum(scores["fold"] == fold)}
         assert held_out_f1(scores[scores["fold"] == fold]) == pytest.approx(points["macro_f1"].max())
 
 
-def test_a_model_never_learns_from_the_fold_it_holds_out(training, fitted):
-    relabelled = training.rows.withColumn("class_code", F.expr("IF(fold = 0, (class_code + 1) % 3, class_code)"))
-    first_trees = fit_fold(replace(training, rows=relabelled), 0, QUICK).model.rounds[0]
+def test_a_model_never_learns_from_the_labels_or_values_of_the_fold_it_holds_out(matrix, fitted):
+    changes = {"class_code": "(class_code + 1) % 3", "values": "transform(values, value -> 9 * value + 1)"}
+    changed = matrix.rows.withColumns({name: F.expr(f"IF(fold = 0, {sql}, {name})") for name, sql in changes.items()})
+    first_trees = fit_fold(replace(matrix, rows=changed), 0, ONE_ROUND.boosting).model.rounds[0]
     for tree, original in zip(first_trees, fitted[0].models[0].rounds[0], strict=True):
         np.testing.assert_allclose(tree.value, original.value)
 
 
-def test_boosting_goes_on_only_until_the_patience_runs_out(training):
-    stalling = fit_fold(training, 0, replace(QUICK, learning_rate=1e-6, round_limit=1000, patience=1))
-    improving = fit_fold(training, 0, replace(SHALLOW, max_depth=1, round_limit=5, patience=1))
-    assert (stalling.curve.count(), len(stalling.model.rounds)) == (2, 1)
-    assert (improving.curve.count(), len(improving.model.rounds)) == (5, 5)
+def test_boosting_fits_each_tree_once_and_only_until_the_patience_runs_out(matrix, monkeypatch):
+    seeds, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: seeds.append(self.getSeed()) or fit(self, rows))
+    stalling = fit_fold(matrix, 0, replace(QUICK.boosting, learning_rate=1e-6, round_limit=1000, patience=2))
+    assert (len(stalling.curve), len(stalling.model.rounds), len(seeds), len(set(seeds))) == (3, 1, 9, 9)
+    improving = fit_fold(matrix, 0, replace(SHALLOW, max_depth=1, round_limit=5, patience=1))
+    assert (len(improving.curve), len(improving.model.rounds), len(seeds)) == (5, 5, 9 + 15)
 
 
 def test_split_counts_add_up_to_the_inner_nodes(spark, fitted):
@@ -117,7 +118,7 @@ def test_saved_models_score_as_before(spark, matrix, fitted, tmp_path):
         load_models(spark, f"{tmp_path}/models")
     save_models(spark, models, f"{tmp_path}/models")
     reloaded = load_models(spark, f"{tmp_path}/models")
-    assert reloaded.features == NAMES
+    assert (reloaded.features, reloaded.recipe, load_recipe(spark, f"{tmp_path}/models")) == (NAMES, QUICK, QUICK)
     assert_same_rows(reloaded.score_matrix(matrix.rows), models.score_matrix(matrix.rows))
 
 
@@ -143,11 +144,11 @@ def test_resumed_training_fits_only_what_is_missing(spark, matrix, fitted, tmp_p
     assert run.run(never, QUICK) == []
     assert file_states(tmp_path) == finished
     with pytest.raises(ValueError, match="other settings"):
-        run.run(never, replace(QUICK, max_depth=3))
+        run.run(never, QUICK.with_boosting(max_depth=3))
 
 
-def test_forest_probabilities_sum_to_one_across_uneven_groves(training):
-    scores = by_vessel(forest_scores(training, ForestSettings(trees=14, max_depth=4, grove_size=10)))
+def test_forest_probabilities_sum_to_one_across_uneven_groves(matrix):
+    scores = by_vessel(forest_scores(matrix, ForestSettings(trees=14, max_depth=4, grove_size=10)))
     assert len(scores) == 240
     np.testing.assert_allclose(scores[list(SCORES)].sum(axis=1), 1)
     assert held_out_f1(scores) > 0.85
@@ -155,32 +156,48 @@ def test_forest_probabilities_sum_to_one_across_uneven_groves(training):
 
 def test_a_tiny_fleet_with_an_empty_fold_and_a_missing_class_is_still_scored(spark):
     tiny = Matrix.of(packed_table(spark, [0, 0, 1, None], np.eye(4, len(NAMES))), NAMES, fold_count=4)
-    training = TrainingSet.of(tiny)
-    models, _ = fit_folds(training, QUICK.limited_to(1))
-    for scores in (models.score_matrix(tiny.rows), forest_scores(training, ForestSettings(trees=3))):
+    models, _ = fit_folds(tiny, ONE_ROUND)
+    for scores in (models.score_matrix(tiny.rows), forest_scores(tiny, ForestSettings(trees=3))):
         values = by_vessel(scores)[list(SCORES)].to_numpy()
         assert values.shape == (4, 3) and ((values >= 0) & (values <= 1)).all()
 
 
 def test_training_needs_labelled_tracks(spark):
     with pytest.raises(ValueError, match="at least two tracks"):
-        TrainingSet.of(Matrix.of(packed_table(spark, [0, None], np.eye(2, len(NAMES))), NAMES))
+        fit_folds(Matrix.of(packed_table(spark, [0, None], np.eye(2, len(NAMES))), NAMES), ONE_ROUND)
 
 
-def test_ablation_finds_the_block_that_matters(training):
+def test_ablation_finds_the_block_that_matters(matrix):
     blocks = {name: "telling" if name in NAMES[:2] else "noise" for name in NAMES}
-    rows = search.ablate_blocks(training, QUICK.limited_to(1), blocks).collect()
+    rows = search.ablate_blocks(matrix, ONE_ROUND, blocks).collect()
     assert [(row.block, row.features, row.can_cut) for row in rows] == [("telling", 2, False), ("noise", 4, True)]
 
 
-def test_elimination_stops_before_losing_a_telling_feature(training):
-    steps = search.eliminate_features(training, QUICK.limited_to(1), min_features=1).collect()
+def test_elimination_stops_before_losing_a_telling_feature(matrix):
+    table, winner = search.eliminate_features(matrix, ONE_ROUND, min_features=1)
+    steps = table.collect()
     assert [(row.feature_count, row.chosen) for row in steps] == [(6, False), (3, True), (1, False)]
-    assert set(NAMES[:2]) <= set(steps[1].features)
+    assert set(NAMES[:2]) <= set(steps[1].features) == set(winner.features)
 
 
-def test_tuning_builds_on_the_best_trial_so_far(training):
-    start = replace(QUICK.limited_to(1), max_depth=0)
-    trials = search.tune_settings(training, start, {"max_depth": (0, 2), "feature_share": (0.1,)}).collect()
+def test_tuning_builds_on_the_best_trial_so_far(matrix):
+    start = ONE_ROUND.with_boosting(max_depth=0)
+    table, winner = search.tune_settings(matrix, start, {"max_depth": (0, 2), "feature_share": (0.1,)})
+    trials = table.collect()
+    assert winner == ONE_ROUND
     assert [(row.max_depth, row.feature_share) for row in trials] == [(0, 1.0), (2, 1.0), (2, 0.1)]
     assert [row.is_best for row in trials] == [False, True, False]
+
+
+def test_retraining_adds_each_vessel_once_and_promotes_only_better_models(spark, matrix, tmp_path):
+    packed = matrix.rows.select("split", "vessel_id", "label", "values")
+    service = ModelsInService(spark, str(tmp_path))
+    service.establish(Matrix.of(packed.where("vessel_id < 10"), NAMES), ONE_ROUND)
+    first = by_vessel(service.retrain(packed, "spring"))
+    assert list(first["source"]) == ["old"] * 10 + ["new"] * 190 and first["promoted"].all()
+
+    promoted = file_states(tmp_path / "models")
+    again = by_vessel(service.retrain(packed, "spring"))
+    assert again[["source", "fold"]].equals(first[["source", "fold"]])
+    assert again["current_predicted"].equals(first["candidate_predicted"])
+    assert not again["promoted"].any() and file_states(tmp_path / "models") == promoted

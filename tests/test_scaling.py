@@ -12,8 +12,9 @@ from wakeline.operators.lookup import Lookup
 from wakeline.operators.ranking import with_dense_codes
 from wakeline.operators.tracks import Tracks
 from wakeline.plans.features import feature_split_shift
+from wakeline.plans.fleet import approx_frequent_stops
 from wakeline.plans.inputs import all_features
-from wakeline.plans.profiles import bounding_box, dwell_summary
+from wakeline.plans.profiles import bounding_box, dwell_summary, extra_features
 from wakeline.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, overriding
 
 ROWS = 90_000
@@ -76,3 +77,17 @@ def test_tracks_are_described_once_whatever_reads_the_features(spark):
 def test_jobs_read_only_the_columns_they_need(spark):
     plan = physical_plan(bounding_box(spark, data_folder("sf0.001")))
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<vessel_id:bigint,x:double,y:double>"]
+
+
+def test_sketches_of_frequent_stops_are_merged_in_two_levels(spark):
+    exchanges = re.findall(r"Exchange (\w+)", physical_plan(approx_frequent_stops(spark, data_folder("sf0.001"))))
+    assert exchanges == ["SinglePartition", "hashpartitioning"]
+
+
+def test_first_position_codes_are_joined_to_vessels_and_not_to_reports(spark):
+    plan = physical_plan(extra_features(spark, data_folder("sf0.001")))
+    assert "seq#" not in plan and "SortMergeJoin" not in plan
+
+
+def test_the_rows_of_long_tracks_are_taken_from_their_source_once(skewed):
+    assert "Range" not in physical_plan(Tracks.of(skewed).numbered().long.rows)

@@ -1,18 +1,28 @@
 """Declared tables, the shared folder, and tables that grow by batches."""
 
+import re
 from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import csv_lines, data_folder
+from tests.support import csv_lines, data_folder, physical_plan
 from wakeline.cli import main
 from wakeline.plans import features, reports
-from wakeline.sources.batches import AppendTable, UpsertTable
+from wakeline.sources.batches import BUCKET, SEGMENTS_PER_GROUP, AppendTable, UpsertTable, rows_of
+from wakeline.sources.folders import matching_paths
 from wakeline.sources.results import write_predictions
-from wakeline.sources.tables import SchemaMismatch, read_table, small_table, write_table
-from wakeline.sources.workspace import CHECKPOINT_DIR, new_folder, shared_folder
+from wakeline.sources.tables import (
+    SchemaMismatch,
+    publish_table,
+    read_published,
+    read_table,
+    small_table,
+    stage_table,
+    write_table,
+)
+from wakeline.sources.workspace import CHECKPOINT_DIR, new_folder, releasing_new_folders, shared_folder
 
 SCHEMA = "vessel_id bigint, port string"
 
@@ -61,22 +71,43 @@ def test_only_complete_batches_count_and_none_is_written_twice(spark, tmp_path):
     table.append(small_table(spark, [(9, "again")], SCHEMA), 0)
     table.append(small_table(spark, [], SCHEMA), 1)
     # Made-up remains of a write that was cut short.
-    (tmp_path / "batch=2/try=cut/port=west").mkdir(parents=True)
-    (tmp_path / "batch=2/try=cut/port=west/part-0.parquet").write_bytes(b"PAR1")
+    (tmp_path / "level=0/group=0/through=2/try=cut/port=west").mkdir(parents=True)
+    (tmp_path / "level=0/group=0/through=2/try=cut/port=west/part-0.parquet").write_bytes(b"PAR1")
     assert table.read().collect() == [(1, "north", 0)]
     table.append(small_table(spark, [(2, "south")], SCHEMA), table.next_batch())
     assert sorted(table.read().collect()) == [(1, "north", 0), (2, "south", 2)]
 
 
-def test_the_latest_version_of_a_key_counts_before_and_after_compaction(spark, tmp_path):
+def test_the_files_that_a_batch_reads_stop_growing_and_the_latest_version_of_a_key_counts(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["vessel_id"])
-    table.upsert(small_table(spark, [(1, "north"), (2, "north"), (3, "north")], SCHEMA), 0)
-    table.upsert(small_table(spark, [(1, None)], SCHEMA), 10, deleted=small_table(spark, [(2, None)], SCHEMA))
-    assert sorted(table.read().collect()) == [(1, None, 10), (3, "north", 0)]
-    table.compact()
-    table.upsert(small_table(spark, [(3, "south")], SCHEMA), 11)
-    assert sorted(table.read().collect()) == [(1, None, 10), (3, "south", 11)]
-    assert not any("batch=0" in path or "batch=10" in path for path in table.read().inputFiles())
+    one_vessel = rows_of(small_table(spark, [(0, None)], SCHEMA), ["vessel_id"])
+    expected, files = {}, []
+    for batch in range(0, 66, 3):
+        ports = {0: f"port {batch}", batch + 1: None, batch + 2: "north"}
+        gone = small_table(spark, [(batch - 14, None)], SCHEMA)
+        table.upsert(small_table(spark, list(ports.items()), SCHEMA), batch, deleted=gone)
+        expected |= {vessel: (vessel, port, batch) for vessel, port in ports.items()}
+        expected.pop(batch - 14, None)
+        files.append(table.read().inputFiles())
+    assert sorted(table.read().collect()) == sorted(expected.values())
+    assert table.read(one_vessel).collect() == [expected[0]]
+    own_bucket = re.search(rf"PartitionFilters: \[[^]]*\({BUCKET}#\d+ = (\d+)", physical_plan(table.read(one_vessel)))[1]
+    read = [sum(BUCKET not in path or f"{BUCKET}={own_bucket}/" in path for path in paths) for paths in files]
+    assert max(read) <= 2 * SEGMENTS_PER_GROUP and read[-1] <= read[3]
+
+
+def test_readers_get_the_last_complete_version_of_a_published_table(spark, tmp_path):
+    for port in ("north", "south"):
+        publish_table(small_table(spark, [(1, port)], SCHEMA), str(tmp_path))
+    (tmp_path / "version=3/try=cut").mkdir(parents=True)
+    assert read_published(spark, str(tmp_path)).collect() == [(1, "south")]
+
+
+def test_what_a_batch_stages_is_removed_after_it(spark):
+    with releasing_new_folders(spark):
+        (staged,) = stage_table(spark.range(1).coalesce(1), "passing").inputFiles()
+        assert matching_paths(spark, staged)
+    assert not matching_paths(spark, staged)
 
 
 def test_the_command_line_stores_a_jobs_tables_and_its_result(spark, tmp_path):

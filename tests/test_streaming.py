@@ -6,6 +6,7 @@ from datetime import timedelta
 from itertools import batched, groupby, pairwise
 from statistics import mean, median
 from typing import NamedTuple
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -81,7 +82,17 @@ def deliveries(spark):
 
 
 def replay(spark, folder, make_job):
-    """Feed the deliveries to a job that is restarted for each, and crashes after storing the second."""
+    """Feed the deliveries to a job that is restarted for each, and crashes after storing the second.
+
+    It also crashes within the third: before its last write, and so after any other.
+    """
+
+    class Interrupted(make_job):
+        def store(self, rows, batch):
+            last = "table" if hasattr(self, "table") else "quarantine"
+            crash = Mock(side_effect=RuntimeError("made-up crash"))
+            setattr(self, last, Mock(wraps=getattr(self, last), append=crash, upsert=crash))
+            super().store(rows, batch)
 
     class Crashing(make_job):
         def store(self, rows, batch):
@@ -90,9 +101,9 @@ def replay(spark, folder, make_job):
 
     for number, delivery in enumerate(deliveries(spark)):
         delivery.write.mode("append").parquet(f"{folder}/inbox")
-        if number == 1:
+        if failing := {1: Crashing, 2: Interrupted}.get(number):
             with pytest.raises(StreamingQueryException, match="made-up crash"):
-                Crashing(spark, f"{folder}/out").follow(read_feed(spark, f"{folder}/inbox"))
+                failing(spark, f"{folder}/out").follow(read_feed(spark, f"{folder}/inbox"))
         job = make_job(spark, f"{folder}/out")
         job.follow(read_feed(spark, f"{folder}/inbox"))
     return job
@@ -209,7 +220,7 @@ def test_a_late_message_revises_the_medians_around_it_and_no_others(spark, repla
             expected.append((*message[:2], *(None if None in five else median(five) for five in fives)))
     job = replayed(name)
     check(spark, job.result(), expected)
-    assert 0 < job.table.changes.read([2]).count() <= 5 * job.log.read([2]).count()
+    assert 0 < job.table.changes.read(since=2).count() <= 5 * job.log.read(since=2).count()
 
 
 def test_live_predictions_equal_those_for_whole_tracks(spark, replayed):
@@ -248,7 +259,7 @@ def test_a_refresh_recomputes_only_touched_vessels_from_their_whole_tracks(spark
     store.refresh(second, 1)
 
     assert dict(store.result().select("vessel_id", "action").collect()) == {1: "unchanged", 2: "updated", 3: "inserted"}
-    assert store.features.changes.read([1]).count() == 2
+    assert store.features.changes.read(since=1).count() == 2
     assert_same_rows(store.result().drop("action"), track_features(clean_reports(with_time(first.union(second)))))
     refreshed = file_states(tmp_path)
     store.refresh(first, 0)

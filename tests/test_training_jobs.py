@@ -1,13 +1,17 @@
 """The training jobs on the sample fleet, measured by held-out accuracy. Short runs are enough for that."""
 
+import inspect
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.support import csv_lines, data_folder, macro_f1, run_sql, softmax_optimum
 from wakeline.functions.gear import GEAR_LABELS, SCORES
+from wakeline.models import reporting
 from wakeline.models.forest import ForestSettings
-from wakeline.operators.features import FEATURE_BLOCKS
+from wakeline.models.recipe import load_recipe
+from wakeline.operators.features import FEATURE_BLOCKS, HAND_PICKED
 from wakeline.operators.scores import BASE_MODELS
 from wakeline.plans import training
 from wakeline.plans.features_sql import MODEL_MATRICES
@@ -31,7 +35,9 @@ def result_of(spark, background, output):
         training.stacked_gear_ensemble: BOOSTING | FOREST | {"output": f"{output}/ensemble"},
         training.feature_block_ablation: SEARCH,
         training.eliminate_weak_features: SEARCH,
-        training.tune_boosting_settings: SEARCH,
+        training.tune_boosting_settings: SEARCH | {"output": f"{output}/tuning"},
+        training.select_smoother_by_score: {"round_limit": 1, "output": f"{output}/smoothers"},
+        training.classify_with_chosen_recipe: BOOSTING | {"output": f"{output}/chosen"},
         training.cross_validate_boosted_trees: BOOSTING | {"output": f"{output}/main"},
         training.predict_test_gear: BOOSTING | {"result": f"{output}/result"},
         training.resume_fold_training: BOOSTING,
@@ -108,3 +114,61 @@ def test_searches_choose_one_trial_that_is_no_worse_than_their_first(result_of):
     assert steps.loc[steps["chosen"], "macro_f1"].item() >= steps.loc[0, "macro_f1"] - 0.01
     trials = result_of(training.tune_boosting_settings)
     assert trials.loc[trials["is_best"], "macro_f1"].item() == trials["macro_f1"].max() >= 0.6
+
+
+@pytest.mark.parametrize(
+    ("job", "limits"),
+    [
+        (training.predict_test_gear, (10_000, 600)),
+        (training.full_length_training, (10_000, 600)),
+        (training.tune_boosting_settings, (10_000, 600)),
+        (training.shallow_boosting_scores, (2000, 200)),
+        (training.deep_boosting_scores, (1000, 200)),
+    ],
+)
+def test_jobs_train_to_their_full_length_unless_told_otherwise(job, limits):
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    assert (defaults["recipe"].boosting.round_limit, defaults["recipe"].boosting.patience) == limits
+    assert (defaults.get("round_limit"), defaults.get("patience"), defaults.get("fold_count", 5)) == (None, None, 5)
+
+
+def test_the_best_smoother_is_saved_as_a_recipe(spark, result_of, cells, output):
+    rows = result_of(training.select_smoother_by_score).set_index("smoother")
+    assert list(rows.index) == ["none", "median", "cubic", "kernel"] and rows["step_mean"].is_unique
+    assert rows.loc["median", "feature_count"] == cells["feature"].nunique()
+    assert set(rows["vessels"]) == set(rows["confusion"].map(sum)) == {len(vessels(cells, "train"))}
+    saved = load_recipe(spark, f"{output}/smoothers/recipe")
+    assert list(rows.index[rows["is_best"]]) == [rows["macro_f1"].idxmax()] == [saved.cleaning.smoother]
+
+
+def test_a_chosen_recipe_is_saved_with_the_models_and_classifies_every_track(spark, result_of, cells, output):
+    train, test = (result_of(training.classify_with_chosen_recipe).query(f"split == '{name}'") for name in ("train", "test"))
+    assert [sorted(train["vessel_id"]), sorted(test["vessel_id"])] == [vessels(cells, "train"), vessels(cells, "test")]
+    assert macro_f1(train["label"], train["predicted"]) >= 0.6 and test["fold"].isna().all()
+    assert len(csv_lines(output / "chosen/result")) == test["x_mean"].count()
+    saved = load_recipe(spark, f"{output}/chosen/models/ovr_boost")
+    assert (saved.cleaning.smoother, saved.features, saved.boosting.max_depth) == ("kernel", HAND_PICKED, 7)
+
+
+def test_prediction_takes_the_winner_of_a_search_and_can_run_again_after_a_stop(spark, result_of, output, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("made-up stop")
+
+    best = result_of(training.tune_boosting_settings).query("is_best").iloc[0]
+    winner = load_recipe(spark, f"{output}/tuning/recipe")
+    assert (winner.boosting.max_depth, winner.boosting.feature_share) == (best["max_depth"], best["feature_share"])
+    arguments = (spark, data_folder("sf0.001"), f"{output}/rerun", winner)
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="made-up stop"):
+        stopping.setattr(training, "write_predictions", stop)
+        training.predict_test_gear(*arguments)
+    rows = training.predict_test_gear(*arguments).collect()
+    assert csv_lines(output / "rerun/result") == sorted(f"{row.vessel_id},{row.predicted}" for row in rows) != []
+    assert load_recipe(spark, f"{output}/rerun/models/{reporting.MAIN_MODEL}") == winner
+
+
+def test_the_training_log_has_every_fitted_boosting_round(spark):
+    recipe = training.SLIM_RECIPE.with_boosting(patience=1)
+    log = training.full_length_training(spark, data_folder("sf0.001"), recipe=recipe).toArrow().to_pandas()
+    assert list(log) == ["fold", "round_no", "confusion", "macro_f1", "is_best"] and log["fold"].nunique() == 5
+    for _, rounds in log.groupby("fold"):
+        assert sorted(rounds["round_no"]) == list(range(1, rounds.loc[rounds["is_best"], "round_no"].item() + 2))

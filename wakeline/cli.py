@@ -4,13 +4,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.models.recipe import Recipe, load_recipe
+from wakeline.operators.smoothing import SMOOTHERS
 from wakeline.plans import archive, cleaning, deliveries, features, fleet, profiles, reports, training
 from wakeline.session import start_session
-from wakeline.sources.csv_reports import read_lines
-from wakeline.sources.tables import write_table
+from wakeline.sources.delivered_files import watch_files
+from wakeline.sources.tables import publish_table
 from wakeline.streaming.ingest import FeedIngest, FolderIngest
 from wakeline.streaming.jobs import read_feed
 from wakeline.streaming.neighbours import LiveMedian, LiveSteps
@@ -36,11 +39,19 @@ FEED_JOBS = {
 }
 
 _FOLDERS = ("train_folder", "test_folder")
+_BOOSTING_OPTIONS = "round_limit patience max_depth learning_rate row_share feature_share bin_count".split()
 
 
 def _classify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on a folder of labelled CSV files and name the gear of the vessels in another."""
-    deliveries.classify_delivery(spark, args.train_folder, args.test_folder, args.result, args.output, args.round_limit)
+    recipe = _recipe(spark, args)
+    deliveries.classify_delivery(spark, args.train_folder, args.test_folder, args.result, args.output, recipe)
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a folder of labelled CSV files to the training data, and replace the saved models if that improves them."""
+    compared = deliveries.retrain_on_delivery(spark, args.tables, args.train_folder, args.output, _recipe(spark, args))
+    publish_table(compared, f"{args.output}/comparison")
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -55,15 +66,17 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tell which CSV files are skipped, empty or damaged."""
-    write_table(deliveries.audit_delivery(spark, args.train_folder, args.test_folder), f"{args.output}/audit")
+    publish_table(deliveries.audit_delivery(spark, args.train_folder, args.test_folder), f"{args.output}/audit")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on a folder of Parquet tables, and store its result under its name."""
     job = TABLE_JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    options = {name: getattr(args, name) for name in ("output", "round_limit") if name in accepted}
-    write_table(job(spark, args.tables, **options), f"{args.output}/results/{args.job}")
+    options = {"output": args.output} if "output" in accepted else {}
+    if "recipe" in accepted:
+        options["recipe"] = _recipe(spark, args, accepted["recipe"].default)
+    publish_table(job(spark, args.tables, **options), f"{args.output}/results/{args.job}")
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,12 +92,25 @@ def _predict_live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the CSV files that arrive in two folders to a point table."""
-    lines = read_lines(spark.readStream, args.train_folder, args.test_folder)
-    FolderIngest(spark, args.output).follow(lines, args.interval)
+    FolderIngest(spark, args.output).follow(watch_files(spark, args.train_folder, args.test_folder), args.interval)
+
+
+def _recipe(spark: SparkSession, args: argparse.Namespace, default: Recipe = Recipe()) -> Recipe:
+    """The saved recipe, or else the job's own, with the changes that the options ask for."""
+    recipe = load_recipe(spark, args.recipe) if args.recipe else default
+    recipe = replace(recipe, features=tuple(args.features.split(",")) if args.features else recipe.features)
+    recipe = recipe.with_smoother(args.smoother or recipe.cleaning.smoother)
+    return recipe.with_boosting(**{name: getattr(args, name) for name in _BOOSTING_OPTIONS})
 
 
-def _round_limit(text: str) -> int | None:
-    return None if text == "full" else int(text)
+def _add_recipe_options(parser: argparse.ArgumentParser) -> None:
+    options = parser.add_argument_group("training", "Each option takes the place of that part of the recipe.")
+    options.add_argument("--recipe", metavar="FOLDER", help="saved by a search or with models; default: the job's own")
+    options.add_argument("--smoother", choices=SMOOTHERS)
+    options.add_argument("--features", metavar="NAME,...", help="default: all that survive pruning")
+    for name in _BOOSTING_OPTIONS:
+        usual = getattr(Recipe().boosting, name)
+        options.add_argument(f"--{name.replace('_', '-')}", type=type(usual), help=f"{usual} for the main model")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -103,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
 
     classify = command("classify", _classify, *_FOLDERS, "result")
     score = command("score", _score, "models", *_FOLDERS, "result")
+    retrain = command("retrain", _retrain, "tables", "train_folder", "output")
     command("load", _load, *_FOLDERS, "output")
     command("audit", _audit, *_FOLDERS, "output")
     run = command("run", _run, "tables", "output", jobs=list(TABLE_JOBS))
@@ -112,10 +139,9 @@ def _parser() -> argparse.ArgumentParser:
         command("watch", _watch, *_FOLDERS, "output"),
     ]
     for subparser in (classify, score):
-        subparser.add_argument("--output", help="a new folder in which to keep the points, scores and models")
-    for subparser in (classify, run):
-        help_text = "the most boosting rounds, or 'full' for the model's own limit (default: %(default)s)"
-        subparser.add_argument("--round-limit", type=_round_limit, default=training.ROUND_LIMIT, help=help_text)
+        subparser.add_argument("--output", help="a folder in which to keep the points, scores and models")
+    for subparser in (classify, retrain, run):
+        _add_recipe_options(subparser)
     for subparser in streaming:
         subparser.add_argument("--interval", help="such as '1 minute'; without it, take what has arrived and end")
     return parser

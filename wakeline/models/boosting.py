@@ -1,84 +1,58 @@
 """Cross-validated boosted trees, each class against the rest, with early stopping.
 
+MLlib's own booster can neither stop on macro-F1 nor continue a fit. So every boosting round fits one MLlib regression
+tree per class to the Newton step of the log loss (Friedman, Hastie and Tibshirani, 2000), and stores the new log-odds.
+No tree is fitted twice, and a fold ends as soon as its patience runs out.
+
 The held-out fold both picks the boosting round and is scored with it, so held-out figures are slightly optimistic.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from wakeline.functions.batched import batched_function
 from wakeline.functions.gear import CLASSES, score_columns
-from wakeline.models.estimators import Booster
-from wakeline.models.matrix import BIN_COUNT, TrainingSet, as_lists, as_matrix
-from wakeline.models.trees import BoostedModel, Tree, read_trees
-from wakeline.operators.evaluation import confusion_counts, macro_f1, stop_early
+from wakeline.models.matrix import Matrix, as_lists, as_matrix
+from wakeline.models.recipe import BoostingSettings, Recipe
+from wakeline.models.trees import BoostedModel, Tree, read_tree
+from wakeline.operators.evaluation import MIN_GAIN, macro_f1_of
 from wakeline.operators.features import pack_features
 from wakeline.sources.tables import small_table
 from wakeline.sources.workspace import cut_lineage
 
-# What early stopping can follow, as SQL in which higher is better.
-_GOALS = {"macro_f1": "macro_f1", "log_loss": "-log_loss"}
-
 MODEL_SCHEMA = """
-    fold int, normalised boolean, features array<string>,
+    fold int, normalised boolean, features array<string>, recipe string,
     rounds array<array<struct<feature: array<int>, value: array<double>, right: array<int>>>>
 """
+LOG_SCHEMA = "fold int, round_no int, confusion array<bigint>, macro_f1 double, log_loss double, is_best boolean"
 
+# The curvature of the loss counts as at least this, which bounds the step for a track that is confidently wrong.
+_MIN_CURVATURE = 0.05
 
-@dataclass(frozen=True)
-class BoostingSettings:
-    """How trees are grown and when boosting stops.
-
-    Each tree sees ``row_share`` of the tracks and each split ``feature_share`` of the features. If ``balanced``, a
-    class and the rest weigh the same in total. If ``normalised``, the three scores are scaled to sum to 1.
-    """
-
-    max_depth: int
-    learning_rate: float
-    round_limit: int
-    patience: int
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    balanced: bool = False
-    normalised: bool = False
-    goal: str = "macro_f1"
-    seed: int = 2019
-
-    def __post_init__(self) -> None:
-        if min(self.round_limit, self.patience) < 1 or self.goal not in _GOALS:
-            raise ValueError(f"Boosting needs a round limit and patience of at least 1, and a goal in {list(_GOALS)}")
-
-    def limited_to(self, round_limit: int | None) -> "BoostingSettings":
-        """The settings for a shorter run, with a patience of at most half the new limit. None changes nothing."""
-        if round_limit is None:
-            return self
-        return replace(self, round_limit=round_limit, patience=min(self.patience, (round_limit + 1) // 2))
-
-
-ONE_AGAINST_REST = BoostingSettings(
-    max_depth=4, learning_rate=0.09, round_limit=10_000, patience=600, feature_share=0.5, balanced=True
-)
-SHALLOW = BoostingSettings(
-    max_depth=5, learning_rate=0.1, round_limit=2000, patience=200, normalised=True, goal="log_loss"
-)
-DEEP = BoostingSettings(
-    max_depth=7,
-    learning_rate=0.1,
-    round_limit=1000,
-    patience=200,
-    row_share=0.8,
-    feature_share=0.36,
-    normalised=True,
-    seed=2020,
-)
+_ROUNDS_PER_REPORT = 100
+
+_log = logging.getLogger(__name__)
+
+
+class HeldOut(NamedTuple):
+    """How a fold's held-out tracks fare: nine counts, by true and then by predicted class, and the mean log loss."""
+
+    confusion: Sequence[int]
+    log_loss: float
+
+    def merit(self, goal: str) -> float:
+        return macro_f1_of(self.confusion) if goal == "macro_f1" else -self.log_loss
 
 
 @dataclass(frozen=True)
@@ -87,15 +61,20 @@ class FoldFit:
 
     fold: int
     model: BoostedModel
-    curve: DataFrame
+    curve: Sequence[HeldOut]
+
+    @property
+    def best(self) -> HeldOut:
+        return self.curve[len(self.model.rounds) - 1]
 
 
 @dataclass(frozen=True)
 class FoldModels:
-    """The model of each fold, and the features that they read, in order."""
+    """The model of each fold, the features that they read, in order, and the recipe by which they were made."""
 
     models: Mapping[int, BoostedModel]
     features: Sequence[str]
+    recipe: Recipe = Recipe()
 
     def score_matrix(self, rows: DataFrame) -> DataFrame:
         """Replace ``values`` by scores: from the model that held the row's ``fold`` out, or else the mean of all."""
@@ -124,8 +103,9 @@ class FoldModels:
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row of ``MODEL_SCHEMA`` per fold. The settings bound its size, whatever that of the data."""
+        shared = (list(self.features), self.recipe.to_json())
         rows = [
-            (fold, model.normalised, list(self.features), [[vars(tree) for tree in trees] for trees in model.rounds])
+            (fold, model.normalised, *shared, [[vars(tree) for tree in trees] for trees in model.rounds])
             for fold, model in self.models.items()
         ]
         return small_table(spark, rows, MODEL_SCHEMA)
@@ -145,76 +125,86 @@ class FoldModels:
         )
 
 
-def fit_folds(training: TrainingSet, settings: BoostingSettings) -> tuple[FoldModels, DataFrame]:
-    """Fit every fold. Returns the models, and their held-out measures per fold and boosting round."""
-    fits = training.in_parallel(lambda fold: fit_fold(training, fold, settings), range(training.fold_count))
-    curve = reduce(DataFrame.unionByName, (fit.curve for fit in fits))
-    return FoldModels({fit.fold: fit.model for fit in fits}, training.features), curve
-
-
-def fit_fold(training: TrainingSet, fold: int, settings: BoostingSettings) -> FoldFit:
-    """Fit on the other folds, and keep the earliest boosting round that does best on this one.
-
-    MLlib can neither stop on macro-F1 nor continue a fit. So the number of boosting rounds is doubled until the
-    patience runs out within it, which costs a small multiple of the last fit.
-    """
-    budget = min(2 * settings.patience, settings.round_limit)
-    while True:
-        model = _fit_classes(training, fold, settings, budget)
-        curve = cut_lineage(_held_out_curve(training, fold, model))
-        stop = stop_early(curve, ["fold"], F.expr(_GOALS[settings.goal]), settings.patience, budget).first()
-        if stop is None or stop.stopped_early or budget == settings.round_limit:
-            break
-        budget = min(2 * budget, settings.round_limit)
-    # A fold that holds no track has nothing to choose by.
-    best = model.rounds[: stop.best_round if stop else budget]
-    rounds = [[tree.unbinned(training.edges) for tree in trees] for trees in best]
-    return FoldFit(fold, replace(model, rounds=rounds), curve)
-
-
-def _fit_classes(training: TrainingSet, fold: int, settings: BoostingSettings, round_count: int) -> BoostedModel:
-    def tracks_of(codes: Sequence[int]) -> int:
-        return sum(size for (other, code), size in training.sizes.items() if other != fold and code in codes)
-
-    def fit(code: int) -> list[Tree]:
-        own, rest = tracks_of([code]), tracks_of(CLASSES) - tracks_of([code])
-        own_weight = rest / own if settings.balanced and own and rest else 1.0
-        sides = training.learned_by(fold).selectExpr(
-            "bins", f"double(class_code = {code}) AS label", f"IF(class_code = {code}, {own_weight}D, 1D) AS weight"
-        )
-        booster = Booster(
-            featuresCol="bins",
-            weightCol="weight",
-            maxIter=round_count,
-            maxDepth=settings.max_depth,
-            maxBins=BIN_COUNT,
-            stepSize=settings.learning_rate,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            seed=settings.seed,
-        )
-        return read_trees(booster.fit(sides))
-
-    return BoostedModel(list(zip(*training.in_parallel(fit, CLASSES))), settings.normalised)
-
-
-def _held_out_curve(training: TrainingSet, fold: int, model: BoostedModel) -> DataFrame:
-    """The fold's confusion counts, ``log_loss`` and ``macro_f1`` after every boosting round."""
-
-    def pick_by_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            truth = batch["class_code"].to_numpy()
-            for round_no, scores in enumerate(model.scores_by_round(as_matrix(batch["bins"])), start=1):
-                yield pa.record_batch(
-                    {
-                        "round_no": np.full_like(truth, round_no),
-                        "class_code": truth,
-                        "pick": scores.argmax(axis=1),
-                        "loss": -np.log(scores[np.arange(len(truth)), truth] / scores.sum(axis=1)),
-                    }
-                )
-
-    held_out = training.rows.where(f"fold = {fold}").select("class_code", vector_to_array("bins").alias("bins"))
-    picks = held_out.mapInArrow(pick_by_round, "round_no int, class_code int, pick bigint, loss double")
-    counts = confusion_counts(picks, ["round_no"], F.avg("loss").alias("log_loss"))
-    return counts.withColumns({"fold": F.lit(fold), "macro_f1": macro_f1()})
+def fit_folds(matrix: Matrix, recipe: Recipe) -> tuple[FoldModels, list[FoldFit]]:
+    """Fit every fold with the recipe's boosting settings."""
+    fits = matrix.in_parallel(lambda fold: fit_fold(matrix, fold, recipe.boosting), range(matrix.fold_count))
+    return FoldModels({fit.fold: fit.model for fit in fits}, matrix.features, recipe), fits
+
+
+def fit_fold(matrix: Matrix, fold: int, settings: BoostingSettings) -> FoldFit:
+    """Fit on the other folds, and keep the earliest boosting round that does best on this one."""
+    binned, edges = matrix.binned_for(fold, settings.bin_count)
+    start = f"array_repeat(0D, {len(CLASSES)}) AS log_odds"
+    rows = cut_lineage(binned.dropna(subset="fold").selectExpr(f"fold = {fold} AS held_out", "class_code", "bins", start))
+    weights = [_class_weight(matrix, fold, code) if settings.balanced else 1.0 for code in CLASSES]
+    rounds, curve, best_round = [], [], 1
+    while len(rounds) < min(settings.round_limit, best_round + settings.patience):
+        rounds.append(matrix.in_parallel(partial(_fit_tree, rows, settings, weights, len(rounds)), CLASSES))
+        rows = _add_trees(rows, rounds[-1])
+        curve.append(held_out := _measure(rows.where("held_out")))
+        if held_out.merit(settings.goal) - curve[best_round - 1].merit(settings.goal) > MIN_GAIN:
+            best_round = len(rounds)
+        if len(rounds) % _ROUNDS_PER_REPORT == 0:
+            _log.info("Fold %d, boosting round %d: macro-F1 %.4f", fold, len(rounds), macro_f1_of(held_out.confusion))
+    best = [[tree.unbinned(edges) for tree in trees] for trees in rounds[:best_round]]
+    return FoldFit(fold, BoostedModel(best, settings.normalised), curve)
+
+
+def training_log(spark: SparkSession, fits: Sequence[FoldFit]) -> DataFrame:
+    """One row of ``LOG_SCHEMA`` for each fitted boosting round of each fold that holds a track."""
+    rows = [
+        (fit.fold, round_no, confusion, macro_f1_of(confusion), log_loss, round_no == len(fit.model.rounds))
+        for fit in fits
+        for round_no, (confusion, log_loss) in enumerate(fit.curve, start=1)
+        if any(confusion)
+    ]
+    return small_table(spark, rows, LOG_SCHEMA)
+
+
+def _class_weight(matrix: Matrix, fold: int, code: int) -> float:
+    """The weight with which a class matches the rest, among the tracks that the fold's model learns from."""
+    learned = [(own, size) for (other, own), size in matrix.sizes.items() if other != fold]
+    inside = sum(size for own, size in learned if own == code)
+    outside = sum(size for _, size in learned) - inside
+    return outside / inside if inside and outside else 1.0
+
+
+def _fit_tree(rows: DataFrame, settings: BoostingSettings, weights: Sequence[float], done: int, code: int) -> Tree:
+    """The next tree of a class. A forest of one is MLlib's only single tree that samples rows and features."""
+    chance = f"1 / (1 + exp(-log_odds[{code}]))"
+    curvature = f"greatest({chance} * (1 - {chance}), {_MIN_CURVATURE}D)"
+    steps = rows.where("NOT held_out").selectExpr(
+        "bins AS features",
+        f"(double(class_code = {code}) - {chance}) / {curvature} AS label",
+        f"IF(class_code = {code}, {weights[code]}D, 1D) * {curvature} AS weight",
+    )
+    learner = RandomForestRegressor(
+        numTrees=1,
+        bootstrap=False,
+        weightCol="weight",
+        maxDepth=settings.max_depth,
+        maxBins=settings.bin_count,
+        minInstancesPerNode=settings.min_leaf_tracks,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        seed=settings.seed + done * len(CLASSES) + code,
+    )
+    return read_tree(learner.fit(steps).trees[0], settings.learning_rate)
+
+
+def _add_trees(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+    """Store the log-odds after one more boosting round."""
+
+    def add(bins: pa.Array, log_odds: pa.Array) -> pa.Array:
+        return as_lists(as_matrix(log_odds) + np.column_stack([tree.log_odds(as_matrix(bins)) for tree in trees]))
+
+    log_odds = batched_function(add, ArrayType(DoubleType()))(vector_to_array("bins"), "log_odds")
+    return cut_lineage(rows.withColumn("log_odds", log_odds))
+
+
+def _measure(held_out: DataFrame) -> HeldOut:
+    cell = f"class_code * {len(CLASSES)} + array_position(log_odds, array_max(log_odds)) - 1 AS cell"
+    total = " + ".join(f"1 / (1 + exp(-log_odds[{code}]))" for code in CLASSES)
+    counts = ", ".join(f"count_if(cell = {number})" for number in range(len(CLASSES) ** 2))
+    tracks = held_out.selectExpr(cell, f"ln(({total}) * (1 + exp(-log_odds[class_code]))) AS loss")
+    return HeldOut(*tracks.selectExpr(f"array({counts})", "coalesce(avg(loss), 0)").first())

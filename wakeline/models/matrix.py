@@ -4,29 +4,39 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.columns import LABELLED_TRACK
 from wakeline.functions.gear import class_code
-from wakeline.operators.features import FEATURES
+from wakeline.operators.features import FEATURES, pack_features, track_features
 from wakeline.operators.folds import FOLD_COUNT, with_folds
+from wakeline.operators.selection import kept_features, pruning_verdicts
+from wakeline.operators.tracks import Tracks
 from wakeline.sources.workspace import cut_lineage
 
 IDENTITY = ("split", "vessel_id", "label", "class_code", "fold")
 
-# Trees choose their thresholds among this many quantiles of each feature.
-BIN_COUNT = 32
-
 # Every tree level costs a task per partition, so partitions are only added once they can be this full.
 _ROWS_PER_PARTITION = (10_000, 200_000)
 
 
+def pack_model_inputs(clean: Tracks, features: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """The tracks with the given features packed, by default with those that survive pruning, and the features' names."""
+    names = list(features or FEATURES)
+    packed = cut_lineage(pack_features(track_features(clean, names), LABELLED_TRACK, names))
+    if features:
+        return packed, names
+    kept = kept_features(pruning_verdicts(packed))
+    return packed.withColumn("values", _values_of(kept, names)), kept
+
+
 @dataclass(frozen=True)
 class Matrix:
     """One row per track with the ``IDENTITY`` columns and ``values``, an array of the named ``features``.
@@ -42,58 +52,41 @@ class Matrix:
     def of(
         cls, packed: DataFrame, features: Sequence[str], stratified: bool = True, fold_count: int = FOLD_COUNT
     ) -> "Matrix":
-        """Take the named features from a stored table that has all ``FEATURES`` packed, and deal it into folds."""
-        places = ", ".join(str(FEATURES.index(name)) for name in features)
-        chosen = F.expr(f"transform(array({places}), place -> values[place])")
-        rows = packed.withColumns({"values": chosen, "class_code": class_code(F.col("label"))})
+        """Deal a stored table that has the named features packed into folds."""
+        rows = packed.withColumn("class_code", class_code(F.col("label")))
         labelled = with_folds(rows.where("class_code IS NOT NULL"), ["class_code"] if stratified else [], fold_count)
         dealt = labelled.unionByName(rows.where("class_code IS NULL"), allowMissingColumns=True)
         return cls(cut_lineage(dealt), features, fold_count)
 
+    @cached_property
+    def sizes(self) -> dict[tuple[int, int], int]:
+        """The number of labelled tracks per fold and class."""
+        counts = self.rows.where("fold IS NOT NULL").groupBy("fold", "class_code").count().collect()
+        if sum(count for *_, count in counts) < 2:
+            raise ValueError("Cross-validation needs at least two tracks with a known gear")
+        return {(fold, code): count for fold, code, count in counts}
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """A matrix with each feature reduced to its quantile bin, in the vector column ``bins``.
+    def restricted_to(self, features: Sequence[str]) -> "Matrix":
+        """The same tracks and folds with only some of the features."""
+        return replace(self, rows=self.rows.withColumn("values", _values_of(features, self.features)), features=features)
 
-    MLlib would search the raw values for thresholds anew in each of the many fits of a cross-validation. Bin ``b`` of
-    feature ``f`` holds the values up to ``edges[f, b]``. ``sizes`` counts the tracks per fold and class.
-    """
+    def binned_for(self, fold: int, bin_count: int) -> tuple[DataFrame, np.ndarray]:
+        """All tracks with the vector ``bins``, and the edges: bin ``b`` of feature ``f`` goes up to ``edges[f, b]``.
 
-    rows: DataFrame
-    features: Sequence[str]
-    fold_count: int
-    edges: np.ndarray
-    sizes: dict[tuple[int, int], int]
-
-    @classmethod
-    def of(cls, matrix: Matrix) -> "TrainingSet":
-        """Bin the matrix at the quantiles of its labelled tracks."""
-        counts = matrix.rows.groupBy("fold", "class_code").count().collect()
-        sizes = {(fold, code): count for fold, code, count in counts if fold is not None}
-        if sum(sizes.values()) < 2:
-            raise ValueError("Cross-validation needs at least two tracks with a known gear")
-        edges = _bin_edges(matrix.rows.where(F.col("fold").isNotNull()))
+        MLlib would search the raw values for thresholds anew for every tree. The edges are quantiles of the other
+        folds, so the tracks that a model scores have no part in it.
+        """
+        partitions = _partition_count(self.rows.sparkSession, sum(self.sizes.values()))
+        # A fixed layout makes the quantiles and the row sampling of the fits repeatable.
+        laid_out = self.rows.repartition(partitions, "vessel_id").sortWithinPartitions("vessel_id", "split")
+        laid_out = cut_lineage(laid_out)
+        edges = _bin_edges(laid_out.where(F.col("fold") != fold), bin_count)
 
         def to_bins(values: pa.Array) -> pa.Array:
             return as_lists(np.column_stack([np.searchsorted(*pair) for pair in zip(edges, as_matrix(values).T)]))
 
         bins = array_to_vector(F.arrow_udf(to_bins, "array<double>")("values"))
-        partitions = _partition_count(matrix.rows.sparkSession, sum(row["count"] for row in counts))
-        # A fixed layout makes the row sampling of the fits repeatable.
-        laid_out = matrix.rows.repartition(partitions, "vessel_id").sortWithinPartitions("vessel_id", "split")
-        rows = cut_lineage(laid_out.select(*IDENTITY, bins.alias("bins")))
-        return cls(rows, matrix.features, matrix.fold_count, edges, sizes)
-
-    def restricted_to(self, features: Sequence[str]) -> "TrainingSet":
-        """The same tracks and folds with only some of the features."""
-        places = [self.features.index(name) for name in features]
-        sliced = VectorSlicer(inputCol="bins", outputCol="sliced", indices=places).transform(self.rows)
-        rows = sliced.select(*IDENTITY, F.col("sliced").alias("bins"))
-        return replace(self, rows=cut_lineage(rows), features=features, edges=self.edges[places])
-
-    def learned_by(self, fold: int) -> DataFrame:
-        """The tracks that the fold's model learns from: those of the other folds."""
-        return self.rows.where(f"fold != {fold}")
+        return laid_out.select(*IDENTITY, bins.alias("bins")), edges
 
     def in_parallel(self, fit: Callable, cases: Iterable, limit: int = 16) -> list:
         """Run ``fit`` on every case at once, since one fit alone leaves the cluster idle between tree levels."""
@@ -102,11 +95,16 @@ class TrainingSet:
             return [run.result() for run in runs]
 
 
-def _bin_edges(labelled: DataFrame) -> np.ndarray:
-    shares = [step / BIN_COUNT for step in range(1, BIN_COUNT)]
-    values = labelled.select(F.posexplode("values").alias("place", "value"))
-    quantiles = values.groupBy("place").agg(F.percentile_approx("value", shares, 10 * BIN_COUNT)).collect()
-    return np.array([edges for _, edges in sorted(quantiles)])
+def _values_of(chosen: Sequence[str], packed: Sequence[str]) -> Column:
+    places = ", ".join(str(packed.index(name)) for name in chosen)
+    return F.expr(f"transform(array({places}), place -> values[place])")
+
+
+def _bin_edges(learned: DataFrame, bin_count: int) -> np.ndarray:
+    shares = ", ".join(f"{step / bin_count}D" for step in range(1, bin_count))
+    values = learned.select(F.posexplode("values").alias("place", "value"))
+    quantiles = values.groupBy("place").agg(F.expr(f"percentile_approx(value, array({shares}), {10 * bin_count})"))
+    return np.array([edges for _, edges in sorted(quantiles.collect())])
 
 
 def _partition_count(spark: SparkSession, row_count: int) -> int:

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.gear import SCORES, predicted_class
-from wakeline.models.boosting import BoostingSettings, fit_folds
-from wakeline.models.matrix import Matrix, TrainingSet
+from wakeline.models.boosting import fit_folds, training_log
+from wakeline.models.matrix import Matrix
+from wakeline.models.recipe import Recipe
 from wakeline.models.store import save_models
 from wakeline.operators.evaluation import macro_f1_by_fold
 from wakeline.operators.scores import with_prediction
-from wakeline.sources.tables import write_table
+from wakeline.sources.tables import publish_table
+
+MAIN_MODEL = "ovr_boost"
 
 # The columns in which jobs return the scores of training and test tracks together.
 TRACK_SCORES = ("split", "vessel_id", "label", "fold", *SCORES, "predicted")
@@ -22,23 +25,22 @@ _log = logging.getLogger(__name__)
 def report_macro_f1(scores: DataFrame, model: str, output: str) -> None:
     """Log and store the held-out macro-F1 of a model's scores, per fold and overall."""
     picks = scores.where(F.col("fold").isNotNull()).withColumns({"model": F.lit(model), "pick": predicted_class()})
-    folds = sorted(write_table(macro_f1_by_fold(picks), f"{output}/metrics/{model}").collect())
+    folds = sorted(publish_table(macro_f1_by_fold(picks), f"{output}/metrics/{model}").collect())
     by_fold = ", ".join(f"{row.macro_f1:.4f}" for row in folds)
     _log.info("Held-out macro-F1 of %s: %.4f (by fold: %s)", model, folds[0].overall_macro_f1, by_fold)
 
 
 def publish_scores(scores: DataFrame, model: str, output: str) -> DataFrame:
     """Store a model's scores with the gear that they predict, report their macro-F1, and return them."""
-    stored = write_table(with_prediction(scores), f"{output}/scores/{model}")
+    stored = publish_table(with_prediction(scores), f"{output}/scores/{model}")
     report_macro_f1(stored, model, output)
     return stored
 
 
-def publish_boosting(
-    matrix: Matrix, training: TrainingSet, settings: BoostingSettings, model: str, output: str
-) -> DataFrame:
+def publish_boosting(matrix: Matrix, recipe: Recipe, model: str, output: str) -> DataFrame:
     """Cross-validate boosted trees, store the models and their held-out curves, and publish all tracks' scores."""
-    models, curve = fit_folds(training, settings)
-    save_models(curve.sparkSession, models, f"{output}/models/{model}")
-    write_table(curve.select("fold", "round_no", "macro_f1", "log_loss"), f"{output}/curves/{model}")
+    spark = matrix.rows.sparkSession
+    models, fits = fit_folds(matrix, recipe)
+    save_models(spark, models, f"{output}/models/{model}")
+    publish_table(training_log(spark, fits), f"{output}/curves/{model}")
     return publish_scores(models.with_best_round(models.score_matrix(matrix.rows)), model, output)

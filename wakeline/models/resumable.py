@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.models.boosting import BoostingSettings, FoldModels, fit_fold
-from wakeline.models.matrix import Matrix, TrainingSet
+from wakeline.models.boosting import FoldModels, fit_fold, training_log
+from wakeline.models.matrix import Matrix
+from wakeline.models.recipe import Recipe
 from wakeline.models.store import load_models, save_models
 from wakeline.sources.folders import finished_attempts, new_attempt
 from wakeline.sources.tables import small_table, write_table
 
-_PLAN_SCHEMA = "features array<string>, fold_count int, settings string"
+_PLAN_SCHEMA = "features array<string>, fold_count int, recipe string"
 
 
 @dataclass(frozen=True)
@@ -25,32 +26,29 @@ class ResumableTraining:
     spark: SparkSession
     path: str
 
-    def run(
-        self, build_matrix: Callable[[], Matrix], settings: BoostingSettings, folds: Iterable[int] | None = None
-    ) -> list[int]:
+    def run(self, build_matrix: Callable[[], Matrix], recipe: Recipe, folds: Iterable[int] | None = None) -> list[int]:
         """Fit those of the ``folds``, by default all, that aren't finished yet, and return their numbers.
 
-        ``build_matrix`` is only called by the first run. Later runs must use the same settings.
+        ``build_matrix`` is only called by the first run. Later runs must use the same recipe.
         """
-        matrix = self._saved_matrix(settings) or self._save_matrix(build_matrix(), settings)
+        matrix = self._saved_matrix(recipe) or self._save_matrix(build_matrix(), recipe)
         finished = self.finished_folds()
         pending = [fold for fold in (range(matrix.fold_count) if folds is None else folds) if fold not in finished]
         if not pending:
             return pending
         earlier_attempts = self.held_out_scores().agg(F.max("attempt")).first()[0] if finished else None
         attempt = F.lit(1 + (earlier_attempts or 0))
-        training = TrainingSet.of(matrix)
 
         def finish(fold: int) -> None:
-            fit = fit_fold(training, fold, settings)
-            models = FoldModels({fold: fit.model}, matrix.features)
+            fit = fit_fold(matrix, fold, recipe.boosting)
+            models = FoldModels({fold: fit.model}, matrix.features, recipe)
             scores = models.with_best_round(models.score_matrix(matrix.rows.where(f"fold = {fold}")))
             folder = new_attempt(self.path, "fit", fold)
             save_models(self.spark, models, f"{folder}/model")
-            write_table(fit.curve, f"{folder}/curve")
+            write_table(training_log(self.spark, [fit]), f"{folder}/curve")
             write_table(scores.withColumn("attempt", attempt), f"{folder}/scores")
 
-        training.in_parallel(finish, pending)
+        matrix.in_parallel(finish, pending)
         return pending
 
     def finished_folds(self) -> dict[int, str]:
@@ -65,18 +63,18 @@ class ResumableTraining:
         """The models of the finished folds."""
         return load_models(self.spark, *(f"{folder}/model" for folder in self.finished_folds().values()))
 
-    def _saved_matrix(self, settings: BoostingSettings) -> Matrix | None:
+    def _saved_matrix(self, recipe: Recipe) -> Matrix | None:
         folder = finished_attempts(self.spark, self.path, "setup", "plan").get(0)
         if folder is None:
             return None
         plan = self.spark.read.schema(_PLAN_SCHEMA).parquet(f"{folder}/plan").first()
-        if plan.settings != repr(settings):
-            raise ValueError(f"The training in {self.path} was begun with other settings: {plan.settings}")
+        if plan.recipe != recipe.to_json():
+            raise ValueError(f"The training in {self.path} was begun with other settings: {plan.recipe}")
         return Matrix(self.spark.read.parquet(f"{folder}/matrix"), plan.features, plan.fold_count)
 
-    def _save_matrix(self, matrix: Matrix, settings: BoostingSettings) -> Matrix:
+    def _save_matrix(self, matrix: Matrix, recipe: Recipe) -> Matrix:
         folder = new_attempt(self.path, "setup", 0)
         write_table(matrix.rows, f"{folder}/matrix")
-        plan = (list(matrix.features), matrix.fold_count, repr(settings))
+        plan = (list(matrix.features), matrix.fold_count, recipe.to_json())
         write_table(small_table(self.spark, [plan], _PLAN_SCHEMA), f"{folder}/plan")
         return matrix

@@ -1,27 +1,24 @@
-"""Saved fold models: one small Parquet table that holds the trees, up to the best boosting round, and the features."""
+"""Saved fold models: one small Parquet table with the trees up to the best boosting round, features and recipe."""
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-from wakeline.models.boosting import MODEL_SCHEMA, FoldModels
+from wakeline.models.boosting import FoldModels
+from wakeline.models.recipe import Recipe
 from wakeline.models.trees import BoostedModel, Tree
-from wakeline.sources.folders import complete_tables
-from wakeline.sources.tables import write_table
+from wakeline.sources.tables import publish_table, read_published
 
 
 def save_models(spark: SparkSession, models: FoldModels, path: str) -> None:
-    """Write the models to a new folder."""
-    write_table(models.as_table(spark), path)
+    """Write the models. They take the place of any earlier ones at ``path``, but only once they are complete."""
+    publish_table(models.as_table(spark), path)
 
 
 def load_models(spark: SparkSession, *paths: str) -> FoldModels:
     """Read the models saved in a folder, or in several that hold different folds of one training."""
-    for path in paths:
-        if not complete_tables(spark, path):
-            raise FileNotFoundError(f"No complete models in {path}")
-    saved = sorted(spark.read.schema(MODEL_SCHEMA).parquet(*paths).collect())
+    saved = sorted(row for path in paths for row in read_published(spark, path).collect())
     models = {
         row.fold: BoostedModel([[Tree(*map(np.array, tree)) for tree in trees] for trees in row.rounds], row.normalised)
         for row in saved
     }
-    return FoldModels(models, saved[0].features)
+    return FoldModels(models, saved[0].features, Recipe.from_json(saved[0].recipe))

@@ -1,21 +1,17 @@
 """Boosted trees as plain arrays.
 
-An MLlib model can only be applied whole. Holding its trees this way lets a job score after every boosting round, cut
-the model back to its best round, and apply the fifteen class and fold models in a single pass.
+Holding MLlib's trees this way lets a job save thousands of them in one table, and apply those of all classes and folds
+in a single pass.
 """
 
-import re
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import DecisionTreeRegressionModel
 
 LEAF = -1
 
-_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<output>\S+)|Else")
-
 
 @dataclass(frozen=True)
 class Tree:
@@ -45,21 +41,22 @@ class Tree:
         return replace(self, value=value)
 
 
-def read_trees(model: GBTClassificationModel) -> list[Tree]:
-    """The trees of an MLlib model, from its own description. MLlib's margin is half the log-odds."""
-    trees = []
-    for text, weight in zip(model.toDebugString.split("Tree ")[1:], model.treeWeights, strict=True):
-        nodes, open_splits = [], []
-        for node in _NODE.finditer(text):
-            if node["feature"]:
-                open_splits.append([int(node["feature"]), float(node["threshold"]), LEAF])
-                nodes.append(open_splits[-1])
-            elif node["output"]:
-                nodes.append([LEAF, 2 * weight * float(node["output"]), LEAF])
-            else:
-                open_splits.pop()[2] = len(nodes)
-        trees.append(Tree(*map(np.array, zip(*nodes))))
-    return trees
+def read_tree(model: DecisionTreeRegressionModel, weight: float) -> Tree:
+    """An MLlib tree with its predictions times ``weight``. Its nodes are public in the JVM, but have no Python class."""
+    nodes = []
+
+    def visit(node) -> None:
+        if node.getClass().getSimpleName() == "LeafNode":
+            nodes.append([LEAF, weight * node.prediction(), LEAF])
+            return
+        split = node.split()
+        nodes.append(inner := [split.featureIndex(), split.threshold(), LEAF])
+        visit(node.leftChild())
+        inner[2] = len(nodes)
+        visit(node.rightChild())
+
+    visit(model._java_obj.rootNode())
+    return Tree(*map(np.array, zip(*nodes)))
 
 
 @dataclass(frozen=True)
@@ -69,14 +66,8 @@ class BoostedModel:
     rounds: Sequence[Sequence[Tree]]
     normalised: bool = False
 
-    def scores_by_round(self, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """The rows' class scores after the first boosting round, the second, and so on."""
-        log_odds = 0.0
-        for trees in self.rounds:
-            log_odds = log_odds + np.column_stack([tree.log_odds(rows) for tree in trees])
-            scores = np.exp(-np.logaddexp(0, -log_odds))
-            yield scores / scores.sum(axis=1, keepdims=True) if self.normalised else scores
-
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        """The rows' class scores after the last boosting round."""
-        return deque(self.scores_by_round(rows), maxlen=1)[0]
+        """The rows' class scores."""
+        log_odds = sum(np.column_stack([tree.log_odds(rows) for tree in trees]) for trees in self.rounds)
+        scores = np.exp(-np.logaddexp(0, -log_odds))
+        return scores / scores.sum(axis=1, keepdims=True) if self.normalised else scores

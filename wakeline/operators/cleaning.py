@@ -23,6 +23,10 @@ class CleaningRules:
     smoother: str = "median"
     thinning: Thinning = Thinning()
 
+    def __post_init__(self) -> None:
+        if self.smoother not in SMOOTHERS:
+            raise ValueError(f"Unknown smoother {self.smoother}; there are {', '.join(SMOOTHERS)}")
+
 
 def clean_reports(
     reports: DataFrame,

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,13 @@ def macro_f1() -> Column:
     return F.expr(f"try_divide({scores}, {classes})")
 
 
+def macro_f1_of(confusion: Sequence[int]) -> float:
+    """As :func:`macro_f1`, from nine counts by true and then by picked class. Without any predictions it is 0."""
+    counts = np.reshape(confusion, (len(CLASSES), len(CLASSES)))
+    mentions = counts.sum(axis=0) + counts.sum(axis=1)
+    return float(np.mean(2 * counts.diagonal()[mentions > 0] / mentions[mentions > 0])) if mentions.any() else 0.0
+
+
 def pooled_macro_f1(counts: DataFrame) -> float:
     """The macro-F1 of all rows of :func:`confusion_counts` together."""
     return counts.selectExpr(*(f"sum({name}) AS {name}" for name in _CELLS.values())).select(macro_f1()).first()[0]

@@ -70,14 +70,18 @@ _STATISTICS = (
 )
 
 
+def check_feature_names(names: Sequence[str]) -> None:
+    unknown = [name for name in names if name not in FEATURES + OPTIONAL_FEATURES]
+    if unknown:
+        raise ValueError(f"Unknown features: {', '.join(unknown)}")
+
+
 def track_features(clean: Tracks, names: Sequence[str] = FEATURES) -> DataFrame:
     """One row per track of ``clean_reports``: its keys, its ``label`` if it has one, and the named features.
 
     All features are doubles, with 0 for what cannot be computed.
     """
-    unknown = [name for name in names if name not in FEATURES + OPTIONAL_FEATURES]
-    if unknown:
-        raise ValueError(f"Unknown features: {', '.join(unknown)}")
+    check_feature_names(names)
     labels = ["label"] if "opening_label" in clean.short.columns else []
     aggregates = [
         *(F.min_by("opening_label", "pos").alias(label) for label in labels),

@@ -9,6 +9,7 @@ from wakeline.columns import COORDINATES, TABLE_ORDER, VESSEL
 from wakeline.functions.positions import has_position, position_key
 from wakeline.functions.speeds import count_stops
 from wakeline.operators.ranking import with_dense_codes
+from wakeline.sources.workspace import cut_lineage
 
 
 def place_profile(points: DataFrame, keys: Sequence[str] = VESSEL, peaks: Sequence[str] = ()) -> DataFrame:
@@ -37,3 +38,10 @@ def with_position_codes(points: DataFrame, row_id: Sequence[str] = TABLE_ORDER)
     """Replace ``x`` and ``y`` by ``position_key`` and its dense ``position_code``. Rows without a position go."""
     keyed = points.where(has_position()).withColumn("position_key", position_key(F.col("x"), F.col("y")))
     return with_dense_codes(keyed.drop(*COORDINATES), "position_key", "position_code", row_id)
+
+
+def position_code_table(points: DataFrame) -> DataFrame:
+    """Each distinct ``x`` and ``y`` with the ``position_code`` that :func:`with_position_codes` gives it."""
+    positions = points.where(has_position()).select(*COORDINATES).distinct()
+    keyed = cut_lineage(positions.withColumn("position_key", position_key(F.col("x"), F.col("y"))))
+    return with_dense_codes(keyed, "position_key", "position_code", row_id=()).drop("position_key")

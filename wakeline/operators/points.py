@@ -1,5 +1,7 @@
 """Steps that look at one report at a time: typing, filtering and rescaling."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def union_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     return train.withColumn("split", F.lit(TRAIN)).unionByName(tagged_test, allowMissingColumns=True)
 
 
-def with_finite_measures(reports: DataFrame) -> DataFrame:
+def with_finite_measures(reports: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Turn NaN and infinite measures into nulls."""
-    return reports.withColumns({measure: finite(F.col(measure)) for measure in MEASURES})
+    return reports.withColumns({measure: finite(F.col(measure)) for measure in measures})
 
 
 def with_time(reports: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:

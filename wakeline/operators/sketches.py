@@ -18,6 +18,7 @@ _SKETCHES = ("distinct_positions", "distinct_stops")
 
 # With this many counters, the frequent-items sketch is off by at most 0.011% of all rows.
 _COUNTERS = 24_576
+_MERGE_BUCKETS = 1024
 
 
 def estimate_quantiles(
@@ -42,18 +43,18 @@ def estimate_quantiles(
     )
 
 
-def sketch_positions(points: DataFrame) -> DataFrame:
-    """One summary of bounded size per vessel: its report count, and sketches of its positions and stopping places."""
+def sketch_positions(points: DataFrame, keys: Sequence[str] = VESSEL) -> DataFrame:
+    """One summary of bounded size per key: its report count, and sketches of its positions and stopping places."""
     position = F.when(has_position(), F.xxhash64(*COORDINATES))
     items = (position, F.when(is_stopped(F.col("speed")), position))
     sketches = (F.hll_sketch_agg(item, _SKETCH_BITS).alias(name) for name, item in zip(_SKETCHES, items))
-    return points.groupBy(*VESSEL).agg(count_points(), *sketches)
+    return points.groupBy(*keys).agg(count_points(), *sketches)
 
 
-def merge_position_sketches(summaries: DataFrame) -> DataFrame:
-    """Merge the summaries of several deliveries into one per vessel."""
+def merge_position_sketches(summaries: DataFrame, counts: Sequence[str] = ("point_count",)) -> DataFrame:
+    """Merge the summaries of several deliveries into one per vessel, in which the ``counts`` add up."""
     merged = (F.hll_union_agg(name).alias(name) for name in _SKETCHES)
-    return summaries.groupBy(*VESSEL).agg(F.sum("point_count").alias("point_count"), *merged)
+    return summaries.groupBy(*VESSEL).agg(*(F.sum(name).alias(name) for name in counts), *merged)
 
 
 def estimate_positions(summaries: DataFrame) -> DataFrame:
@@ -68,11 +69,13 @@ def frequent_positions(points: DataFrame, one_in: int = 1000) -> DataFrame:
     """The positions that hold at least one in ``one_in`` of the ``total`` located rows, with an ``estimate`` of each.
 
     The sketch never underestimates, so no such position is missed; one just below the share may be listed too.
+    Each task's sketch is first merged within one of a fixed number of buckets, so no task receives them all.
     """
     located = points.where(has_position()).select(F.concat_ws(" ", *COORDINATES).alias("position"))
-    summary = located.agg(
-        F.count("*").alias("total"), F.expr(f"approx_top_k(position, {2 * one_in}, {_COUNTERS})").alias("leaders")
-    )
+    buckets = located.withColumn("bucket", F.spark_partition_id() % _MERGE_BUCKETS).groupBy("bucket")
+    sketch = F.expr(f"approx_top_k_accumulate(position, {_COUNTERS}) AS sketch")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {2 * one_in}) AS leaders")
+    summary = buckets.agg(F.count("*").alias("total"), sketch).agg(F.sum("total").alias("total"), leaders)
     frequent = summary.select("total", F.inline("leaders")).where(F.col("count") * one_in >= F.col("total"))
     coordinates = (F.split("item", " ")[place].cast("double").alias(name) for place, name in enumerate(COORDINATES))
     return frequent.select(*coordinates, F.col("count").alias("estimate"), "total")

@@ -104,7 +104,8 @@ class Tracks:
 
     def _along_blocks(self, rows: DataFrame, step: WindowStep, reach: int, numbered: bool) -> DataFrame:
         window = Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
-        rows = cut_into_blocks(rows, self.keys, self.order, self.long.row_count, reach)
+        # Marking, counting and cutting each pass over the rows, which would otherwise scan the whole source each time.
+        rows = cut_into_blocks(cut_lineage(rows.hint("rebalance")), self.keys, self.order, self.long.row_count, reach)
         if numbered:
             # A block begins right after the rows whose last copy lies in an earlier block.
             rows = count_in_earlier_blocks(rows, self.keys, F.col(BLOCK) == F.col(LAST_BLOCK), "pos")

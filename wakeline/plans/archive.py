@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.gear import class_code, predicted_class
-from wakeline.models.boosting import ONE_AGAINST_REST
+from wakeline.models.recipe import ONE_AGAINST_REST
 from wakeline.models.stacker import with_stacker_scores
 from wakeline.operators import evaluation, scores
 from wakeline.sources.results import write_predictions

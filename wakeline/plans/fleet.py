@@ -1,6 +1,7 @@
 """Jobs that look across the fleet: when and where it works and stops, exactly or from sketches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.operators import sketches
 from wakeline.operators.activity import activity_by_area, activity_by_hour
@@ -10,6 +11,7 @@ from wakeline.operators.points import stopped_points, with_finite_measures
 from wakeline.plans.inputs import train_points, train_reports
 from wakeline.sources.tables import write_table
 from wakeline.sources.workspace import new_folder
+from wakeline.streaming.deliveries import PositionSummaries
 
 
 def gear_activity_by_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +51,17 @@ def approx_distinct_positions(
     return sketches.estimate_positions(stored)
 
 
+def merge_position_sketches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store a summary per vessel and day, merge those, and estimate each vessel's distinct positions and stops.
+
+    Reports without a time form one more delivery. Days that ``output`` already holds aren't counted again.
+    """
+    summaries = PositionSummaries(spark, output or new_folder(spark, "sketches"))
+    delivery = F.coalesce(F.to_date("ts").cast("string"), F.lit("undated"))
+    summaries.add(train_points(spark, folder).withColumn("delivery", delivery))
+    return summaries.result()
+
+
 def approx_frequent_stops(spark: SparkSession, folder: str) -> DataFrame:
     """Find the positions that hold a thousandth of all the fleet's stops, without counting every position."""
     stops = with_finite_measures(stopped_points(train_reports(spark, folder)))

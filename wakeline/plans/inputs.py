@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.columns import LABELLED_TRACK, VESSEL_IN_SPLIT
+from wakeline.models.matrix import pack_model_inputs
+from wakeline.models.recipe import Recipe
 from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.features import FEATURES, pack_features, track_features
 from wakeline.operators.points import union_splits, with_finite_measures, with_time
+from wakeline.operators.selection import is_usable
 from wakeline.operators.tracks import Tracks
 from wakeline.sources.tables import read_table
 from wakeline.sources.workspace import cut_lineage
@@ -42,3 +45,10 @@ def all_features(spark: SparkSession, folder: str, names: Sequence[str] = FEATUR
 def packed_features(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`all_features`, computed once and packed into ``values``, for the jobs that pass over them often."""
     return cut_lineage(pack_features(all_features(spark, folder), LABELLED_TRACK))
+
+
+def model_inputs(spark: SparkSession, folder: str, recipe: Recipe) -> tuple[DataFrame, list[str]]:
+    """The recipe's packed features of test tracks and of training tracks with a known gear, and their names."""
+    clean = clean_reports(all_reports(spark, folder), VESSEL_IN_SPLIT, rules=recipe.cleaning)
+    packed, features = pack_model_inputs(clean, recipe.features)
+    return packed.where(is_usable()), features

@@ -10,11 +10,13 @@ from wakeline.operators import profiles
 from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.episodes import voyages
 from wakeline.operators.features import one_row_per_feature
-from wakeline.operators.places import place_profile, with_position_codes
+from wakeline.operators.lookup import Lookup
+from wakeline.operators.places import place_profile, position_code_table
 from wakeline.operators.points import with_ratios, with_time
 from wakeline.operators.steps import with_changes
 from wakeline.operators.summaries import summarise
 from wakeline.plans.inputs import train_points, train_reports, train_tracks
+from wakeline.sources.workspace import cut_lineage
 
 
 def dwell_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,10 +112,11 @@ def cross_features(spark: SparkSession, folder: str) -> DataFrame:
 def extra_features(spark: SparkSession, folder: str) -> DataFrame:
     """The optional features: mean absolute values, more motion statistics, and the day and place a track starts."""
     tracks = train_tracks(spark, folder)
-    start = [F.min("seq").alias("seq"), F.min_by("report_time", "seq").alias("report_time")]
-    summary = with_time(summarise(tracks, profiles.EXTRA_MOTION_PROFILE, profiles.absolute_averages() + start))
-    codes = with_position_codes(train_points(spark, folder).select("seq", *COORDINATES))
-    return summary.join(codes, "seq", "left").select(
+    start = [F.min_by(name, "seq").alias(name) for name in ("report_time", *COORDINATES)]
+    summary = cut_lineage(summarise(tracks, profiles.EXTRA_MOTION_PROFILE, profiles.absolute_averages() + start))
+    codes = position_code_table(train_points(spark, folder))
+    first_codes = codes.join(summary.select(*COORDINATES).distinct(), list(COORDINATES))
+    return with_time(Lookup.of(first_codes, COORDINATES).join_onto(summary, "left")).select(
         "vessel_id",
         *(f"{measure}_abs_mean" for measure in MEASURES),
         *(statistic.name for statistic in profiles.EXTRA_MOTION_PROFILE),

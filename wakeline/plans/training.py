@@ -1,36 +1,43 @@
 """Jobs that cross-validate gear classifiers on the feature table and predict with them.
 
-Every boosting round is a series of Spark jobs, so these jobs stop at a modest ``round_limit`` unless told otherwise.
-Pass None for the full limit and patience of the model's settings.
+A ``recipe`` chooses the cleaning, the features and the boosting settings. ``round_limit`` and ``patience``, where
+given, take the place of the recipe's. A search saves its winner in ``<output>/recipe``, for ``load_recipe``. Running a
+job again with the same ``output`` is safe, whether or not the first run came to its end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.columns import TEST
+from wakeline.columns import LABELLED_TRACK, TEST, VESSEL_IN_SPLIT
 from wakeline.functions.gear import SCORES
 from wakeline.models import search
-from wakeline.models.boosting import DEEP, ONE_AGAINST_REST, SHALLOW, BoostingSettings, fit_folds
+from wakeline.models.boosting import fit_folds
 from wakeline.models.forest import ForestSettings, forest_scores
-from wakeline.models.matrix import Matrix, TrainingSet
-from wakeline.models.reporting import TRACK_SCORES, publish_boosting, publish_scores, report_macro_f1
+from wakeline.models.matrix import Matrix
+from wakeline.models.recipe import DEEP, SHALLOW, Recipe, save_recipe
+from wakeline.models.reporting import MAIN_MODEL, TRACK_SCORES, publish_boosting, publish_scores, report_macro_f1
 from wakeline.models.resumable import ResumableTraining
 from wakeline.models.stacker import with_stacker_scores
-from wakeline.operators.features import FEATURE_BLOCKS
+from wakeline.models.store import load_models
+from wakeline.operators.cleaning import clean_reports
+from wakeline.operators.features import FEATURE_BLOCKS, HAND_PICKED, track_features
 from wakeline.operators.folds import FOLD_COUNT, with_folds
 from wakeline.operators.labels import vessel_classes
 from wakeline.operators.scores import stack_scores, stacked_names, with_prediction
-from wakeline.operators.selection import is_usable, kept_features, pruning_verdicts
-from wakeline.plans.inputs import packed_features, train_reports
-from wakeline.sources.results import write_predictions
-from wakeline.sources.tables import write_table
+from wakeline.plans.inputs import all_reports, model_inputs, train_reports
+from wakeline.sources.results import check_replaceable, write_predictions
+from wakeline.sources.tables import publish_table, read_published
 from wakeline.sources.workspace import cut_lineage, new_folder
 
-ROUND_LIMIT = 10
+# Averaged tracks, the hand-picked features and deeper, subsampled trees.
+SLIM_RECIPE = (
+    Recipe(features=HAND_PICKED)
+    .with_smoother("kernel")
+    .with_boosting(max_depth=7, learning_rate=0.1, row_share=0.8, feature_share=0.6)
+)
 
-# A search cross-validates many times over, and only needs to rank its trials.
-SEARCH_ROUND_LIMIT = 6
-SEARCH_FOLD_COUNT = 3
+# Two features that tell at a glance which smoother the models were given.
+_SHOWN_FEATURES = ("x_mean", "heading_std")
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,38 +50,42 @@ def shuffled_folds(spark: SparkSession, folder: str) -> DataFrame:
     return with_folds(cut_lineage(vessel_classes(train_reports(spark, folder))))
 
 
-def _pruned_features(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
-    """The packed features of test tracks and of training tracks with a known gear, and the names worth keeping."""
-    packed = packed_features(spark, folder)
-    return packed.where(is_usable()), kept_features(pruning_verdicts(packed))
-
-
 def _boost(
-    spark: SparkSession,
-    folder: str,
-    output: str | None,
-    model: str,
-    settings: BoostingSettings,
-    stratified: bool = True,
+    spark: SparkSession, folder: str, output: str | None, model: str, recipe: Recipe, stratified: bool = True
 ) -> DataFrame:
-    output = output or new_folder(spark, model)
-    matrix = Matrix.of(*_pruned_features(spark, folder), stratified)
-    return publish_boosting(matrix, TrainingSet.of(matrix), settings, model, output)
+    matrix = Matrix.of(*model_inputs(spark, folder, recipe), stratified)
+    return publish_boosting(matrix, recipe, model, output or new_folder(spark, model))
 
 
 def cross_validate_boosted_trees(
-    spark: SparkSession, folder: str, output: str | None = None, round_limit: int | None = ROUND_LIMIT
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    recipe: Recipe = Recipe(),
+    round_limit: int | None = None,
+    patience: int | None = None,
 ) -> DataFrame:
     """Fit five folds of one-against-the-rest boosted trees, and give every training vessel its held-out scores."""
-    scores = _boost(spark, folder, output, "ovr_boost", ONE_AGAINST_REST.limited_to(round_limit))
+    scores = _boost(spark, folder, output, MAIN_MODEL, recipe.with_boosting(round_limit=round_limit, patience=patience))
     return scores.where(F.col("split") != TEST).select("vessel_id", "label", "fold", "best_round", *SCORES, "predicted")
 
 
+def full_length_training(
+    spark: SparkSession, folder: str, output: str | None = None, recipe: Recipe = Recipe()
+) -> DataFrame:
+    """Train and save the five fold models to the end of their patience, and return the log of every boosting round."""
+    output = output or new_folder(spark, "training")
+    _boost(spark, folder, output, MAIN_MODEL, recipe)
+    return read_published(spark, f"{output}/curves/{MAIN_MODEL}").drop("log_loss")
+
+
 def predict_test_gear(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    round_limit: int | None = ROUND_LIMIT,
+    recipe: Recipe = Recipe(),
+    round_limit: int | None = None,
+    patience: int | None = None,
     result: str | None = None,
 ) -> DataFrame:
     """Predict each test vessel's gear from the mean scores of the five fold models.
@@ -82,58 +93,107 @@ def predict_test_gear(
     The predictions replace any earlier ones in ``result``, by default a folder of that name in ``output``.
     """
     output = output or new_folder(spark, "predicted")
-    scores = _boost(spark, folder, output, "ovr_boost", ONE_AGAINST_REST.limited_to(round_limit))
+    result = result or f"{output}/result"
+    check_replaceable(spark, result)
+    scores = _boost(spark, folder, output, MAIN_MODEL, recipe.with_boosting(round_limit=round_limit, patience=patience))
     predictions = scores.where(F.col("split") == TEST).select("vessel_id", *SCORES, "predicted")
-    write_predictions(predictions, result or f"{output}/result")
+    write_predictions(predictions, result)
     return predictions
 
 
+def classify_with_chosen_recipe(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    recipe: Recipe = SLIM_RECIPE,
+    round_limit: int | None = None,
+    patience: int | None = None,
+) -> DataFrame:
+    """Train by a recipe and save it with the models, then classify the raw test reports from what was saved alone.
+
+    Training tracks get their held-out scores. Each track shows ``x_mean`` and ``heading_std``, if the models use them.
+    The test vessels' gear replaces any earlier answer in ``<output>/result``.
+    """
+    output = output or new_folder(spark, "classified")
+    recipe = recipe.with_boosting(round_limit=round_limit, patience=patience)
+    packed, features = model_inputs(spark, folder, recipe)
+    shown = {name: F.col("values")[features.index(name)] for name in _SHOWN_FEATURES if name in features}
+    matrix = Matrix.of(packed.where(F.col("split") != TEST).withColumns(shown), features)
+    held_out = publish_boosting(matrix, recipe, MAIN_MODEL, output)
+
+    saved = load_models(spark, f"{output}/models/{MAIN_MODEL}")
+    reports = all_reports(spark, folder).where(F.col("split") == TEST)
+    described = track_features(clean_reports(reports, VESSEL_IN_SPLIT, rules=saved.recipe.cleaning), saved.features)
+    tested = publish_table(with_prediction(saved.score_features(described, [*LABELLED_TRACK, *shown])), f"{output}/tested")
+    write_predictions(tested, f"{output}/result")
+    both = held_out.unionByName(tested, allowMissingColumns=True)
+    return both.select(*LABELLED_TRACK, *shown, "fold", *SCORES, "predicted")
+
+
 def shallow_boosting_scores(
-    spark: SparkSession, folder: str, output: str | None = None, round_limit: int | None = ROUND_LIMIT
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    recipe: Recipe = Recipe(boosting=SHALLOW),
+    round_limit: int | None = None,
+    patience: int | None = None,
 ) -> DataFrame:
     """Class probabilities from shallow boosted trees that stop on log loss: held out, or averaged for test tracks."""
-    return _boost(spark, folder, output, "shallow_boost", SHALLOW.limited_to(round_limit)).select(*TRACK_SCORES)
+    recipe = recipe.with_boosting(round_limit=round_limit, patience=patience)
+    return _boost(spark, folder, output, "shallow_boost", recipe).select(*TRACK_SCORES)
 
 
 def deep_boosting_scores(
-    spark: SparkSession, folder: str, output: str | None = None, round_limit: int | None = ROUND_LIMIT
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    recipe: Recipe = Recipe(boosting=DEEP),
+    round_limit: int | None = None,
+    patience: int | None = None,
 ) -> DataFrame:
     """Class probabilities from deeper, subsampled boosted trees: held out, or averaged for test tracks."""
-    scores = _boost(spark, folder, output, "deep_boost", DEEP.limited_to(round_limit), stratified=False)
-    return scores.select(*TRACK_SCORES)
+    recipe = recipe.with_boosting(round_limit=round_limit, patience=patience)
+    return _boost(spark, folder, output, "deep_boost", recipe, stratified=False).select(*TRACK_SCORES)
 
 
 def random_forest_scores(
-    spark: SparkSession, folder: str, output: str | None = None, forest: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    recipe: Recipe = Recipe(),
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Class probabilities from a random forest: held out, or averaged for test tracks."""
-    output = output or new_folder(spark, "forest")
-    training = TrainingSet.of(Matrix.of(*_pruned_features(spark, folder), stratified=False))
-    return publish_scores(forest_scores(training, forest), "forest", output).select(*TRACK_SCORES)
+    matrix = Matrix.of(*model_inputs(spark, folder, recipe), stratified=False)
+    scores = publish_scores(forest_scores(matrix, forest), "forest", output or new_folder(spark, "forest"))
+    return scores.select(*TRACK_SCORES)
 
 
 def stacked_gear_ensemble(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    round_limit: int | None = ROUND_LIMIT,
+    recipe: Recipe = Recipe(),
+    round_limit: int | None = None,
+    patience: int | None = None,
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Cross-validate the forest and the three boosters, and combine their scores with a second-level model.
 
-    That model learns from held-out scores only, which are all that training tracks have.
+    That model learns from held-out scores only, which are all that training tracks have. The recipe's boosting
+    settings are those of the main model; ``round_limit`` and ``patience`` apply to all three boosters.
     """
     output = output or new_folder(spark, "ensemble")
-    packed, features = _pruned_features(spark, folder)
+    packed, features = model_inputs(spark, folder, recipe)
     stratified, shuffled = (Matrix.of(packed, features, by_class) for by_class in (True, False))
-    stratified_bins, shuffled_bins = TrainingSet.of(stratified), TrainingSet.of(shuffled)
-    scores = publish_scores(forest_scores(shuffled_bins, forest), "forest", output).withColumn("model", F.lit("forest"))
-    for model, settings, matrix, training in (
-        ("ovr_boost", ONE_AGAINST_REST, stratified, stratified_bins),
-        ("shallow_boost", SHALLOW, stratified, stratified_bins),
-        ("deep_boost", DEEP, shuffled, shuffled_bins),
+    scores = publish_scores(forest_scores(shuffled, forest), "forest", output).withColumn("model", F.lit("forest"))
+    for model, settings, matrix in (
+        (MAIN_MODEL, recipe.boosting, stratified),
+        ("shallow_boost", SHALLOW, stratified),
+        ("deep_boost", DEEP, shuffled),
     ):
-        boosted = publish_boosting(matrix, training, settings.limited_to(round_limit), model, output)
+        own = Recipe(recipe.cleaning, recipe.features, settings).with_boosting(round_limit=round_limit, patience=patience)
+        boosted = publish_boosting(matrix, own, model, output)
         scores = scores.unionByName(boosted.drop("best_round").withColumn("model", F.lit(model)))
     stacked = cut_lineage(stack_scores(scores, ["split", "vessel_id", "label", "class_code"]))
     return with_prediction(with_stacker_scores(stacked, stacked_names())).select(
@@ -141,10 +201,16 @@ def stacked_gear_ensemble(
     )
 
 
-def feature_split_counts(spark: SparkSession, folder: str, round_limit: int | None = ROUND_LIMIT) -> DataFrame:
+def feature_split_counts(
+    spark: SparkSession,
+    folder: str,
+    recipe: Recipe = Recipe(),
+    round_limit: int | None = None,
+    patience: int | None = None,
+) -> DataFrame:
     """Rank the features by how often each fold's boosted trees split on them."""
-    training = TrainingSet.of(Matrix.of(*_pruned_features(spark, folder)))
-    models, _ = fit_folds(training, ONE_AGAINST_REST.limited_to(round_limit))
+    recipe = recipe.with_boosting(round_limit=round_limit, patience=patience)
+    models, _ = fit_folds(Matrix.of(*model_inputs(spark, folder, recipe)), recipe)
     return models.split_counts(spark)
 
 
@@ -152,7 +218,9 @@ def resume_fold_training(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    round_limit: int | None = ROUND_LIMIT,
+    recipe: Recipe = Recipe(),
+    round_limit: int | None = None,
+    patience: int | None = None,
     pause_after: int = 2,
 ) -> DataFrame:
     """Cross-validate in two sittings: ``pause_after`` folds, then the others from nothing but what was saved.
@@ -161,46 +229,74 @@ def resume_fold_training(
     short, the job fits only the folds that are missing there.
     """
     output = output or new_folder(spark, "training")
-    settings = ONE_AGAINST_REST.limited_to(round_limit)
+    recipe = recipe.with_boosting(round_limit=round_limit, patience=patience)
     for folds in (range(pause_after), range(FOLD_COUNT)):
         sitting = ResumableTraining(spark, output)
-        sitting.run(lambda: Matrix.of(*_pruned_features(spark, folder)), settings, folds)
+        sitting.run(lambda: Matrix.of(*model_inputs(spark, folder, recipe)), recipe, folds)
     scores = with_prediction(sitting.held_out_scores())
-    report_macro_f1(scores, "ovr_boost", new_folder(spark, "report"))
+    report_macro_f1(scores, MAIN_MODEL, new_folder(spark, "report"))
     return scores.select("vessel_id", "label", "fold", "attempt", "best_round", *SCORES, "predicted")
 
 
-def _search_set(spark: SparkSession, folder: str, fold_count: int) -> TrainingSet:
-    return TrainingSet.of(Matrix.of(*_pruned_features(spark, folder), fold_count=fold_count))
-
-
 def feature_block_ablation(
-    spark: SparkSession, folder: str, round_limit: int | None = SEARCH_ROUND_LIMIT, fold_count: int = SEARCH_FOLD_COUNT
+    spark: SparkSession,
+    folder: str,
+    recipe: Recipe = Recipe(),
+    round_limit: int | None = None,
+    patience: int | None = None,
+    fold_count: int = FOLD_COUNT,
 ) -> DataFrame:
     """Retrain without each block of features, to learn which blocks can be cut without losing macro-F1."""
-    settings = ONE_AGAINST_REST.limited_to(round_limit)
-    return search.ablate_blocks(_search_set(spark, folder, fold_count), settings, FEATURE_BLOCKS)
+    recipe = recipe.with_boosting(round_limit=round_limit, patience=patience)
+    matrix = Matrix.of(*model_inputs(spark, folder, recipe), fold_count=fold_count)
+    return search.ablate_blocks(matrix, recipe, FEATURE_BLOCKS)
+
+
+def _publish_search(trials: DataFrame, winner: Recipe, output: str | None, name: str) -> DataFrame:
+    output = output or new_folder(trials.sparkSession, name)
+    save_recipe(trials.sparkSession, winner, f"{output}/recipe")
+    return publish_table(trials, f"{output}/{name}")
 
 
 def eliminate_weak_features(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    round_limit: int | None = SEARCH_ROUND_LIMIT,
-    fold_count: int = SEARCH_FOLD_COUNT,
+    recipe: Recipe = Recipe(),
+    round_limit: int | None = None,
+    patience: int | None = None,
+    fold_count: int = FOLD_COUNT,
 ) -> DataFrame:
     """Halve the feature list by use and retrain, for as long as macro-F1 holds. Stores every step with its list."""
-    steps = search.eliminate_features(_search_set(spark, folder, fold_count), ONE_AGAINST_REST.limited_to(round_limit))
-    return write_table(steps, f"{output or new_folder(spark, 'elimination')}/elimination_steps")
+    recipe = recipe.with_boosting(round_limit=round_limit, patience=patience)
+    matrix = Matrix.of(*model_inputs(spark, folder, recipe), fold_count=fold_count)
+    return _publish_search(*search.eliminate_features(matrix, recipe), output, "elimination_steps")
 
 
 def tune_boosting_settings(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    round_limit: int | None = SEARCH_ROUND_LIMIT,
-    fold_count: int = SEARCH_FOLD_COUNT,
+    recipe: Recipe = Recipe(),
+    round_limit: int | None = None,
+    patience: int | None = None,
+    fold_count: int = FOLD_COUNT,
 ) -> DataFrame:
     """Search depth, learning rate and sampling shares by held-out macro-F1. Stores the trials, the best marked."""
-    trials = search.tune_settings(_search_set(spark, folder, fold_count), ONE_AGAINST_REST.limited_to(round_limit))
-    return write_table(trials, f"{output or new_folder(spark, 'tuning')}/tuning_trials")
+    recipe = recipe.with_boosting(round_limit=round_limit, patience=patience)
+    matrix = Matrix.of(*model_inputs(spark, folder, recipe), fold_count=fold_count)
+    return _publish_search(*search.tune_settings(matrix, recipe), output, "tuning_trials")
+
+
+def select_smoother_by_score(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    recipe: Recipe = Recipe(),
+    round_limit: int | None = None,
+    patience: int | None = None,
+) -> DataFrame:
+    """Clean, describe and cross-validate with each smoother and with none, and mark the one that classifies best."""
+    recipe, reports = recipe.with_boosting(round_limit=round_limit, patience=patience), all_reports(spark, folder)
+    chosen = search.choose_smoother(lambda rules: clean_reports(reports, VESSEL_IN_SPLIT, rules=rules), recipe)
+    return _publish_search(*chosen, output, "smoother_trials")

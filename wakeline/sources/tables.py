@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wakeline.sources.folders import finished_attempts, new_attempt
 from wakeline.sources.workspace import new_folder
 
 _MEASURES = "x double, y double, speed double, heading double"
@@ -52,6 +53,24 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
+def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write the next version of a table. Earlier and unfinished versions stay as they are, so a job can run again."""
+    version = max(finished_attempts(rows.sparkSession, path, "version"), default=0) + 1
+    return write_table(rows, new_attempt(path, "version", version), partition_by)
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    return bool(finished_attempts(spark, path, "version"))
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a table that :func:`publish_table` wrote."""
+    versions = finished_attempts(spark, path, "version")
+    if not versions:
+        raise FileNotFoundError(f"No complete version of a table in {path}")
+    return spark.read.parquet(versions[max(versions)])
+
+
 def stage_table(rows: DataFrame, name: str) -> DataFrame:
     """Store rows that several later steps read. Unlike a checkpoint, each reads only the columns it needs."""
     return write_table(rows, new_folder(rows.sparkSession, name))

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A property of the current thread, which names the folder for new ones while they are to be released.
+_PASSING_FOLDER = "wakeline.passingFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may do without the setting."""
@@ -34,7 +37,8 @@ def _local_folder(master: str) -> str:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_PASSING_FOLDER) or shared_folder(spark)
+    return f"{parent}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -48,6 +52,18 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def releasing_new_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the ``with`` block ends, all that it has staged. For work that stores its results elsewhere."""
+    outer = spark.sparkContext.getLocalProperty(_PASSING_FOLDER)
+    with scratch_folder(spark, "batch") as folder:
+        spark.sparkContext.setLocalProperty(_PASSING_FOLDER, folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_PASSING_FOLDER, outer)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a reliable checkpoint."""
     shared_folder(rows.sparkSession)

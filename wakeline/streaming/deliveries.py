@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.columns import MEASURES, VESSEL
+from wakeline.operators import sketches
 from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.features import FEATURES, track_features
-from wakeline.operators.lookup import rows_of
 from wakeline.operators.points import drop_speed_outliers, with_finite_measures, with_time
-from wakeline.sources.batches import AppendTable, UpsertTable
+from wakeline.sources.batches import AppendTable, UpsertTable, rows_of
 from wakeline.sources.tables import SCHEMAS
-from wakeline.sources.workspace import cut_lineage
+from wakeline.sources.workspace import cut_lineage, releasing_new_folders
 from wakeline.streaming.jobs import DATED_MESSAGE_SCHEMA, dated, on_days_of, timed
 
 
@@ -40,7 +40,7 @@ class CorrectedReports:
             self.table.upsert(dated(changed), self.table.changes.next_batch())
 
         untimed = delivery.where("sent_at IS NULL").dropDuplicates(["message_id"])
-        unseen = cut_lineage(untimed.join(self.quarantine.read(), "message_id", "left_anti"))
+        unseen = cut_lineage(untimed.join(self.quarantine.read(rows_of(untimed, VESSEL)), "message_id", "left_anti"))
         if not unseen.isEmpty():
             self.quarantine.append(unseen, self.quarantine.next_batch())
 
@@ -60,21 +60,51 @@ class FeatureStore:
     def refresh(self, delivery: DataFrame, number: int) -> None:
         """Add a delivery, and recompute from their whole tracks only the vessels that it brings plausible reports of.
 
-        Deliveries are numbered in rising order. Giving one again completes it if it was cut short, and does no more.
+        Deliveries are numbered from 0 without gaps. Giving one again completes it if it was cut short, and does no more.
         """
-        done = self.features.changes.batches()
-        if number in done:
+        expected = self.features.changes.next_batch()
+        if number > expected:
+            raise ValueError(f"Delivery {number} cannot come before delivery {expected}")
+        if number < expected:
             return
-        if number < max(done, default=0):
-            raise ValueError(f"Delivery {number} cannot follow delivery {max(done, default=0)}")
         self.points.append(delivery, number)
-        touched = rows_of(drop_speed_outliers(self.points.read([number])), VESSEL)
-        fresh = track_features(clean_reports(with_time(touched(self.points.read()))))
-        known = self.features.read(touched).select(*VESSEL, F.lit("updated").alias("action"))
-        self.features.upsert(fresh.join(known, "vessel_id", "left").fillna({"action": "inserted"}), number)
+        with releasing_new_folders(delivery.sparkSession):
+            touched = rows_of(drop_speed_outliers(self.points.read(since=number)), VESSEL)
+            fresh = track_features(clean_reports(with_time(self.points.read(touched))))
+            known = self.features.read(touched).select(*VESSEL, F.lit("updated").alias("action"))
+            self.features.upsert(fresh.join(known, "vessel_id", "left").fillna({"action": "inserted"}), number)
 
     def result(self) -> DataFrame:
         """One row per vessel. ``action`` tells whether the last delivery left it unchanged, inserted or updated it."""
         is_fresh = F.col("batch") == self.features.changes.next_batch() - 1
         action = F.when(is_fresh, F.col("action")).otherwise("unchanged")
         return self.features.read().withColumn("action", action).drop("batch")
+
+
+class PositionSummaries:
+    """Sketches of each vessel's positions: ``parts`` has one per delivery, and ``merged`` one over all of them."""
+
+    _SUMMARY = "point_count bigint, distinct_positions binary, distinct_stops binary"
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.parts = AppendTable(spark, f"{output}/parts", f"vessel_id bigint, delivery string, {self._SUMMARY}")
+        schema = f"vessel_id bigint, deliveries bigint, {self._SUMMARY}"
+        self.merged = UpsertTable(spark, f"{output}/merged", schema, VESSEL)
+
+    def add(self, points: DataFrame) -> None:
+        """Summarise each whole ``delivery`` among the points alone, and merge it in. One that comes again counts once."""
+        summaries = cut_lineage(sketches.sketch_positions(points, [*VESSEL, "delivery"]))
+        known = self.parts.read(rows_of(summaries, VESSEL))
+        unseen = cut_lineage(summaries.join(known, [*VESSEL, "delivery"], "left_anti"))
+        if not unseen.isEmpty():
+            self.parts.append(unseen, self.parts.next_batch())
+        # This also catches up on parts that a stop has left unmerged.
+        first, end = self.merged.changes.next_batch(), self.parts.next_batch()
+        if first < end:
+            pending = self.parts.read(since=first).drop("delivery").withColumn("deliveries", F.lit(1))
+            both = pending.unionByName(self.merged.read(rows_of(pending, VESSEL)))
+            self.merged.upsert(sketches.merge_position_sketches(both, ["deliveries", "point_count"]), end - 1)
+
+    def result(self) -> DataFrame:
+        """Each vessel's deliveries and reports, and the estimates of its distinct positions and stopping places."""
+        return sketches.estimate_positions(self.merged.read().drop("batch"))

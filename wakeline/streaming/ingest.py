@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.speeds import count_stops, is_plausible
-from wakeline.operators.lookup import rows_of
 from wakeline.operators.points import KEPT, first_failed
-from wakeline.session import overriding
 from wakeline.sources import csv_reports
-from wakeline.sources.batches import AppendTable, UpsertTable
+from wakeline.sources.batches import AppendTable, UpsertTable, rows_of
+from wakeline.sources.delivered_files import LISTING_SCHEMA
 from wakeline.sources.tables import SCHEMAS
-from wakeline.sources.workspace import cut_lineage
 from wakeline.streaming.jobs import DATED_MESSAGE_SCHEMA, StreamingJob, dated, first_deliveries
 
 
@@ -38,7 +36,7 @@ class FeedIngest(StreamingJob):
 class FolderIngest(StreamingJob):
     """Appends each arriving file's lines to ``points`` or ``quarantine``, and keeps ``counts`` per split and vessel.
 
-    The stream is ``csv_reports.read_lines(spark.readStream, train_folder, test_folder)``.
+    The stream is ``watch_files(spark, train_folder, test_folder)``. A file must be whole when it appears.
     """
 
     _KEYS = ("split", "vessel_id")
@@ -46,23 +44,20 @@ class FolderIngest(StreamingJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
+        self.files = AppendTable(spark, f"{output}/files", LISTING_SCHEMA)
         self.points = AppendTable(spark, f"{output}/points", csv_reports.POINT_SCHEMA, ["split"])
         self.quarantine = AppendTable(spark, f"{output}/quarantine", csv_reports.QUARANTINE_SCHEMA)
         schema = "split string, vessel_id bigint, " + ", ".join(f"{name} bigint" for name in self._COUNTS)
         self.counts = UpsertTable(spark, f"{output}/counts", schema, self._KEYS)
 
-    def follow(self, stream: DataFrame, interval: str | None = None) -> None:
-        # Spark would start one task per new file just to look up its size, and there is a small file per vessel.
-        tasks = self.spark.sparkContext.defaultParallelism
-        with overriding(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            super().follow(stream, interval)
-
     def store(self, rows: DataFrame, batch: int) -> None:
-        parsed = cut_lineage(csv_reports.parse_lines(rows))
-        self.quarantine.append(csv_reports.malformed_lines(parsed), batch)
-        self.points.append(csv_reports.good_points(parsed), batch)
+        # The batch's files are settled first, so that a replay reads the same ones even if more have arrived since.
+        self.files.append(rows.join(self.files.read(), list(csv_reports.FILE), "left_anti"), batch)
+        arrived = csv_reports.CsvFiles(self.files.read(since=batch))
+        self.quarantine.append(arrived.malformed_lines(), batch)
+        self.points.append(arrived.good_points(), batch)
         # A file belongs to one batch, so all four counts simply add up.
-        added = self.points.read([batch]).groupBy(*self._KEYS).agg(
+        added = self.points.read(since=batch).groupBy(*self._KEYS).agg(
             F.count_distinct("file_name").alias("files"),
             F.count("*").alias("reports"),
             F.count_if(is_plausible(F.col("speed"))).alias("usable_reports"),

@@ -1,16 +1,17 @@
 """What all streaming jobs share: saved progress, and a batch that is stored exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.columns import MEASURES
 from wakeline.operators.points import with_finite_measures
 from wakeline.sources.tables import FILES_OF_ANY_AGE, SCHEMAS
-from wakeline.sources.workspace import cut_lineage
+from wakeline.sources.workspace import cut_lineage, releasing_new_folders
 
 DATED_MESSAGE_SCHEMA = f"{SCHEMAS['report_feed']}, sent_on date"
 
@@ -49,18 +50,20 @@ class StreamingJob(ABC):
         # This computes the whole batch just once, which the state store needs even if the tables have it already.
         rows = cut_lineage(rows)
         if not rows.isEmpty():
-            self.store(rows, batch)
+            with releasing_new_folders(self.spark):
+                self.store(rows, batch)
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each message once, with finite measures.
+def first_deliveries(feed: DataFrame, columns: Sequence[str] = ("received_at", *MEASURES)) -> DataFrame:
+    """Each message once: its id, vessel, ``sent_at`` and the given ``columns``, of which the measures are finite.
 
     There is no watermark, because a message counts however late it comes. The state is one key per message, spread
     evenly over the cluster; ``start_session`` keeps it on disk, in RocksDB.
     """
     # Spark doesn't thin out copies before this shuffle, so a message stuck in a loop would swamp one task.
-    thinned = feed.mapInArrow(_drop_nearby_copies, feed.schema)
-    return with_finite_measures(thinned).dropDuplicates(["message_id"])
+    needed = feed.select("message_id", "vessel_id", "sent_at", *columns)
+    thinned = needed.mapInArrow(_drop_nearby_copies, needed.schema)
+    return with_finite_measures(thinned, [name for name in columns if name in MEASURES]).dropDuplicates(["message_id"])
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.columns import FEED_ORDER, VESSEL
-from wakeline.operators.lookup import Lookup, rows_of
 from wakeline.operators.points import drop_speed_outliers
 from wakeline.operators.smoothing import SMOOTHERS
 from wakeline.operators.steps import add_steps
 from wakeline.operators.tracks import Tracks
-from wakeline.sources.batches import AppendTable, UpsertTable
+from wakeline.sources.batches import AppendTable, UpsertTable, rows_of
+from wakeline.sources.workspace import cut_lineage
 from wakeline.streaming.jobs import DATED_MESSAGE_SCHEMA, StreamingJob, dated, first_deliveries, on_days_of, timed
 
 _VESSEL_DAY = [*VESSEL, "sent_on"]
@@ -52,7 +52,7 @@ class _NeighbourJob(StreamingJob):
 
     def _surroundings(self, batch: int) -> DataFrame:
         """The logged messages of every vessel day that holds a new message, a neighbour of one, or one of theirs."""
-        counts = rows_of(self.days.read([batch]), VESSEL)(self.days.read())
+        counts = self.days.read(rows_of(self.days.read(since=batch), VESSEL))
         days = counts.groupBy(_VESSEL_DAY).agg(F.sum("count").alias("count"), F.expr(f"max(batch) = {batch} AS is_new"))
         distances = {}
         for name, order in (("since_new", F.asc("sent_on")), ("until_new", F.desc("sent_on"))):
@@ -61,8 +61,8 @@ class _NeighbourJob(StreamingJob):
             days = days.withColumn(name, F.sum("count").over(window))
             distances[name] = F.col(name) - F.col("count") - F.max(F.when(F.col("is_new"), F.col(name))).over(window)
         near = days.withColumns(distances).where(F.least(*distances) < self.behind + self.ahead)
-        needed = Lookup.of(near.select(_VESSEL_DAY), _VESSEL_DAY)
-        return needed.join_onto(self.log.read().where(on_days_of(needed.table)), "left_semi")
+        needed = cut_lineage(near.select(_VESSEL_DAY))
+        return self.log.read(rows_of(needed, _VESSEL_DAY)).where(on_days_of(needed))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("batch")

@@ -8,10 +8,9 @@ from wakeline.functions.gear import SCORES
 from wakeline.models.store import load_models
 from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.features import track_features
-from wakeline.operators.lookup import rows_of
 from wakeline.operators.points import drop_speed_outliers
 from wakeline.operators.scores import with_prediction
-from wakeline.sources.batches import AppendTable, UpsertTable
+from wakeline.sources.batches import AppendTable, UpsertTable, rows_of
 from wakeline.sources.tables import SCHEMAS
 from wakeline.streaming.jobs import StreamingJob, first_deliveries, timed
 
@@ -36,7 +35,7 @@ class LivePredictions(StreamingJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.log.append(rows, batch)
-        messages = rows_of(rows, VESSEL)(self.log.read()).withColumn("ts", F.col("sent_at"))
+        messages = self.log.read(rows_of(rows, VESSEL)).withColumn("ts", F.col("sent_at"))
         features = track_features(clean_reports(messages, VESSEL, FEED_ORDER))
         scores = self.models.score_features(features, [*VESSEL, "bigint(point_count)", "bigint(stop_count)"])
         self.table.upsert(with_prediction(scores), batch)

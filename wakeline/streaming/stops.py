@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from wakeline.columns import COORDINATES, VESSEL
 from wakeline.functions.times import slot_number
 from wakeline.operators.episodes import number_episodes
-from wakeline.operators.lookup import rows_of
 from wakeline.operators.points import stopped_points
-from wakeline.sources.batches import UpsertTable
+from wakeline.sources.batches import UpsertTable, rows_of
 from wakeline.streaming.jobs import StreamingJob, first_deliveries, timed
 
 # Seconds between two zero-speed messages beyond which they belong to different stops.
@@ -33,7 +32,7 @@ class StopSessions(StreamingJob):
         self.table = UpsertTable(spark, f"{output}/stops", schema, [*VESSEL, "stop_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stopped_points(timed(stream)))
+        return first_deliveries(stopped_points(timed(stream)), COORDINATES)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         arrived = rows.groupBy(*VESSEL, slot_number(F.col("sent_at"), self.max_gap).alias("slot")).agg(

@@ -37,7 +37,7 @@ class VesselStatus(_RunningTotals):
         self.table = UpsertTable(spark, f"{output}/status", schema, VESSEL)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        messages = first_deliveries(drop_speed_outliers(timed(stream)))
+        messages = first_deliveries(drop_speed_outliers(timed(stream)), [*COORDINATES, "speed"])
         latest = F.max(F.struct(*FEED_ORDER, *COORDINATES, "speed"))
         return messages.groupBy(*VESSEL).agg(
             count_points(),
@@ -58,6 +58,6 @@ class HourlySpeedBands(_RunningTotals):
         self.table = UpsertTable(spark, f"{output}/hours", schema, [*VESSEL, "hour_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        messages = first_deliveries(drop_speed_outliers(timed(stream)))
+        messages = first_deliveries(drop_speed_outliers(timed(stream)), ["speed"])
         hour = slot_start(slot_number(F.col("sent_at"), SECONDS_PER_HOUR), SECONDS_PER_HOUR).alias("hour_start")
         return messages.groupBy(*VESSEL, hour).agg(F.count("*").alias("reports"), count_stops(), *count_bands())
