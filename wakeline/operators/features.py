@@ -111,7 +111,8 @@ def unpack_features(packed: DataFrame, carried: Sequence[str], names: Sequence[s
 def one_row_per_feature(table: DataFrame, carried: Sequence[str], names: Sequence[str] = FEATURES) -> DataFrame:
     """Turn a feature table on its side: the ``carried`` columns, ``feature``, ``feature_no`` and ``feature_value``."""
     listed = ", ".join(f"'{name}'" for name in names)
-    cells = pack_features(table, carried, names).selectExpr(*carried, "posexplode(values) AS (place, value)")
+    # From an exploded column Catalyst would infer a filter on all features, whose constraints double with each alias.
+    cells = table.selectExpr(*carried, f"posexplode(array({', '.join(names)})) AS (place, value)")
     return cells.selectExpr(
         *carried,
         f"string(array({listed})[place]) AS feature",
