@@ -28,19 +28,28 @@ def skewed(spark):
         yield spark.range(ROWS).selectExpr("IF(id % 3 = 0, 0, 1 + id DIV 300) AS vessel_id", "id * id * id AS seq")
 
 
-def test_no_block_exceeds_the_group_limit_and_few_rows_are_repeated(skewed):
+@pytest.fixture(params=["broadcast", "paged"])
+def any_number_of_marks(request, monkeypatch):
+    """Run a test twice: with marks that are broadcast, and with limits so low that they need two levels of pages."""
+    if request.param == "paged":
+        monkeypatch.setattr(blocks, "MAX_BROADCAST_MARKS", 100)
+        monkeypatch.setattr(blocks, "MARKS_PER_PAGE", 16)
+
+
+def test_no_block_exceeds_the_group_limit_and_few_rows_are_repeated(skewed, any_number_of_marks):
     blocked = cut_into_blocks(skewed, ["vessel_id"], ["seq"], ROWS, reach=6)
     assert blocked.groupBy("vessel_id", BLOCK).count().agg(F.max("count")).first()[0] <= GROUP_LIMIT
     assert blocked.where(is_at_home()).count() == ROWS
     assert blocked.count() < 1.05 * ROWS
 
 
-def test_blocks_grow_rather_than_multiply_without_bound(skewed, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_BLOCKS", 10)
-    assert 9 <= cut_into_blocks(skewed, [], ["seq"], ROWS).select(BLOCK).distinct().count() <= 11
+def test_paged_marks_give_the_blocks_that_broadcast_marks_give(skewed, monkeypatch):
+    expected = cut_into_blocks(skewed, ["vessel_id"], ["seq"], ROWS, reach=2)
+    monkeypatch.setattr(blocks, "MAX_BROADCAST_MARKS", 100)
+    assert_same_rows(cut_into_blocks(skewed, ["vessel_id"], ["seq"], ROWS, reach=2), expected)
 
 
-def test_windows_over_blocks_equal_windows_over_whole_tracks(skewed):
+def test_windows_over_blocks_equal_windows_over_whole_tracks(skewed, any_number_of_marks):
     def step(rows, window):
         return rows.withColumns({"before": F.lag("seq", 3).over(window), "after": F.lead("seq", 3).over(window)})
 
@@ -49,7 +58,7 @@ def test_windows_over_blocks_equal_windows_over_whole_tracks(skewed):
     assert_same_rows(*(tracks.along(step, reach=3, numbered=True).points for tracks in (divided, whole)))
 
 
-def test_dense_codes_run_on_across_the_blocks_of_a_frequent_value(skewed):
+def test_dense_codes_run_on_across_the_blocks_of_a_frequent_value(skewed, any_number_of_marks):
     coded = with_dense_codes(skewed, "vessel_id", "code", ["seq"])
     assert coded.agg(F.count_if(F.col("code") == F.col("vessel_id")), F.count("*")).first() == (ROWS, ROWS)
 

@@ -4,6 +4,9 @@ Rows drawn at random serve as *marks*. A row's block follows from the number of
 evenly filled however the order values are spread. Marks are real rows: reaching ``n`` marks into the next block takes
 in at least ``n`` of its rows, which gives window functions their neighbours. The draw decides only where the work is
 done, never a result.
+
+Marks that are too many to broadcast are filed in *pages*, as in a skip list: a few of them, again drawn at random, lead
+each row to its page, which it meets in a shuffle. So blocks stay within the group limit at any size of the data.
 """
 
 import math
@@ -12,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.operators.lookup import Lookup
 from wakeline.session import max_group_rows
 from wakeline.sources.workspace import cut_lineage
 
@@ -19,14 +23,13 @@ BLOCK = "_block"
 HOME_BLOCK = "_home_block"
 LAST_BLOCK = "_last_block"
 
-# Blocks are small, so that hashing them to tasks evens out.
+# Blocks are small, so that hashing them to tasks evens out. They grow to half the group limit if that saves paging.
 _BLOCK_ROWS = 10_000
-
-# Blocks grow once there would be more than this many. So, whatever the size of the data, there are about a million
-# marks at most, and at most twice this many blocks in the groups that are cut: both can always be broadcast.
-MAX_BLOCKS = 8192
 _MARKS_PER_BLOCK = 128
 
+MAX_BROADCAST_MARKS = 2**17
+MARKS_PER_PAGE = 1024
+
 
 def cut_into_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int, reach: int = 0
@@ -36,17 +39,13 @@ def cut_into_blocks(
     With a ``reach``, rows near a cut are repeated in the blocks next to their ``HOME_BLOCK``, up to their
     ``LAST_BLOCK``, so that each row at home finds ``reach`` neighbours on either side in its block.
     """
-    wanted_rows = min(_BLOCK_ROWS, max_group_rows(rows.sparkSession) / 2)
-    block_rows = math.ceil(max(wanted_rows, row_count / MAX_BLOCKS))
+    unpaged_rows = max(_BLOCK_ROWS, row_count * _MARKS_PER_BLOCK / MAX_BROADCAST_MARKS)
+    block_rows = math.ceil(min(unpaged_rows, max_group_rows(rows.sparkSession) / 2))
     marks_per_block = min(_MARKS_PER_BLOCK, math.ceil(block_rows / 2))
-    share = marks_per_block / block_rows
-    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
-
-    drawn = rows.where(F.rand(seed=0) < share)
-    marks = drawn.groupBy(*keys).agg(F.sort_array(F.collect_list(place)).alias("_marks"))
-    marks = cut_lineage(marks.where(F.size("_marks") >= marks_per_block))
-    marked = rows.join(F.broadcast(marks), list(keys), "left") if keys else rows.withColumn("_marks", marks.scalar())
-    return _count_marks_passed(marked, place, most_marks=math.ceil(row_count * share)).selectExpr(
+
+    placed = rows.withColumn("_place", F.struct(*order) if len(order) > 1 else F.col(order[0]))
+    marks = placed.where(F.rand(seed=0) < marks_per_block / block_rows).select(*keys, "_place")
+    return _count_marks_passed(placed, marks, keys, math.ceil(row_count * marks_per_block / block_rows)).selectExpr(
         *rows.columns,
         f"_passed DIV {marks_per_block} AS {HOME_BLOCK}",
         f"(_passed + {reach}) DIV {marks_per_block} AS {LAST_BLOCK}",
@@ -55,14 +54,39 @@ def cut_into_blocks(
     )
 
 
-def _count_marks_passed(rows: DataFrame, place: Column, most_marks: int) -> DataFrame:
-    """Binary search in the sorted marks, one projection per halving so that it stays in generated code."""
-    rows = rows.withColumns({"_place": place, "_passed": F.lit(0)})
+def _count_marks_passed(rows: DataFrame, marks: DataFrame, keys: Sequence[str], most_marks: int) -> DataFrame:
+    """Add ``_passed``: how many of its group's marks lie at or before the row's ``_place``."""
+    in_order = F.sort_array(F.collect_list("_place")).alias("_marks")
+    if most_marks <= MAX_BROADCAST_MARKS:
+        lists = cut_lineage(marks.groupBy(*keys).agg(in_order))
+        rows = rows.join(F.broadcast(lists), list(keys), "left") if keys else rows.withColumn("_marks", lists.scalar())
+        # A draw can come out larger than expected.
+        return _search_marks(rows, 2 * most_marks)
+
+    marks = cut_lineage(marks)
+    page_starts = cut_lineage(marks.where(F.rand(seed=most_marks) < 1 / MARKS_PER_PAGE))
+
+    def with_page(table: DataFrame) -> DataFrame:
+        led = _count_marks_passed(table, page_starts, keys, math.ceil(most_marks / MARKS_PER_PAGE))
+        return led.withColumnRenamed("_passed", "_page")
+
+    page = [*keys, "_page"]
+    pages = cut_lineage(with_page(marks).groupBy(page).agg(in_order, F.count("*").alias("_held")))
+    earlier = F.sum("_held").over(Window.partitionBy(*keys).orderBy("_page")) - F.col("_held")
+    offsets = pages.select(*page, earlier.alias("_earlier"))
+    fullest = pages.agg(F.max("_held")).first()[0] or 0
+    searched = _search_marks(with_page(rows).join(cut_lineage(pages.join(offsets, page)), page, "left"), fullest)
+    return searched.withColumn("_passed", F.expr("_passed + coalesce(_earlier, 0)")).drop("_page", "_held", "_earlier")
+
+
+def _search_marks(rows: DataFrame, most_marks: int) -> DataFrame:
+    """Binary search in the sorted ``_marks``, one projection per halving so that it stays in generated code."""
+    rows = rows.withColumn("_passed", F.lit(0))
     for power in reversed(range(most_marks.bit_length())):
         stride = 2**power
         is_behind = f"get(_marks, _passed + {stride - 1}) <= _place"
         rows = rows.withColumn("_passed", F.expr(f"_passed + IF({is_behind}, {stride}, 0)"))
-    return rows
+    return rows.drop("_marks")
 
 
 def is_at_home() -> Column:
@@ -84,4 +108,4 @@ def count_in_earlier_blocks(rows: DataFrame, keys: Sequence[str], counted: Colum
     """Add the number of rows in the group's earlier blocks for which ``counted`` holds."""
     counts = rows.groupBy(*keys, BLOCK).agg(F.count_if(counted).alias(name))
     offsets = counts.withColumn(name, sum_of_earlier_blocks(name, keys)).where(F.col(name) > 0)
-    return rows.join(F.broadcast(cut_lineage(offsets)), [*keys, BLOCK], "left").fillna({name: 0})
+    return Lookup.of(offsets, [*keys, BLOCK]).join_onto(rows, "left").fillna({name: 0})
