@@ -33,7 +33,7 @@ def assign_shards(rows: DataFrame, shard_count: int, group: Column, size: Column
     sized = cut_lineage(sized.withColumn("row_id", F.monotonically_increasing_id()))
     groups = sized.groupBy("group").agg(F.sum("size").alias("load"))
     placed = join_spread(sized, _schedule(groups, shard_count), "group", spread_by="row_id")
-    slotted = with_total_before(placed, "slot", F.lit(1), order=["group", "order"], within=["shard"])
+    slotted = with_total_before(placed, "slot", F.lit(1), order=["group", "order", "row_id"], within=["shard"])
     return unpack(slotted, shard=F.col("shard"), slot=F.col("slot"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.sources.workspace import cut_lineage
 
-_SALT, _RANGE, _TIE, _OFFSET = "_salt", "_range", "_tie", "_offset"
+_SALT, _RANGE, _OFFSET = "_salt", "_range", "_offset"
 
 
 def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
@@ -37,22 +37,23 @@ def with_group_aggregates(
 def with_total_before(
     rows: DataFrame, name: str, amount: Column, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of ``amount`` over the earlier rows of the group. Rows that tie follow each other in any order.
+    """Add the sum of ``amount`` over the earlier rows of the group, within which ``order`` must be unique.
 
-    The table is cut into sorted ranges. Only the first group of a range can have begun in an earlier one, so the
-    offsets that are broadcast are fewer than the shuffle partitions.
+    The table is cut into sorted ranges by these columns alone, so a task that is run again sends each row to the same
+    range. Only the first group of a range can have begun in an earlier one, so the offsets that are broadcast are
+    fewer than the shuffle partitions.
     """
     ranges = _partition_count(rows)
-    ranged = rows.withColumn(_TIE, F.monotonically_increasing_id()).repartitionByRange(ranges, *within, *order, _TIE)
+    ranged = rows.repartitionByRange(ranges, *within, *order)
     stored = cut_lineage(ranged.withColumn(_RANGE, F.spark_partition_id()))
     part = [_RANGE, *within]
     earlier_ranges = Window.partitionBy(*within).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*part).orderBy(*order, _TIE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     totals = stored.groupBy(part).agg(F.sum(amount).alias(_OFFSET))
     offsets = totals.withColumn(_OFFSET, F.sum(_OFFSET).over(earlier_ranges)).where(F.col(_OFFSET).isNotNull())
     placed = stored.repartitionById(ranges, F.col(_RANGE)).join(F.broadcast(offsets), part, "left")
     before = F.coalesce(F.sum(amount).over(earlier_rows), F.lit(0)) + F.coalesce(_OFFSET, F.lit(0))
-    return placed.withColumn(name, before).drop(_RANGE, _TIE, _OFFSET)
+    return placed.withColumn(name, before).drop(_RANGE, _OFFSET)
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
