@@ -18,13 +18,16 @@ from wakeline.llm.staging import keep, staging
 # A text in one language scores about 1, and one that is half in each of two about 0.5.
 MIN_LANGUAGE_SCORE = 0.5
 
+# Shorter texts hold too few n-grams to score in full, and are judged more mildly.
+SHORT_TEXT_CHARS = 200
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep the texts that are mainly in one of them.
 
     Null, empty and letterless texts go. A missing ``lang`` is no reason to go, unless no document has one.
     """
-    return keep_languages(docs, fit_language_model(docs), MIN_LANGUAGE_SCORE)
+    return keep_languages(docs, fit_language_model(docs), MIN_LANGUAGE_SCORE, short_chars=SHORT_TEXT_CHARS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

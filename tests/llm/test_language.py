@@ -66,6 +66,15 @@ def test_rejected_rows_go_and_the_others_stay_unchanged(spark, model):
     assert [row.doc_id for row in keep_languages(docs, model, 0.5, ["bb"]).collect()] == [1]
 
 
+def test_the_bar_sinks_for_short_texts_only(spark, model):
+    word, mixed = "абв", " ".join(prose(7, 40, letters) for letters in LETTERS.values())
+    scores = model.predict(pa.array([word.encode(), mixed.encode()])).field("score").to_pylist()
+    for text, score, stays in zip((word, mixed), scores, (True, False)):
+        docs = documents(spark, [(1, text)])
+        assert keep_languages(docs, model, 1.5 * score).count() == 0
+        assert keep_languages(docs, model, 1.5 * score, short_chars=200).count() == stays
+
+
 def test_without_anything_to_learn_from_all_is_undetermined(spark):
     blank = fit_language_model(documents(spark, []))
     assert [row[-2:] for row in identify_languages(documents(spark, LABELLED[:1]), blank).collect()] == [("und", 0)]

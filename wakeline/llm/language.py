@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import text_function
-from wakeline.llm.rows import pack, text_bytes, uniform, unpack
+from wakeline.llm.rows import ROW, pack, text_bytes, uniform, unpack
 from wakeline.llm.staging import staging
 
 UNDETERMINED = "und"
@@ -123,11 +123,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float, languages: Sequence[str] | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float,
+    languages: Sequence[str] | None = None,
+    short_chars: int = 0,
 ) -> DataFrame:
-    """The rows, unchanged, that reach ``min_score`` in one of ``languages``, by default in any that was learned."""
+    """The rows, unchanged, that reach ``min_score`` in one of ``languages``, by default in any that was learned.
+
+    A few words score low even in their own language, so below ``short_chars`` characters the bar sinks with the
+    length, down to half. Null, empty and letterless texts go, and repeated rows stay or go together.
+    """
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
-    is_accepted = F.col("guess.lang_pred").isin(wanted) & (F.col("guess.score") >= min_score)
+    evidence = F.least(F.length(F.col(ROW)["text"]) / max(short_chars, 1), F.lit(1.0))
+    is_accepted = F.col("guess.lang_pred").isin(wanted) & (F.col("guess.score") >= min_score * (1 + evidence) / 2)
     return unpack(_with_guess(docs, model).where(is_accepted))
 
 
@@ -139,7 +148,8 @@ def _sample(labelled: DataFrame, counts: dict[str, int], size: int) -> DataFrame
     """The ``size`` lowest draws of each language. Nearly all other rows are dropped before the shuffle."""
     shares = F.create_map(*(F.lit(entry) for name, count in counts.items() for entry in (name, (size + 200) / count)))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return labelled.where(F.col("draw") < shares[F.col("lang")]).withColumn("place", place).where(F.col("place") <= size)
+    drawn = labelled.where(F.col("draw") < shares[F.col("lang")])
+    return drawn.withColumn("place", place).where(F.col("place") <= size)
 
 
 def _landmarks(chosen: DataFrame, kernel: SpectrumKernel) -> list[str]:
