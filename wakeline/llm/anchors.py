@@ -47,7 +47,8 @@ class Anchoring:
         for first in range(0, windows, _BLOCK_WINDOWS):
             block = content[first : first + _BLOCK_WINDOWS + self.window_bytes - 1]
             hashes = window_hashes(block, self.window_bytes - self.grams + 1)
-            lowest = fold_windows(hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64), self.grams, np.minimum)
+            placed = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64)
+            lowest = fold_windows(placed, self.grams, np.minimum)
             moves = _changes(lowest)
             anchors.append(hashes[lowest[moves] & _PLACE_MASK])
             starts.append(moves + first)

@@ -31,7 +31,7 @@ class Similarity:
 
     @cached_property
     def least_shared(self) -> int:
-        """How many of the ``sketch_size`` values of a union's sketch must lie in both sets for a pair to be verified."""
+        """How many values of a union's sketch must lie in both sets for a pair to be verified."""
         size, share = self.sketch_size, self.percent / 100
         chances = (math.comb(size, both) * share**both * (1 - share) ** (size - both) for both in range(size))
         return max(sum(chance <= self.miss_chance for chance in accumulate(chances)), 1)

@@ -39,8 +39,8 @@ def nearest_rows(queries: np.ndarray, points: np.ndarray, count: int) -> np.ndar
 def balanced_partition(points: np.ndarray, graph: np.ndarray, parts: int) -> np.ndarray:
     """Give each point one of ``parts`` partitions of nearly equal size, such that few edges of the graph are cut.
 
-    Recursive bisection gives an even start. Then, as in balanced label propagation (Ugander and Backstrom, 2013), points
-    move to the partition that holds most of their neighbours, greatest gain first, while the sizes allow it.
+    Recursive bisection gives an even start. Then, as in balanced label propagation (Ugander and Backstrom, 2013),
+    points move to the partition that holds most of their neighbours, greatest gain first, while the sizes allow it.
     """
     labels = _bisect(points[graph].mean(axis=1), parts)
     ends = np.stack([np.repeat(np.arange(len(graph)), graph.shape[1]), graph.ravel()])

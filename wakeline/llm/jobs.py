@@ -67,7 +67,7 @@ def learned_partition_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near copies, linked by 80% of their four-word shingles, and whether it is the one kept."""
+    """Each document's group of near copies, linked by 80% of their four-word shingles, and whether it is kept."""
     return near_duplicate_groups(read_documents(spark, folder), Similarity(shingle_words=4))
 
 

@@ -65,7 +65,8 @@ class LearnedIndex:
         """
         asking = usable_vectors(queries, Cosine(), len(self.router.centre)).distinct()
         routes = _route(self.router, max(probes or self.probes, self._probes_to_hold(k + 1)))
-        return search_groups(store_routed(asking.withColumn("groups", routes), "queries"), self.vectors, Cosine(), k, tile)
+        routed = store_routed(asking.withColumn("groups", routes), "queries")
+        return search_groups(routed, self.vectors, Cosine(), k, tile)
 
     def _probes_to_hold(self, count: int) -> int:
         """How many partitions hold ``count`` rows even if they are the smallest ones."""

@@ -51,8 +51,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each group of :func:`near_duplicate_groups`, even if several have its smallest id."""
     keepers = _with_keepers(docs, similarity, block_bytes).where("key = keeper").select("key")
-    keyed = pack(docs, key=document_key())
-    first_rows = keyed.withColumn("twin", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("twin = 1")
+    twin = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    first_rows = pack(docs, key=document_key()).withColumn("twin", twin).where("twin = 1")
     return unpack(first_rows.join(keepers, "key", "left_semi"))
 
 
@@ -142,8 +142,8 @@ def _connect_strays(
     tallies = postings.groupBy("value", "label").count().groupBy("value")
     mixed = tallies.agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("labels"))
     unsettled = stage(join_spread(postings, mixed.where("labels > 1"), "value", spread_by="node"))
-    strays = unsettled.where("label != main").groupBy("node", "home", "weight").agg(F.collect_list("value").alias("listed"))
-    strays = _with_blocks(stage(strays), block_bytes)
+    strays = unsettled.where("label != main").groupBy("node", "home", "weight")
+    strays = _with_blocks(stage(strays.agg(F.collect_list("value").alias("listed"))), block_bytes)
     strays = stage(strays.select("node", F.col("block").alias("stray_block"), F.explode("listed").alias("value")))
 
     probes = blocks_met(strays, unsettled, "stray_block", "block").withColumn("is_probe", F.lit(True))

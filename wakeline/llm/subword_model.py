@@ -38,7 +38,8 @@ class SubwordModel:
     @classmethod
     def from_scores(cls, scores: Mapping[bytes, float]) -> "SubwordModel":
         """Take log weights by piece, where a leading space begins a word. Missing bytes get the lowest weight."""
-        complete = dict.fromkeys((bytes([byte]) for byte in range(256)), min(scores.values(), default=0.0)) | dict(scores)
+        lowest = min(scores.values(), default=0.0)
+        complete = {bytes([byte]): lowest for byte in range(256)} | dict(scores)
         weights, end = np.array(list(complete.values())), 1 / _PIECES_PER_TEXT
         return cls(PieceTrie(list(complete)), weights - np.logaddexp.reduce(weights) + math.log1p(-end), math.log(end))
 

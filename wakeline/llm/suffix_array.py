@@ -29,7 +29,9 @@ class EnhancedSuffixArray:
     common: np.ndarray
 
     @classmethod
-    def of(cls, content: np.ndarray, offsets: np.ndarray, is_copied: np.ndarray, shortest: int) -> "EnhancedSuffixArray":
+    def of(
+        cls, content: np.ndarray, offsets: np.ndarray, is_copied: np.ndarray, shortest: int
+    ) -> "EnhancedSuffixArray":
         """Index the suffixes of at least ``shortest`` bytes. Those of a passage that ``is_copied`` are listed twice."""
         sizes = np.diff(offsets)
         passage, start = enumerate_runs(np.maximum(sizes - shortest + 1, 0))

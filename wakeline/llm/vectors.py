@@ -52,7 +52,7 @@ class Cosine:
 
 
 class IntegerProduct:
-    """The inner product of whole numbers. A vector whose squared length exceeds 2**62 has none, as it could overflow."""
+    """The inner product of whole numbers. A vector whose squared length exceeds 2**62 has none: it could overflow."""
 
     score_type = "long"
 
@@ -147,7 +147,9 @@ def search_groups(queries: DataFrame, candidates: DataFrame, measure: Measure, k
 def exhaustive_search(queries: DataFrame, rows: DataFrame, measure: Measure, k: int, tile: Tile = Tile()) -> DataFrame:
     """Compare the queries with every row, in tiles. This is the yardstick for :func:`recall`."""
     dimensions, _ = usual_dimensions(rows, measure)
-    asking, offered = (usable_vectors(side, measure, dimensions).withColumn("groups", F.lit([0])) for side in (queries, rows))
+    asking, offered = (
+        usable_vectors(side, measure, dimensions).withColumn("groups", F.lit([0])) for side in (queries, rows)
+    )
     return search_groups(store_routed(asking.distinct(), "queries"), store_routed(offered, "vectors"), measure, k, tile)
 
 
@@ -179,8 +181,8 @@ def _search_tile(asking: pa.Table, offered: pa.Table, measure: Measure, k: int)
         scores = measure.scores(queries, candidates, (query, candidate))
         best = np.lexsort((candidate_ids[candidate], -scores, query))[enumerate_runs(np.bincount(query))[1] < k]
         query, candidate, scores = query[best], candidate[best], scores[best]
-    query_rows = asking["row_id"].to_numpy()[query]
-    return pa.table(dict(query_id=query_ids[query], query_row=query_rows, vec_id=candidate_ids[candidate], score=scores))
+    asked = dict(query_id=query_ids[query], query_row=asking["row_id"].to_numpy()[query])
+    return pa.table(asked | dict(vec_id=candidate_ids[candidate], score=scores))
 
 
 def _products(left: np.ndarray, right: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

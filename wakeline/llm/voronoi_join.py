@@ -78,7 +78,9 @@ def quantise(rows: DataFrame, scale: int) -> DataFrame:
     return rows.withColumn("embedding", F.transform("embedding", whole))
 
 
-def top_inner_products(queries: DataFrame, rows: DataFrame, k: int, pivots: int = 256, tile: Tile = Tile()) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, rows: DataFrame, k: int, pivots: int = 256, tile: Tile = Tile()
+) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest products, or of all if fewer.
 
     Components must be whole numbers; see :func:`quantise`. A zero vector takes part, and scores 0 with every other.
@@ -86,7 +88,9 @@ def top_inner_products(queries: DataFrame, rows: DataFrame, k: int, pivots: int
     return search_groups(*route_by_bounds(queries, rows, k, pivots, tile), IntegerProduct(), k, tile)
 
 
-def route_by_bounds(queries: DataFrame, rows: DataFrame, k: int, pivots: int, tile: Tile) -> tuple[DataFrame, DataFrame]:
+def route_by_bounds(
+    queries: DataFrame, rows: DataFrame, k: int, pivots: int, tile: Tile
+) -> tuple[DataFrame, DataFrame]:
     """The queries, each in one of the ``groups``, and the candidates, each in those that may need it."""
     dimensions, _ = usual_dimensions(rows, IntegerProduct())
     asking = usable_vectors(queries, IntegerProduct(), dimensions).distinct()

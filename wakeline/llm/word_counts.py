@@ -41,7 +41,8 @@ class WordCounts:
         def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices_by_bytes(batch["text"], SLICE_BYTES):
-                    yield pa.record_batch(split_words(batch["text"][part])[1].value_counts().flatten(), ["word", "count"])
+                    _, words = split_words(batch["text"][part])
+                    yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
         counted = docs.select(text_bytes().alias("text")).mapInArrow(count_slices, "word binary, count long")
         table = keep(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
