@@ -135,7 +135,8 @@ def fit_fold(matrix: Matrix, fold: int, settings: BoostingSettings) -> FoldFit:
     """Fit on the other folds, and keep the earliest boosting round that does best on this one."""
     binned, edges = matrix.binned_for(fold, settings.bin_count)
     start = f"array_repeat(0D, {len(CLASSES)}) AS log_odds"
-    rows = cut_lineage(binned.dropna(subset="fold").selectExpr(f"fold = {fold} AS held_out", "class_code", "bins", start))
+    labelled = binned.dropna(subset="fold")
+    rows = cut_lineage(labelled.selectExpr(f"fold = {fold} AS held_out", "class_code", "bins", start))
     weights = [_class_weight(matrix, fold, code) if settings.balanced else 1.0 for code in CLASSES]
     rounds, curve, best_round = [], [], 1
     while len(rounds) < min(settings.round_limit, best_round + settings.patience):

@@ -28,7 +28,7 @@ _ROWS_PER_PARTITION = (10_000, 200_000)
 
 
 def pack_model_inputs(clean: Tracks, features: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
-    """The tracks with the given features packed, by default with those that survive pruning, and the features' names."""
+    """The tracks with the given features packed, by default with those that survive pruning, and their names."""
     names = list(features or FEATURES)
     packed = cut_lineage(pack_features(track_features(clean, names), LABELLED_TRACK, names))
     if features:
@@ -68,7 +68,8 @@ class Matrix:
 
     def restricted_to(self, features: Sequence[str]) -> "Matrix":
         """The same tracks and folds with only some of the features."""
-        return replace(self, rows=self.rows.withColumn("values", _values_of(features, self.features)), features=features)
+        rows = self.rows.withColumn("values", _values_of(features, self.features))
+        return replace(self, rows=rows, features=features)
 
     def binned_for(self, fold: int, bin_count: int) -> tuple[DataFrame, np.ndarray]:
         """All tracks with the vector ``bins``, and the edges: bin ``b`` of feature ``f`` goes up to ``edges[f, b]``.

@@ -35,7 +35,7 @@ class BoostingSettings:
 
     def __post_init__(self) -> None:
         if min(self.round_limit, self.patience) < 1 or self.goal not in ("macro_f1", "log_loss"):
-            raise ValueError("Boosting needs a round limit and patience of at least 1, and macro_f1 or log_loss as goal")
+            raise ValueError("Boosting needs a positive round limit and patience, and macro_f1 or log_loss as goal")
 
 
 ONE_AGAINST_REST = BoostingSettings(

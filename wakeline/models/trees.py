@@ -42,7 +42,7 @@ class Tree:
 
 
 def read_tree(model: DecisionTreeRegressionModel, weight: float) -> Tree:
-    """An MLlib tree with its predictions times ``weight``. Its nodes are public in the JVM, but have no Python class."""
+    """An MLlib tree with its predictions times ``weight``. Its nodes are public, but only in the JVM."""
     nodes = []
 
     def visit(node) -> None:

@@ -5,6 +5,8 @@ given, take the place of the recipe's. A search saves its winner in ``<output>/r
 job again with the same ``output`` is safe, whether or not the first run came to its end.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,7 +126,8 @@ def classify_with_chosen_recipe(
     saved = load_models(spark, f"{output}/models/{MAIN_MODEL}")
     reports = all_reports(spark, folder).where(F.col("split") == TEST)
     described = track_features(clean_reports(reports, VESSEL_IN_SPLIT, rules=saved.recipe.cleaning), saved.features)
-    tested = publish_table(with_prediction(saved.score_features(described, [*LABELLED_TRACK, *shown])), f"{output}/tested")
+    scores = saved.score_features(described, [*LABELLED_TRACK, *shown])
+    tested = publish_table(with_prediction(scores), f"{output}/tested")
     write_predictions(tested, f"{output}/result")
     both = held_out.unionByName(tested, allowMissingColumns=True)
     return both.select(*LABELLED_TRACK, *shown, "fold", *SCORES, "predicted")
@@ -192,7 +195,7 @@ def stacked_gear_ensemble(
         ("shallow_boost", SHALLOW, stratified),
         ("deep_boost", DEEP, shuffled),
     ):
-        own = Recipe(recipe.cleaning, recipe.features, settings).with_boosting(round_limit=round_limit, patience=patience)
+        own = replace(recipe, boosting=settings).with_boosting(round_limit=round_limit, patience=patience)
         boosted = publish_boosting(matrix, own, model, output)
         scores = scores.unionByName(boosted.drop("best_round").withColumn("model", F.lit(model)))
     stacked = cut_lineage(stack_scores(scores, ["split", "vessel_id", "label", "class_code"]))

@@ -60,7 +60,7 @@ class FeatureStore:
     def refresh(self, delivery: DataFrame, number: int) -> None:
         """Add a delivery, and recompute from their whole tracks only the vessels that it brings plausible reports of.
 
-        Deliveries are numbered from 0 without gaps. Giving one again completes it if it was cut short, and does no more.
+        Deliveries are numbered from 0 without gaps. Giving one again only completes it, if it was cut short.
         """
         expected = self.features.changes.next_batch()
         if number > expected:
@@ -92,7 +92,7 @@ class PositionSummaries:
         self.merged = UpsertTable(spark, f"{output}/merged", schema, VESSEL)
 
     def add(self, points: DataFrame) -> None:
-        """Summarise each whole ``delivery`` among the points alone, and merge it in. One that comes again counts once."""
+        """Summarise each whole ``delivery`` among the points alone, and merge it in. A repeated one counts once."""
         summaries = cut_lineage(sketches.sketch_positions(points, [*VESSEL, "delivery"]))
         known = self.parts.read(rows_of(summaries, VESSEL))
         unseen = cut_lineage(summaries.join(known, [*VESSEL, "delivery"], "left_anti"))
