@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tests.llm.support import assert_clashing_columns_survive, in_any_order, with_clashing_columns
 from wakeline.llm.html_layout import render_text
 from wakeline.llm.html_text import extract_text
-from wakeline.llm.html_tree import parse_html
+from wakeline.llm.html_tree import MAX_DEPTH, parse_html
 from wakeline.sources.tables import small_table
 
 PAGES = {
@@ -58,6 +58,18 @@ def test_endless_nesting_keeps_all_text(opening):
     assert render_text(parse_html("<table>" + f"{opening}X" * 2000)).count("X") == 2000
 
 
+@pytest.mark.parametrize("wrappers", range(4))
+def test_tables_nested_beyond_the_bound_keep_their_text_in_order(wrappers):
+    page = "<div>" * wrappers + "".join(f"<table><td>{number}" for number in range(100)) + "<table>100"
+    assert render_text(parse_html(page)).split() == [str(number) for number in range(101)]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.integers(MAX_DEPTH - 8, MAX_DEPTH), st.lists(st.sampled_from([*MARKUP, *["X", "<table>", "<td>"] * 6])))
+def test_no_text_is_lost_in_tag_soup_that_crosses_the_bound(wrappers, tokens):
+    assert render_text(parse_html("<div>" * wrappers + "".join(tokens))).count("X") == tokens.count("X")
+
+
 def test_every_row_is_rendered_whole(spark):
     rows = [(1, None), (2, ""), *[(None, "﻿<title> A &amp;\r\nB </title>a\r\nb\0")] * 2, (3, "<p>word" * 50_000)]
     pages = with_clashing_columns(small_table(spark, rows, "page_id bigint, html string"), "text", "page")

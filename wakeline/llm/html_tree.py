@@ -103,7 +103,8 @@ class _TreeBuilder:
                 self._close({"p"}, _SCOPES)
             if tag in HEADINGS and self.open[-1].tag in HEADINGS:
                 self.open.pop()
-            del self.open[MAX_DEPTH:]
+            if len(self.open) > MAX_DEPTH:
+                self._close_deepest()
             self._insert(element)
             self.open.append(element)
             if tag in _VOID or attribute_text.endswith("/") and self._find({"math", "svg"}, ()):
@@ -121,6 +122,12 @@ class _TreeBuilder:
             is_inline = tag not in BLOCKS and tag not in _SCOPES
             self.open[depth:] = [inner for inner in self.open[depth:] if is_inline and inner.tag in BLOCKS - {"p"}]
 
+    def _close_deepest(self) -> None:
+        """Close what lies beyond the bound. A table goes with its cell, since only cells can take content."""
+        del self.open[MAX_DEPTH:]
+        while self.open[-1].tag in _TABLE_FRAME:
+            self.open.pop()
+
     def _start_table_part(self, element: Element) -> None:
         """Close what stands in the way, and open the row group and the row that the part needs."""
         depth = self._find({"table"}, {"template"})
