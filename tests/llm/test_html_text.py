@@ -17,6 +17,26 @@ PAGES = {
     "never_shown": ("<!DOCTYPE x><title>t</title><script>a='</p>'</script><style>p{}</style><!-- <p>c -->x", "x"),
     "hidden": ('<p hidden>a<p style="color:red; DISPLAY : none">b<p>c<template><p>d</template><dialog>e', "c"),
     "visibility": ('<div style="visibility:hidden">a<b style="visibility:visible">b</b>c</div>', "b"),
+    "sheet": (
+        "<p class='a b'>a<p class=a>b<p id=c>c<h1>d</h1><p class=B>e<style>/* { */.a.b, #c, H1, .b {display:none",
+        "b\n\ne",
+    ),
+    "cascade": (
+        "<style>#a{display:block} .x{display:block} .x{display:none} p{display:block} .y{display:none!important}"
+        "</style><p class=x id=a>a<p class=x>b<p class=x style=display:block>c<p class=y style=display:block>d",
+        "a\n\nc",
+    ),
+    "doubtful_rules": (
+        "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template>"
+        "<style>@import 'x'; .tab{display:none} main > .tab.on{display:block} @media print{p{display:none}} "
+        "nav p, p:hover, :not(a, p, b), p[lang]{display:none}</style><main><p>a<p class='tab on'>b<p class=tab>c",
+        "a\n\nb",
+    ),
+    "numbering": (
+        "<ol reversed type=I><li>a<li hidden><li>b</ol><ol type=a start=26><li>c<li>d<li value=0>e</ol>"
+        "<ol type=i start=1994><li>f",
+        "II. a\nI. b\n\nz. c\naa. d\n0. e\n\nmcmxciv. f",
+    ),
     "details": ("<details><summary>a</summary>b</details><details open><summary>c</summary>d", "a\nc\nd"),
     "display": ('<div style="display:inline">a</div>b<span style="display:block">c</span>', "ab\nc"),
     "lists": (
@@ -53,6 +73,13 @@ def test_no_visible_text_is_lost_or_doubled_in_any_tag_soup(tokens):
     assert render_text(parse_html("".join(tokens))).count("X") == tokens.count("X")
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([*"{};,>*.#:@()[] p", "/*", "*/", "display:none", "!important", "<style/>", "<b>"])))
+def test_no_broken_style_sheet_outweighs_an_important_attribute(tokens):
+    page = f"<body style='display:block!important'>X<svg><style>{''.join(tokens)}</style><style/>{''.join(tokens)}"
+    assert render_text(parse_html(page)).startswith("X")
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<table><tr><b>", "<tr><td rowspan=0>"])
 def test_endless_nesting_keeps_all_text(opening):
     assert render_text(parse_html("<table>" + f"{opening}X" * 2000)).count("X") == 2000

@@ -5,6 +5,7 @@ import unicodedata
 from dataclasses import dataclass
 from itertools import accumulate, zip_longest
 
+from wakeline.llm.html_styles import apply_styles
 from wakeline.llm.html_tree import BLOCKS, HEADINGS, LISTS, PREFORMATTED, ROW_GROUPS, Element
 
 # Elements whose content a browser does not show, and blocks that it sets off with a margin.
@@ -18,9 +19,11 @@ _INDENTS = {"blockquote": "  ", "dd": "  "}
 _BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
 
 _COLLAPSIBLE = re.compile(r"[\t\n\f ]{2,}|[\t\n\f]")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]+)")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# The Roman numerals by value, from the highest.
+_ROMAN = dict(zip((1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1), "m cm d cd c xc l xl x ix v iv i".split()))
+
 # Cells that are wider, or lie further right, are written in full but not aligned. That bounds the padding.
 _WIDEST_COLUMN = 80
 _ALIGNED_COLUMNS = 64
@@ -29,6 +32,7 @@ _COLUMN_GAP = 2
 
 def render_text(body: Element) -> str:
     """All visible text, without blank lines at its ends or spaces at the ends of its lines."""
+    apply_styles(body)
     return "\n".join(_lines_of(body, _Inherited()))
 
 
@@ -40,7 +44,8 @@ class _Inherited:
     preformatted: bool = False
     in_list_item: bool = False
 
-    def within(self, element: Element, style: dict[str, str]) -> "_Inherited":
+    def within(self, element: Element) -> "_Inherited":
+        style = element.style
         if not style and element.tag not in PREFORMATTED and element.tag != "li":
             return self
         visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), self.visible)
@@ -48,13 +53,9 @@ class _Inherited:
         return _Inherited(visible, spacing.startswith("pre"), self.in_list_item or element.tag == "li")
 
 
-def _style(element: Element) -> dict[str, str]:
-    return dict(_DECLARATION.findall(element.attributes["style"].lower())) if "style" in element.attributes else {}
-
-
-def _is_rendered(element: Element, style: dict[str, str]) -> bool:
+def _is_rendered(element: Element) -> bool:
     is_hidden = "hidden" in element.attributes or element.tag == "dialog" and "open" not in element.attributes
-    return element.tag not in _NOT_RENDERED and style.get("display", "none" if is_hidden else "") != "none"
+    return element.tag not in _NOT_RENDERED and element.style.get("display", "none" if is_hidden else "") != "none"
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -68,6 +69,30 @@ def _lines_of(element: Element, inherited: _Inherited) -> list[str]:
     return flow.lines()
 
 
+class _Numbering:
+    """Counts the items of an ordered list up or down, in digits, letters or Roman numerals."""
+
+    def __init__(self, ordered: Element):
+        is_reversed = "reversed" in ordered.attributes
+        items = (child for child in ordered.children if isinstance(child, Element) and child.tag == "li")
+        self._next = _number(ordered, "start", sum(map(_is_rendered, items)) if is_reversed else 1)
+        self._step, self._kind = -1 if is_reversed else 1, ordered.attributes.get("type", "1")
+
+    def label(self, item: Element) -> str:
+        """A number that letters or numerals cannot express is written in digits."""
+        number, text = _number(item, "value", self._next), ""
+        self._next = number + self._step
+        if self._kind in ("a", "A"):
+            while number > 0:
+                number, letter = divmod(number - 1, 26)
+                text = chr(ord("a") + letter) + text
+        elif self._kind in ("i", "I") and 0 < number < 4000:
+            for value, numeral in _ROMAN.items():
+                times, number = divmod(number, value)
+                text += numeral * times
+        return (text.upper() if self._kind.isupper() else text) or str(number)
+
+
 class _Flow:
     """Text in reading order. Spaces and line breaks are owed until text follows, so that adjacent ones collapse."""
 
@@ -75,17 +100,17 @@ class _Flow:
         self._parts: list[str] = []
         self._breaks_owed = 0
         self._space_owed = False
-        self._item_number: int | None = None
+        self._numbering: _Numbering | None = None
 
     def lines(self) -> list[str]:
         text = "\n".join(line.rstrip() for line in "".join(self._parts).split("\n")).strip("\n")
         return text.replace("\N{NO-BREAK SPACE}", " ").split("\n") if text else []
 
     def add_element(self, element: Element, outer: _Inherited) -> None:
-        tag, style = element.tag, _style(element)
-        if not _is_rendered(element, style):
+        tag, style = element.tag, element.style
+        if not _is_rendered(element):
             return
-        inherited = outer.within(element, style)
+        inherited = outer.within(element)
         is_block = style["display"] in _BLOCK_DISPLAYS if "display" in style else tag in _LINE_BLOCKS
         is_spaced = tag in _SPACED and not (tag in LISTS and outer.in_list_item)
         breaks = is_block * (1 + is_spaced)
@@ -96,9 +121,9 @@ class _Flow:
         elif tag == "table":
             self._write("\n".join(_table_lines(element, inherited)))
         elif tag in LISTS:
-            outer_number, self._item_number = self._item_number, _number(element, "start", 1) if tag == "ol" else None
+            outer_numbering, self._numbering = self._numbering, _Numbering(element) if tag == "ol" else None
             self._add_content(element, inherited)
-            self._item_number = outer_number
+            self._numbering = outer_numbering
         elif is_block and (tag == "li" or tag in _INDENTS):
             self._add_indented(element, inherited, _INDENTS.get(tag) or self._next_marker(element))
         else:
@@ -131,10 +156,7 @@ class _Flow:
             self._write(marker + ("\n" + " " * len(marker)).join(lines))
 
     def _next_marker(self, item: Element) -> str:
-        if self._item_number is None:
-            return "- "
-        self._item_number = _number(item, "value", self._item_number) + 1
-        return f"{self._item_number - 1}. "
+        return "- " if self._numbering is None else f"{self._numbering.label(item)}. "
 
     def _write(self, text: str) -> None:
         if text:
@@ -155,8 +177,7 @@ class _Cell:
 
 def _rendered_parts(parent: Element, inherited: _Inherited) -> list[tuple[Element, _Inherited]]:
     """The children of a table, row group or row, all of which are elements."""
-    styled = ((child, _style(child)) for child in parent.children)
-    return [(child, inherited.within(child, style)) for child, style in styled if _is_rendered(child, style)]
+    return [(child, inherited.within(child)) for child in parent.children if _is_rendered(child)]
 
 
 def _table_lines(table: Element, inherited: _Inherited) -> list[str]:
@@ -181,7 +202,7 @@ def _place_cells(group: Element, inherited: _Inherited) -> list[list[_Cell]]:
                 start += 1
             end = min(start + max(_number(cell, "colspan", 1), 1), _ALIGNED_COLUMNS)
             free_from[start:end] = [number + (_number(cell, "rowspan", 1) or len(group.children))] * (end - start)
-            side = _style(cell).get("text-align", cell.attributes.get("align", "").lower())
+            side = cell.style.get("text-align", cell.attributes.get("align", "").lower())
             cells.append(_Cell(start, end, _lines_of(cell, within_cell), side == "right"))
             start = end
         rows.append(cells)

@@ -17,8 +17,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks begin a line, and paragraphs, headings, lists and tables are set off by a blank one. List items get a dash
     or their number, nested lists are indented, table cells are aligned in columns, and ``pre`` keeps its spacing.
-    Scripts, templates, closed ``details`` and whatever the ``hidden`` attribute or an inline style hides are left out.
-    Style sheets are not applied, and navigation counts as visible text.
+    Scripts, templates, closed ``details`` and whatever the ``hidden`` attribute or the page's own styles hide for
+    certain are left out. Linked style sheets are not fetched, and navigation counts as visible text.
 
     Null HTML gives a null text, and a page without visible text an empty one. Broken markup is repaired, never refused.
     The first title counts, and it is null if there is none. Repeated rows are each rendered.
