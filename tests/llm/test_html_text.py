@@ -97,6 +97,11 @@ def test_no_text_is_lost_in_tag_soup_that_crosses_the_bound(wrappers, tokens):
     assert render_text(parse_html("<div>" * wrappers + "".join(tokens))).count("X") == tokens.count("X")
 
 
+def test_a_table_that_strays_into_another_at_the_bound_follows_it():
+    page = "<div>" * (MAX_DEPTH - 3) + "<table><p><button><table><table><b>X"
+    assert render_text(parse_html(page)) == "X"
+
+
 def test_every_row_is_rendered_whole(spark):
     rows = [(1, None), (2, ""), *[(None, "﻿<title> A &amp;\r\nB </title>a\r\nb\0")] * 2, (3, "<p>word" * 50_000)]
     pages = with_clashing_columns(small_table(spark, rows, "page_id bigint, html string"), "text", "page")

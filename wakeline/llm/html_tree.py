@@ -104,8 +104,8 @@ class _TreeBuilder:
                 self._close({"p"}, _SCOPES)
             if tag in HEADINGS and self.open[-1].tag in HEADINGS:
                 self.open.pop()
-            if len(self.open) > MAX_DEPTH:
-                self._close_deepest()
+            if tag == "table" or len(self.open) > MAX_DEPTH:
+                self._make_room()
             self._insert(element)
             self.open.append(element)
             if tag in _VOID or attribute_text.endswith("/") and self._find({"math", "svg"}, ()):
@@ -123,8 +123,8 @@ class _TreeBuilder:
             is_inline = tag not in BLOCKS and tag not in _SCOPES
             self.open[depth:] = [inner for inner in self.open[depth:] if is_inline and inner.tag in BLOCKS - {"p"}]
 
-    def _close_deepest(self) -> None:
-        """Close what lies beyond the bound. A table goes with its cell, since only cells can take content."""
+    def _make_room(self) -> None:
+        """Close what lies beyond the bound, and a table in which no cell is left open to take the next element."""
         del self.open[MAX_DEPTH:]
         while self.open[-1].tag in _TABLE_FRAME:
             self.open.pop()
