@@ -1,6 +1,8 @@
 """Byte-level BPE encoding and decoding with a given table of ranks. Neither needs a shuffle.
 
-Each task splits a few megabytes of text at a time into pieces, and merges every distinct piece once.
+Each task splits a few megabytes of text at a time into pieces, and merges every distinct piece once. What counts as a
+letter or digit follows the Unicode release of the ``regex`` package, so a tokenizer built on an older release can split
+differently around the characters that were added since.
 """
 
 import base64
