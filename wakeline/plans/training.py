@@ -26,6 +26,7 @@ from wakeline.operators.features import FEATURE_BLOCKS, HAND_PICKED, track_featu
 from wakeline.operators.folds import FOLD_COUNT, with_folds
 from wakeline.operators.labels import vessel_classes
 from wakeline.operators.scores import stack_scores, stacked_names, with_prediction
+from wakeline.operators.smoothing import SMOOTHERS
 from wakeline.plans.inputs import all_reports, model_inputs, train_reports
 from wakeline.sources.results import check_replaceable, write_predictions
 from wakeline.sources.tables import publish_table, read_published
@@ -302,4 +303,5 @@ def select_smoother_by_score(
     """Clean, describe and cross-validate with each smoother and with none, and mark the one that classifies best."""
     recipe, reports = recipe.with_boosting(round_limit=round_limit, patience=patience), all_reports(spark, folder)
     chosen = search.choose_smoother(lambda rules: clean_reports(reports, VESSEL_IN_SPLIT, rules=rules), recipe)
-    return _publish_search(*chosen, output, "smoother_trials")
+    as_tried = F.array_position(F.lit(list(SMOOTHERS)), F.col("smoother"))
+    return _publish_search(*chosen, output, "smoother_trials").orderBy(as_tried)
