@@ -16,3 +16,8 @@ LABELLED_TRACK = ("split", "vessel_id", "label")
 # What puts a track in order: the place in the delivered table, or the vessel's clock in the live feed.
 TABLE_ORDER = ("seq",)
 FEED_ORDER = ("sent_at", "message_id")
+
+
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wakeline.columns import quoted
 from wakeline.sources.folders import finished_attempts, new_attempt
 from wakeline.sources.workspace import new_folder
 
@@ -50,7 +51,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write a new table, and return it as read from storage. An existing one is an error, and is left as it is."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*map(quoted, rows.columns))
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
