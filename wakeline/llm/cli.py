@@ -12,12 +12,15 @@ JOBS = {
     for job in (
         jobs.render_pages,
         jobs.predict_languages,
+        jobs.classify_quality,
         jobs.minhash_near_dedup,
         jobs.suffix_array_dedup,
         jobs.lattice_likelihood,
         jobs.mix_to_weights,
         jobs.byte_bpe_round_trip,
+        jobs.align_tokenizers,
         jobs.balance_shards,
+        jobs.merkle_proofs,
         jobs.learned_partition_search,
         jobs.voronoi_top_k,
     )
@@ -34,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     )
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of those below")
-    parser.add_argument("tables", help="the folder that holds documents, pages or embeddings")
+    parser.add_argument("tables", help="the folder that holds documents, labels, pages or embeddings")
     parser.add_argument("output", help="the folder for the result")
     args = parser.parse_args(arguments)
     spark = start_session(dict(setting.split("=", 1) for setting in args.conf))

@@ -6,28 +6,34 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.llm.alignment import align_tokens, count_links
 from wakeline.llm.bottom_k import Similarity
 from wakeline.llm.bpe import BytePairCodec, encode_texts
 from wakeline.llm.html_text import extract_text
 from wakeline.llm.language import fit_language_model, identify_languages
 from wakeline.llm.learned_index import LearnedIndex
+from wakeline.llm.merkle import ManifestLayout, MerkleManifest
 from wakeline.llm.mixing import MixRecipe, plan_mix
 from wakeline.llm.near_duplicates import near_duplicate_groups
+from wakeline.llm.quality import fit_quality_model, score_quality
 from wakeline.llm.repeats import remove_repeats
 from wakeline.llm.rows import digest, text_bytes
 from wakeline.llm.sharding import assign_shards
 from wakeline.llm.subword_model import SubwordModel, with_lattice_scores
+from wakeline.llm.tokenizer_pair import TokenizerPair
 from wakeline.llm.voronoi_join import quantise, top_inner_products
 from wakeline.llm.word_counts import WordCounts, with_word_scores
 
 TRAINING_MIX = MixRecipe(weights=(3, 1, 2), volume=1.5, max_copies=2)
 NEIGHBOURS = 5
 SHARDS = 40
+CORPUS_MANIFEST = ManifestLayout(arity=3)
 
 # What a stored document takes besides its text.
 _RECORD_OVERHEAD_BYTES = 16
 
 _RANK_FILE = "byte_bpe_50k.tiktoken"
+_BYTE_BPE_FILE = "byte_bpe_50k.json"
 _PIECE_FILE = "piece_bpe_32k.model"
 
 
@@ -124,6 +130,27 @@ def lattice_likelihood(spark: SparkSession, folder: str, tokenizers: str | None
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual their links are in the corpus."""
+    pair = TokenizerPair.from_files(*(_tokenizer_file(tokenizers, name) for name in (_BYTE_BPE_FILE, _PIECE_FILE)))
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    aligned = align_tokens(docs, pair, count_links(docs, pair), keep_text=False)
+    groups_sha256 = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", groups_sha256).drop("groups")
+
+
+def merkle_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's leaf in the corpus's Merkle manifest, with its source's digest, the root and the proof."""
+    return MerkleManifest.build(read_documents(spark, folder), CORPUS_MANIFEST).proofs()
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, by a model that never saw the labels of the third marked ``held_out``."""
+    docs = _with_held_out(read_documents(spark, folder).select("doc_id", "text"), fold=1, folds=3)
+    model = fit_quality_model(docs.where(~F.col("held_out")), spark.read.parquet(f"{folder}/labels.parquet"))
+    return score_quality(docs, model).drop("text")
+
+
 def _read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/embeddings.parquet")
 
