@@ -107,6 +107,11 @@ def test_links_that_were_never_counted_add_nothing_and_extra_columns_survive(spa
     assert_clashing_columns_survive(rows)
 
 
+def test_a_text_that_is_not_utf_8_has_no_tokens_and_spoils_no_other(spark, pair):
+    docs = spark.range(0, 3, 1, 1).selectExpr("string(unhex(IF(id = 1, '6120ff2062', '612062'))) AS text")
+    assert [row.n_links for row in align_tokens(docs, pair, count_links(docs, pair)).collect()] == [2, 0, 2]
+
+
 def test_the_ranked_form_of_the_byte_level_tokenizer_agrees_on_its_whole_vocabulary(pair):
     words = [token.decode() for token in pair.a_bytes.to_pylist() if token.isascii()]
     words += [f" a{chr(code)}{chr(code)} {chr(code)}1's" for code in range(0x250)]

@@ -8,6 +8,7 @@ looks the counts up where the texts lie.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +77,7 @@ def _align(rows: DataFrame, carried: Sequence[str], shared: Broadcast, portion:
         for batch in (part for whole in batches for part in _slices(whole)):
             aligned = _Alignment.of(batch["text"], pair)
             counts, is_best = look_up(aligned.pairs, portion.value, shards)
-            n_a, n_b, n_links = (aligned.per_text(ids.value_lengths()) for ids in (aligned.a, aligned.b, aligned.links))
+            n_a, n_b, n_links = (aligned.per_text(np.diff(of.offsets)) for of in (aligned.a, aligned.b, aligned.links))
             yield pa.record_batch(
                 {name: batch[name] for name in carried}
                 | {"n_a": n_a, "n_b": n_b, "n_groups": n_a + n_b - n_links, "n_links": n_links}
@@ -91,18 +92,26 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch[part] for part in slices_by_bytes(batch["text"], _SLICE_BYTES))
 
 
+class _Tokens(NamedTuple):
+    """The ``ids`` of words that lie end to end, the byte at which each token ends, and each word's first token."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, token_bytes: pa.Array, word_offsets: np.ndarray) -> "_Tokens":
+        ends = np.cumsum(byte_lengths(token_bytes)[ids])
+        return cls(ids.astype(np.int64), ends, np.searchsorted(ends, word_offsets, "right"))
+
+
 @dataclass(frozen=True)
 class _Alignment:
-    """Texts as lists of ``words``. For each distinct word: its ids by ``a`` and ``b``, and its ``links`` to ``pairs``.
-
-    ``a_ends`` and ``b_ends`` tell where each token ends if the distinct words are laid end to end.
-    """
+    """Texts as lists of ``words``. Of the distinct words: tokens by ``a`` and ``b``, and ``links`` to ``pairs``."""
 
     words: pa.ListArray
-    a: pa.ListArray
-    b: pa.ListArray
-    a_ends: np.ndarray
-    b_ends: np.ndarray
+    a: _Tokens
+    b: _Tokens
     links: pa.ListArray
     pairs: np.ndarray
 
@@ -110,25 +119,22 @@ class _Alignment:
     def of(cls, texts: pa.Array, tokenizers: TokenizerPair) -> "_Alignment":
         owners, cut = cut_into_words(texts)
         distinct = cut.dictionary_encode()
-        a, b, is_exact = tokenizers.encode(distinct.dictionary)
-        a, b, uses = a.filter(is_exact), b.filter(is_exact), distinct.indices.to_numpy()
+        is_exact, a_ids, b_ids = tokenizers.encode(distinct.dictionary)
+        uses, word_offsets = distinct.indices.to_numpy(), offsets_of(byte_lengths(distinct.dictionary)[is_exact])
         is_kept = ~np.isin(owners, owners[~is_exact[uses]])
         words = _lists(np.bincount(owners[is_kept], minlength=len(texts)), np.cumsum(is_exact)[uses[is_kept]] - 1)
+        a, b = _Tokens.of(a_ids, tokenizers.a_bytes, word_offsets), _Tokens.of(b_ids, tokenizers.b_bytes, word_offsets)
 
-        a_ids, b_ids = a.values.to_numpy().astype(np.int64), b.values.to_numpy()
-        a_ends = np.cumsum(byte_lengths(tokenizers.a_bytes)[a_ids])
-        b_ends = np.cumsum(byte_lengths(tokenizers.b_bytes)[b_ids])
         # Between two neighbouring ends of any tokens lie the bytes that one link has in common.
-        ends = _distinct(np.concatenate([a_ends, b_ends]))
-        linked = a_ids[np.searchsorted(a_ends, ends)] << ID_BITS | b_ids[np.searchsorted(b_ends, ends)]
+        ends = _distinct(np.concatenate([a.ends, b.ends]))
+        linked = a.ids[np.searchsorted(a.ends, ends)] << ID_BITS | b.ids[np.searchsorted(b.ends, ends)]
         pairs = pa.array(linked).dictionary_encode()
-        links_so_far = np.searchsorted(ends, a_ends[a.offsets.to_numpy()[1:] - 1], "right")
-        links = _lists(np.diff(links_so_far, prepend=0), pairs.indices)
-        return cls(words, a, b, a_ends, b_ends, links, pairs.dictionary.to_numpy())
+        links = pa.ListArray.from_arrays(np.searchsorted(ends, word_offsets, "right"), pairs.indices)
+        return cls(words, a, b, links, pairs.dictionary.to_numpy())
 
-    def per_text(self, per_word: np.ndarray | pa.Array) -> np.ndarray:
+    def per_text(self, per_word: np.ndarray) -> np.ndarray:
         """For each text, the sum of a number that is given for each distinct word."""
-        return _list_sums(self.words, np.asarray(per_word))
+        return _list_sums(self.words, per_word)
 
     def over_links(self, per_pair: np.ndarray) -> np.ndarray:
         """For each text, the sum over its links of a number that is given for each of the ``pairs``."""
@@ -144,19 +150,19 @@ class _Alignment:
 
     def groups(self) -> pa.Array:
         """Each text's groups, written out."""
-        group_ends = self.a_ends[np.isin(self.a_ends, self.b_ends, kind="table")]
-        ids = np.concatenate([self.a.values.to_numpy(), self.b.values.to_numpy()])
-        ends, side = np.concatenate([self.a_ends, self.b_ends]), np.repeat([1, 2], [len(self.a_ends), len(self.b_ends)])
+        group_ends = self.a.ends[np.isin(self.a.ends, self.b.ends, kind="table")]
+        ids, ends = np.concatenate([self.a.ids, self.b.ids]), np.concatenate([self.a.ends, self.b.ends])
+        side = np.repeat([1, 2], [len(self.a.ids), len(self.b.ids)])
         group = np.searchsorted(group_ends, ends)
         order = np.argsort(group, kind="stable")
         separators = pa.array(_SEPARATORS).take((side * (ends == group_ends[group]))[order])
         content, offsets = flat_bytes(pc.binary_join_element_wise(pa.array(ids[order]).cast("string"), separators, ""))
-        of_words = binary_array(content, offsets[self.a.offsets.to_numpy() + self.b.offsets.to_numpy()])
+        of_words = binary_array(content, offsets[self.a.offsets + self.b.offsets])
         content, offsets = flat_bytes(of_words.take(self.words.values))
         return pc.binary_slice(binary_array(content, offsets[self.words.offsets.to_numpy()]), 0, -1).view(pa.string())
 
 
-def _lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths), values)
 
 

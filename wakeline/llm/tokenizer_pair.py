@@ -22,9 +22,10 @@ from wakeline.llm.bpe import SPLIT_PATTERN
 # The bytes that stand for themselves in a byte-level vocabulary.
 _PRINTED_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-# Short words in Latin script, whose characters every Unicode release classes alike.
-_PLAIN_WORD = re.compile(r"[\x00-\u024f]{1,256}")
+# Short texts in Latin script, whose characters every Unicode release classes alike.
+_PLAIN_TEXT = re.compile(r"[\x00-\u024f]{1,4096}")
 
+_WORDS_PER_RUN = 128
 _SPACE = ord(" ")
 _SPACE_MARK = "▁"
 
@@ -51,18 +52,29 @@ class TokenizerPair(NamedTuple):
         a_bytes = pa.array(sorted(ranks, key=ranks.get), pa.binary())
         return cls(Tokenizer.from_str(json.dumps(plain)), ranked, b, a_bytes, pa.array(pieces, pa.binary()))
 
-    def encode(self, words: pa.Array) -> tuple[pa.ListArray, pa.ListArray, np.ndarray]:
-        """The ids of words from :func:`cut_into_words` by A and by B, and whether both spell the word exactly."""
-        texts = [word.decode(errors="replace") for word in words.to_pylist()]
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which words from :func:`cut_into_words` both spell exactly, and their ids by A and by B, end to end."""
+        is_exact = ~pc.match_substring(words, _SPACE_MARK).to_numpy(zero_copy_only=False)
+        runs, run_sizes = _join_runs(words.filter(is_exact))
+        a_ids, b_ids, is_spelled = self._encode_each(runs)
+        if not is_spelled.all():
+            doubtful = np.flatnonzero(is_exact)[np.repeat(~is_spelled, run_sizes)]
+            is_exact[doubtful] = self._encode_each(words.take(doubtful))[2]
+            a_ids, b_ids, _ = self._encode_each(words.filter(is_exact))
+        return is_exact, a_ids, b_ids
+
+    def _encode_each(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        texts = [run.decode(errors="replace") for run in runs.to_pylist()]
         by_a = [
             self.ranked.encode_ordinary(text)
-            if _PLAIN_WORD.fullmatch(text)
+            if _PLAIN_TEXT.fullmatch(text)
             else self.a.encode(text, add_special_tokens=False).ids
             for text in texts
         ]
         by_b = self.b.encode([text[1:] for text in texts], num_threads=1) if texts else []
         a_ids, b_ids = pa.array(by_a, pa.list_(pa.int32())), pa.array(by_b, pa.list_(pa.int32()))
-        return a_ids, b_ids, _spells(a_ids, self.a_bytes, words) & _spells(b_ids, self.b_bytes, words)
+        is_spelled = _spells(a_ids, self.a_bytes, runs) & _spells(b_ids, self.b_bytes, runs)
+        return a_ids.values.to_numpy(), b_ids.values.to_numpy(), is_spelled
 
 
 def cut_into_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -82,6 +94,15 @@ def cut_into_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return owners, binary_array(content, np.append(starts, len(content)))
 
 
+def _join_runs(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Join neighbouring words that a cut would part again, to save calls. Also returns the words in each run."""
+    content, offsets = flat_bytes(words)
+    is_edge = np.arange(len(offsets)) % _WORDS_PER_RUN == 0
+    is_edge[1:] |= _may_follow_white_space(content, offsets[1:])
+    is_edge[-1] = True
+    return binary_array(content, offsets[is_edge]), np.diff(np.flatnonzero(is_edge))
+
+
 def _may_follow_white_space(content: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Judged by the last two bytes of the character before. A false alarm only makes for a longer word."""
     endings = [int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()]
