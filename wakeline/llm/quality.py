@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import flat_bytes, offsets_of, slices_by_bytes, text_function, window_hashes
 from wakeline.llm.rows import pack, text_bytes, unpack
+from wakeline.llm.staging import staging
 from wakeline.sources.workspace import cut_lineage
 
 _SLICE_BYTES = 2**21
 
+# The shards' changes to the state are summed in so many parts, side by side.
+_STATE_PARTS = 64
+
 # A word is a run of letters, of digits, of other marks or of line ends. All bytes beyond ASCII count as letters.
 _GAP, _LETTER, _DIGIT, _LINE_END, _MARK = range(5)
 _KIND_OF_BYTE = np.select(
@@ -139,8 +143,7 @@ def fit_quality_model(
 
     state = np.zeros((2, training.grams.bias + 1))
     for _ in range(training.epochs):
-        changes = _run_epoch(examples, state, training)
-        state[:, changes["feature"].to_numpy()] += np.stack([changes["z"], changes["n"]]) / shards
+        state += _run_epoch(examples, state, training) / shards
     weights = training.weights(*state)
     return QualityModel(training.grams, np.flatnonzero(weights), weights[weights != 0])
 
@@ -155,8 +158,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return unpack(scored, score=F.col("score"), predicted=(F.col("score") >= 0.5).cast("int"))
 
 
-def _run_epoch(examples: DataFrame, state: np.ndarray, training: QualityTraining) -> pa.Table:
-    """For each ``feature``, the changes to ``z`` and ``n`` summed over the shards. The hash bounds their number."""
+def _run_epoch(examples: DataFrame, state: np.ndarray, training: QualityTraining) -> np.ndarray:
+    """The changes to the state, summed over the shards. The hash bounds their size."""
     start = examples.sparkSession.sparkContext.broadcast(state)
 
     def run_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,14 +167,18 @@ def _run_epoch(examples: DataFrame, state: np.ndarray, training: QualityTraining
         for batch in batches:
             for part in slices_by_bytes(batch["text"], _SLICE_BYTES):
                 training.learn(*own, batch["text"][part], batch["label"][part].to_numpy())
-        own -= start.value
-        changed = np.flatnonzero(own.any(axis=0))
-        yield pa.record_batch([changed, *own[:, changed]], ["feature", "z", "n"])
+        parts = np.array_split((own - start.value).astype(np.float32).ravel(), _STATE_PARTS)
+        yield pa.record_batch({"part": range(_STATE_PARTS), "changes": [part.tobytes() for part in parts]})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part, np.float32).astype(np.float64) for part in sorted(parts["changes"].to_pylist()))
+        return pa.table({"part": parts["part"][:1], "changes": [total.tobytes()]})
 
-    changes = examples.mapInArrow(run_shard, "feature long, z double, n double")
-    summed = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
+    schema = "part long, changes binary"
+    with staging(examples.sparkSession, "epoch") as stage:
+        summed = stage(examples.mapInArrow(run_shard, schema).groupBy("part").applyInArrow(add_up, schema)).collect()
     start.destroy()
-    return summed
+    return np.concatenate([np.frombuffer(part.changes) for part in sorted(summed)]).reshape(state.shape)
 
 
 def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
