@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tests.llm.support import assert_clashing_columns_survive, in_any_order, with_clashing_columns
 from wakeline.llm.html_layout import render_text
 from wakeline.llm.html_text import extract_text
-from wakeline.llm.html_tree import MAX_DEPTH, parse_html
+from wakeline.llm.html_tree import parse_html
 from wakeline.sources.tables import small_table
 
 PAGES = {
@@ -59,6 +59,9 @@ PAGES = {
     "quoted_bracket": ("<a title='x > y' href=a'b>link</a><svg><desc/><text>drawn</svg><a href=\"cut", "linkdrawn"),
 }
 
+DEEP = 128
+REMOVING = ("hidden", "class=gone", "style=display:none")
+HIDING = st.sampled_from([*[""] * 6, *REMOVING, "style=visibility:hidden", "style=visibility:visible"])
 MARKUP = [f"<{slash}{tag}>" for slash in ("", "/") for tag in "p b a div ul li table tr td tbody caption pre br".split()]
 
 
@@ -86,22 +89,79 @@ def test_endless_nesting_keeps_all_text(opening):
 
 
 @pytest.mark.parametrize("wrappers", range(4))
-def test_tables_nested_beyond_the_bound_keep_their_text_in_order(wrappers):
+def test_deeply_nested_tables_keep_their_text_in_order(wrappers):
     page = "<div>" * wrappers + "".join(f"<table><td>{number}" for number in range(100)) + "<table>100"
-    assert render_text(parse_html(page)).split() == [str(number) for number in range(101)]
+    # As in a browser, the stray last number goes before its table, where it runs on from the text of the cell.
+    assert render_text(parse_html(page)).split() == [*map(str, range(99)), "99100"]
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.integers(MAX_DEPTH - 8, MAX_DEPTH), st.lists(st.sampled_from([*MARKUP, *["X", "<table>", "<td>"] * 6])))
-def test_no_text_is_lost_in_tag_soup_that_crosses_the_bound(wrappers, tokens):
+@given(st.integers(DEEP - 8, DEEP), st.lists(st.sampled_from([*MARKUP, *["X", "<table>", "<td>"] * 6])))
+def test_no_text_is_lost_in_deep_tag_soup(wrappers, tokens):
     assert render_text(parse_html("<div>" * wrappers + "".join(tokens))).count("X") == tokens.count("X")
 
 
-def test_a_table_that_strays_into_another_at_the_bound_follows_it():
-    page = "<div>" * (MAX_DEPTH - 3) + "<table><p><button><table><table><b>X"
+def test_a_table_that_strays_into_another_follows_it():
+    page = "<div>" * (DEEP - 3) + "<table><p><button><table><table><b>X"
     assert render_text(parse_html(page)) == "X"
 
 
+@pytest.mark.parametrize("opening", ["<font>", "<div>", "<table><td>"])
+@pytest.mark.parametrize("name", ["hidden", "visibility", "numbering", "lists", "spans", "details"])
+def test_no_rule_depends_on_how_deep_a_page_nests(opening, name):
+    page, text = PAGES[name]
+    assert render_text(parse_html(f"{opening * 2000}<div hidden><b>secret</b></div>{page}")) == text
+
+
+def test_deep_misnesting_takes_time_in_proportion():
+    assert render_text(parse_html("<b>" * 30_000 + "<div>" * 30_000 + "</b>" * 30_000 + "X")) == "X"
+
+
+def test_tables_of_any_width_are_aligned_unless_the_caller_bounds_the_indent():
+    page = "<table><tr>" + f"<td>{'w' * 90}" * 100 + "<tr>" + "<td>n" * 100 + "<tr><td colspan=999999999>end"
+    assert render_text(parse_html(page)).split("\n")[1:] == [(" " * 91).join("n" * 100), "end"]
+    assert render_text(parse_html(page), max_indent=10).split("\n")[1] == "n" + " " * 9 + "  ".join("n" * 99)
+    assert render_text(parse_html("<ol><li>a" * 3), max_indent=3) == "1. a\n   1. a\n   1. a"
+
+
+def written(node):
+    """The markup of a word or a ``(tag, hiding, children)``, without the end tags of list items."""
+    if isinstance(node, str):
+        return f" {node} "
+    tag, hiding, children = node
+    return f"<{tag} {hiding}>{''.join(map(written, children))}{'' if tag == 'li' else f'</{tag}>'}"
+
+
+def seen(node, visible=True, marker=""):
+    """A plain renderer for :func:`written` nodes, which keeps line breaks and list markers but no indentation."""
+    if isinstance(node, str):
+        return f" {node} " * visible
+    tag, hiding, children = node
+    if hiding in REMOVING:
+        return ""
+    visible = hiding.endswith("visible") or visible and not hiding.endswith(":hidden")
+    shown = [child for child in children if isinstance(child, str) or child[1] not in REMOVING]
+    markers = (f"{number}." if tag == "ol" else "-" for number in range(1, len(shown) + 1))
+    text = "".join(seen(child, visible, own) for child, own in zip(shown, markers))
+    if tag == "li" and text.strip():
+        text = f"{marker} {text.strip()}"
+    return f" {text} " if tag in ("span", "b") else f"\n{text}\n"
+
+
+def elements(nodes):
+    items = st.lists(st.tuples(st.just("li"), HIDING, st.lists(nodes, max_size=3)), max_size=4)
+    plain = st.tuples(st.sampled_from(["div", "section", "span", "b"]), HIDING, st.lists(nodes, max_size=4))
+    return plain | st.tuples(st.sampled_from(["ol", "ul"]), HIDING, items)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.recursive(st.sampled_from(["cod", "ling", "hake"]), elements))
+def test_generated_pages_show_what_a_plain_renderer_shows(node):
+    texts = render_text(parse_html(f"<style>.gone{{display:none}}</style>{written(node)}")), seen(node)
+    actual, expected = ([line.split() for line in text.split("\n") if line.strip()] for text in texts)
+    assert actual == expected
+
+
 def test_every_row_is_rendered_whole(spark):
     rows = [(1, None), (2, ""), *[(None, "﻿<title> A &amp;\r\nB </title>a\r\nb\0")] * 2, (3, "<p>word" * 50_000)]
     pages = with_clashing_columns(small_table(spark, rows, "page_id bigint, html string"), "text", "page")

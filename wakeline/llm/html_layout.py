@@ -1,9 +1,15 @@
-"""Lay out the visible text of an element tree as plain lines."""
+"""Lay out the visible text of an element tree as plain lines.
+
+Pages nest deeper than Python may recurse. So each step is a generator that yields the steps nested in it.
+"""
 
 import re
+import sys
 import unicodedata
-from dataclasses import dataclass
+from collections.abc import Generator
+from dataclasses import dataclass, replace
 from itertools import accumulate, zip_longest
+from typing import NamedTuple
 
 from wakeline.llm.html_styles import apply_styles
 from wakeline.llm.html_tree import BLOCKS, HEADINGS, LISTS, PREFORMATTED, ROW_GROUPS, Element
@@ -24,22 +30,33 @@ _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 # The Roman numerals by value, from the highest.
 _ROMAN = dict(zip((1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1), "m cm d cd c xc l xl x ix v iv i".split()))
 
-# Cells that are wider, or lie further right, are written in full but not aligned. That bounds the padding.
-_WIDEST_COLUMN = 80
-_ALIGNED_COLUMNS = 64
 _COLUMN_GAP = 2
 
+_Step = Generator["_Step", object, object]
+
+
+def render_text(body: Element, max_indent: int | None = None) -> str:
+    """All visible text, without blank lines at its ends or spaces at the ends of its lines.
 
-def render_text(body: Element) -> str:
-    """All visible text, without blank lines at its ends or spaces at the ends of its lines."""
+    With ``max_indent``, deeper blocks aren't indented further, and cells that would begin beyond it aren't aligned.
+    """
     apply_styles(body)
-    return "\n".join(_lines_of(body, _Inherited()))
+    steps, result = [_lines_of(body, _Inherited(sys.maxsize if max_indent is None else max_indent))], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            steps.pop()
+            result = finished.value
+    return "\n".join(result)
 
 
 @dataclass(frozen=True)
 class _Inherited:
-    """What an element passes on to its content."""
+    """What an element passes on to its content. ``room`` is the number of columns by which that may be indented."""
 
+    room: int
     visible: bool = True
     preformatted: bool = False
     in_list_item: bool = False
@@ -50,7 +67,7 @@ class _Inherited:
             return self
         visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), self.visible)
         spacing = style.get("white-space", "pre" if self.preformatted or element.tag in PREFORMATTED else "normal")
-        return _Inherited(visible, spacing.startswith("pre"), self.in_list_item or element.tag == "li")
+        return _Inherited(self.room, visible, spacing.startswith("pre"), self.in_list_item or element.tag == "li")
 
 
 def _is_rendered(element: Element) -> bool:
@@ -63,9 +80,9 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
-def _lines_of(element: Element, inherited: _Inherited) -> list[str]:
+def _lines_of(element: Element, inherited: _Inherited) -> _Step:
     flow = _Flow()
-    flow.add_element(element, inherited)
+    yield flow.add_element(element, inherited)
     return flow.lines()
 
 
@@ -106,7 +123,7 @@ class _Flow:
         text = "\n".join(line.rstrip() for line in "".join(self._parts).split("\n")).strip("\n")
         return text.replace("\N{NO-BREAK SPACE}", " ").split("\n") if text else []
 
-    def add_element(self, element: Element, outer: _Inherited) -> None:
+    def add_element(self, element: Element, outer: _Inherited) -> _Step:
         tag, style = element.tag, element.style
         if not _is_rendered(element):
             return
@@ -119,24 +136,24 @@ class _Flow:
         if tag == "br":
             self._breaks_owed += 1
         elif tag == "table":
-            self._write("\n".join(_table_lines(element, inherited)))
+            self._write("\n".join((yield _table_lines(element, inherited))))
         elif tag in LISTS:
             outer_numbering, self._numbering = self._numbering, _Numbering(element) if tag == "ol" else None
-            self._add_content(element, inherited)
+            yield from self._add_content(element, inherited)
             self._numbering = outer_numbering
         elif is_block and (tag == "li" or tag in _INDENTS):
-            self._add_indented(element, inherited, _INDENTS.get(tag) or self._next_marker(element))
+            yield from self._add_indented(element, inherited, _INDENTS.get(tag) or self._next_marker(element))
         else:
-            self._add_content(element, inherited)
+            yield from self._add_content(element, inherited)
         self._breaks_owed = max(self._breaks_owed, breaks)
 
-    def _add_content(self, element: Element, inherited: _Inherited) -> None:
+    def _add_content(self, element: Element, inherited: _Inherited) -> _Step:
         children = element.children
         if element.tag == "details" and "open" not in element.attributes:
             children = [child for child in children if isinstance(child, Element) and child.tag == "summary"][:1]
         for child in children:
             if isinstance(child, Element):
-                self.add_element(child, inherited)
+                yield self.add_element(child, inherited)
             elif not inherited.visible:
                 self._space_owed = True
             elif inherited.preformatted:
@@ -149,11 +166,11 @@ class _Flow:
                 self._write(text.strip(" "))
                 self._space_owed |= text.endswith(" ")
 
-    def _add_indented(self, element: Element, inherited: _Inherited, marker: str) -> None:
-        inner = _Flow()
-        inner._add_content(element, inherited)
+    def _add_indented(self, element: Element, inherited: _Inherited, marker: str) -> _Step:
+        inner, indent = _Flow(), min(len(marker), inherited.room)
+        yield from inner._add_content(element, replace(inherited, room=inherited.room - indent))
         if lines := inner.lines():
-            self._write(marker + ("\n" + " " * len(marker)).join(lines))
+            self._write((marker[:indent] if marker.isspace() else marker) + ("\n" + " " * indent).join(lines))
 
     def _next_marker(self, item: Element) -> str:
         return "- " if self._numbering is None else f"{self._numbering.label(item)}. "
@@ -175,51 +192,63 @@ class _Cell:
     is_right_aligned: bool
 
 
+class _Span(NamedTuple):
+    """Columns that are taken up to a row."""
+
+    start: int
+    end: int
+    end_row: int
+
+
 def _rendered_parts(parent: Element, inherited: _Inherited) -> list[tuple[Element, _Inherited]]:
     """The children of a table, row group or row, all of which are elements."""
     return [(child, inherited.within(child)) for child in parent.children if _is_rendered(child)]
 
 
-def _table_lines(table: Element, inherited: _Inherited) -> list[str]:
-    order = ["caption", "thead", "tbody", "tfoot"]
-    parts = sorted(_rendered_parts(table, inherited), key=lambda part: order.index(part[0].tag))
-    lines = [line for part, within in parts if part.tag == "caption" for line in _lines_of(part, within)]
-    rows = [row for part, within in parts if part.tag in ROW_GROUPS for row in _place_cells(part, within)]
-    edges = _column_edges([cell for row in rows for cell in row])
+def _table_lines(table: Element, inherited: _Inherited) -> _Step:
+    order, lines, rows = ["caption", "thead", "tbody", "tfoot"], [], []
+    for part, within in sorted(_rendered_parts(table, inherited), key=lambda part: order.index(part[0].tag)):
+        if part.tag in ROW_GROUPS:
+            rows += yield _place_cells(part, within)
+        else:
+            lines += yield _lines_of(part, within)
+    edges = _column_edges([cell for row in rows for cell in row], inherited.room)
     for row in rows:
         for texts in zip_longest(*(cell.lines for cell in row), fillvalue=""):
             lines.append(_aligned(row, texts, edges))
     return lines
 
 
-def _place_cells(group: Element, inherited: _Inherited) -> list[list[_Cell]]:
-    """Give each cell the next columns that no cell of an earlier row reaches down into."""
-    rows, free_from = [], [0] * _ALIGNED_COLUMNS
+def _place_cells(group: Element, inherited: _Inherited) -> _Step:
+    """The rows of a group, where each cell has the next columns that no cell of an earlier row reaches down into."""
+    rows, spans = [], []
     for number, (row, within_row) in enumerate(_rendered_parts(group, inherited)):
-        cells, start = [], 0
+        spans = [span for span in spans if span.end_row > number]
+        cells, start, ahead = [], 0, sorted(spans, reverse=True)
         for cell, within_cell in _rendered_parts(row, within_row):
-            while start < _ALIGNED_COLUMNS and free_from[start] > number:
-                start += 1
-            end = min(start + max(_number(cell, "colspan", 1), 1), _ALIGNED_COLUMNS)
-            free_from[start:end] = [number + (_number(cell, "rowspan", 1) or len(group.children))] * (end - start)
+            while ahead and ahead[-1].start <= start:
+                start = max(start, ahead.pop().end)
+            end = start + max(_number(cell, "colspan", 1), 1)
+            spans.append(_Span(start, end, number + (_number(cell, "rowspan", 1) or len(group.children))))
             side = cell.style.get("text-align", cell.attributes.get("align", "").lower())
-            cells.append(_Cell(start, end, _lines_of(cell, within_cell), side == "right"))
+            cells.append(_Cell(start, end, (yield _lines_of(cell, within_cell)), side == "right"))
             start = end
         rows.append(cells)
     return rows
 
 
-def _column_edges(cells: list[_Cell]) -> list[int]:
+def _column_edges(cells: list[_Cell], room: int) -> dict[int, int]:
     """Where each column begins. A cell that needs more room than its columns have widens the last of them."""
-    widths = [0] * _ALIGNED_COLUMNS
+    columns = sorted({column for cell in cells for column in (cell.start, cell.end)})
+    place, widths = {column: number for number, column in enumerate(columns)}, [0] * len(columns)
     for cell in sorted(cells, key=lambda cell: cell.end - cell.start):
-        if cell.lines and cell.start < cell.end:
-            needed = min(max(map(_width, cell.lines)), _WIDEST_COLUMN) + _COLUMN_GAP
-            widths[cell.end - 1] += max(needed - sum(widths[cell.start : cell.end]), 0)
-    return [0, *accumulate(widths)]
+        if cell.lines:
+            needed = max(map(_width, cell.lines)) + _COLUMN_GAP
+            widths[place[cell.end] - 1] += max(needed - sum(widths[place[cell.start] : place[cell.end]]), 0)
+    return {column: min(edge, room) for column, edge in zip(columns, accumulate(widths, initial=0))}
 
 
-def _aligned(row: list[_Cell], texts: tuple[str, ...], edges: list[int]) -> str:
+def _aligned(row: list[_Cell], texts: tuple[str, ...], edges: dict[int, int]) -> str:
     parts, used = [], 0
     for cell, text in zip(row, texts):
         if text:

@@ -37,7 +37,7 @@ class _Declaration(NamedTuple):
 
 
 # By one name that a selector asks for, such as ``p``, ``.note`` or ``#top``, then by all the names it asks for.
-type _Index = dict[str, dict[frozenset[str], list[_Declaration]]]
+_Index = dict[str, dict[frozenset[str], list[_Declaration]]]
 
 
 def apply_styles(body: Element) -> None:

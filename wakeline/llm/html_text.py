@@ -1,5 +1,7 @@
 """Extract the text of web pages as a reader would see it. Pages are independent, so nothing is shuffled."""
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from wakeline.llm.rows import pack, unpack
 _PAGE = pa.struct({"title": pa.string(), "text": pa.string()})
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, max_indent: int | None = None) -> DataFrame:
     """Add the ``title`` and all visible ``text`` of the column ``html``.
 
     Blocks begin a line, and paragraphs, headings, lists and tables are set off by a blank one. List items get a dash
@@ -22,16 +24,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Null HTML gives a null text, and a page without visible text an empty one. Broken markup is repaired, never refused.
     The first title counts, and it is null if there is none. Repeated rows are each rendered.
+
+    Nesting and tables have no limit, so a hostile page can ask for spaces by the square of its size. ``max_indent``
+    bounds the indentation of blocks and of each table's columns; it never changes which text is shown.
     """
     source = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    render = text_function(_render_pages, "title string, text string")
+    render = text_function(partial(_render_pages, max_indent=max_indent), "title string, text string")
     rendered = pack(pages, page=render(source), has_html=F.col("html").isNotNull())
     return unpack(rendered, title=F.col("page.title"), text=F.when(F.col("has_html"), F.col("page.text")))
 
 
-def _render_pages(sources: pa.Array) -> pa.Array:
+def _render_pages(sources: pa.Array, max_indent: int | None) -> pa.Array:
     bodies = (parse_html(_decode(source)) for source in sources.to_pylist())
-    return pa.array([(_title(body), render_text(body)) for body in bodies], _PAGE)
+    return pa.array([(_title(body), render_text(body, max_indent)) for body in bodies], _PAGE)
 
 
 def _decode(source: bytes) -> str:

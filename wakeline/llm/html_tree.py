@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, field
 
@@ -20,6 +21,7 @@ _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea ti
 _TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "tr"}
 _SCOPES = CELLS | {"button", "caption", "object", "table", "template"}
+_OUTLIVING = BLOCKS - {"p"}
 _ITEM_SCOPES = _SCOPES | BLOCKS - {"address", "div", "p"}
 
 # By start tag: the open elements that it ends, and those beyond which it does not look for them.
@@ -35,9 +37,6 @@ _IMPLIED_ENDS = {
     "table": ({"table"}, _SCOPES),
 }
 
-# As in browsers, nesting is bounded. Deeper elements follow each other instead, so no text is lost.
-MAX_DEPTH = 128
-
 _MARKUP = re.compile(
     r"""<(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -81,10 +80,15 @@ def _unescape(text: str) -> str:
 
 
 class _TreeBuilder:
-    """Keeps the stack of open elements."""
+    """Keeps the stack of open elements, and their depths by tag, so that no step gets slower as nesting deepens.
+
+    An element that is closed while others above it stay open leaves None in its place.
+    """
 
     def __init__(self) -> None:
-        self.open = [Element("body")]
+        self.open: list[Element | None] = [Element("body")]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._inline_depths: list[int] = []
 
     def add_text(self, text: str) -> None:
         if text and not (self.open[-1].tag in _TABLE_FRAME and text.isspace()):
@@ -103,13 +107,11 @@ class _TreeBuilder:
             if tag in BLOCKS:
                 self._close({"p"}, _SCOPES)
             if tag in HEADINGS and self.open[-1].tag in HEADINGS:
-                self.open.pop()
-            if tag == "table" or len(self.open) > MAX_DEPTH:
-                self._make_room()
+                self._close_from(len(self.open) - 1)
             self._insert(element)
-            self.open.append(element)
+            self._push(element)
             if tag in _VOID or attribute_text.endswith("/") and self._find({"math", "svg"}, ()):
-                self.open.pop()
+                self._close_from(len(self.open) - 1)
 
     def end(self, tag: str) -> None:
         if tag in _TABLE_PARTS or tag == "table":
@@ -119,15 +121,31 @@ class _TreeBuilder:
         elif tag == "br" or tag == "p" and not self._find({"p"}, _SCOPES):
             self._insert(Element(tag))
         elif depth := self._find(HEADINGS if tag in HEADINGS else {tag}, _SCOPES):
-            # Blocks that were opened inside a misnested inline element stay open.
-            is_inline = tag not in BLOCKS and tag not in _SCOPES
-            self.open[depth:] = [inner for inner in self.open[depth:] if is_inline and inner.tag in BLOCKS - {"p"}]
-
-    def _make_room(self) -> None:
-        """Close what lies beyond the bound, and a table in which no cell is left open to take the next element."""
-        del self.open[MAX_DEPTH:]
-        while self.open[-1].tag in _TABLE_FRAME:
-            self.open.pop()
+            if tag in BLOCKS or tag in _SCOPES:
+                self._close_from(depth)
+            else:
+                self._close_inline_from(depth)
+
+    def _push(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self.open))
+        if element.tag not in _OUTLIVING:
+            self._inline_depths.append(len(self.open))
+        self.open.append(element)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.open) > depth or self.open[-1] is None:
+            if element := self.open.pop():
+                self._depths[element.tag].pop()
+                if element.tag not in _OUTLIVING:
+                    self._inline_depths.pop()
+
+    def _close_inline_from(self, depth: int) -> None:
+        """Blocks that were opened inside a misnested inline element outlive it."""
+        while self._inline_depths and self._inline_depths[-1] >= depth:
+            inner = self._inline_depths.pop()
+            self._depths[self.open[inner].tag].pop()
+            self.open[inner] = None
+        self._close_from(len(self.open))
 
     def _start_table_part(self, element: Element) -> None:
         """Close what stands in the way, and open the row group and the row that the part needs."""
@@ -143,7 +161,8 @@ class _TreeBuilder:
 
     def _open_at(self, depth: int, element: Element) -> None:
         self.open[depth - 1].children.append(element)
-        self.open[depth:] = [element]
+        self._close_from(depth)
+        self._push(element)
 
     def _insert(self, node: Element | str) -> None:
         """Append a node. Content that strays between the cells of a table is put before the table."""
@@ -154,13 +173,12 @@ class _TreeBuilder:
 
     def _close(self, tags: Collection[str], scopes: Collection[str]) -> None:
         if depth := self._find(tags, scopes):
-            del self.open[depth:]
+            self._close_from(depth)
 
     def _find(self, tags: Collection[str], scopes: Collection[str]) -> int:
         """The depth of the innermost open element with one of ``tags``, or 0 if one of ``scopes`` comes first."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return depth
-            if self.open[depth].tag in scopes:
-                break
-        return 0
+        depth = self._innermost(tags)
+        return depth if depth in (0, len(self.open) - 1) or depth >= self._innermost(scopes) else 0
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)

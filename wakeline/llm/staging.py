@@ -10,7 +10,7 @@ from wakeline.session import overriding
 from wakeline.sources.tables import write_table
 from wakeline.sources.workspace import new_folder, scratch_folder
 
-type Stage = Callable[[DataFrame], DataFrame]
+Stage = Callable[[DataFrame], DataFrame]
 
 # Once a step is stored, nothing reads its shuffle files again. Left alone they stay until the next garbage collection.
 _STEP_SETTINGS = {
