@@ -3,8 +3,9 @@
 import io
 import math
 import os
-from collections.abc import Mapping, Sequence
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -45,6 +46,22 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     return session
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """A function that tells how many Spark jobs the ``with`` block has started so far."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def started() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield started
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def track(vessel_id: int = 1, **columns: Sequence) -> list[tuple]:
     """Rows of ``POINT_SCHEMA``, ten minutes apart. Columns that aren't given hold ordinary constants."""
     length = len(next(iter(columns.values())))

@@ -1,8 +1,10 @@
 """The Spark session and the two settings with which a cluster bounds Wakeline's tasks."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.wakeline.maxGroupRows"
@@ -17,6 +19,8 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The feature plan alone nearly fills the default cache, and a stream runs it again for every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A track store is written sorted, one file to a bucket, and then needs no sorting when it is read.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Streams remember every message id, which must not have to fit in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -44,6 +48,24 @@ def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with some settings changed, which jobs that run at the same time don't notice."""
+    session = spark.newSession()
+    for name, value in [*(spark.conf.getAll.items() - session.conf.getAll.items()), *settings.items()]:
+        session.conf.set(name, value)
+    return session
+
+
+@contextmanager
+def job_pool(spark: SparkSession, size: int) -> Iterator[Callable[[Callable, Iterable], list]]:
+    """A ``map`` that runs so many cases at a time, in threads whose Spark jobs belong to the caller's job group."""
+    pool, inherited = ThreadPoolExecutor(max(size, 1)), inheritable_thread_target(spark)
+    try:
+        yield lambda work, cases: [run.result() for run in [pool.submit(inherited(work), case) for case in cases]]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one track that a task may hold in memory. Longer tracks are spread over tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))

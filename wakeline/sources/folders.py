@@ -2,13 +2,32 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system on which Spark would look for a path, and the path in Hadoop's form."""
+    own = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), own
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    storage, own = file_system(spark, path)
+    return storage.makeQualified(own).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it exists."""
+    storage, own = file_system(spark, path)
+    storage.mkdirs(own)
+
+
 def matching_paths(spark: SparkSession, pattern: str, files_only: bool = False) -> list[str]:
     """The files and folders that match a glob pattern, in order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    storage, path = file_system(spark, pattern)
+    found = storage.globStatus(path)
     return sorted(entry.getPath().toString() for entry in found or () if not files_only or entry.isFile())
 
 
@@ -17,9 +36,9 @@ def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
     return [marker.removesuffix("/_SUCCESS") for marker in matching_paths(spark, f"{pattern}/_SUCCESS")]
 
 
-def new_attempt(parent: str, kind: str, number: int) -> str:
+def new_attempt(parent: str, kind: str, number: int, mark: str = "") -> str:
     """A fresh folder for one try at a numbered step, such as a batch or a fold. Failed tries are simply left behind."""
-    return f"{parent}/{kind}={number}/try=t{uuid.uuid4().hex}"
+    return f"{parent}/{kind}={number}/try=t{uuid.uuid4().hex}{mark}"
 
 
 def finished_attempts(spark: SparkSession, parent: str, kind: str, last_table: str = "") -> dict[int, str]:

@@ -54,10 +54,23 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*map(quoted, rows.columns))
 
 
-def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the next version of a table. Earlier and unfinished versions stay as they are, so a job can run again."""
+def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), inputs: str = "") -> DataFrame:
+    """Write the next version of a table. Earlier and unfinished versions stay as they are, so a job can run again.
+
+    ``inputs`` is a fingerprint of what the rows were made from, for :func:`read_if_current`.
+    """
     version = max(finished_attempts(rows.sparkSession, path, "version"), default=0) + 1
-    return write_table(rows, new_attempt(path, "version", version), partition_by)
+    return write_table(rows, new_attempt(path, "version", version, inputs and f"-{inputs}"), partition_by)
+
+
+def read_if_current(spark: SparkSession, path: str, inputs: str, schema: str | None = None) -> DataFrame | None:
+    """The latest complete version of a table, but only if it was made from inputs with this fingerprint."""
+    *_, latest = "", *finished_attempts(spark, path, "version").values()
+    if not latest.endswith(f"-{inputs}"):
+        return None
+    if schema is None:
+        return spark.read.parquet(latest)
+    return spark.read.schema(schema).parquet(latest).select(StructType.fromDDL(schema).names)
 
 
 def is_published(spark: SparkSession, path: str) -> bool:

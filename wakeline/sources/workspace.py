@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.sources.folders import file_system
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # A property of the current thread, which names the folder for new ones while they are to be released.
@@ -48,8 +50,8 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        storage, path = file_system(spark, folder)
+        storage.delete(path, True)
 
 
 @contextmanager
