@@ -1,6 +1,5 @@
 """Declared tables, the shared folder, and tables that grow by batches."""
 
-import re
 from types import SimpleNamespace
 
 import pandas as pd
@@ -10,7 +9,7 @@ from pyspark.errors import AnalysisException
 from tests.support import csv_lines, data_folder, physical_plan
 from wakeline.cli import main
 from wakeline.plans import features, reports
-from wakeline.sources.batches import BUCKET, SEGMENTS_PER_GROUP, AppendTable, UpsertTable, rows_of
+from wakeline.sources.batches import BUCKET, SEGMENTS_PER_GROUP, AppendTable, UpsertTable, rows_of, vessel_bucket
 from wakeline.sources.folders import matching_paths
 from wakeline.sources.results import write_predictions
 from wakeline.sources.tables import (
@@ -91,11 +90,20 @@ def test_the_files_that_a_batch_reads_stop_growing_and_the_latest_version_of_a_k
         files.append(table.read().inputFiles())
     assert sorted(table.read().collect()) == sorted(expected.values())
     assert table.read(one_vessel).collect() == [expected[0]]
-    own_bucket = re.search(rf"PartitionFilters: \[[^]]*\({BUCKET}#\d+ = (\d+)", physical_plan(table.read(one_vessel)))[1]
-    read = [sum(BUCKET not in path or f"{BUCKET}={own_bucket}/" in path for path in paths) for paths in files]
+    assert f"PartitionFilters: [{BUCKET}#" in physical_plan(table.read(one_vessel))
+    own_buckets = small_table(spark, [(0, None)], SCHEMA).select(*map(vessel_bucket, range(4))).first()
+    own = [f"{BUCKET}={bucket}" for bucket in own_buckets]
+    read = [sum(BUCKET not in path or path.split("/")[-2] in own for path in paths) for paths in files]
     assert max(read) <= 2 * SEGMENTS_PER_GROUP and read[-1] <= read[3]
 
 
+def test_a_batch_of_200_vessels_touches_a_falling_share_of_older_segments(spark):
+    fleet = spark.range(20_000).toDF("vessel_id")
+    touched = (fleet.where("vessel_id < 200").select(vessel_bucket(level)) for level in range(1, 5))
+    shares = [fleet.where(vessel_bucket(level).isin(own)).count() / 20_000 for level, own in enumerate(touched, 1)]
+    assert shares == sorted(shares, reverse=True) and shares[-1] < 0.15
+
+
 def test_readers_get_the_last_complete_version_of_a_published_table(spark, tmp_path):
     for port in ("north", "south"):
         publish_table(small_table(spark, [(1, port)], SCHEMA), str(tmp_path))
