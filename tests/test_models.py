@@ -1,46 +1,33 @@
 """Tree models on a small made-up feature table, in which two of six features give the class away."""
 
+import weakref
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, file_states, macro_f1
-from wakeline.functions.gear import GEAR_LABELS, SCORES
+from tests.small_fleet import NAMES, ONE_ROUND, QUICK, by_vessel, fleet_matrix, held_out_f1, model_scores, packed_table
+from tests.support import assert_same_rows, file_states
+from wakeline.functions.gear import SCORES
 from wakeline.models import search
-from wakeline.models.boosting import fit_fold, fit_folds, training_log
+from wakeline.models.boosting import boost, fit_folds
 from wakeline.models.forest import ForestSettings, forest_scores
 from wakeline.models.matrix import Matrix
-from wakeline.models.recipe import SHALLOW, Recipe, load_recipe
+from wakeline.models.nested import evaluate_nested
+from wakeline.models.progress import training_log
+from wakeline.models.recipe import SHALLOW, load_recipe
 from wakeline.models.resumable import ResumableTraining
 from wakeline.models.retraining import ModelsInService
 from wakeline.models.store import load_models, save_models
-from wakeline.models.trees import LEAF, read_tree
-from wakeline.operators.features import FEATURES
-from wakeline.sources.tables import small_table
-
-NAMES = list(FEATURES[:6])
-QUICK = Recipe().with_smoother("cubic").with_boosting(max_depth=2, feature_share=1.0, round_limit=3, patience=2)
-ONE_ROUND = QUICK.with_boosting(round_limit=1)
-
-
-def packed_table(spark, codes, values):
-    rows = [
-        ("test", vessel, None, row) if code is None else ("train", vessel, GEAR_LABELS[code], row)
-        for vessel, (code, row) in enumerate(zip(codes, values.tolist()))
-    ]
-    return small_table(spark, rows, "split string, vessel_id bigint, label string, values array<double>")
+from wakeline.models.trees import LEAF
 
 
 @pytest.fixture(scope="module")
 def matrix(spark):
-    rng = np.random.default_rng(0)
-    codes = rng.choice(3, 240, p=[0.5, 0.3, 0.2])
-    values = rng.normal(size=(240, len(NAMES)))
-    values[:, :2] += 4 * (codes[:, None] == [1, 2])
-    return Matrix.of(packed_table(spark, [*codes[:200], *[None] * 40], values), NAMES, fold_count=3)
+    return fleet_matrix(spark)
 
 
 @pytest.fixture(scope="module")
@@ -48,27 +35,10 @@ def fitted(matrix):
     return fit_folds(matrix, QUICK)
 
 
-def by_vessel(rows):
-    return rows.orderBy("vessel_id").toArrow().to_pandas()
-
-
-def held_out_f1(scores):
-    held_out = scores.dropna(subset="fold")
-    return macro_f1(held_out["class_code"], held_out[list(SCORES)].to_numpy().argmax(axis=1))
-
-
-def test_trees_read_from_mllib_score_raw_values_as_mllib_scores_bins(matrix):
-    rows, edges = matrix.binned_for(0, bin_count=32)
-    mllib = DecisionTreeRegressor(featuresCol="bins", labelCol="vessel_id", maxDepth=4).fit(rows)
-    expected = by_vessel(mllib.transform(rows).select("vessel_id", "prediction"))["prediction"]
-    tree = read_tree(mllib, weight=0.3).unbinned(edges)
-    np.testing.assert_allclose(tree.log_odds(np.stack(by_vessel(matrix.rows)["values"])), 0.3 * expected)
-
-
 def test_tracks_get_their_own_folds_scores_or_else_the_mean(matrix, fitted):
     models, _ = fitted
     values, scores = np.stack(by_vessel(matrix.rows)["values"]), by_vessel(models.score_matrix(matrix.rows))
-    each = np.stack([models.models[fold].scores(values) for fold in range(3)], axis=1)
+    each = np.stack([model_scores(models.models[fold], values) for fold in range(3)], axis=1)
     expected = [row.mean(axis=0) if np.isnan(fold) else row[int(fold)] for row, fold in zip(each, scores["fold"])]
     np.testing.assert_allclose(scores[list(SCORES)], expected)
     assert held_out_f1(scores) > 0.85
@@ -86,18 +56,18 @@ def test_models_end_at_their_earliest_best_boosting_round(spark, matrix, fitted)
 def test_a_model_never_learns_from_the_labels_or_values_of_the_fold_it_holds_out(matrix, fitted):
     changes = {"class_code": "(class_code + 1) % 3", "values": "transform(values, value -> 9 * value + 1)"}
     changed = matrix.rows.withColumns({name: F.expr(f"IF(fold = 0, {sql}, {name})") for name, sql in changes.items()})
-    first_trees = fit_fold(replace(matrix, rows=changed), 0, ONE_ROUND.boosting).model.rounds[0]
-    for tree, original in zip(first_trees, fitted[0].models[0].rounds[0], strict=True):
+    (fit,) = boost(replace(matrix, rows=changed), ONE_ROUND.boosting, [0])
+    for tree, original in zip(fit.rounds[0], fitted[0].models[0].rounds[0], strict=True):
         np.testing.assert_allclose(tree.value, original.value)
 
 
 def test_boosting_fits_each_tree_once_and_only_until_the_patience_runs_out(matrix, monkeypatch):
-    seeds, fit = [], RandomForestRegressor.fit
-    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: seeds.append(self.getSeed()) or fit(self, rows))
-    stalling = fit_fold(matrix, 0, replace(QUICK.boosting, learning_rate=1e-6, round_limit=1000, patience=2))
-    assert (len(stalling.curve), len(stalling.model.rounds), len(seeds), len(set(seeds))) == (3, 1, 9, 9)
-    improving = fit_fold(matrix, 0, replace(SHALLOW, max_depth=1, round_limit=5, patience=1))
-    assert (len(improving.curve), len(improving.model.rounds), len(seeds)) == (5, 5, 9 + 15)
+    fits, fit = [], DecisionTreeRegressor.fit
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda self, rows: fits.append(self) or fit(self, rows))
+    (stalling,) = boost(matrix, replace(QUICK.boosting, learning_rate=1e-6, round_limit=1000, patience=2), [0])
+    assert (len(stalling.curve), len(stalling.model.rounds), len(fits)) == (3, 1, 3)
+    (improving,) = boost(matrix, replace(SHALLOW, max_depth=1, round_limit=5, patience=1), [0])
+    assert (len(improving.curve), len(improving.model.rounds), len(fits)) == (5, 5, 3 + 5)
 
 
 def test_split_counts_add_up_to_the_inner_nodes(spark, fitted):
@@ -154,6 +124,51 @@ def test_forest_probabilities_sum_to_one_across_uneven_groves(matrix):
     assert held_out_f1(scores) > 0.85
 
 
+def test_the_nodes_in_flight_stay_within_the_budget_as_the_fleet_grows():
+    settings = ForestSettings()
+    for tracks in (10**power for power in range(1, 11)):
+        size, at_once = settings.groves(tracks)
+        assert 0 < size * at_once * min(2 * tracks - 1, 2 ** (settings.max_depth + 1) - 1) <= settings.node_budget
+
+
+@pytest.mark.parametrize("tracks", [150, 1500])
+def test_a_forest_holds_no_more_nodes_than_its_budget_and_grows_every_tree_in_full(spark, monkeypatch, tracks):
+    held, peaks, groves, fit = weakref.WeakKeyDictionary(), [], [], RandomForestClassifier.fit
+
+    def watched_fit(learner, rows):
+        grove = fit(learner, rows)
+        held[grove] = grove.totalNumNodes
+        peaks.append(sum(held.values()))
+        groves.append((learner.getNumTrees(), learner.getMaxDepth(), grove.totalNumNodes))
+        return grove
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched_fit)
+    rng, settings = np.random.default_rng(0), ForestSettings(trees=3, node_budget=2000)
+    noise = packed_table(spark, rng.choice(3, tracks), rng.normal(size=(tracks, len(NAMES))))
+    assert forest_scores(Matrix.of(noise, NAMES, fold_count=3), settings).count() == tracks
+    trees, depths, nodes = zip(*groves)
+    assert (sum(trees), set(depths), sum(nodes) > settings.node_budget) == (3 * 3, {20}, tracks == 1500)
+    assert max(peaks) <= settings.node_budget
+
+
+def test_hidden_vessels_affect_neither_the_features_nor_the_models_that_score_them(matrix):
+    def evaluated(values, code):
+        changes = {"values": F.expr(f"concat(values, array({values}))"), "label": F.expr(code)}
+        wider = Matrix(matrix.rows.withColumns(changes), [*NAMES, "extra"], matrix.fold_count)
+        scores, summary = evaluate_nested(wider, ONE_ROUND)
+        return by_vessel(scores), summary.orderBy("outer_fold").collect()
+
+    (scores, plain), (changed_scores, changed) = matrix.in_parallel(
+        lambda case: evaluated(*case), [("0D", "label"), ("IF(fold = 0, vessel_id, 0D)", "IF(fold = 0, '刺网', label)")]
+    )
+    assert [[len(row.features) for row in summary] for summary in (plain, changed)] == [[6, 6, 6], [6, 7, 7]]
+    assert plain[0].inner_macro_f1 == changed[0].inner_macro_f1 and len(scores) == 200
+    np.testing.assert_allclose(*(rows.loc[rows["outer_fold"] == 0, list(SCORES)] for rows in (scores, changed_scores)))
+    hidden = scores.rename(columns={"outer_fold": "fold"})
+    assert [row.outer_macro_f1 for row in plain] == pytest.approx([held_out_f1(own) for _, own in hidden.groupby("fold")])
+    assert plain[0].overall_macro_f1 == pytest.approx(held_out_f1(hidden))
+
+
 def test_a_tiny_fleet_with_an_empty_fold_and_a_missing_class_is_still_scored(spark):
     tiny = Matrix.of(packed_table(spark, [0, 0, 1, None], np.eye(4, len(NAMES))), NAMES, fold_count=4)
     models, _ = fit_folds(tiny, ONE_ROUND)

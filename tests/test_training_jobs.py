@@ -42,6 +42,11 @@ def result_of(spark, background, output):
         training.predict_test_gear: BOOSTING | {"result": f"{output}/result"},
         training.resume_fold_training: BOOSTING,
         training.feature_split_counts: BOOSTING,
+        training.export_boosted_trees: BOOSTING,
+        training.nested_gear_evaluation: SEARCH,
+        training.random_forest_scores: FOREST,
+        training.shallow_boosting_scores: BOOSTING,
+        training.deep_boosting_scores: BOOSTING,
     }
 
     def run(job):
@@ -102,6 +107,42 @@ def test_the_ensemble_and_each_of_its_models_classify_held_out_vessels(result_of
         assert held_out_f1 >= 0.6
 
 
+@pytest.mark.parametrize(
+    "job", [training.random_forest_scores, training.shallow_boosting_scores, training.deep_boosting_scores]
+)
+def test_the_other_models_give_every_track_probabilities(result_of, cells, job):
+    rows = result_of(job)
+    train = rows.dropna(subset="fold")
+    assert sorted(train["vessel_id"]) == vessels(cells, "train")
+    assert sorted(rows.drop(train.index)["vessel_id"]) == vessels(cells, "test")
+    np.testing.assert_allclose(rows[list(SCORES)].sum(axis=1), 1)
+    assert macro_f1(train["label"], train["predicted"]) >= 0.6
+
+
+def test_exported_trees_split_on_their_own_half_of_the_features_and_classify_the_fleet(result_of, cells):
+    labels = result_of(training.cross_validate_boosted_trees).set_index("vessel_id")["label"]
+    table = cells.query("split == 'train'").pivot(index="vessel_id", columns="feature", values="feature_value")
+    for _, model in result_of(training.export_boosted_trees).groupby("fold"):
+        sums = np.zeros((len(table), len(GEAR_LABELS)))
+        for (code, _), tree in model.groupby(["class_code", "round_no"]):
+            nodes = {node.node_no: node for node in tree.itertuples()}
+            assert len({*nodes[0].sampled, *tree["feature"].dropna()}) == (len(table.columns) + 1) // 2
+            for place, track in enumerate(table.to_dict("records")):
+                node = nodes[0]
+                while np.isnan(node.leaf_value):
+                    node = nodes[node.left_node if track[node.feature] <= node.threshold else node.right_node]
+                sums[place, code] += node.leaf_value
+        assert macro_f1(labels[table.index], np.take(GEAR_LABELS, sums.argmax(axis=1))) >= 0.6
+
+
+def test_nested_evaluation_hides_every_training_vessel_once(result_of, cells):
+    rows = result_of(training.nested_gear_evaluation)
+    assert sorted(rows["vessel_id"]) == vessels(cells, "train") and macro_f1(rows["label"], rows["predicted"]) >= 0.6
+    assert np.ptp(pd.crosstab(rows["label"], rows["outer_fold"]).to_numpy(), axis=1).max() <= 1
+    for _, hidden in rows.groupby("outer_fold"):
+        assert hidden["outer_macro_f1"].unique() == pytest.approx([macro_f1(hidden["label"], hidden["predicted"])])
+
+
 def test_split_counts_and_ablation_cover_all_kept_features(result_of, cells):
     kept = cells["feature"].drop_duplicates()
     assert sorted(result_of(training.feature_split_counts)["feature"]) == sorted(kept.repeat(5))

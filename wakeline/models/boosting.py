@@ -1,211 +1,138 @@
 """Cross-validated boosted trees, each class against the rest, with early stopping.
 
-MLlib's own booster can neither stop on macro-F1 nor continue a fit. So every boosting round fits one MLlib regression
-tree per class to the Newton step of the log loss (Friedman, Hastie and Tibshirani, 2000), and stores the new log-odds.
-No tree is fitted twice, and a fold ends as soon as its patience runs out.
+MLlib's own booster can neither stop on macro-F1 nor continue a fit. So every boosting round has MLlib fit a regression
+tree per class to the Newton step of the log loss (Friedman, Hastie and Tibshirani, 2000).
+
+The tracks' bins are stored once, apart from their log-odds. Both tables are partitioned and sorted alike, so joining
+them moves nothing. The folds advance together: after their fits, one pass adds all new trees to the log-odds, and one
+aggregate measures all folds. No round writes a bin or runs Python on a row.
 
 The held-out fold both picks the boosting round and is scored with it, so held-out figures are slightly optimistic.
 """
 
+import json
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
-from wakeline.functions.batched import batched_function
-from wakeline.functions.gear import CLASSES, score_columns
-from wakeline.models.matrix import Matrix, as_lists, as_matrix
+from wakeline.functions.gear import CLASSES
+from wakeline.models.bins import bin_edges, with_bins
+from wakeline.models.fold_models import FoldModels
+from wakeline.models.matrix import Matrix
+from wakeline.models.progress import FoldFit, HeldOut, SavedProgress
 from wakeline.models.recipe import BoostingSettings, Recipe
-from wakeline.models.trees import BoostedModel, Tree, read_tree
-from wakeline.operators.evaluation import MIN_GAIN, macro_f1_of
-from wakeline.operators.features import pack_features
-from wakeline.sources.tables import small_table
-from wakeline.sources.workspace import cut_lineage
-
-MODEL_SCHEMA = """
-    fold int, normalised boolean, features array<string>, recipe string,
-    rounds array<array<struct<feature: array<int>, value: array<double>, right: array<int>>>>
-"""
-LOG_SCHEMA = "fold int, round_no int, confusion array<bigint>, macro_f1 double, log_loss double, is_best boolean"
-
-# The curvature of the loss counts as at least this, which bounds the step for a track that is confidently wrong.
-_MIN_CURVATURE = 0.05
-
+from wakeline.models.tree_fitting import BoostingRound
+from wakeline.models.trees import TREE_TYPE, Tree, leaf_value
+from wakeline.session import job_pool, side_session
+from wakeline.sources.tables import write_table
+from wakeline.sources.workspace import cut_lineage, scratch_folder
+
+_KEY = ["vessel_id", "model"]
+_CELLS = len(CLASSES) ** 2
 _ROUNDS_PER_REPORT = 100
 
-_log = logging.getLogger(__name__)
-
-
-class HeldOut(NamedTuple):
-    """How a fold's held-out tracks fare: nine counts, by true and then by predicted class, and the mean log loss."""
-
-    confusion: Sequence[int]
-    log_loss: float
-
-    def merit(self, goal: str) -> float:
-        return macro_f1_of(self.confusion) if goal == "macro_f1" else -self.log_loss
-
-
-@dataclass(frozen=True)
-class FoldFit:
-    """A fold's model, cut back to its best boosting round, and its held-out ``curve`` over all that were fitted."""
-
-    fold: int
-    model: BoostedModel
-    curve: Sequence[HeldOut]
+_ROUND_SETTINGS = {
+    # A checkpoint keeps its partitioning only without adaptive execution.
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxSinglePartitionBytes": str(sys.maxsize),
+    # The same few plans are made thousands of times.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
-    @property
-    def best(self) -> HeldOut:
-        return self.curve[len(self.model.rounds) - 1]
-
-
-@dataclass(frozen=True)
-class FoldModels:
-    """The model of each fold, the features that they read, in order, and the recipe by which they were made."""
-
-    models: Mapping[int, BoostedModel]
-    features: Sequence[str]
-    recipe: Recipe = Recipe()
-
-    def score_matrix(self, rows: DataFrame) -> DataFrame:
-        """Replace ``values`` by scores: from the model that held the row's ``fold`` out, or else the mean of all."""
-        models = dict(self.models)
-
-        def score(values: pa.Array, folds: pa.Array) -> pa.Array:
-            features, fold_of_row = as_matrix(values), folds.fill_null(-1).to_numpy()
-            sums = np.zeros((len(features), len(CLASSES)))
-            for fold, model in models.items():
-                scored = (fold_of_row == fold) | (fold_of_row < 0)
-                sums[scored] += model.scores(features[scored])
-            return as_lists(sums / np.where(fold_of_row < 0, len(models), 1)[:, None])
-
-        scored = rows.withColumn("values", batched_function(score, ArrayType(DoubleType()))("values", "fold"))
-        return scored.select("*", *score_columns(F.col("values"))).drop("values")
-
-    def score_features(self, table: DataFrame, carried: Sequence[str]) -> DataFrame:
-        """The ``carried`` columns of a feature table, with the mean scores of all models."""
-        rows = pack_features(table, carried, self.features).withColumn("fold", F.lit(None).cast("int"))
-        return self.score_matrix(rows).drop("fold")
-
-    def with_best_round(self, rows: DataFrame) -> DataFrame:
-        """Add the ``best_round`` of the row's fold."""
-        cases = " ".join(f"WHEN {fold} THEN {len(model.rounds)}" for fold, model in self.models.items())
-        return rows.withColumn("best_round", F.expr(f"CASE fold {cases} END"))
-
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        """One row of ``MODEL_SCHEMA`` per fold. The settings bound its size, whatever that of the data."""
-        shared = (list(self.features), self.recipe.to_json())
-        rows = [
-            (fold, model.normalised, *shared, [[vars(tree) for tree in trees] for trees in model.rounds])
-            for fold, model in self.models.items()
-        ]
-        return small_table(spark, rows, MODEL_SCHEMA)
-
-    def split_counts(self, spark: SparkSession) -> DataFrame:
-        """One row per fold and feature: the nodes that test it, their total over the folds, and the rank of that."""
-        table = self.as_table(spark)
-        tested = table.selectExpr("fold", "explode(flatten(flatten(rounds).feature)) AS place")
-        counts = tested.groupBy("fold", "place").agg(F.count("*").alias("splits"))
-        return (
-            table.select("fold", F.posexplode("features").alias("place", "feature"))
-            .join(counts, ["fold", "place"], "left")
-            .fillna({"splits": 0})
-            .withColumn("total_splits", F.sum("splits").over(Window.partitionBy("feature")))
-            .withColumn("importance_rank", F.rank().over(Window.partitionBy("fold").orderBy(F.desc("total_splits"))))
-            .drop("place")
-        )
+_log = logging.getLogger(__name__)
 
 
-def fit_folds(matrix: Matrix, recipe: Recipe) -> tuple[FoldModels, list[FoldFit]]:
+def fit_folds(
+    matrix: Matrix, recipe: Recipe, progress: SavedProgress | None = None
+) -> tuple[FoldModels, list[FoldFit]]:
     """Fit every fold with the recipe's boosting settings."""
-    fits = matrix.in_parallel(lambda fold: fit_fold(matrix, fold, recipe.boosting), range(matrix.fold_count))
+    fits = sorted(boost(matrix, recipe.boosting, range(matrix.fold_count), progress), key=lambda fit: fit.fold)
     return FoldModels({fit.fold: fit.model for fit in fits}, matrix.features, recipe), fits
 
 
-def fit_fold(matrix: Matrix, fold: int, settings: BoostingSettings) -> FoldFit:
-    """Fit on the other folds, and keep the earliest boosting round that does best on this one."""
-    binned, edges = matrix.binned_for(fold, settings.bin_count)
-    start = f"array_repeat(0D, {len(CLASSES)}) AS log_odds"
-    labelled = binned.dropna(subset="fold")
-    rows = cut_lineage(labelled.selectExpr(f"fold = {fold} AS held_out", "class_code", "bins", start))
-    weights = [_class_weight(matrix, fold, code) if settings.balanced else 1.0 for code in CLASSES]
-    rounds, curve, best_round = [], [], 1
-    while len(rounds) < min(settings.round_limit, best_round + settings.patience):
-        rounds.append(matrix.in_parallel(partial(_fit_tree, rows, settings, weights, len(rounds)), CLASSES))
-        rows = _add_trees(rows, rounds[-1])
-        curve.append(held_out := _measure(rows.where("held_out")))
-        if held_out.merit(settings.goal) - curve[best_round - 1].merit(settings.goal) > MIN_GAIN:
-            best_round = len(rounds)
-        if len(rounds) % _ROUNDS_PER_REPORT == 0:
-            _log.info("Fold %d, boosting round %d: macro-F1 %.4f", fold, len(rounds), macro_f1_of(held_out.confusion))
-    best = [[tree.unbinned(edges) for tree in trees] for trees in rounds[:best_round]]
-    return FoldFit(fold, BoostedModel(best, settings.normalised), curve)
-
-
-def training_log(spark: SparkSession, fits: Sequence[FoldFit]) -> DataFrame:
-    """One row of ``LOG_SCHEMA`` for each fitted boosting round of each fold that holds a track."""
-    rows = [
-        (fit.fold, round_no, confusion, macro_f1_of(confusion), log_loss, round_no == len(fit.model.rounds))
-        for fit in fits
-        for round_no, (confusion, log_loss) in enumerate(fit.curve, start=1)
-        if any(confusion)
-    ]
-    return small_table(spark, rows, LOG_SCHEMA)
-
-
-def _class_weight(matrix: Matrix, fold: int, code: int) -> float:
-    """The weight with which a class matches the rest, among the tracks that the fold's model learns from."""
-    learned = [(own, size) for (other, own), size in matrix.sizes.items() if other != fold]
-    inside = sum(size for own, size in learned if own == code)
-    outside = sum(size for _, size in learned) - inside
-    return outside / inside if inside and outside else 1.0
-
-
-def _fit_tree(rows: DataFrame, settings: BoostingSettings, weights: Sequence[float], done: int, code: int) -> Tree:
-    """The next tree of a class. A forest of one is MLlib's only single tree that samples rows and features."""
-    chance = f"1 / (1 + exp(-log_odds[{code}]))"
-    curvature = f"greatest({chance} * (1 - {chance}), {_MIN_CURVATURE}D)"
-    steps = rows.where("NOT held_out").selectExpr(
-        "bins AS features",
-        f"(double(class_code = {code}) - {chance}) / {curvature} AS label",
-        f"IF(class_code = {code}, {weights[code]}D, 1D) * {curvature} AS weight",
-    )
-    learner = RandomForestRegressor(
-        numTrees=1,
-        bootstrap=False,
-        weightCol="weight",
-        maxDepth=settings.max_depth,
-        maxBins=settings.bin_count,
-        minInstancesPerNode=settings.min_leaf_tracks,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        seed=settings.seed + done * len(CLASSES) + code,
-    )
-    return read_tree(learner.fit(steps).trees[0], settings.learning_rate)
-
-
-def _add_trees(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
-    """Store the log-odds after one more boosting round."""
-
-    def add(bins: pa.Array, log_odds: pa.Array) -> pa.Array:
-        return as_lists(as_matrix(log_odds) + np.column_stack([tree.log_odds(as_matrix(bins)) for tree in trees]))
-
-    log_odds = batched_function(add, ArrayType(DoubleType()))(vector_to_array("bins"), "log_odds")
-    return cut_lineage(rows.withColumn("log_odds", log_odds))
-
-
-def _measure(held_out: DataFrame) -> HeldOut:
+def boost(
+    matrix: Matrix, settings: BoostingSettings, folds: Sequence[int], progress: SavedProgress | None = None
+) -> Iterator[FoldFit]:
+    """Fit a model for each of the ``folds`` on the other folds, and yield it as soon as its patience runs out.
+
+    With ``progress``, training goes on from what is saved there, and saves there as it goes.
+    """
+    fits = {fold: FoldFit(fold, settings) for fold in folds}
+    edges = progress and progress.edges()
+    edges = bin_edges(matrix, settings.bin_count) if edges is None else edges
+    with _stored_bins(matrix, edges, folds) as bins, job_pool(bins.sparkSession, len(folds)) as in_parallel:
+        start = bins.selectExpr(*_KEY, "fold", "class_code", f"array_repeat(0D, {len(CLASSES)}) AS log_odds")
+        state = cut_lineage(_laid_out(progress.restore(fits, start) if progress else start))
+        running = list(fits.values())
+        for done in count(1):
+            yield from (fit for fit in running if fit.is_finished)
+            if not (running := [fit for fit in running if not fit.is_finished]):
+                return
+            tracks = state.join(bins.select(*_KEY, "bins"), _KEY)
+            grown = in_parallel(lambda fit: (fit.fold, _next_trees(matrix, tracks, fit)), running)
+            state = cut_lineage(_with_trees_added(tracks, dict(grown), settings.max_depth))
+            measured = _measure(state)
+            for fit, (fold, trees) in zip(running, grown):
+                fit.add([tree.unbinned(edges[fold]) for tree in trees], measured.get(fold, HeldOut([0] * _CELLS, 0.0)))
+                _report(fit)
+            if progress:
+                progress.after_round(done, running, state, edges)
+
+
+@contextmanager
+def _stored_bins(matrix: Matrix, edges: np.ndarray, folds: Sequence[int]) -> Iterator[DataFrame]:
+    """The labelled tracks' bins for the given models, written to the shared folder and cached from there."""
+    spark = matrix.rows.sparkSession
+    session = side_session(spark, _ROUND_SETTINGS | {"spark.sql.shuffle.partitions": str(matrix.partition_count)})
+    with scratch_folder(spark, "bins") as folder:
+        binned = with_bins(matrix.rows.dropna(subset="fold"), edges).where(F.col("model").isin(list(folds)))
+        schema = write_table(binned.select(*_KEY, "fold", "class_code", "bins"), folder).schema
+        bins = _laid_out(session.read.schema(schema).parquet(folder)).persist()
+        try:
+            yield bins
+        finally:
+            bins.unpersist()
+
+
+def _laid_out(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*_KEY).sortWithinPartitions(_KEY)
+
+
+def _next_trees(matrix: Matrix, tracks: DataFrame, fit: FoldFit) -> list[Tree]:
+    step = BoostingRound(fit.settings, len(matrix.features), matrix.learned(fit.fold), fit.fold, len(fit.rounds) + 1)
+    return step.fit(tracks.where(f"model = {fit.fold} AND fold != model"))
+
+
+def _with_trees_added(tracks: DataFrame, trees: Mapping[int, Sequence[Tree]], depth: int) -> DataFrame:
+    """The log-odds after one more boosting round, for the models that have fitted one."""
+    by_model = [[tree.fields() for tree in trees[fold]] if fold in trees else None for fold in range(max(trees) + 1)]
+    own = F.get(F.from_json(F.lit(json.dumps(by_model)), f"array<array<{TREE_TYPE}>>"), "model").alias("trees")
+    log_odds = f"zip_with(log_odds, trees, (so_far, tree) -> so_far + {leaf_value('tree', 'bins', depth)}) AS log_odds"
+    return tracks.select("*", own).where("trees IS NOT NULL").selectExpr(*_KEY, "fold", "class_code", log_odds)
+
+
+def _measure(state: DataFrame) -> dict[int, HeldOut]:
     cell = f"class_code * {len(CLASSES)} + array_position(log_odds, array_max(log_odds)) - 1 AS cell"
     total = " + ".join(f"1 / (1 + exp(-log_odds[{code}]))" for code in CLASSES)
-    counts = ", ".join(f"count_if(cell = {number})" for number in range(len(CLASSES) ** 2))
-    tracks = held_out.selectExpr(cell, f"ln(({total}) * (1 + exp(-log_odds[class_code]))) AS loss")
-    return HeldOut(*tracks.selectExpr(f"array({counts})", "coalesce(avg(loss), 0)").first())
+    loss = f"sum(ln(({total}) * (1 + exp(-log_odds[class_code]))))"
+    confusions, losses = {}, {}
+    cells = state.where("fold = model").groupBy("model", F.expr(cell)).agg(F.expr("count(*)"), F.expr(loss))
+    for fold, number, tracks, summed_loss in sorted(cells.collect()):
+        confusions.setdefault(fold, [0] * _CELLS)[number] = tracks
+        losses[fold] = losses.get(fold, 0.0) + summed_loss
+    return {fold: HeldOut(confusion, losses[fold] / sum(confusion)) for fold, confusion in confusions.items()}
+
+
+def _report(fit: FoldFit) -> None:
+    if len(fit.rounds) % _ROUNDS_PER_REPORT == 0:
+        latest = fit.curve[-1].merit("macro_f1")
+        _log.info("Fold %d, boosting round %d: held-out macro-F1 %.4f", fit.fold, len(fit.rounds), latest)

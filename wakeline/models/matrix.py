@@ -2,23 +2,20 @@
 
 import math
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.columns import LABELLED_TRACK
-from wakeline.functions.gear import class_code
+from wakeline.functions.gear import CLASSES, class_code
 from wakeline.operators.features import FEATURES, pack_features, track_features
 from wakeline.operators.folds import FOLD_COUNT, with_folds
 from wakeline.operators.selection import kept_features, pruning_verdicts
 from wakeline.operators.tracks import Tracks
+from wakeline.session import job_pool
+from wakeline.sources.fingerprints import fingerprint
 from wakeline.sources.workspace import cut_lineage
 
 IDENTITY = ("split", "vessel_id", "label", "class_code", "fold")
@@ -27,10 +24,15 @@ IDENTITY = ("split", "vessel_id", "label", "class_code", "fold")
 _ROWS_PER_PARTITION = (10_000, 200_000)
 
 
-def pack_model_inputs(clean: Tracks, features: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
-    """The tracks with the given features packed, by default with those that survive pruning, and their names."""
-    names = list(features or FEATURES)
-    packed = cut_lineage(pack_features(track_features(clean, names), LABELLED_TRACK, names))
+def pack_model_inputs(
+    clean: Tracks, features: Sequence[str] | None = None, counts: Sequence[str] = ()
+) -> tuple[DataFrame, list[str]]:
+    """The tracks with the given features packed, by default with those that survive pruning, and their names.
+
+    The features named in ``counts`` get a column of whole numbers, whether or not the models learn from them.
+    """
+    names, carried = list(features or FEATURES), [*LABELLED_TRACK, *(f"bigint({name})" for name in counts)]
+    packed = cut_lineage(pack_features(track_features(clean, list(dict.fromkeys([*names, *counts]))), carried, names))
     if features:
         return packed, names
     kept = kept_features(pruning_verdicts(packed))
@@ -58,6 +60,15 @@ class Matrix:
         dealt = labelled.unionByName(rows.where("class_code IS NULL"), allowMissingColumns=True)
         return cls(cut_lineage(dealt), features, fold_count)
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Matrix":
+        """The reverse of :meth:`as_table`."""
+        return cls(table, **table.schema["values"].metadata)
+
+    def as_table(self) -> DataFrame:
+        """The rows, with the feature list and the number of folds in their schema, which Parquet keeps."""
+        return self.rows.withMetadata("values", {"features": list(self.features), "fold_count": self.fold_count})
+
     @cached_property
     def sizes(self) -> dict[tuple[int, int], int]:
         """The number of labelled tracks per fold and class."""
@@ -66,59 +77,34 @@ class Matrix:
             raise ValueError("Cross-validation needs at least two tracks with a known gear")
         return {(fold, code): count for fold, code, count in counts}
 
+    def learned(self, fold: int) -> list[int]:
+        """The number of tracks per class that a model learns from if it holds the fold out."""
+        others = [other for other in range(self.fold_count) if other != fold]
+        return [sum(self.sizes.get((other, code), 0) for other in others) for code in CLASSES]
+
+    @property
+    def partition_count(self) -> int:
+        """The number of partitions in which models learn from the tracks."""
+        most, fewest = (math.ceil(sum(self.sizes.values()) / rows) for rows in _ROWS_PER_PARTITION)
+        return max(fewest, min(most, self.rows.sparkSession.sparkContext.defaultParallelism))
+
+    def fingerprint(self) -> str:
+        """Stands for all that models learn from. Single precision hides the last digits, which vary between runs."""
+        values = F.col("values").cast("array<float>")
+        labelled = self.rows.dropna(subset="fold").select("vessel_id", "class_code", "fold", values)
+        return fingerprint(labelled, list(self.features), self.fold_count)
+
     def restricted_to(self, features: Sequence[str]) -> "Matrix":
         """The same tracks and folds with only some of the features."""
         rows = self.rows.withColumn("values", _values_of(features, self.features))
         return replace(self, rows=rows, features=features)
 
-    def binned_for(self, fold: int, bin_count: int) -> tuple[DataFrame, np.ndarray]:
-        """All tracks with the vector ``bins``, and the edges: bin ``b`` of feature ``f`` goes up to ``edges[f, b]``.
-
-        MLlib would search the raw values for thresholds anew for every tree. The edges are quantiles of the other
-        folds, so the tracks that a model scores have no part in it.
-        """
-        partitions = _partition_count(self.rows.sparkSession, sum(self.sizes.values()))
-        # A fixed layout makes the quantiles and the row sampling of the fits repeatable.
-        laid_out = self.rows.repartition(partitions, "vessel_id").sortWithinPartitions("vessel_id", "split")
-        laid_out = cut_lineage(laid_out)
-        edges = _bin_edges(laid_out.where(F.col("fold") != fold), bin_count)
-
-        def to_bins(values: pa.Array) -> pa.Array:
-            return as_lists(np.column_stack([np.searchsorted(*pair) for pair in zip(edges, as_matrix(values).T)]))
-
-        bins = array_to_vector(F.arrow_udf(to_bins, "array<double>")("values"))
-        return laid_out.select(*IDENTITY, bins.alias("bins")), edges
-
     def in_parallel(self, fit: Callable, cases: Iterable, limit: int = 16) -> list:
         """Run ``fit`` on every case at once, since one fit alone leaves the cluster idle between tree levels."""
-        with ThreadPoolExecutor(limit) as pool:
-            runs = [pool.submit(inheritable_thread_target(self.rows.sparkSession)(fit), case) for case in cases]
-            return [run.result() for run in runs]
+        with job_pool(self.rows.sparkSession, limit) as run_all:
+            return run_all(fit, cases)
 
 
 def _values_of(chosen: Sequence[str], packed: Sequence[str]) -> Column:
     places = ", ".join(str(packed.index(name)) for name in chosen)
     return F.expr(f"transform(array({places}), place -> values[place])")
-
-
-def _bin_edges(learned: DataFrame, bin_count: int) -> np.ndarray:
-    shares = ", ".join(f"{step / bin_count}D" for step in range(1, bin_count))
-    values = learned.select(F.posexplode("values").alias("place", "value"))
-    quantiles = values.groupBy("place").agg(F.expr(f"percentile_approx(value, array({shares}), {10 * bin_count})"))
-    return np.array([edges for _, edges in sorted(quantiles.collect())])
-
-
-def _partition_count(spark: SparkSession, row_count: int) -> int:
-    most, fewest = (math.ceil(row_count / rows) for rows in _ROWS_PER_PARTITION)
-    return max(fewest, min(most, spark.sparkContext.defaultParallelism))
-
-
-def as_matrix(lists: pa.Array) -> np.ndarray:
-    """An Arrow batch of equally long lists, with a row per list."""
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def as_lists(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as Arrow lists of doubles."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel().astype(np.float64))

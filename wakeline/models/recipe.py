@@ -15,7 +15,7 @@ from wakeline.sources.tables import publish_table, read_published, small_table
 class BoostingSettings:
     """How trees are grown and when boosting stops.
 
-    Each tree sees ``row_share`` of the tracks and each split ``feature_share`` of the features, at ``bin_count``
+    Each tree draws its own ``row_share`` of the tracks and ``feature_share`` of the features, cut at ``bin_count``
     quantiles. If ``balanced``, a class and the rest weigh the same in total. If ``normalised``, the three scores are
     scaled to sum to 1. Boosting ends once the held-out ``goal`` hasn't improved for ``patience`` boosting rounds.
     """

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.gear import SCORES, predicted_class
-from wakeline.models.boosting import fit_folds, training_log
+from wakeline.models.boosting import fit_folds
 from wakeline.models.matrix import Matrix
+from wakeline.models.progress import SavedProgress, Sitting, training_log
 from wakeline.models.recipe import Recipe
 from wakeline.models.store import save_models
 from wakeline.operators.evaluation import macro_f1_by_fold
 from wakeline.operators.scores import with_prediction
+from wakeline.sources.fingerprints import fingerprint
 from wakeline.sources.tables import publish_table
 
 MAIN_MODEL = "ovr_boost"
@@ -37,10 +39,16 @@ def publish_scores(scores: DataFrame, model: str, output: str) -> DataFrame:
     return stored
 
 
-def publish_boosting(matrix: Matrix, recipe: Recipe, model: str, output: str) -> DataFrame:
-    """Cross-validate boosted trees, store the models and their held-out curves, and publish all tracks' scores."""
-    spark = matrix.rows.sparkSession
-    models, fits = fit_folds(matrix, recipe)
+def publish_boosting(
+    matrix: Matrix, recipe: Recipe, model: str, output: str, sitting: Sitting | None = None, inputs: str | None = None
+) -> DataFrame:
+    """Cross-validate boosted trees, store the models and their held-out curves, and publish all tracks' scores.
+
+    No boosting round is fitted again that an earlier call has saved in ``output`` for the same matrix and settings.
+    The matrix is known by its content, unless ``inputs`` gives a fingerprint of what it was made from.
+    """
+    spark, inputs = matrix.rows.sparkSession, fingerprint(inputs or matrix.fingerprint(), recipe.boosting)
+    models, fits = fit_folds(matrix, recipe, SavedProgress(spark, f"{output}/progress/{inputs}", sitting or Sitting()))
     save_models(spark, models, f"{output}/models/{model}")
     publish_table(training_log(spark, fits), f"{output}/curves/{model}")
     return publish_scores(models.with_best_round(models.score_matrix(matrix.rows)), model, output)

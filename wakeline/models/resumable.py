@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.models.boosting import FoldModels, fit_fold, training_log
+from wakeline.models.boosting import boost
+from wakeline.models.fold_models import FoldModels
 from wakeline.models.matrix import Matrix
+from wakeline.models.progress import FoldFit, SavedProgress, training_log
 from wakeline.models.recipe import Recipe
 from wakeline.models.store import load_models, save_models
 from wakeline.sources.folders import finished_attempts, new_attempt
@@ -20,7 +22,8 @@ _PLAN_SCHEMA = "features array<string>, fold_count int, recipe string"
 class ResumableTraining:
     """First the ``matrix`` with its folds and the ``plan`` with the feature list are saved, then each fold in turn.
 
-    A fold's held-out ``scores`` are written after its ``model`` and ``curve``, and mark it as finished.
+    A fold's held-out ``scores`` are written after its ``model`` and ``curve``, and mark it as finished. A fold that
+    was stopped midway goes on from its saved ``progress``.
     """
 
     spark: SparkSession
@@ -39,16 +42,16 @@ class ResumableTraining:
         earlier_attempts = self.held_out_scores().agg(F.max("attempt")).first()[0] if finished else None
         attempt = F.lit(1 + (earlier_attempts or 0))
 
-        def finish(fold: int) -> None:
-            fit = fit_fold(matrix, fold, recipe.boosting)
-            models = FoldModels({fold: fit.model}, matrix.features, recipe)
-            scores = models.with_best_round(models.score_matrix(matrix.rows.where(f"fold = {fold}")))
-            folder = new_attempt(self.path, "fit", fold)
+        def finish(fit: FoldFit) -> None:
+            models = FoldModels({fit.fold: fit.model}, matrix.features, recipe)
+            scores = models.with_best_round(models.score_matrix(matrix.rows.where(f"fold = {fit.fold}")))
+            folder = new_attempt(self.path, "fit", fit.fold)
             save_models(self.spark, models, f"{folder}/model")
             write_table(training_log(self.spark, [fit]), f"{folder}/curve")
             write_table(scores.withColumn("attempt", attempt), f"{folder}/scores")
 
-        matrix.in_parallel(finish, pending)
+        progress = SavedProgress(self.spark, f"{self.path}/progress")
+        matrix.in_parallel(finish, boost(matrix, recipe.boosting, pending, progress))
         return pending
 
     def finished_folds(self) -> dict[int, str]:

@@ -1,9 +1,8 @@
 """Saved fold models: one small Parquet table with the trees up to the best boosting round, features and recipe."""
 
-import numpy as np
 from pyspark.sql import SparkSession
 
-from wakeline.models.boosting import FoldModels
+from wakeline.models.fold_models import FoldModels
 from wakeline.models.recipe import Recipe
 from wakeline.models.trees import BoostedModel, Tree
 from wakeline.sources.tables import publish_table, read_published
@@ -18,7 +17,7 @@ def load_models(spark: SparkSession, *paths: str) -> FoldModels:
     """Read the models saved in a folder, or in several that hold different folds of one training."""
     saved = sorted(row for path in paths for row in read_published(spark, path).collect())
     models = {
-        row.fold: BoostedModel([[Tree(*map(np.array, tree)) for tree in trees] for trees in row.rounds], row.normalised)
+        row.fold: BoostedModel([list(map(Tree.from_fields, trees)) for trees in row.rounds], row.normalised)
         for row in saved
     }
     return FoldModels(models, saved[0].features, Recipe.from_json(saved[0].recipe))

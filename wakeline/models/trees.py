@@ -1,37 +1,36 @@
-"""Boosted trees as plain arrays.
+"""Boosted trees as rows of a table, and the SQL that follows one.
 
-Holding MLlib's trees this way lets a job save thousands of them in one table, and apply those of all classes and folds
-in a single pass.
+Held this way, thousands of MLlib's trees are saved in one table, and applied to all tracks in a single join.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.regression import DecisionTreeRegressionModel
 
 LEAF = -1
+TREE_TYPE = "struct<feature: array<int>, value: array<double>, left: array<int>, right: array<int>>"
 
 
 @dataclass(frozen=True)
 class Tree:
-    """Nodes in depth-first order. A row goes to the next node if its ``feature`` is at most ``value``, else ``right``.
+    """Nodes by number, from the root. A track goes ``left`` if its ``feature`` is at most ``value``, else ``right``.
 
-    At a ``LEAF``, ``value`` is what the tree adds to the row's log-odds.
+    At a ``LEAF``, ``value`` is what the tree adds to the track's log-odds.
     """
 
     feature: np.ndarray
     value: np.ndarray
+    left: np.ndarray
     right: np.ndarray
 
-    def log_odds(self, rows: np.ndarray) -> np.ndarray:
-        """The value of the leaf that each row reaches."""
-        nodes = np.zeros(len(rows), dtype=np.int64)
-        moving = np.arange(len(rows))
-        while len(moving := moving[self.feature[nodes[moving]] != LEAF]):
-            at = nodes[moving]
-            nodes[moving] = np.where(rows[moving, self.feature[at]] <= self.value[at], at + 1, self.right[at])
-        return self.value[nodes]
+    @classmethod
+    def from_fields(cls, fields: Sequence[Sequence]) -> "Tree":
+        return cls(*map(np.array, fields))
+
+    def fields(self) -> dict[str, list]:
+        """The tree as a value of ``TREE_TYPE``."""
+        return {name: field.tolist() for name, field in vars(self).items()}
 
     def unbinned(self, edges: np.ndarray) -> "Tree":
         """A tree that was fitted on bin numbers, with the upper edges of those bins as its thresholds."""
@@ -41,24 +40,6 @@ class Tree:
         return replace(self, value=value)
 
 
-def read_tree(model: DecisionTreeRegressionModel, weight: float) -> Tree:
-    """An MLlib tree with its predictions times ``weight``. Its nodes are public, but only in the JVM."""
-    nodes = []
-
-    def visit(node) -> None:
-        if node.getClass().getSimpleName() == "LeafNode":
-            nodes.append([LEAF, weight * node.prediction(), LEAF])
-            return
-        split = node.split()
-        nodes.append(inner := [split.featureIndex(), split.threshold(), LEAF])
-        visit(node.leftChild())
-        inner[2] = len(nodes)
-        visit(node.rightChild())
-
-    visit(model._java_obj.rootNode())
-    return Tree(*map(np.array, zip(*nodes)))
-
-
 @dataclass(frozen=True)
 class BoostedModel:
     """For every boosting round a tree per class, each fitted against the rest. If ``normalised``, scores sum to 1."""
@@ -66,8 +47,20 @@ class BoostedModel:
     rounds: Sequence[Sequence[Tree]]
     normalised: bool = False
 
-    def scores(self, rows: np.ndarray) -> np.ndarray:
-        """The rows' class scores."""
-        log_odds = sum(np.column_stack([tree.log_odds(rows) for tree in trees]) for trees in self.rounds)
-        scores = np.exp(-np.logaddexp(0, -log_odds))
-        return scores / scores.sum(axis=1, keepdims=True) if self.normalised else scores
+
+def leaf_value(tree: str, inputs: str, depth: int) -> str:
+    """SQL for what a tree of at most that depth adds to the log-odds of an array of inputs."""
+    leaf = f"aggregate(array_repeat(0, {depth}), 0, (node, level) -> {_next_node(tree, inputs, 'node')})"
+    return f"{tree}.value[{leaf}]"
+
+
+def nodes_passed(tree: str, inputs: str, depth: int) -> str:
+    """SQL for the numbers of the nodes that an array of inputs reaches, from the root to its leaf."""
+    onward = _next_node(tree, inputs, "element_at(path, -1)")
+    return f"aggregate(array_repeat(0, {depth}), array(0), (path, level) -> array_union(path, array({onward})))"
+
+
+def _next_node(tree: str, inputs: str, node: str) -> str:
+    return f"""CASE WHEN {tree}.feature[{node}] = {LEAF} THEN {node}
+        WHEN {inputs}[{tree}.feature[{node}]] <= {tree}.value[{node}] THEN {tree}.left[{node}]
+        ELSE {tree}.right[{node}] END"""

@@ -2,7 +2,8 @@
 
 A ``recipe`` chooses the cleaning, the features and the boosting settings. ``round_limit`` and ``patience``, where
 given, take the place of the recipe's. A search saves its winner in ``<output>/recipe``, for ``load_recipe``. Running a
-job again with the same ``output`` is safe, whether or not the first run came to its end.
+job again with the same ``output`` is safe, whether or not the first run came to its end. Jobs that save their models
+then go on from the last boosting round that was saved there.
 """
 
 from dataclasses import replace
@@ -10,19 +11,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.columns import LABELLED_TRACK, TEST, VESSEL_IN_SPLIT
+from wakeline.columns import LABELLED_TRACK, TEST, TRAIN, VESSEL_IN_SPLIT
 from wakeline.functions.gear import SCORES
 from wakeline.models import search
 from wakeline.models.boosting import fit_folds
 from wakeline.models.forest import ForestSettings, forest_scores
-from wakeline.models.matrix import Matrix
+from wakeline.models.matrix import Matrix, pack_model_inputs
+from wakeline.models.nested import evaluate_nested
+from wakeline.models.node_table import ExportedTrees
+from wakeline.models.progress import Sitting
 from wakeline.models.recipe import DEEP, SHALLOW, Recipe, save_recipe
 from wakeline.models.reporting import MAIN_MODEL, TRACK_SCORES, publish_boosting, publish_scores, report_macro_f1
 from wakeline.models.resumable import ResumableTraining
 from wakeline.models.stacker import with_stacker_scores
 from wakeline.models.store import load_models
 from wakeline.operators.cleaning import clean_reports
-from wakeline.operators.features import FEATURE_BLOCKS, HAND_PICKED, track_features
+from wakeline.operators.features import FEATURE_BLOCKS, FEATURES, HAND_PICKED, track_features
 from wakeline.operators.folds import FOLD_COUNT, with_folds
 from wakeline.operators.labels import vessel_classes
 from wakeline.operators.scores import stack_scores, stacked_names, with_prediction
@@ -74,14 +78,72 @@ def cross_validate_boosted_trees(
 
 
 def full_length_training(
-    spark: SparkSession, folder: str, output: str | None = None, recipe: Recipe = Recipe()
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    recipe: Recipe = Recipe(),
+    sitting: Sitting | None = None,
 ) -> DataFrame:
-    """Train and save the five fold models to the end of their patience, and return the log of every boosting round."""
+    """Train and save the five fold models to the end of their patience, and return the log of every boosting round.
+
+    A ``sitting`` sets how often progress is saved, and can pause the job after some rounds.
+    """
     output = output or new_folder(spark, "training")
-    _boost(spark, folder, output, MAIN_MODEL, recipe)
+    publish_boosting(Matrix.of(*model_inputs(spark, folder, recipe)), recipe, MAIN_MODEL, output, sitting)
     return read_published(spark, f"{output}/curves/{MAIN_MODEL}").drop("log_loss")
 
 
+def export_boosted_trees(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    recipe: Recipe = Recipe(),
+    round_limit: int | None = None,
+    patience: int | None = None,
+) -> DataFrame:
+    """Train the fold models and write them to ``<output>/export`` as a table of nodes, for use outside this library.
+
+    The job fails unless that table alone gives the test vessels the models' scores. A fold without vessels is left out.
+    """
+    output = output or new_folder(spark, "exported")
+    recipe = recipe.with_boosting(round_limit=round_limit, patience=patience)
+    matrix = Matrix.of(*model_inputs(spark, folder, recipe))
+    publish_boosting(matrix, recipe, MAIN_MODEL, output)
+    models = load_models(spark, f"{output}/models/{MAIN_MODEL}")
+    models = replace(models, models={fold: models.models[fold] for fold, _ in sorted(matrix.sizes)})
+    export, tested = ExportedTrees(spark, f"{output}/export"), matrix.rows.where(F.col("split") == TEST)
+    nodes = export.write(matrix, models)
+    export.validate(replace(matrix, rows=tested), models.score_matrix(tested))
+    return nodes
+
+
+def nested_gear_evaluation(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    recipe: Recipe = Recipe(),
+    round_limit: int | None = None,
+    patience: int | None = None,
+    fold_count: int = FOLD_COUNT,
+) -> DataFrame:
+    """Score each training vessel by a whole run, from pruning to early stopping, from which its fold was hidden.
+
+    The gap between ``inner_macro_f1``, which such a run reports of itself, and ``outer_macro_f1`` is its optimism.
+    Both are stored per outer fold and overall in ``<output>/nested_metrics``.
+    """
+    recipe = recipe.with_boosting(round_limit=round_limit, patience=patience)
+    reports = train_reports(spark, folder).withColumn("split", F.lit(TRAIN))
+    clean = clean_reports(reports, VESSEL_IN_SPLIT, rules=recipe.cleaning)
+    outer = Matrix.of(*pack_model_inputs(clean, recipe.features or FEATURES), fold_count=fold_count)
+    scores, summary = evaluate_nested(outer, recipe)
+    publish_table(summary, f"{output or new_folder(spark, 'nested')}/nested_metrics")
+    limits = (f"{getattr(recipe.boosting, name)} AS {name}" for name in ("round_limit", "patience"))
+    return scores.join(F.broadcast(summary), "outer_fold").selectExpr(
+        *("vessel_id", "label", "outer_fold", "size(features) AS feature_count", *limits),
+        *(*SCORES, "predicted", "inner_macro_f1", "outer_macro_f1"),
+    )
+
+
 def predict_test_gear(
     spark: SparkSession,
     folder: str,
