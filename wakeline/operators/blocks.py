@@ -22,6 +22,7 @@ from wakeline.sources.workspace import cut_lineage
 BLOCK = "_block"
 HOME_BLOCK = "_home_block"
 LAST_BLOCK = "_last_block"
+PLACE = "_place_in_group"
 
 # Blocks are small, so that hashing them to tasks evens out. They grow to half the group limit if that saves paging.
 _BLOCK_ROWS = 10_000
@@ -45,13 +46,20 @@ def cut_into_blocks(
 
     placed = rows.withColumn("_place", F.struct(*order) if len(order) > 1 else F.col(order[0]))
     marks = placed.where(F.rand(seed=0) < marks_per_block / block_rows).select(*keys, "_place")
-    return _count_marks_passed(placed, marks, keys, math.ceil(row_count * marks_per_block / block_rows)).selectExpr(
-        *rows.columns,
-        f"_passed DIV {marks_per_block} AS {HOME_BLOCK}",
-        f"(_passed + {reach}) DIV {marks_per_block} AS {LAST_BLOCK}",
-        f"explode(sequence(greatest(_passed - {reach}, 0) DIV {marks_per_block},"
-        f" (_passed + {reach}) DIV {marks_per_block})) AS {BLOCK}",
-    )
+    counted = _count_marks_passed(placed, marks, keys, math.ceil(row_count * marks_per_block / block_rows))
+    return counted.selectExpr(*rows.columns, *_block_columns("_passed", marks_per_block, reach))
+
+
+def cut_by_place(rows: DataFrame, reach: int = 0) -> DataFrame:
+    """As :func:`cut_into_blocks`, for rows that know their ``PLACE`` in their group, from 0. This needs no marks."""
+    block_rows = math.ceil(min(_BLOCK_ROWS, max_group_rows(rows.sparkSession) / 2))
+    return rows.selectExpr("*", *_block_columns(PLACE, block_rows, reach))
+
+
+def _block_columns(passed: str, per_block: int, reach: int) -> list[str]:
+    first, last = f"greatest({passed} - {reach}, 0) DIV {per_block}", f"({passed} + {reach}) DIV {per_block}"
+    copies = f"explode(sequence({first}, {last})) AS {BLOCK}"
+    return [f"{passed} DIV {per_block} AS {HOME_BLOCK}", f"{last} AS {LAST_BLOCK}", copies]
 
 
 def _count_marks_passed(rows: DataFrame, marks: DataFrame, keys: Sequence[str], most_marks: int) -> DataFrame:

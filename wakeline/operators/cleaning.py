@@ -40,6 +40,12 @@ def clean_reports(
     All of it takes one shuffle. ``reports`` needs the four measures and ``ts``. If it has a ``label``, the first
     remaining row of each track carries the label of the track's first plausible report as ``opening_label``.
     """
+    plausible = with_finite_measures(drop_speed_outliers(reports, rules.speed_limit))
+    return clean_plausible_tracks(Tracks.of(plausible, keys, order), rules)
+
+
+def clean_plausible_tracks(tracks: Tracks, rules: CleaningRules = CleaningRules()) -> Tracks:
+    """As :func:`clean_reports`, for tracks that hold only plausible speeds and finite measures."""
     smoother = SMOOTHERS[rules.smoother]
 
     def clean(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -49,6 +55,5 @@ def clean_reports(
         thinned = smoother.apply(rows, window).where(rules.thinning.keeps(F.col("pos"), F.col("track_points")))
         return add_steps(thinned, window)
 
-    plausible = with_finite_measures(drop_speed_outliers(reports, rules.speed_limit))
     # Thinning removes every second row at most, so it can double how far back a step looks.
-    return Tracks.of(plausible, keys, order).along(clean, smoother.reach + 2 * STEP_REACH, numbered=True)
+    return tracks.along(clean, smoother.reach + 2 * STEP_REACH, numbered=True)

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.columns import TABLE_ORDER, VESSEL
-from wakeline.operators.blocks import BLOCK, LAST_BLOCK, count_in_earlier_blocks, cut_into_blocks, merge_blocks
+from wakeline.operators.blocks import (
+    BLOCK,
+    LAST_BLOCK,
+    PLACE,
+    count_in_earlier_blocks,
+    cut_by_place,
+    cut_into_blocks,
+    merge_blocks,
+)
 from wakeline.operators.lookup import Lookup
 from wakeline.session import max_group_rows
 from wakeline.sources.tables import stage_table
@@ -21,11 +29,13 @@ class LongTracks:
     """The rows of the tracks that are too long for one task.
 
     ``sizes`` gives each track's ``track_points`` and ``row_count`` their sum, as counted before any row was dropped.
+    ``placed`` holds the same rows with their ``PLACE`` in the track, if they come from a store that knows it.
     """
 
     rows: DataFrame
     sizes: Lookup
     row_count: int
+    placed: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -100,10 +110,15 @@ class Tracks:
         return self._with_rows(self.short, lambda rows: stage_table(rows, "long-tracks"))
 
     def _with_rows(self, short: DataFrame, change_long: Callable[[DataFrame], DataFrame]) -> "Tracks":
-        return replace(self, short=short, long=self.long and replace(self.long, rows=change_long(self.long.rows)))
+        long = self.long and replace(self.long, rows=change_long(self.long.rows), placed=None)
+        return replace(self, short=short, long=long)
 
     def _along_blocks(self, rows: DataFrame, step: WindowStep, reach: int, numbered: bool) -> DataFrame:
         window = Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
+        if self.long.placed is not None:
+            rows = cut_by_place(self.long.placed, reach)
+            rows = self.long.sizes.join_onto(rows).withColumn("pos", F.col(PLACE)) if numbered else rows
+            return merge_blocks(step(rows.drop(PLACE), window))
         # Marking, counting and cutting each pass over the rows, which would otherwise scan the whole source each time.
         rows = cut_into_blocks(cut_lineage(rows.hint("rebalance")), self.keys, self.order, self.long.row_count, reach)
         if numbered:

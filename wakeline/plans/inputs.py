@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wakeline.columns import LABELLED_TRACK, VESSEL_IN_SPLIT
+from wakeline.columns import LABELLED_TRACK, MEASURES, VESSEL_IN_SPLIT
+from wakeline.functions.gear import class_code
 from wakeline.models.matrix import pack_model_inputs
 from wakeline.models.recipe import Recipe
 from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.features import FEATURES, pack_features, track_features
-from wakeline.operators.points import union_splits, with_finite_measures, with_time
+from wakeline.operators.points import union_splits, with_finite_measures, with_time, with_time_parts
 from wakeline.operators.selection import is_usable
 from wakeline.operators.tracks import Tracks
 from wakeline.sources.tables import read_table
@@ -27,6 +29,13 @@ def all_reports(spark: SparkSession, folder: str) -> DataFrame:
     return with_time(union_splits(train, test))
 
 
+def stacked_points(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`all_reports` with finite measures, the parts of their times, and class codes."""
+    stacked = with_time_parts(with_finite_measures(all_reports(spark, folder)))
+    table = stacked.select("split", "seq", "vessel_id", *MEASURES, "ts", "report_hour", "report_day", "label")
+    return table.withColumn("class_code", class_code(F.col("label")))
+
+
 def train_points(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled reports with parsed times, and null for measures that aren't finite."""
     return with_finite_measures(train_reports(spark, folder))

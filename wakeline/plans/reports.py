@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.columns import COORDINATES, MEASURES, MOTION, TABLE_ORDER
-from wakeline.functions.gear import class_code
 from wakeline.functions.positions import has_position
 from wakeline.functions.speeds import speed_band
 from wakeline.operators import points
@@ -14,17 +13,14 @@ from wakeline.operators.profiles import with_median_offsets, with_vessel_stats
 from wakeline.operators.quality import track_quality
 from wakeline.operators.ranking import first_per_key
 from wakeline.operators.thinning import dense_tracks
-from wakeline.plans.inputs import all_reports, train_points, train_reports
+from wakeline.plans.inputs import all_reports, stacked_points, train_points, train_reports
 from wakeline.sources.tables import read_table, write_table
 from wakeline.sources.workspace import new_folder
 
 
 def stack_report_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store labelled and unlabelled reports as one point table by split, with parsed times and class codes."""
-    stacked = points.with_time_parts(points.with_finite_measures(all_reports(spark, folder)))
-    table = stacked.select("split", "seq", "vessel_id", *MEASURES, "ts", "report_hour", "report_day", "label")
-    coded = table.withColumn("class_code", class_code(F.col("label")))
-    return write_table(coded, f"{output or new_folder(spark, 'stacked')}/points", ["split"])
+    return write_table(stacked_points(spark, folder), f"{output or new_folder(spark, 'stacked')}/points", ["split"])
 
 
 def track_quality_report(spark: SparkSession, folder: str) -> DataFrame:
