@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.descriptions import DESCRIPTION_FIELDS, QUANTILES
+from wakeline.functions.descriptions import DESCRIPTION_FIELDS, QUANTILES, describe_points
 from wakeline.operators.blocks import BLOCK, cut_into_blocks, sum_of_earlier_blocks
 from wakeline.operators.lookup import Lookup
 from wakeline.sources.tables import stage_table
@@ -33,14 +33,35 @@ def describe_large_groups(
 
     ``row_count`` is an upper bound on the number of rows.
     """
+    return describe_many_counts(count_values(rows, keys, measures), keys, measures, row_count * len(measures), trim)
+
+
+def count_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The ``weight`` with which each ``value`` occurs in a group, for each ``measure`` by its place in the list."""
+    values = rows.select(*keys, F.posexplode(F.array(*measures)).alias("measure", "value")).dropna(subset="value")
+    return values.groupBy(*keys, "measure", "value").agg(F.count("*").alias("weight"))
+
+
+def describe_few_counts(counts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """As :func:`describe_large_groups`, from counts of groups that fit one task. A value may have several rows."""
+    points = F.flatten(F.collect_list(F.array_repeat(F.struct("value"), F.col("weight").cast("int")))).alias("_points")
+    gathered = counts.groupBy(*keys, "measure").agg(points).withColumn("_points", describe_points("_points", ["value"]))
+    return _side_by_side(gathered, keys, measures, F.col("_points.value"))
+
+
+def describe_many_counts(
+    counts: DataFrame, keys: Sequence[str], measures: Sequence[str], most_values: int, trim: int = 0
+) -> DataFrame:
+    """As :func:`describe_large_groups`, from at most ``most_values`` rows of :func:`count_values`."""
     group = [*keys, "measure"]
-    most_values = row_count * len(measures)
-    values = rows.select(*keys, F.posexplode(F.array(*measures)).alias("measure", "value"))
-    counts = values.where(F.col("value").isNotNull()).groupBy(*group, "value").agg(F.count("*").alias("weight"))
     if trim:
         counts = _trim_counts(_with_block_totals(counts, group, most_values), group, trim)
     described = _describe_counts(_with_block_totals(counts, group, most_values), group)
     description = F.struct(*(F.col(field).cast("double").alias(field) for field in DESCRIPTION_FIELDS))
+    return _side_by_side(described, keys, measures, description)
+
+
+def _side_by_side(described: DataFrame, keys: Sequence[str], measures: Sequence[str], description: Column) -> DataFrame:
     return described.groupBy(*keys).agg(
         *(F.max(F.when(F.col("measure") == number, description)).alias(name) for number, name in enumerate(measures))
     )

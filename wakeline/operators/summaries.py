@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.descriptions import PLACE_FIELDS, QUANTILES, describe_points
-from wakeline.operators.distributions import describe_large_groups
+from wakeline.operators.distributions import describe_few_counts, describe_large_groups, describe_many_counts
+from wakeline.operators.lookup import Lookup
 from wakeline.operators.places import place_profile
 from wakeline.operators.tracks import Tracks
+from wakeline.session import max_group_rows
 
 # Every statistic as SQL over a measure's description {d}. Deviation, skewness and excess kurtosis are the sample
 # estimates, corrected for bias: null with too few values, and 0 if the values are all equal.
@@ -73,6 +75,24 @@ def summarise(
     return described.selectExpr(*tracks.keys, *(statistic.sql for statistic in wanted), *others)
 
 
+def summarise_counts(
+    counts: DataFrame, sizes: DataFrame, keys: Sequence[str], measures: Sequence[str], wanted: Sequence[Statistic]
+) -> DataFrame:
+    """Add the ``wanted`` statistics to a stored table of tracks with their ``point_count``.
+
+    They are those of :func:`summarise`, but taken from ``count_values`` of any number of parts of each track.
+    """
+    keys, long = list(keys), sizes.where(F.col("point_count") > max_group_rows(sizes.sparkSession))
+    long_tracks, long_rows = long.agg(F.count("*"), F.sum("point_count")).first()
+    lookup = Lookup(long.select(keys), keys, long_tracks)
+    described = describe_few_counts(lookup.join_onto(counts, "left_anti") if long_tracks else counts, keys, measures)
+    if long_tracks:
+        same_values = lookup.join_onto(counts, "left_semi").groupBy(*keys, "measure", "value")
+        merged = same_values.agg(F.sum("weight").alias("weight"))
+        described = described.unionByName(describe_many_counts(merged, keys, measures, long_rows * len(measures)))
+    return sizes.join(described, keys, "left").selectExpr(*sizes.columns, *(statistic.sql for statistic in wanted))
+
+
 def _describe_short(
     tracks: Tracks, measures: list[str], aggregates: Sequence[Column], places: bool, trim: int
 ) -> DataFrame:
