@@ -1,19 +1,28 @@
 """Jobs on folders of CSV files. All files here, damaged or not, are made up for the tests."""
 
+import os
 import random
+import uuid
+from collections import Counter
+from contextlib import suppress
+from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tests.support import column, csv_lines, physical_plan
+from tests.support import assert_same_rows, column, csv_lines, physical_plan
 from wakeline.cli import main
 from wakeline.functions.gear import GEAR_LABELS
 from wakeline.models import reporting
-from wakeline.plans.deliveries import audit_delivery, load_delivery
+from wakeline.models.progress import Sitting, TrainingPaused
+from wakeline.models.recipe import Recipe
+from wakeline.plans import deliveries
+from wakeline.plans.deliveries import audit_delivery, classify_delivery, load_delivery
+from wakeline.sources import delivered_files, listing
 from wakeline.sources.csv_reports import CsvFiles
-from wakeline.sources.delivered_files import list_files
+from wakeline.sources.listing import ArrivalLog, list_files
 from wakeline.sources.tables import read_published
-from wakeline.sources.workspace import cut_lineage
 from wakeline.streaming.ingest import FolderIngest
 
 GOOD = "1,10,20,0,90,0229 12:00:00,拖网"
@@ -69,11 +78,11 @@ def test_good_lines_are_typed_and_the_others_quarantined(spark, tmp_path):
 def test_line_order_survives_a_file_that_is_read_in_chunks(spark, tmp_path):
     lines = [f"1,{place},0,0,0,," if place % 7 else "junk" for place in range(3000)]
     folders = deliver(tmp_path, {"train/long.csv": "\r\n".join(["header", *lines])})
-    files = CsvFiles(cut_lineage(list_files(spark, *folders)), chunk_bytes=13)
+    files = CsvFiles.read(list_files(spark, *folders), chunk_bytes=13)
     points = files.good_points()
-    assert files.sorted_lines().count() > len(lines)
+    assert files.chunks.count() > len(lines)
     # The one shuffle deals out the chunks before any is read.
-    assert physical_plan(points).partition("MapInArrow")[0].count("Exchange") == 0
+    assert physical_plan(points).count("Exchange") == physical_plan(points).count("BroadcastExchange")
     assert column(points, "x", "row_no") == [place for place in range(3000) if place % 7]
     assert column(points, "row_no", "row_no") == list(range(points.count()))
 
@@ -86,6 +95,46 @@ def test_files_are_read_whatever_their_names_and_a_last_carriage_return_is_text(
     assert dict(audit_delivery(spark, *folders).select("file_name", "status").collect()) == dict.fromkeys(names, "ok")
 
 
+def test_each_chunk_is_opened_once_and_unchanged_files_never_again(spark, tmp_path, monkeypatch):
+    def open_noted(path):
+        (tmp_path / f"opened-{uuid.uuid4()}").write_text(os.path.basename(path))
+        return pa.OSFile(path)
+
+    storage = SimpleNamespace(open_input_file=open_noted)
+    monkeypatch.setattr(delivered_files, "_open_folder", lambda path: (storage, path))
+    large = f"{GOOD}\n{'junk' * 2**18}\n" * 5
+    folders = deliver(tmp_path, {"train/small.csv": f"header\n{GOOD}\njunk", "train/large.csv": large})
+    for _ in range(2):
+        assert load_delivery(spark, *folders, f"{tmp_path}/out").count() == 5
+        assert Counter(note.read_text() for note in tmp_path.glob("opened-*")) == {"small.csv": 1, "large.csv": 2}
+
+
+def test_a_folder_is_listed_a_page_at_a_time(spark, tmp_path, monkeypatch):
+    listed, stored, entries, as_table = [], [], listing._local_entries, listing.small_table
+    monkeypatch.setattr(listing, "FILES_PER_PAGE", 10)
+    monkeypatch.setattr(listing, "_local_entries", lambda path: (listed.append(one) or one for one in entries(path)))
+    monkeypatch.setattr(listing, "small_table", lambda *page: stored.append(len(listed)) or as_table(*page))
+    folders = deliver(tmp_path, {f"train/{size}.csv": "x" * size for size in range(25)})
+    assert column(list_files(spark, *folders), "file_name", "file_size") == [f"{size}.csv" for size in range(25)]
+    assert stored == [10, 20, 25]
+
+
+def test_paths_resolve_as_they_do_for_spark(spark, tmp_path):
+    (tmp_path / "a b%").mkdir()
+    train, _ = deliver(tmp_path / "a b%", {"train/1.csv": "header"})
+    for path in (f"file:{train}", f"file://{train}/", os.path.relpath(train)):
+        assert [row[:4] for row in list_files(spark, path, None).collect()] == [("train", train, "1.csv", 6)]
+
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.fleet.link./inbox", tmp_path.as_uri())
+    settings.set("fs.defaultFS", "viewfs://fleet")
+    try:
+        entries = list(listing._entries(spark, "/inbox/a b%/train"))
+    finally:
+        settings.set("fs.defaultFS", "file:///")
+    assert [entry[:3] for entry in entries] == [("viewfs://fleet/inbox/a%20b%25/train", "1.csv", 6)]
+
+
 def test_the_audit_accounts_for_every_file(spark, tmp_path):
     assert sorted(audit_delivery(spark, *deliver(tmp_path, FILES)).collect()) == [
         ("test", "1.csv", "damaged", 1, 1, 1, 0),
@@ -98,10 +147,14 @@ def test_the_audit_accounts_for_every_file(spark, tmp_path):
 
 
 def test_watched_folders_take_each_file_once_across_restarts(spark, tmp_path):
-    names = list(FILES)
+    names, job = list(FILES), FolderIngest(spark, f"{tmp_path}/out")
     for arrivals in (names[:1], [], names[1:]):
-        main(["watch", *deliver(tmp_path, {name: FILES[name] for name in arrivals}), f"{tmp_path}/out"])
-    job = FolderIngest(spark, f"{tmp_path}/out")
+        folders = deliver(tmp_path, {name: FILES[name] for name in arrivals})
+        if arrivals == names[:1]:
+            # As if an earlier start had logged the file, and then been stopped.
+            ArrivalLog(spark, f"{tmp_path}/out/arrivals", *folders).poll(job.files.read())
+        main(["watch", *folders, f"{tmp_path}/out"])
+    assert sorted(job.files.read().groupBy("batch").count().collect()) == [(0, 1), (1, len(names) - 1)]
     counts = [("test", 3, 1, 1, 0, 0), ("train", -2, 1, 1, 0, 0), ("train", 1, 2, 3, 3, 3)]
     assert sorted(job.result().collect()) == counts
     assert (job.points.read().count(), job.quarantine.read().count()) == (5, len(MALFORMED) + 1)
@@ -140,3 +193,38 @@ def test_from_csv_files_to_a_result_despite_a_stop_and_again_with_the_saved_mode
     main(["score", f"{tmp_path}/first/models/ovr_boost", *folders, f"{tmp_path}/second"])
     assert csv_lines(tmp_path / "second/split=test") == expected
     assert len(csv_lines(tmp_path / "second/split=train")) == 46
+
+
+def test_a_rerun_repeats_only_the_steps_whose_inputs_have_changed(spark, tmp_path, monkeypatch):
+    described, describe = [], deliveries.pack_model_inputs
+    monkeypatch.setattr(deliveries, "pack_model_inputs", lambda *given: described.append(given) or describe(*given))
+    folders = deliver(tmp_path, {f"train/{vessel}.csv": vessel_file(vessel, labelled=True) for vessel in range(45)})
+    slim = Recipe(features=("speed_mean", "x_mean")).with_boosting(round_limit=2, max_depth=1)
+
+    def run(recipe=slim, pause_after=None):
+        """The lines loaded, the feature tables built and the rounds fitted, and the scores unless it paused."""
+        sitting, scores = Sitting(pause_after=pause_after), None
+        described.clear()
+        with suppress(TrainingPaused):
+            scores = classify_delivery(spark, *folders, f"{tmp_path}/csv", f"{tmp_path}/out", recipe, sitting=sitting)
+        return (sitting.lines_loaded, len(described), sitting.rounds_fitted), scores
+
+    assert run(pause_after=1) == ((45 * 24, 1, 5), None)
+    (resumed, scores), (repeated, same_scores) = run(), run()
+    assert (resumed, repeated) == ((0, 0, 5), (0, 0, 0))
+    assert_same_rows(same_scores, scores)
+    assert run(slim.with_boosting(learning_rate=0.2), pause_after=1) == ((0, 0, 5), None)
+    assert run(slim.with_smoother("none"), pause_after=1) == ((0, 1, 5), None)
+    deliver(tmp_path, {"train/7.csv": vessel_file(7, labelled=True).replace(",90,", ",91,")})
+    assert run(pause_after=1) == ((45 * 24, 1, 5), None)
+
+
+def test_added_and_removed_files_are_noticed(spark, tmp_path):
+    def load(files):
+        points = load_delivery(spark, *deliver(tmp_path, files), f"{tmp_path}/out")
+        return column(points, "file_name", "file_name")
+
+    assert load({}) == load({}) == []
+    assert load({"train/a.csv": f"\n{GOOD}", "train/b.csv": f"\n{GOOD}"}) == ["a.csv", "b.csv"]
+    (tmp_path / "train/a.csv").unlink()
+    assert load({}) == ["b.csv"]

@@ -7,17 +7,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.models.recipe import Recipe, load_recipe
 from wakeline.operators.smoothing import SMOOTHERS
 from wakeline.plans import archive, cleaning, deliveries, features, fleet, profiles, reports, training
+from wakeline.plans.inputs import stacked_points
 from wakeline.session import start_session
-from wakeline.sources.delivered_files import watch_files
-from wakeline.sources.tables import publish_table
+from wakeline.sources.tables import publish_table, read_table
+from wakeline.sources.track_store import TrackStore, travelled
 from wakeline.streaming.ingest import FeedIngest, FolderIngest
 from wakeline.streaming.jobs import read_feed
 from wakeline.streaming.neighbours import LiveMedian, LiveSteps
 from wakeline.streaming.predictions import LivePredictions
+from wakeline.streaming.profiles import ExactProfiles
 from wakeline.streaming.stops import StopSessions
 from wakeline.streaming.totals import HourlySpeedBands, VesselStatus
 
@@ -92,7 +95,20 @@ def _predict_live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the CSV files that arrive in two folders to a point table."""
-    FolderIngest(spark, args.output).follow(watch_files(spark, args.train_folder, args.test_folder), args.interval)
+    FolderIngest(spark, args.output).watch(args.train_folder, args.test_folder, args.interval)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a delivery's report tables into a store of ordered tracks, and list the tracks with their distances."""
+    store = TrackStore(spark, args.store)
+    store.receive(stacked_points(spark, args.tables).withColumn("delivery", F.lit(args.delivery_name)))
+    store.compact()
+    publish_table(travelled(store), f"{args.store}/travelled")
+
+
+def _update_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring each vessel's exact statistics up to date with the next delivery of training reports, counted from 0."""
+    ExactProfiles(spark, args.output).update(read_table(spark, args.tables, "train_reports"), int(args.delivery_number))
 
 
 def _recipe(spark: SparkSession, args: argparse.Namespace, default: Recipe = Recipe()) -> Recipe:
@@ -132,6 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     retrain = command("retrain", _retrain, "tables", "train_folder", "output")
     command("load", _load, *_FOLDERS, "output")
     command("audit", _audit, *_FOLDERS, "output")
+    command("compact", _compact, "tables", "delivery_name", "store")
+    command("update-profiles", _update_profiles, "tables", "delivery_number", "output")
     run = command("run", _run, "tables", "output", jobs=list(TABLE_JOBS))
     streaming = [
         command("follow", _follow, "feed", "output", jobs=list(FEED_JOBS)),
@@ -139,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         command("watch", _watch, *_FOLDERS, "output"),
     ]
     for subparser in (classify, score):
-        subparser.add_argument("--output", help="a folder in which to keep the points, scores and models")
+        subparser.add_argument("--output", help="a folder for the points, scores and models; a rerun goes on from it")
     for subparser in (classify, retrain, run):
         _add_recipe_options(subparser)
     for subparser in streaming:

@@ -1,5 +1,7 @@
 """Take reports in: from the live feed, or from folders in which CSV files arrive."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from wakeline.functions.speeds import count_stops, is_plausible
 from wakeline.operators.points import KEPT, first_failed
 from wakeline.sources import csv_reports
 from wakeline.sources.batches import AppendTable, UpsertTable, rows_of
-from wakeline.sources.delivered_files import LISTING_SCHEMA
+from wakeline.sources.listing import LISTING_SCHEMA, ArrivalLog
 from wakeline.sources.tables import SCHEMAS
 from wakeline.streaming.jobs import DATED_MESSAGE_SCHEMA, StreamingJob, dated, first_deliveries
 
@@ -36,7 +38,8 @@ class FeedIngest(StreamingJob):
 class FolderIngest(StreamingJob):
     """Appends each arriving file's lines to ``points`` or ``quarantine``, and keeps ``counts`` per split and vessel.
 
-    The stream is ``watch_files(spark, train_folder, test_folder)``. A file must be whole when it appears.
+    The stream names each file once, as a row of ``LISTING_SCHEMA``. :meth:`watch` makes one by listing the folders; a
+    storage service's own notifications can take its place. A file must be whole when it appears.
     """
 
     _KEYS = ("split", "vessel_id")
@@ -50,10 +53,22 @@ class FolderIngest(StreamingJob):
         schema = "split string, vessel_id bigint, " + ", ".join(f"{name} bigint" for name in self._COUNTS)
         self.counts = UpsertTable(spark, f"{output}/counts", schema, self._KEYS)
 
+    def watch(self, train_folder: str, test_folder: str, interval: str | None = None) -> None:
+        """Take the files that have arrived. With an ``interval``, such as ``"1 minute"``, wait and look again."""
+        log = ArrivalLog(self.spark, f"{self.output}/arrivals", train_folder, test_folder)
+        pause = interval and self.spark.sql(f"SELECT INTERVAL '{interval}'").first()[0]
+        # A stop may have left files in the log that aren't known yet, and that must not be logged again.
+        self.follow(log.stream())
+        while True:
+            if log.poll(self.files.read()):
+                self.follow(log.stream())
+            if not interval:
+                return
+            time.sleep(pause.total_seconds())
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        # The batch's files are settled first, so that a replay reads the same ones even if more have arrived since.
-        self.files.append(rows.join(self.files.read(), list(csv_reports.FILE), "left_anti"), batch)
-        arrived = csv_reports.CsvFiles(self.files.read(since=batch))
+        self.files.append(rows, batch)
+        arrived = csv_reports.CsvFiles.read(self.files.read(since=batch))
         self.quarantine.append(arrived.malformed_lines(), batch)
         self.points.append(arrived.good_points(), batch)
         # A file belongs to one batch, so all four counts simply add up.
