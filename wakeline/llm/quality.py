@@ -135,7 +135,9 @@ def fit_quality_model(
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
     present = known.join(docs.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     drawn = cut_lineage(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples))
-    shards = math.ceil(drawn.count() / training.examples_per_shard) or 1
+    shards = math.ceil(drawn.count() / training.examples_per_shard)
+    if not shards:
+        return QualityModel(training.grams, np.zeros(0, np.int64), np.zeros(0))
     texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(drawn), "doc_id")
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
     dealt = texts.withColumn("turn", turn).where("turn = 1").repartition(shards, F.xxhash64("doc_id"))
