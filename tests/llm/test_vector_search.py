@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.llm.support import with_clashing_columns
 from tests.support import INF, NAN
 from wakeline.llm.graph_partitions import balanced_partition, nearest_rows, train_router
-from wakeline.llm.learned_index import IndexSettings, LearnedIndex
-from wakeline.llm.vectors import Cosine, Tile, exhaustive_search, recall, unit_rows
+from wakeline.llm.learned_index import IndexSettings, LearnedIndex, approximate_neighbours
+from wakeline.llm.vectors import Cosine, IntegerProduct, Tile, exhaustive_search, recall, search_groups, unit_rows
 from wakeline.llm.voronoi_join import quantise, route_by_bounds, top_inner_products
 from wakeline.sources.tables import small_table
 
@@ -26,17 +26,19 @@ def clustered(count, spread=0.1):
     return unit_rows(rng.normal(size=(12, 8))[rng.integers(12, size=count)] + spread * rng.normal(size=(count, 8)))
 
 
-# Vectors of all lengths, a third of them equal, with a zero vector and a repeated row.
+# Vectors of all lengths, a third of them equal, with a zero vector, a repeated row and two of seven components.
 USABLE = list(enumerate((clustered(200, 0.5) * np.linspace(0.01, 30, 200)[:, None]).tolist()))
 USABLE += [(200 + number, USABLE[190][1]) for number in range(100)] + [(300, [0.0] * 8), USABLE[180]]
-UNUSABLE = [(None, [9.0] * 8), (310, None), (320, []), (330, [9.0] * 7)]
+USABLE += [(330, [9.0] * 7), (331, [1.0] * 6 + [2.0]), (332, [1e7] + [0.0] * 7)]
+UNUSABLE = [(None, [9.0] * 8), (310, None), (320, [])]
 UNUSABLE += [(340 + 10 * number, [flaw] + [9.0] * 7) for number, flaw in enumerate((None, NAN, INF, -INF))]
 
 
 def brute_force(rows, score, k):
     expected = []
     for query_id, query in sorted(dict(rows).items()):
-        ranked = sorted((-score(query, other), vec_id) for vec_id, other in rows if vec_id != query_id)
+        others = [(vec_id, other) for vec_id, other in rows if vec_id != query_id and len(other) == len(query)]
+        ranked = sorted((-score(query, other), vec_id) for vec_id, other in others)
         expected += [(query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(ranked[:k], 1)]
     return [row for row in expected if row[0] % 10 == 0]
 
@@ -62,13 +64,25 @@ def test_the_voronoi_join_is_exact(spark, usable):
     assert_same_neighbours(found, brute_force(usable, integer_product, 5))
 
 
-def test_bounds_keep_candidates_from_groups_that_cannot_need_them(spark):
-    vectors = list(enumerate(clustered(1200).tolist()))
-    rows = quantise(embeddings(spark, vectors), 256)
+def test_huge_vectors_take_part_and_only_a_returned_score_must_fit(spark):
+    usable = [(0, [1.0, 1.0]), (1, [1e7, 0.0]), (2, [1e30, -1e30]), (3, [-1e30, 0.0]), (4, [1.0, 1.0])]
+    rows = quantise(embeddings(spark, usable), 256)
+    routed = route_by_bounds(rows.where("vec_id = 0"), rows, 4, 1, SMALL_TILE)
+    found = search_groups(*routed, IntegerProduct(), 3, Tile(queries=1, candidates=1))
+    assert_same_neighbours(found, brute_force(usable, integer_product, 3))
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        search_groups(*routed, IntegerProduct(), 4, SMALL_TILE).collect()
+
+
+@pytest.mark.parametrize("stretch", [1, 100], ids=["alike", "one_far_longer"])
+def test_bounds_keep_candidates_from_groups_that_cannot_need_them(spark, stretch):
+    vectors = clustered(1200)
+    vectors[7] *= stretch
+    rows = quantise(embeddings(spark, list(enumerate(vectors.tolist()))), 256)
     queries, candidates = route_by_bounds(rows.where("vec_id % 10 = 0"), rows, 5, 60, SMALL_TILE)
     group_of, groups_of = (dict(side.select("vec_id", "groups").collect()) for side in (queries, candidates))
     assert np.mean([len(groups) for groups in groups_of.values()]) < len({group for (group,) in group_of.values()}) / 3
-    whole = np.floor(256 * clustered(1200))
+    whole = np.floor(256 * vectors)
     for query_id, (group,) in group_of.items():
         assert all(group in groups_of[nearest] for nearest in np.argsort(-whole @ whole[query_id])[:6])
 
@@ -76,7 +90,7 @@ def test_bounds_keep_candidates_from_groups_that_cannot_need_them(spark):
 @pytest.mark.parametrize("usable", [USABLE, USABLE[:3] * 2, []], ids=["odd_rows", "fewer_than_k", "none"])
 def test_the_learned_index_is_exact_when_it_probes_every_partition(spark, usable):
     rows = embeddings(spark, usable and usable + UNUSABLE)
-    found = LearnedIndex.build(rows).search(rows.where("vec_id % 10 = 0"), 5, probes=64, tile=SMALL_TILE)
+    found = approximate_neighbours(rows.where("vec_id % 10 = 0"), rows, 5, probes=64, tile=SMALL_TILE)
     assert_same_neighbours(found, brute_force([row for row in usable if any(row[1])], cosine, 5))
 
 

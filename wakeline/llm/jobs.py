@@ -11,7 +11,7 @@ from wakeline.llm.bottom_k import Similarity
 from wakeline.llm.bpe import BytePairCodec, encode_texts
 from wakeline.llm.html_text import extract_text
 from wakeline.llm.language import fit_language_model, identify_languages
-from wakeline.llm.learned_index import LearnedIndex
+from wakeline.llm.learned_index import approximate_neighbours
 from wakeline.llm.merkle import ManifestLayout, MerkleManifest
 from wakeline.llm.mixing import MixRecipe, plan_mix
 from wakeline.llm.near_duplicates import near_duplicate_groups
@@ -69,7 +69,7 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def learned_partition_search(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five nearest by cosine that an index of learned partitions finds."""
     embeddings = _read_embeddings(spark, folder)
-    return LearnedIndex.build(embeddings).search(_every_fiftieth(embeddings), NEIGHBOURS)
+    return approximate_neighbours(_every_fiftieth(embeddings), embeddings, NEIGHBOURS)
 
 
 def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,13 +16,14 @@ from wakeline.llm.graph_partitions import Router, balanced_partition, nearest_ro
 from wakeline.llm.vectors import (
     Cosine,
     Tile,
+    common_dimensions,
+    for_each_dimension,
     matrix_of,
     sample_vectors,
     search_groups,
     store_routed,
     unit_rows,
     usable_vectors,
-    usual_dimensions,
 )
 
 # A partition is learned from at least this many points, so a small table has fewer partitions.
@@ -51,8 +52,11 @@ class LearnedIndex:
 
     @classmethod
     def build(cls, rows: DataFrame, settings: IndexSettings = IndexSettings()) -> "LearnedIndex":
-        """Fit the router on a sample, and index every row. With too few rows to learn from there is one partition."""
-        dimensions, count = usual_dimensions(rows, Cosine())
+        """Fit the router on a sample, and index every row. With too few rows to learn from there is one partition.
+
+        An index holds vectors with one number of components, and refuses a mix; see :func:`approximate_neighbours`.
+        """
+        dimensions, count = common_dimensions(rows, Cosine())
         vectors = usable_vectors(rows, Cosine(), dimensions)
         router, probes = _fit(unit_rows(sample_vectors(vectors, count, settings.sample_size, dimensions)), settings)
         return cls(store_routed(vectors.withColumn("groups", _route(router, 1)), "learned-index"), router, probes)
@@ -76,6 +80,22 @@ class LearnedIndex:
         return int(np.searchsorted(np.cumsum(np.sort(sizes)), count)) + 1
 
 
+def approximate_neighbours(
+    queries: DataFrame,
+    rows: DataFrame,
+    k: int,
+    settings: IndexSettings = IndexSettings(),
+    probes: int | None = None,
+    tile: Tile = Tile(),
+) -> DataFrame:
+    """Build and search an index for each number of components that a query has."""
+
+    def search(asking: DataFrame, offered: DataFrame) -> DataFrame:
+        return LearnedIndex.build(offered, settings).search(asking, k, probes, tile)
+
+    return for_each_dimension(queries, rows, Cosine(), search)
+
+
 def _fit(sample: np.ndarray, settings: IndexSettings) -> tuple[Router, int]:
     held_out, points = np.split(sample, [len(sample) // 8])
     parts = min(settings.partitions, len(points) // _POINTS_PER_PARTITION)

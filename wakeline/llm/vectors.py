@@ -1,12 +1,14 @@
 """What all vector searches share: which rows take part, how nearness is measured, and the search within groups.
 
-Tables have a ``vec_id`` and an ``embedding``. A row takes no part if its id or vector is null, the vector holds a null
-or non-finite component, or its length is not the one that most candidates have. A row with a query's id is never that
-query's neighbour. Repeated candidates each count, a repeated query is answered once, and ties go to the smaller id.
+Tables have a ``vec_id`` and an ``embedding``. A row takes no part if its id is null, or its vector is null, empty or
+holds a null or non-finite component. A query is compared with the vectors that have as many components as its own.
+A row with a query's id is never that query's neighbour. Repeated candidates each count, a repeated query is answered
+once, and ties go to the smaller id.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 import numpy as np
@@ -18,6 +20,8 @@ from wakeline.llm.arrays import enumerate_runs
 from wakeline.llm.rows import uniform
 from wakeline.llm.staging import keep
 
+_OVERFLOW = "The score of a neighbour exceeds 64 bits"
+
 
 class Measure(Protocol):
     """A score of two vectors that is the higher the nearer they are."""
@@ -52,18 +56,25 @@ class Cosine:
 
 
 class IntegerProduct:
-    """The inner product of whole numbers. A vector whose squared length exceeds 2**62 has none: it could overflow."""
+    """The inner product of whole numbers. A search fails if it would have to return one that exceeds 64 bits."""
 
     score_type = "long"
 
     def admits(self, vector: Column) -> Column:
-        return squared_length(vector) <= 2.0**62
+        return F.lit(True)
 
     def estimates(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         return unit_rows(queries) @ candidates.T / max(np.linalg.norm(candidates, axis=1).max(), 1)
 
     def scores(self, queries: np.ndarray, candidates: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        return _products(queries.astype(np.int64), candidates.astype(np.int64), pairs)
+        left_norms, right_norms = (np.linalg.norm(side, axis=1) for side in (queries, candidates))
+        large = np.flatnonzero(left_norms[pairs[0]] * right_norms[pairs[1]] > 2.0**62)
+        left, right = (np.clip(side, -(2.0**62), 2.0**62).astype(np.int64) for side in (queries, candidates))
+        scores = _products(left, right, pairs)
+        if len(large):
+            scores, unbounded = scores.astype(object), np.frompyfunc(int, 1, 1)
+            scores[large] = _products(unbounded(queries), unbounded(candidates), (pairs[0][large], pairs[1][large]))
+        return scores
 
 
 @dataclass(frozen=True)
@@ -87,10 +98,22 @@ def squared_length(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, component: total + component * component)
 
 
-def usual_dimensions(rows: DataFrame, measure: Measure) -> tuple[int, int]:
-    """The length that most usable vectors have, the longest on a tie, and how many have it."""
-    lengths = usable_vectors(rows, measure).groupBy(F.size("vector").alias("dimensions")).count()
-    return tuple(lengths.orderBy(F.desc("count"), F.desc("dimensions")).first() or (1, 0))
+def common_dimensions(rows: DataFrame, measure: Measure) -> tuple[int, int]:
+    """The number of components of the usable vectors, which must be the same for all, and the number of vectors."""
+    size = F.size("vector")
+    fewest, most, count = usable_vectors(rows, measure).agg(F.min(size), F.max(size), F.count("*")).first()
+    if fewest != most:
+        raise ValueError(f"Vectors of {fewest} and of {most} components must be searched apart")
+    return most or 1, count
+
+
+def for_each_dimension(
+    queries: DataFrame, rows: DataFrame, measure: Measure, search: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Run ``search(queries, rows)`` apart for each number of components that a query has."""
+    sizes = usable_vectors(queries, measure).select(F.size("vector")).distinct().collect()
+    parts = (F.size("embedding") == size for (size,) in sorted(sizes) or [(1,)])
+    return reduce(DataFrame.union, (search(queries.where(part), rows.where(part)) for part in parts))
 
 
 def sample_vectors(vectors: DataFrame, count: int, size: int, dimensions: int) -> np.ndarray:
@@ -141,16 +164,19 @@ def search_groups(queries: DataFrame, candidates: DataFrame, measure: Measure, k
     tiles = tiled(queries, "asking", "offered").cogroup(tiled(candidates, "offered", "asking"))
     found = tiles.applyInArrow(lambda asking, offered: _search_tile(asking, offered, measure, k), schema)
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return best.withColumn("score", F.coalesce("score", F.raise_error(_OVERFLOW)))
 
 
 def exhaustive_search(queries: DataFrame, rows: DataFrame, measure: Measure, k: int, tile: Tile = Tile()) -> DataFrame:
     """Compare the queries with every row, in tiles. This is the yardstick for :func:`recall`."""
-    dimensions, _ = usual_dimensions(rows, measure)
-    asking, offered = (
-        usable_vectors(side, measure, dimensions).withColumn("groups", F.lit([0])) for side in (queries, rows)
-    )
-    return search_groups(store_routed(asking.distinct(), "queries"), store_routed(offered, "vectors"), measure, k, tile)
+
+    def search(*sides: DataFrame) -> DataFrame:
+        asking, offered = (usable_vectors(side, measure).withColumn("groups", F.lit([0])) for side in sides)
+        stored = store_routed(asking.distinct(), "queries"), store_routed(offered, "vectors")
+        return search_groups(*stored, measure, k, tile)
+
+    return for_each_dimension(queries, rows, measure, search)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -179,10 +205,20 @@ def _search_tile(asking: pa.Table, offered: pa.Table, measure: Measure, k: int)
         place = max(len(offered) - k, 0)
         query, candidate = np.nonzero(estimates > np.partition(estimates, place, axis=1)[:, [place]] - 1e-9)
         scores = measure.scores(queries, candidates, (query, candidate))
-        best = np.lexsort((candidate_ids[candidate], -scores, query))[enumerate_runs(np.bincount(query))[1] < k]
+        standing = np.unique(scores, return_inverse=True)[1]
+        best = np.lexsort((candidate_ids[candidate], -standing, query))[enumerate_runs(np.bincount(query))[1] < k]
         query, candidate, scores = query[best], candidate[best], scores[best]
     asked = dict(query_id=query_ids[query], query_row=asking["row_id"].to_numpy()[query])
-    return pa.table(asked | dict(vec_id=candidate_ids[candidate], score=scores))
+    return pa.table(asked | dict(vec_id=candidate_ids[candidate], score=_within_64_bits(scores)))
+
+
+def _within_64_bits(scores: np.ndarray) -> pa.Array:
+    """A score that is too high is sure to be returned. One that is too low becomes null, and ranks last."""
+    if scores.dtype != object:
+        return pa.array(scores)
+    if scores.max() >= 2**63:
+        raise OverflowError(_OVERFLOW)
+    return pa.array([score if score >= -(2**63) else None for score in scores], pa.int64())
 
 
 def _products(left: np.ndarray, right: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

@@ -9,6 +9,8 @@ then the shortest distances, so the triangle inequality applies:
 4. Nearby cells form a group, a candidate is copied only to the groups that it is within reach of, and each group is
    solved in tiles.
 
+A few far longer candidates would crowd all others around the sphere's pole. They stay off it, and go to every group.
+
 See :mod:`wakeline.llm.vectors` for the rows that take part, for ties and for repeats.
 """
 
@@ -25,6 +27,8 @@ from wakeline.llm.arrays import offsets_of
 from wakeline.llm.vectors import (
     IntegerProduct,
     Tile,
+    common_dimensions,
+    for_each_dimension,
     matrix_of,
     sample_vectors,
     search_groups,
@@ -32,20 +36,22 @@ from wakeline.llm.vectors import (
     store_routed,
     unit_rows,
     usable_vectors,
-    usual_dimensions,
 )
 
 # Pivots are the centres that a few steps of k-means find among so many sampled queries for each.
 _SAMPLE_PER_PIVOT = 16
 _CENTRING_STEPS = 5
 
+# A candidate is an outlier if it is this many times as long as that quantile of all.
+_OUTLIER_FACTOR, _USUAL_SHARE = 1.25, 0.99
+
 # Every bound is widened by far more than the rounding error of the distances in it.
 _SLACK = 1e-5
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The pivots, and the length of the longest candidate."""
+    """The pivots, and the length of the longest candidate that is no outlier."""
 
     pivots: np.ndarray
     longest: float
@@ -73,7 +79,8 @@ def quantise(rows: DataFrame, scale: int) -> DataFrame:
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+        # Larger doubles are whole already, and need not fit the integer that ``floor`` returns.
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled)).when(F.abs(scaled) < float("inf"), scaled)
 
     return rows.withColumn("embedding", F.transform("embedding", whole))
 
@@ -84,26 +91,33 @@ def top_inner_products(
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest products, or of all if fewer.
 
     Components must be whole numbers; see :func:`quantise`. A zero vector takes part, and scores 0 with every other.
+    Vectors of any magnitude take part, and the search fails only if a score to be returned exceeds 64 bits.
     """
-    return search_groups(*route_by_bounds(queries, rows, k, pivots, tile), IntegerProduct(), k, tile)
+
+    def search(*sides: DataFrame) -> DataFrame:
+        return search_groups(*route_by_bounds(*sides, k, pivots, tile), IntegerProduct(), k, tile)
+
+    return for_each_dimension(queries, rows, IntegerProduct(), search)
 
 
 def route_by_bounds(
     queries: DataFrame, rows: DataFrame, k: int, pivots: int, tile: Tile
 ) -> tuple[DataFrame, DataFrame]:
     """The queries, each in one of the ``groups``, and the candidates, each in those that may need it."""
-    dimensions, _ = usual_dimensions(rows, IntegerProduct())
+    dimensions, _ = common_dimensions(rows, IntegerProduct())
     asking = usable_vectors(queries, IntegerProduct(), dimensions).distinct()
     offered = usable_vectors(rows, IntegerProduct(), dimensions)
     sample = sample_vectors(asking, asking.count(), pivots * _SAMPLE_PER_PIVOT, dimensions)
-    longest = offered.agg(F.sqrt(F.max(squared_length(F.col("vector"))))).first()[0]
-    cells = Cells(_choose_pivots(unit_rows(sample), pivots), longest or 1.0)
+    length = F.sqrt(squared_length(F.col("vector")))
+    usual = offered.agg(F.percentile_approx(length, _USUAL_SHARE)).first()[0] or 1.0
+    longest = offered.where(length <= _OUTLIER_FACTOR * usual).agg(F.max(length)).first()[0] or 1.0
+    cells = Cells(_choose_pivots(unit_rows(sample), pivots), longest)
     asking = store_routed(cells.locate(asking, are_queries=True), "queries")
-    offered = store_routed(cells.locate(offered, are_queries=False), "voronoi-cells")
+    innermost = _innermost(cells.locate(offered.where(length <= longest), are_queries=False), k + 1)
 
     summary = asking.groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("queries"))
     summary = summary.toArrow().to_pandas().set_index("cell").reindex(range(len(cells.pivots)), fill_value=0)
-    bound = _bound_at_pivots(cells.pivots, _innermost(offered, k + 1), k + 1) + summary.radius.to_numpy()
+    bound = _bound_at_pivots(cells.pivots, innermost, k + 1) + summary.radius.to_numpy()
     reach = np.where(summary.queries > 0, summary.radius + bound + _SLACK, -1.0)
     group_of_cell = _group_cells(cells.pivots, summary.queries.to_numpy(), tile.queries)
     membership = np.eye(group_of_cell.max() + 1, dtype=np.float32)[group_of_cell]
@@ -112,9 +126,10 @@ def route_by_bounds(
         is_needed = (cells.distances(matrix_of(batch), are_queries=False) <= reach).astype(np.float32) @ membership > 0
         return pa.ListArray.from_arrays(offsets_of(is_needed.sum(axis=1)), is_needed.nonzero()[1].astype(np.int32))
 
+    in_reach, every_group = batched_function(groups_in_reach, "array<int>")("vector"), F.lit(np.unique(group_of_cell))
     return (
         asking.withColumn("groups", F.array(F.lit(group_of_cell)[F.col("cell")])),
-        store_routed(offered.withColumn("groups", batched_function(groups_in_reach, "array<int>")("vector")), "routes"),
+        store_routed(offered.withColumn("groups", F.when(length <= longest, in_reach).otherwise(every_group)), "routes"),
     )
 
 
