@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import byte_lengths, slices_by_bytes
 from wakeline.llm.rows import ROW, document_key, pack, text_bytes, unpack
-from wakeline.llm.staging import keep
+from wakeline.llm.spread import join_spread
+from wakeline.llm.staging import keep, staging
 
-# The counts of so many frequent words of bounded length travel with the tasks. Any other such word makes up less than
-# one part in so many of the training tokens.
+# The counts of so many frequent words of bounded length travel with the tasks.
 FREQUENT_WORDS = 200_000
 _LONGEST_FREQUENT_WORD = 64
 
@@ -72,8 +72,8 @@ def with_word_scores(
     """Add ``n_tokens``, ``n_known``, those that were counted, and ``base_score``, their add-one log10 probability.
 
     A null or blank text has just its end token. Without counts, every token is unknown and has probability 1. Repeated
-    rows get the same result. Frequent words are looked up where the texts lie, and only the others are shuffled.
-    The texts themselves are shuffled only to ``keep_text`` in the result.
+    rows get the same result. Frequent words are looked up where the texts lie, and only the others are shuffled,
+    spread so that a word in every text swamps no task. Texts are shuffled only to ``keep_text`` in the result.
     """
     short = counts.table.where(F.length("word") <= _LONGEST_FREQUENT_WORD)
     frequent = _most_frequent(short, frequent_words)
@@ -83,15 +83,17 @@ def with_word_scores(
         lambda batches: _look_up_frequent(batches, frequent),
         f"{key}, word binary, uses long, rows long, known long, log_counts double",
     )
-    rare_count = F.coalesce("count", F.lit(0))
-    sums = terms.join(counts.table, "word", "left").groupBy("key").agg(
-        F.expr("sum(uses) DIV sum(rows) + 1").alias("n_tokens"),
-        F.expr("sum(known + IF(count > 0, uses, 0)) DIV sum(rows)").alias("known"),
-        (F.sum(F.col("log_counts") + F.col("uses") * F.log10(rare_count + 1)) / F.sum("rows")).alias("log_counts"),
-    )
+    log_counts = F.col("log_counts") + F.col("uses") * F.log10(F.coalesce("count", F.lit(0)) + 1)
+    with staging(docs.sparkSession, "word-terms") as stage:
+        sums = join_spread(stage(terms), counts.table, "word", spread_by="key", how="left").groupBy("key").agg(
+            F.expr("sum(uses) DIV sum(rows) + 1").alias("n_tokens"),
+            F.expr("sum(known + IF(count > 0, uses, 0)) DIV sum(rows)").alias("known"),
+            (F.sum(log_counts) / F.sum("rows")).alias("log_counts"),
+        )
+        sums = keep(sums, "word-scores")
     packed = pack(docs, key=document_key())
     packed = packed if keep_text else packed.withColumn(ROW, F.col(ROW).dropFields("text"))
-    scored = packed.join(keep(sums, "word-scores"), "key")
+    scored = packed.join(sums, "key")
     log_total = math.log10(counts.tokens + counts.distinct_tokens + 1)
     return unpack(
         scored,
