@@ -16,8 +16,10 @@ class BoostingSettings:
     """How trees are grown and when boosting stops.
 
     Each tree draws its own ``row_share`` of the tracks and ``feature_share`` of the features, cut at ``bin_count``
-    quantiles. If ``balanced``, a class and the rest weigh the same in total. If ``normalised``, the three scores are
-    scaled to sum to 1. Boosting ends once the held-out ``goal`` hasn't improved for ``patience`` boosting rounds.
+    quantiles. A split must lower the variance of its node's Newton steps by ``min_split_gain`` over the number of all
+    tracks, so trees stop growing once nothing is left to learn. If ``balanced``, a class and the rest weigh the same in
+    total. If ``normalised``, the three scores are scaled to sum to 1. Boosting ends once the held-out ``goal`` hasn't
+    improved for ``patience`` boosting rounds.
     """
 
     max_depth: int
@@ -28,6 +30,7 @@ class BoostingSettings:
     feature_share: float = 1.0
     bin_count: int = 64
     min_leaf_tracks: int = 10
+    min_split_gain: float = 0.1
     balanced: bool = False
     normalised: bool = False
     goal: str = "macro_f1"

@@ -25,8 +25,8 @@ from wakeline.models.trees import LEAF, Tree
 # The curvature of the loss counts as at least this, which bounds the step for a track that is confidently wrong.
 MIN_CURVATURE = 0.05
 
-# A split must lower the variance of the steps by this much, which is far above the rounding error of the offsets.
-_MIN_SPLIT_GAIN = 1e-6
+# A smaller fall in the variance of the steps could be a rounding error that the offsets have caused.
+_ROUNDING_GAIN = 1e-7
 
 # Leaf values are multiples of this, so that their sum is exact in any order.
 _LEAF_UNIT = 2.0**-32
@@ -72,7 +72,7 @@ class BoostingRound:
             maxDepth=levels + self.settings.max_depth,
             maxBins=self.settings.bin_count,
             minInstancesPerNode=self.settings.min_leaf_tracks,
-            minInfoGain=_MIN_SPLIT_GAIN,
+            minInfoGain=max(self.settings.min_split_gain / sum(self.class_sizes), _ROUNDING_GAIN),
             seed=self.settings.seed,
         )
         nodes = iter(_NODE.findall(learner.fit(rows).toDebugString))
@@ -85,7 +85,7 @@ class BoostingRound:
         """A spare seat keeps the top levels complete. It repeats a few tracks of the last class, without steps."""
         settings, is_spare, code = self.settings, number >= len(codes), codes[min(number, len(codes) - 1)]
         tracks, inside = sum(self.class_sizes), self.class_sizes[code]
-        share = min((4 * settings.min_leaf_tracks + 20) / max(tracks, 1), 1) if is_spare else settings.row_share
+        share = min((4 * settings.min_leaf_tracks + 20) / tracks, 1) if is_spare else settings.row_share
         is_balanced = settings.balanced and 0 < inside < tracks and not is_spare
         route = [number >> level & 1 for level in reversed(range(levels))]
         return {
