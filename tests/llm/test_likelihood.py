@@ -8,8 +8,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, tokenizer_file, with_clashing_columns
+from tests.support import session_with
+from wakeline.llm import word_counts
 from wakeline.llm.subword_model import SubwordModel, with_lattice_scores
 from wakeline.llm.word_counts import WordCounts, with_word_scores
 
@@ -86,6 +89,21 @@ def test_odd_rows_get_both_scores(spark, training, frequent_words):
     assert_clashing_columns_survive(scored)
 
 
+def test_a_long_word_in_every_document_is_spread_over_tasks(spark, monkeypatch):
+    joins, join, footer = [], word_counts.join_spread_by_sample, "x" * 100
+
+    def watched_join(*tables, **options):
+        joins.append(join(*tables, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(word_counts, "join_spread_by_sample", watched_join)
+    session = session_with(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    docs = documents(session, [(number, footer) for number in range(3000)])
+    assert with_word_scores(docs, WordCounts.of(docs)).groupBy("n_known").count().collect() == [(2, 3000)]
+    per_task = joins[0].where(F.length("word") == len(footer)).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 3000 / 2
+
+
 def test_an_empty_corpus_changes_no_score_and_has_none(spark):
     counts = WordCounts.of(documents(spark, []))
     np.testing.assert_allclose(MODEL.adapted_to(counts).scores, MODEL.scores)

@@ -1,6 +1,6 @@
 """Joins, group aggregates and running totals that stay evenly spread when one key holds most of the rows.
 
-Keys must not be null. Each function reads its rows twice, so they should be stored or cheap to compute.
+Keys must not be null. Most functions read their rows twice, so they should be stored or cheap to compute.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,9 @@ from wakeline.sources.workspace import cut_lineage
 
 _SALT, _RANGE, _OFFSET = "_salt", "_range", "_offset"
 
+# Once so many of the busiest keys are spread, no other holds more than about one part in so many of the rows.
+_BUSIEST_KEYS = 1000
+
 
 def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """An inner or left join of ``rows`` with a table that has one row per key.
@@ -23,6 +26,15 @@ def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     return salted.join(entries, [key, _SALT], how).drop(_SALT)
 
 
+def join_spread_by_sample(rows: DataFrame, sample: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left :func:`join_spread` that reads ``rows`` once, and salts only the keys that are busiest in a sample."""
+    uses = sample.groupBy(F.xxhash64(key).alias("hash")).count().where("count > 1")
+    busiest = ", ".join(f"{row.hash}L" for row in uses.orderBy(F.desc("count")).limit(_BUSIEST_KEYS).collect())
+    salts = F.expr(f"IF(xxhash64({key}) IN ({busiest or 'NULL'}), {_partition_count(rows)}L, 1L)")
+    entries = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts)).join(entries, [key, _SALT], "left").drop(_SALT)
+
+
 def with_group_aggregates(
     rows: DataFrame, key: str, spread_by: str, **aggregates: tuple[Callable[..., Column], Column | str]
 ) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import byte_lengths, slices_by_bytes
 from wakeline.llm.rows import ROW, document_key, pack, text_bytes, unpack
-from wakeline.llm.spread import join_spread
-from wakeline.llm.staging import keep, staging
+from wakeline.llm.spread import join_spread_by_sample
+from wakeline.llm.staging import keep
 
 # The counts of so many frequent words of bounded length travel with the tasks.
 FREQUENT_WORDS = 200_000
@@ -24,6 +24,9 @@ _LONGEST_FREQUENT_WORD = 64
 
 SLICE_BYTES = 2**23
 
+# This share of the texts shows which other words are common enough to swamp a task. It never affects a score.
+_SAMPLE_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class WordCounts:
@@ -79,21 +82,20 @@ def with_word_scores(
     frequent = _most_frequent(short, frequent_words)
     keyed = docs.select(document_key().alias("key"), text_bytes().alias("text"))
     key = f"key {keyed.schema['key'].dataType.simpleString()}"
-    terms = keyed.mapInArrow(
-        lambda batches: _look_up_frequent(batches, frequent),
-        f"{key}, word binary, uses long, rows long, known long, log_counts double",
+    schema = f"{key}, word binary, uses long, rows long, known long, log_counts double"
+    terms, sampled_terms = (
+        texts.mapInArrow(lambda batches: _look_up_frequent(batches, frequent), schema)
+        for texts in (keyed, keyed.sample(_SAMPLE_SHARE, seed=0))
+    )
+    rare_count = F.coalesce("count", F.lit(0))
+    sums = join_spread_by_sample(terms, sampled_terms, counts.table, "word", spread_by="key").groupBy("key").agg(
+        F.expr("sum(uses) DIV sum(rows) + 1").alias("n_tokens"),
+        F.expr("sum(known + IF(count > 0, uses, 0)) DIV sum(rows)").alias("known"),
+        (F.sum(F.col("log_counts") + F.col("uses") * F.log10(rare_count + 1)) / F.sum("rows")).alias("log_counts"),
     )
-    log_counts = F.col("log_counts") + F.col("uses") * F.log10(F.coalesce("count", F.lit(0)) + 1)
-    with staging(docs.sparkSession, "word-terms") as stage:
-        sums = join_spread(stage(terms), counts.table, "word", spread_by="key", how="left").groupBy("key").agg(
-            F.expr("sum(uses) DIV sum(rows) + 1").alias("n_tokens"),
-            F.expr("sum(known + IF(count > 0, uses, 0)) DIV sum(rows)").alias("known"),
-            (F.sum(log_counts) / F.sum("rows")).alias("log_counts"),
-        )
-        sums = keep(sums, "word-scores")
     packed = pack(docs, key=document_key())
     packed = packed if keep_text else packed.withColumn(ROW, F.col(ROW).dropFields("text"))
-    scored = packed.join(sums, "key")
+    scored = packed.join(keep(sums, "word-scores"), "key")
     log_total = math.log10(counts.tokens + counts.distinct_tokens + 1)
     return unpack(
         scored,
