@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, with_clashing_columns
+from tests.support import data_folder
 
 PASSAGE = prose(0, 60)
 CLEAN = {number: prose(number, 120) for number in range(1, 31)} | {31: prose(31, 50_000)}
@@ -28,16 +29,23 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def after(spark, tmp_path_factory):
-    """The rows after each stage, by its name."""
-    folder, results = tmp_path_factory.mktemp("stages"), {}
-    docs = with_clashing_columns(documents(spark, ROWS), "removed", "kept_bytes", "size", "copies", "score")
-    columns = docs.dtypes
-    for name, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == columns
-        stage(spark, docs, str(folder)).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-        results[name] = docs.collect()
-    return results
+    """The rows after each stage of one run, by its name."""
+    folder, inputs = tmp_path_factory.mktemp("corpus"), []
+    docs = with_clashing_columns(documents(spark, ROWS), "removed", "kept_bytes", "size", "copies", "content-type")
+    docs.withColumn("score", docs["size"]).write.parquet(f"{folder}/documents.parquet")
+
+    def watched(stage):
+        def note_and_run(session, rows, tables):
+            assert rows.dtypes == [*docs.dtypes, ("score", "string")]
+            inputs.append(rows.collect())
+            return stage(session, rows, tables)
+
+        return note_and_run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
+        result = corpus_pipeline.run(spark, str(folder)).collect()
+    return dict(zip(dict(corpus_pipeline.STAGES), [*inputs[1:], result]))
 
 
 def ids(rows):
@@ -48,6 +56,15 @@ def test_texts_without_a_language_go(after):
     assert ids(after["language_id"]) == Counter([*CLEAN, 3, 40, 41, 42, 43, 44, None])
 
 
+def test_the_language_stage_keeps_the_good_sample_documents_however_short(spark):
+    folder = data_folder("sf0.1")
+    docs, good = corpus_pipeline.read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    kept = ids(corpus_pipeline.filter_languages(spark, docs, folder).select("doc_id").collect())
+    for longest in (50, 10**9):
+        clean = docs.where(f"n_chars <= {longest}").join(good.where("quality = 1"), "doc_id").select("doc_id").collect()
+        assert sum(row.doc_id in kept for row in clean) >= 0.98 * len(clean) > 0
+
+
 def test_one_document_of_each_group_stays(after):
     assert ids(after["minhash_near_dedup"]) == Counter([*CLEAN, 42, 43, 44, None])
 
@@ -67,6 +84,13 @@ def test_every_copy_in_the_mix_is_encoded(after):
     assert Counter((row.doc_id, row.decoded_sha256) for row in encoded) == expected
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_null_and_empty_texts_without_any_label(spark, name):
+    docs = documents(spark, [(1, None), (2, ""), (3, CLEAN[3])])
+    kept = ids(dict(corpus_pipeline.STAGES)[name](spark, docs, "").collect())
+    assert 3 in kept and max(kept.values()) <= 2 if name == "mix_to_weights" else kept == Counter([1, 2, 3])
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))

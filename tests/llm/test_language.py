@@ -1,6 +1,7 @@
 """Language identification on three made-up languages, which differ in their letters."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -66,13 +67,21 @@ def test_rejected_rows_go_and_the_others_stay_unchanged(spark, model):
     assert [row.doc_id for row in keep_languages(docs, model, 0.5, ["bb"]).collect()] == [1]
 
 
-def test_the_bar_sinks_for_short_texts_only(spark, model):
-    word, mixed = "абв", " ".join(prose(7, 40, letters) for letters in LETTERS.values())
-    scores = model.predict(pa.array([word.encode(), mixed.encode()])).field("score").to_pylist()
-    for text, score, stays in zip((word, mixed), scores, (True, False)):
-        docs = documents(spark, [(1, text)])
-        assert keep_languages(docs, model, 1.5 * score).count() == 0
-        assert keep_languages(docs, model, 1.5 * score, short_chars=200).count() == stays
+def test_one_bar_keeps_a_single_clean_word_and_rejects_a_mix(spark, model):
+    mixed = " ".join(prose(7, 40, letters) for letters in LETTERS.values())
+    docs = documents(spark, [(1, "абв"), (2, "kruz"), (3, mixed)])
+    assert [row.doc_id for row in keep_languages(docs, model, 0.5).collect()] == [1, 2]
+
+
+def test_of_languages_that_tie_the_first_wins(model):
+    tied = replace(model, weights=model.weights[:, [0, 2, 2]])
+    assert tied.predict(pa.array(["абв где".encode()])).field("lang_pred").to_pylist() == ["bb"]
+
+
+def test_there_may_be_more_languages_than_landmarks(spark):
+    sparse = fit_language_model(documents(spark, LABELLED), LanguageTraining(landmarks=2))
+    texts = pa.array([prose(200, 40, letters).encode() for letters in LETTERS.values()])
+    assert sparse.predict(texts).field("lang_pred").to_pylist() == list(LETTERS)
 
 
 def test_without_anything_to_learn_from_all_is_undetermined(spark):

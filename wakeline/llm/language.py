@@ -4,7 +4,8 @@ The kernel of two passages is the number of character n-grams, of all lengths up
 scaled so that a passage has 1 with itself. The Nyström method expresses each language's score through the kernels with
 a few hundred *landmark* passages. Tasks add up the normal equations, and only their small sums are solved centrally.
 
-Presence saturates in a long text, so a text is cut into passages, and its score is their mean by length.
+Presence saturates in a long text, so a text is cut into passages, and its evidence is their mean by length. A few
+words give little evidence for any language, so the score is a softmax: the best language's lead over all others.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import text_function
-from wakeline.llm.rows import ROW, pack, text_bytes, uniform, unpack
+from wakeline.llm.rows import pack, text_bytes, uniform, unpack
 from wakeline.llm.staging import staging
 
 UNDETERMINED = "und"
@@ -28,6 +29,10 @@ _LETTER = regex.compile(r"\p{L}")
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _PASSAGES_PER_PRODUCT = 64
 
+# Every text has this much evidence for a language that was not learned. A whole passage has about 1 for its own.
+_EVIDENCE_FOR_NONE = 0.2
+_TEMPERATURE = 0.1
+
 # The training sample is bounded, so the number of tasks that share it can be fixed.
 _TRAINING_TASKS = 12
 
@@ -66,7 +71,7 @@ class LanguageTraining:
 
     # The model learns from a random sample of at most so many whole documents of each language.
     documents_per_language: int = 1000
-    # Shared evenly among the languages, of which there cannot be more than this.
+    # Shared evenly among the languages, each of which gets at least one.
     landmarks: int = 384
     ridge: float = 0.1
     kernel: SpectrumKernel = SpectrumKernel()
@@ -89,7 +94,8 @@ class LanguageModel:
             np.add.at(scores, list(owners), self.kernel.embed(passages) @ self.weights * lengths[:, None])
             np.add.at(chars, list(owners), lengths)
         best = np.where(chars > 0, np.array(self.languages, object)[scores.argmax(axis=1)], UNDETERMINED)
-        score = np.clip(scores.max(axis=1) / np.maximum(chars, 1), 0, 1)
+        odds = np.exp((scores / np.maximum(chars, 1)[:, None] - _EVIDENCE_FOR_NONE) / _TEMPERATURE)
+        score = np.where(best != UNDETERMINED, odds.max(axis=1) / (odds.sum(axis=1) + 1), 0.0)
         return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(score)], ["lang_pred", "score"])
 
 
@@ -98,15 +104,13 @@ def fit_language_model(docs: DataFrame, training: LanguageTraining = LanguageTra
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern)).select(
         F.col("lang").cast("string").alias("lang"), text_bytes().alias("text"), uniform("doc_id", "text").alias("draw")
     )
-    counts = dict(labelled.groupBy("lang").count().limit(training.landmarks + 1).collect())
-    if len(counts) > training.landmarks:
-        raise ValueError(f"There are more languages than the {training.landmarks} landmarks")
+    counts = dict(labelled.groupBy("lang").count().collect())
     kernel, languages = training.kernel, sorted(counts)
     if not languages:
         return LanguageModel([UNDETERMINED], kernel, np.zeros((2**kernel.hash_bits, 1), np.float32))
     with staging(docs.sparkSession, "language-sample") as stage:
         sample = stage(_sample(labelled, counts, training.documents_per_language))
-        landmarks = _landmarks(sample.where(F.col("place") <= training.landmarks // len(languages)), kernel)
+        landmarks = _landmarks(sample.where(F.col("place") <= max(training.landmarks // len(languages), 1)), kernel)
         gram, moments = _normal_equations(sample, landmarks, languages, kernel)
     embedded = kernel.embed(landmarks)
     coefficients = np.linalg.lstsq(gram + training.ridge * (embedded @ embedded.T), moments, rcond=1e-10)[0]
@@ -123,20 +127,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame,
-    model: LanguageModel,
-    min_score: float,
-    languages: Sequence[str] | None = None,
-    short_chars: int = 0,
+    docs: DataFrame, model: LanguageModel, min_score: float, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows, unchanged, that reach ``min_score`` in one of ``languages``, by default in any that was learned.
 
-    A few words score low even in their own language, so below ``short_chars`` characters the bar sinks with the
-    length, down to half. Null, empty and letterless texts go, and repeated rows stay or go together.
+    Null, empty and letterless texts go, and repeated rows stay or go together.
     """
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
-    evidence = F.least(F.length(F.col(ROW)["text"]) / max(short_chars, 1), F.lit(1.0))
-    is_accepted = F.col("guess.lang_pred").isin(wanted) & (F.col("guess.score") >= min_score * (1 + evidence) / 2)
+    is_accepted = F.col("guess.lang_pred").isin(wanted) & (F.col("guess.score") >= min_score)
     return unpack(_with_guess(docs, model).where(is_accepted))
 
 
