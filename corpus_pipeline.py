@@ -1,33 +1,40 @@
 """From raw documents to token ids for training: filter by language, deduplicate twice, mix and encode.
 
 Each stage takes the session, what the stage before it kept and the folder of input tables. All but the last return
-the columns of ``documents``. Every stage accepts nulls in any column, repeated rows, extra columns and empty tables.
+the columns of ``documents``. Every stage accepts nulls in any column, repeated rows, extra columns and empty tables,
+and reads each text whole, however long it is.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.jobs import TRAINING_MIX, encode_with_digests, load_codec, read_documents
-from wakeline.llm.language import fit_language_model, keep_languages
+from wakeline.llm.language import UNDETERMINED, fit_language_model, keep_languages
 from wakeline.llm.mixing import WORD, mix_sources
 from wakeline.llm.near_duplicates import drop_near_duplicates
 from wakeline.llm.repeats import remove_repeats
 from wakeline.llm.rows import ROW, pack, unpack
 from wakeline.llm.staging import keep, staging
 
-# A text in one language scores about 1, and one that is half in each of two about 0.5.
+# One language must be at least as likely as all others together.
 MIN_LANGUAGE_SCORE = 0.5
 
-# Shorter texts hold too few n-grams to score in full, and are judged more mildly.
-SHORT_TEXT_CHARS = 200
+_log = logging.getLogger(__name__)
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep the texts that are mainly in one of them.
 
-    Null, empty and letterless texts go. A missing ``lang`` is no reason to go, unless no document has one.
+    Null, empty and letterless texts go. A missing ``lang`` is no reason to go. If no text with a letter has one, there
+    is nothing to judge by: all rows stay, and a warning says so.
     """
-    return keep_languages(docs, fit_language_model(docs), MIN_LANGUAGE_SCORE, short_chars=SHORT_TEXT_CHARS)
+    model = fit_language_model(docs)
+    if list(model.languages) == [UNDETERMINED]:
+        _log.warning("No document has a language to learn from, so none is filtered by language")
+        return docs
+    return keep_languages(docs, model, MIN_LANGUAGE_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
