@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashing_columns
 from tests.support import INF, NAN
-from wakeline.llm.graph_partitions import balanced_partition, nearest_rows, train_router
+from wakeline.llm.graph_partitions import RouterTree, balanced_partition, nearest_rows, train_router
 from wakeline.llm.learned_index import IndexSettings, LearnedIndex, approximate_neighbours
 from wakeline.llm.vectors import Cosine, IntegerProduct, Tile, exhaustive_search, recall, search_groups, unit_rows
 from wakeline.llm.voronoi_join import quantise, route_by_bounds, top_inner_products
@@ -103,10 +103,21 @@ def test_few_probes_reach_the_recall_with_a_router_fitted_on_a_sample(spark):
     assert recall(index.search(queries, 5, probes=1), exact) < 0.9 <= recall(index.search(queries, 5), exact)
 
 
+def test_a_query_scans_a_falling_share_of_a_table_that_grows_tenfold(spark):
+    shares, settings = [], IndexSettings(sample_size=2000, partitions=8, leaf_rows=600)
+    for count in (3000, 30_000):
+        rows = embeddings(spark, list(enumerate(clustered(count, 0.4).tolist()))).select("vec_id", "embedding")
+        queries, index = rows.where(F.col("vec_id") % 50 == 0), LearnedIndex.build(rows.checkpoint(), settings)
+        assert index.vectors.count() == index.sizes.sum() == count and index.sizes.max() <= settings.leaf_rows
+        assert recall(index.search(queries, 5), exhaustive_search(queries, rows, Cosine(), 5)) >= 0.9
+        shares.append(index.scanned_share(queries, 5))
+    assert shares[1] < shares[0] / 2
+
+
 def test_partitions_are_balanced_cut_few_edges_and_can_be_learned():
     points = clustered(1200, 0.4)
     graph = nearest_rows(points, points, 8)
     labels = balanced_partition(points, graph, 12)
     assert 90 <= np.bincount(labels).min() <= np.bincount(labels).max() <= 111
     assert np.mean(labels[graph] != labels[:, None]) < 0.2
-    assert np.mean(train_router(points, graph, labels, 12).likeliest(points, 1)[:, 0] == labels) > 0.8
+    assert np.mean(RouterTree(train_router(points, graph, labels, 12)).homes(points) == labels) > 0.8

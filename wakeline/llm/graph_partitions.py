@@ -1,10 +1,12 @@
 """Fit a router on a bounded sample of unit vectors: partition their neighbour graph, then learn the partitions."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
 
+from wakeline.llm.arrays import offsets_of
 from wakeline.llm.vectors import unit_rows
 
 # A partition may be larger or smaller than the mean by this share.
@@ -23,10 +25,54 @@ class Router:
     weights: np.ndarray
     biases: np.ndarray
 
+    def logits(self, vectors: np.ndarray) -> np.ndarray:
+        return (unit_rows(vectors) - self.centre) @ self.weights + self.biases
+
+
+@dataclass(frozen=True)
+class RouterTree:
+    """A router, and the trees ``below`` some of its partitions. The others are leaves, numbered from left to right."""
+
+    router: Router
+    below: Mapping[int, "RouterTree"] = field(default_factory=dict)
+
+    @property
+    def leaves(self) -> int:
+        return int(self._first_leaves()[-1])
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf that each vector reaches by the most probable partition of every level."""
+        chosen = self.router.logits(vectors).argmax(axis=1)
+        leaves = self._first_leaves()[chosen]
+        for part in self.below.keys() & set(chosen.tolist()):
+            leaves[chosen == part] += self.below[part].homes(vectors[chosen == part])
+        return leaves
+
     def likeliest(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """For each vector its ``count`` most probable partitions, best first."""
-        logits = (unit_rows(vectors) - self.centre) @ self.weights + self.biases
-        return logits.argmax(axis=1)[:, None] if count == 1 else np.argsort(-logits, axis=1, kind="stable")[:, :count]
+        """For each vector its ``count`` most probable leaves, best first."""
+        blocks = map(self._log_chances, np.split(vectors, range(_ROWS_PER_PRODUCT, len(vectors), _ROWS_PER_PRODUCT)))
+        return np.vstack([np.argsort(-chances, axis=1, kind="stable")[:, :count].copy() for chances in blocks])
+
+    def grown(self, routers: Mapping[int, Router], first_leaf: int = 0) -> "RouterTree":
+        """The tree with routers in the place of the leaves by whose numbers they are given."""
+        below = {}
+        for part, leaf in enumerate((first_leaf + self._first_leaves()[:-1]).tolist()):
+            if part in self.below:
+                below[part] = self.below[part].grown(routers, leaf)
+            elif leaf in routers:
+                below[part] = RouterTree(routers[leaf])
+        return RouterTree(self.router, below)
+
+    def _first_leaves(self) -> np.ndarray:
+        parts = range(len(self.router.biases))
+        return offsets_of([self.below[part].leaves if part in self.below else 1 for part in parts])
+
+    def _log_chances(self, vectors: np.ndarray) -> np.ndarray:
+        logits = self.router.logits(vectors)
+        columns = np.hsplit(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True), logits.shape[1])
+        for part, tree in self.below.items():
+            columns[part] = columns[part] + tree._log_chances(vectors)
+        return np.hstack(columns)
 
 
 def nearest_rows(queries: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:

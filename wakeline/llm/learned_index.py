@@ -1,22 +1,28 @@
 """Approximate nearest neighbours by cosine, with learned partitions (Dong, Indyk, Razenshteyn and Wagner, 2020).
 
 The neighbour graph of a bounded sample is cut into balanced partitions, and a small classifier learns to predict them.
-It files every row under its most probable partition, and routes a query to several, where exact cosines rerank.
+A partition with too many rows is cut again in the same way, so a larger table has more *leaves* rather than larger
+ones. Every row is filed under its most probable leaf, and a query is routed to several, where exact cosines rerank.
 See :mod:`wakeline.llm.vectors` for the rows that take part, for ties and for repeats.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from wakeline.functions.batched import batched_function
-from wakeline.llm.graph_partitions import Router, balanced_partition, nearest_rows, train_router
+from wakeline.llm.graph_partitions import Router, RouterTree, balanced_partition, nearest_rows, train_router
+from wakeline.llm.rows import uniform
 from wakeline.llm.vectors import (
     Cosine,
     Tile,
     common_dimensions,
+    exhaustive_search,
     for_each_dimension,
     matrix_of,
     sample_vectors,
@@ -25,6 +31,7 @@ from wakeline.llm.vectors import (
     unit_rows,
     usable_vectors,
 )
+from wakeline.sources.tables import small_table
 
 # A partition is learned from at least this many points, so a small table has fewer partitions.
 _POINTS_PER_PARTITION = 32
@@ -34,50 +41,73 @@ _POINTS_PER_PARTITION = 32
 class IndexSettings:
     """The bounds of a fit, and the recall to aim for."""
 
-    # The router is fitted on at most so many vectors. An eighth of them are held out to choose the number of probes.
+    # Each router is fitted on at most so many vectors. An eighth of the first's are held out to choose the probes.
     sample_size: int = 8192
     partitions: int = 64
     graph_degree: int = 10
-    # Queries probe as many partitions as the held-out vectors need to find this share of their graph neighbours.
+    # Queries probe as many leaves as the held-out vectors need to find this share of their graph neighbours.
     target_recall: float = 0.96
+    # A leaf with more rows is cut again, within these bounds on the routers, which travel with the tasks.
+    leaf_rows: int = 4096
+    max_levels: int = 3
+    max_leaves: int = 2**15
 
 
 @dataclass(frozen=True)
 class LearnedIndex:
-    """All usable rows, stored with their partition, and the router that leads to them."""
+    """All usable rows, stored with their leaf, the ``sizes`` of the leaves, and the routers that lead to them."""
 
     vectors: DataFrame
-    router: Router
+    sizes: np.ndarray
+    routers: RouterTree
     probes: int
 
     @classmethod
     def build(cls, rows: DataFrame, settings: IndexSettings = IndexSettings()) -> "LearnedIndex":
-        """Fit the router on a sample, and index every row. With too few rows to learn from there is one partition.
+        """Fit the routers on samples, and index every row. With too few rows to learn from there is one leaf.
 
         An index holds vectors with one number of components, and refuses a mix; see :func:`approximate_neighbours`.
         """
         dimensions, count = common_dimensions(rows, Cosine())
         vectors = usable_vectors(rows, Cosine(), dimensions)
-        router, probes = _fit(unit_rows(sample_vectors(vectors, count, settings.sample_size, dimensions)), settings)
-        return cls(store_routed(vectors.withColumn("groups", _route(router, 1)), "learned-index"), router, probes)
+        sample = unit_rows(sample_vectors(vectors, count, settings.sample_size, dimensions))
+        held_out, points = np.split(sample, [len(sample) // 8])
+        routers = RouterTree(_fit(points, settings.partitions, settings))
+        filed, sizes = _file(vectors, routers)
+        for _ in range(1, settings.max_levels):
+            if not (below := _fit_below(filed, sizes, settings)):
+                break
+            routers = routers.grown(below)
+            filed, sizes = _file(vectors, routers)
+        if routers.leaves == 1:
+            return cls(filed, sizes, routers, 1)
+        if routers.below:
+            # The first sample is too sparse to tell how often near neighbours share a leaf further down.
+            neighbours = _in_table(held_out, filed, settings)
+        else:
+            neighbours = _in_sample(held_out, points, routers, settings)
+        turns = routers.likeliest(held_out, routers.leaves).argsort(axis=1)[neighbours]
+        return cls(filed, sizes, routers, int(np.quantile(turns, settings.target_recall, method="higher")) + 1)
 
     def search(self, queries: DataFrame, k: int, probes: int | None = None, tile: Tile = Tile()) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and cosine ``score`` of the ``k`` nearest rows found for each query.
 
-        A query whose partitions hold too few rows probes further ones, so it gets fewer than ``k`` neighbours only
-        if the whole index has no more.
+        A query whose leaves hold too few rows probes further ones, so it gets fewer than ``k`` neighbours only if the
+        whole index has no more.
         """
-        asking = usable_vectors(queries, Cosine(), len(self.router.centre)).distinct()
-        routes = _route(self.router, max(probes or self.probes, self._probes_to_hold(k + 1)))
-        routed = store_routed(asking.withColumn("groups", routes), "queries")
-        return search_groups(routed, self.vectors, Cosine(), k, tile)
+        return search_groups(store_routed(self._routed(queries, k, probes), "queries"), self.vectors, Cosine(), k, tile)
 
-    def _probes_to_hold(self, count: int) -> int:
-        """How many partitions hold ``count`` rows even if they are the smallest ones."""
-        sizes = np.zeros(len(self.router.biases), np.int64)
-        for (partition,), size in self.vectors.groupBy("groups").count().collect():
-            sizes[partition] = size
-        return int(np.searchsorted(np.cumsum(np.sort(sizes)), count)) + 1
+    def scanned_share(self, queries: DataFrame, k: int, probes: int | None = None) -> float:
+        """The share of the index with which :meth:`search` compares a query, on average."""
+        routed = store_routed(self._routed(queries, k, probes).select("groups"), "routes")
+        visits = routed.select(F.explode("groups").alias("leaf")).groupBy("leaf").count().collect()
+        return sum(int(self.sizes[leaf]) * count for leaf, count in visits) / max(self.sizes.sum() * routed.count(), 1)
+
+    def _routed(self, queries: DataFrame, k: int, probes: int | None) -> DataFrame:
+        asking = usable_vectors(queries, Cosine(), len(self.routers.router.centre)).distinct()
+        enough = int(np.searchsorted(np.cumsum(np.sort(self.sizes)), k + 1)) + 1
+        routers, count = self.routers, max(probes or self.probes, enough)
+        return asking.withColumn("groups", _leaves(lambda vectors: routers.likeliest(vectors, count)))
 
 
 def approximate_neighbours(
@@ -96,22 +126,66 @@ def approximate_neighbours(
     return for_each_dimension(queries, rows, Cosine(), search)
 
 
-def _fit(sample: np.ndarray, settings: IndexSettings) -> tuple[Router, int]:
-    held_out, points = np.split(sample, [len(sample) // 8])
-    parts = min(settings.partitions, len(points) // _POINTS_PER_PARTITION)
+def _fit(points: np.ndarray, parts: int, settings: IndexSettings) -> Router:
+    parts = min(parts, len(points) // _POINTS_PER_PARTITION)
     if parts < 2:
-        return Router(np.zeros(sample.shape[1]), np.zeros((sample.shape[1], 1)), np.zeros(1)), 1
+        return Router(np.zeros(points.shape[1]), np.zeros((points.shape[1], 1)), np.zeros(1))
     graph = nearest_rows(points, points, settings.graph_degree + 1)
-    router = train_router(points, graph, balanced_partition(points, graph, parts), parts)
-    turn_of_partition = router.likeliest(held_out, parts).argsort(axis=1)
-    true_partitions = router.likeliest(points, 1)[nearest_rows(held_out, points, settings.graph_degree), 0]
-    turns = np.take_along_axis(turn_of_partition, true_partitions, axis=1)
-    return router, int(np.quantile(turns, settings.target_recall, method="higher")) + 1
-
-
-def _route(router: Router, count: int) -> Column:
-    def likeliest(vectors: pa.Array) -> pa.Array:
-        chosen = router.likeliest(matrix_of(vectors), count).astype(np.int32)
+    return train_router(points, graph, balanced_partition(points, graph, parts), parts)
+
+
+def _file(vectors: DataFrame, routers: RouterTree) -> tuple[DataFrame, np.ndarray]:
+    """The vectors, stored with their leaf as the only one of their ``groups``, and the size of each leaf."""
+    home = _leaves(lambda batch: routers.homes(batch)[:, None])
+    filed = store_routed(vectors.withColumn("groups", home), "learned-index")
+    sizes = np.zeros(routers.leaves, np.int64)
+    for (leaf,), size in filed.groupBy("groups").count().collect():
+        sizes[leaf] = size
+    return filed, sizes
+
+
+def _fit_below(filed: DataFrame, sizes: np.ndarray, settings: IndexSettings) -> dict[int, Router]:
+    """A router for each leaf that is too large and can be cut. A task fits each, on a sample of that leaf."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        points = unit_rows(matrix_of(sample.sort_by("turn")["vector"]))
+        fields = vars(_fit(points, sample["parts"][0].as_py(), settings))
+        return pa.table({"leaf": sample["leaf"][:1]} | {name: [field.ravel()] for name, field in fields.items()})
+
+    large = [(leaf, size) for leaf, size in enumerate(sizes.tolist()) if size > settings.leaf_rows]
+    if not large:
+        return {}
+    most_parts = min(settings.partitions, 1 + (settings.max_leaves - len(sizes)) // len(large))
+    cuts = [(leaf, size, min(math.ceil(2 * size / settings.leaf_rows), most_parts)) for leaf, size in large]
+    planned = F.broadcast(small_table(filed.sparkSession, cuts, "leaf int, size bigint, parts int"))
+    members = filed.withColumn("leaf", F.get("groups", 0)).join(planned, "leaf")
+    drawn = members.where(uniform("vec_id", "vector", "leaf") * F.col("size") < settings.sample_size)
+    turn = F.row_number().over(Window.partitionBy("leaf").orderBy(F.xxhash64("vector")))
+    samples = drawn.select("leaf", "parts", "vector").distinct().withColumn("turn", turn)
+    schema = "leaf int, centre array<double>, weights array<double>, biases array<double>"
+    fitted = samples.where(F.col("turn") <= settings.sample_size).groupBy("leaf").applyInArrow(fit, schema)
+    return {
+        leaf: Router(np.array(centre), np.reshape(weights, (len(centre), -1)), np.array(biases))
+        for leaf, centre, weights, biases in fitted.where(F.size("biases") > 1).collect()
+    }
+
+
+def _in_sample(queries: np.ndarray, points: np.ndarray, routers: RouterTree, settings: IndexSettings) -> tuple:
+    """The number of a query and a leaf, for each of the queries' nearest points."""
+    return np.arange(len(queries))[:, None], routers.homes(points)[nearest_rows(queries, points, settings.graph_degree)]
+
+
+def _in_table(queries: np.ndarray, filed: DataFrame, settings: IndexSettings) -> tuple:
+    """As :func:`_in_sample`, among all rows but the nearest, which is the one that the query was drawn from."""
+    asking = small_table(filed.sparkSession, list(enumerate(queries)), "vec_id bigint, embedding array<double>")
+    offered = filed.selectExpr("-1 - row_id AS vec_id", "vector AS embedding", "groups[0] AS leaf")
+    nearest = exhaustive_search(asking, offered, Cosine(), settings.graph_degree + 1).where("rank > 1")
+    return tuple(np.array(offered.join(F.broadcast(nearest), "vec_id").select("query_id", "leaf").collect()).T)
+
+
+def _leaves(choose: Callable[[np.ndarray], np.ndarray]) -> Column:
+    def as_lists(vectors: pa.Array) -> pa.Array:
+        chosen = choose(matrix_of(vectors)).astype(np.int32)
         return pa.ListArray.from_arrays(np.arange(len(chosen) + 1) * chosen.shape[1], chosen.ravel())
 
-    return batched_function(likeliest, "array<int>")("vector")
+    return batched_function(as_lists, "array<int>")("vector")
