@@ -127,9 +127,10 @@ def route_by_bounds(
         return pa.ListArray.from_arrays(offsets_of(is_needed.sum(axis=1)), is_needed.nonzero()[1].astype(np.int32))
 
     in_reach, every_group = batched_function(groups_in_reach, "array<int>")("vector"), F.lit(np.unique(group_of_cell))
+    groups = F.when(length <= longest, in_reach).otherwise(every_group)
     return (
         asking.withColumn("groups", F.array(F.lit(group_of_cell)[F.col("cell")])),
-        store_routed(offered.withColumn("groups", F.when(length <= longest, in_reach).otherwise(every_group)), "routes"),
+        store_routed(offered.withColumn("groups", groups), "routes"),
     )
 
 
