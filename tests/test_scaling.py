@@ -72,6 +72,12 @@ def test_a_lookup_too_large_to_broadcast_joins_like_any_table(spark, skewed, how
         assert_same_rows(joined, skewed.join(table, "vessel_id", how))
 
 
+def test_a_lookup_of_few_but_long_texts_is_not_broadcast(spark, skewed):
+    notes = spark.range(2).selectExpr("id AS vessel_id", "repeat('x', 10000) AS note")
+    with overriding(spark, {MAX_BROADCAST_ROWS: 100, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "SortMergeJoin" in physical_plan(Lookup.of(notes, ["vessel_id"]).join_onto(skewed))
+
+
 @pytest.mark.parametrize("job", [dwell_summary, all_features])
 def test_cleaning_and_summarising_share_one_shuffle_and_push_the_speed_filter_down(spark, job):
     plan = physical_plan(job(spark, data_folder("sf0.001")))

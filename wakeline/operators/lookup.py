@@ -6,12 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.columns import quoted
 from wakeline.session import max_broadcast_rows
 from wakeline.sources.workspace import cut_lineage
 
 # Once this many of the busiest keys are set aside, no other key holds more than one part in so many of the rows.
 _BUSIEST_KEYS = 10_000
 
+# So many bytes of text weigh as much in a broadcast as one more row.
+_BYTES_PER_ROW = 128
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -23,9 +27,11 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Compute the table once and count it."""
+        """Compute the table once and count it, adding to the count for the texts that it holds."""
         stored = cut_lineage(table)
-        return cls(stored, keys, stored.count())
+        texts = (quoted(name) for name, kind in stored.dtypes if kind in ("string", "binary"))
+        text_bytes = " + ".join(f"coalesce(sum(octet_length({name})), 0)" for name in texts) or "0"
+        return cls(stored, keys, stored.selectExpr(f"count(*) + ({text_bytes}) DIV {_BYTES_PER_ROW}").first()[0])
 
     def join_onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)`` for an inner, left, semi or anti join.
