@@ -23,6 +23,7 @@ from wakeline.sources import delivered_files, listing
 from wakeline.sources.csv_reports import CsvFiles
 from wakeline.sources.listing import ArrivalLog, list_files
 from wakeline.sources.tables import read_published
+from wakeline.streaming import ingest
 from wakeline.streaming.ingest import FolderIngest
 
 GOOD = "1,10,20,0,90,0229 12:00:00,拖网"
@@ -160,6 +161,22 @@ def test_watched_folders_take_each_file_once_across_restarts(spark, tmp_path):
     assert (job.points.read().count(), job.quarantine.read().count()) == (5, len(MALFORMED) + 1)
 
 
+def test_with_an_interval_the_folders_are_looked_at_again_after_each_pause(spark, tmp_path, monkeypatch):
+    pauses = []
+
+    def deliver_and_then_stop(seconds):
+        pauses.append(seconds)
+        if len(pauses) == 2:
+            raise RuntimeError("made-up stop")
+        deliver(tmp_path, {"train/late.csv": f"header\n{GOOD}"})
+
+    monkeypatch.setattr(ingest, "time", SimpleNamespace(sleep=deliver_and_then_stop))
+    job = FolderIngest(spark, f"{tmp_path}/out")
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        job.watch(*deliver(tmp_path, {}), "2 minutes")
+    assert (pauses, job.points.read().count()) == ([120, 120], 1)
+
+
 def vessel_file(vessel, labelled):
     """A track whose speed gives its gear away."""
     rng, code = random.Random(vessel), vessel % 3

@@ -165,7 +165,8 @@ def test_hidden_vessels_affect_neither_the_features_nor_the_models_that_score_th
     assert plain[0].inner_macro_f1 == changed[0].inner_macro_f1 and len(scores) == 200
     np.testing.assert_allclose(*(rows.loc[rows["outer_fold"] == 0, list(SCORES)] for rows in (scores, changed_scores)))
     hidden = scores.rename(columns={"outer_fold": "fold"})
-    assert [row.outer_macro_f1 for row in plain] == pytest.approx([held_out_f1(own) for _, own in hidden.groupby("fold")])
+    by_fold = [held_out_f1(own) for _, own in hidden.groupby("fold")]
+    assert [row.outer_macro_f1 for row in plain] == pytest.approx(by_fold)
     assert plain[0].overall_macro_f1 == pytest.approx(held_out_f1(hidden))
 
 

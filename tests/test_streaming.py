@@ -8,14 +8,13 @@ from statistics import mean, median
 from typing import NamedTuple
 from unittest.mock import Mock
 
-import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import NAN, START, assert_same_rows, file_states, session_with
 from wakeline.columns import FEED_ORDER, VESSEL
-from wakeline.models.boosting import FoldModels
+from wakeline.models.fold_models import FoldModels
 from wakeline.models.store import save_models
 from wakeline.models.trees import LEAF, BoostedModel, Tree
 from wakeline.operators.cleaning import clean_reports
@@ -115,7 +114,7 @@ def check(spark, result, expected):
 
 
 def stump(feature, threshold):
-    return Tree(np.array([feature, LEAF, LEAF]), np.array([threshold, -0.1, 0.1]), np.array([2, LEAF, LEAF]))
+    return Tree.from_fields([[feature, LEAF, LEAF], [threshold, -0.1, 0.1], [1, LEAF, LEAF], [2, LEAF, LEAF]])
 
 
 # A made-up model whose scores move with every small change of three features.

@@ -15,7 +15,6 @@ import logging
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -67,16 +66,22 @@ def boost(
     With ``progress``, training goes on from what is saved there, and saves there as it goes.
     """
     fits = {fold: FoldFit(fold, settings) for fold in folds}
-    edges = progress and progress.edges()
+    if progress:
+        progress.restore(fits)
+    yield from (fit for fit in fits.values() if fit.is_finished)
+    if running := [fit for fit in fits.values() if not fit.is_finished]:
+        yield from _finish(matrix, settings, running, progress)
+
+
+def _finish(
+    matrix: Matrix, settings: BoostingSettings, running: list[FoldFit], progress: SavedProgress | None
+) -> Iterator[FoldFit]:
+    folds, edges = [fit.fold for fit in running], progress and progress.edges()
     edges = bin_edges(matrix, settings.bin_count) if edges is None else edges
     with _stored_bins(matrix, edges, folds) as bins, job_pool(bins.sparkSession, len(folds)) as in_parallel:
         start = bins.selectExpr(*_KEY, "fold", "class_code", f"array_repeat(0D, {len(CLASSES)}) AS log_odds")
-        state = cut_lineage(_laid_out(progress.restore(fits, start) if progress else start))
-        running = list(fits.values())
-        for done in count(1):
-            yield from (fit for fit in running if fit.is_finished)
-            if not (running := [fit for fit in running if not fit.is_finished]):
-                return
+        state, done = cut_lineage(_laid_out(progress.log_odds(start) if progress else start)), 0
+        while running:
             tracks = state.join(bins.select(*_KEY, "bins"), _KEY)
             grown = in_parallel(lambda fit: (fit.fold, _next_trees(matrix, tracks, fit)), running)
             state = cut_lineage(_with_trees_added(tracks, dict(grown), settings.max_depth))
@@ -84,8 +89,11 @@ def boost(
             for fit, (fold, trees) in zip(running, grown):
                 fit.add([tree.unbinned(edges[fold]) for tree in trees], measured.get(fold, HeldOut([0] * _CELLS, 0.0)))
                 _report(fit)
+            done += 1
             if progress:
                 progress.after_round(done, running, state, edges)
+            yield from (fit for fit in running if fit.is_finished)
+            running = [fit for fit in running if not fit.is_finished]
 
 
 @contextmanager

@@ -100,21 +100,25 @@ class SavedProgress:
     path: str
     sitting: Sitting = field(default_factory=Sitting)
     _saved_rounds: dict[int, int] = field(default_factory=dict, init=False)
+    _restored_from: dict[int, str] = field(default_factory=dict, init=False)
 
     def edges(self) -> np.ndarray | None:
         folder = self._saves().get(0)
         return folder and np.array([row.edges for row in sorted(self.spark.read.parquet(f"{folder}/edges").collect())])
 
-    def restore(self, fits: Mapping[int, FoldFit], start: DataFrame) -> DataFrame:
-        """Add the saved rounds to new fits. Returns ``start`` with the saved log-odds of the models that have any."""
-        saves, latest = self._saves(), {}
-        if saves:
+    def restore(self, fits: Mapping[int, FoldFit]) -> None:
+        """Add the saved rounds to new fits, which are given by their folds."""
+        if saves := self._saves():
             rounds = self.spark.read.parquet(*(f"{folder}/rounds" for folder in saves.values()))
             for row in rounds.where(F.col("fold").isin(list(fits))).orderBy("round_no").toLocalIterator():
                 fits[row.fold].add(list(map(Tree.from_fields, row.trees)), HeldOut(row.confusion, row.log_loss))
-                self._saved_rounds[row.fold], latest[row.fold] = row.round_no, f"{saves[row.part]}/log_odds"
-        saved = (start.sparkSession.read.parquet(path).where(f"model = {fold}") for fold, path in latest.items())
-        return reduce(DataFrame.unionByName, saved, start.where(~F.col("model").isin(list(latest))))
+                self._saved_rounds[row.fold], self._restored_from[row.fold] = row.round_no, saves[row.part]
+
+    def log_odds(self, start: DataFrame) -> DataFrame:
+        """The log-odds from which to go on: the saved ones for the restored models, and ``start`` for the others."""
+        reader, folders = start.sparkSession.read, self._restored_from
+        saved = (reader.parquet(f"{folder}/log_odds").where(f"model = {fold}") for fold, folder in folders.items())
+        return reduce(DataFrame.unionByName, saved, start.where(~F.col("model").isin(list(folders))))
 
     def after_round(self, done: int, fits: Sequence[FoldFit], log_odds: DataFrame, edges: np.ndarray) -> None:
         """Note that the sitting has ``done`` so many rounds. Save if it is time to, or a fold has just finished."""

@@ -51,7 +51,10 @@ def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster with some settings changed, which jobs that run at the same time don't notice."""
     session = spark.newSession()
-    for name, value in [*(spark.conf.getAll.items() - session.conf.getAll.items()), *settings.items()]:
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 
