@@ -56,6 +56,7 @@ PAGES = {
     "nested_table": ("<table><td>a<td><table><td>b<td>c<tr><td>dd</table><td>e</table>", "a  b   c  e\n   dd"),
     "stray_table_text": ("<table><tfoot><td>z<tbody><tr>stray<td>a</table>", "stray\n\na\nz"),
     "misnested": ("<b>a<div>b</b>c</div>d</i></p>e<h1>f</h2>g", "a\nbc\nd\n\ne\n\nf\n\ng"),
+    "misnested_in_a_table": ("<table><b><div>a</b>b<td>c", "ab\n\nc"),
     "quoted_bracket": ("<a title='x > y' href=a'b>link</a><svg><desc/><text>drawn</svg><a href=\"cut", "linkdrawn"),
 }
 

@@ -56,6 +56,9 @@ class Element:
     style: dict[str, str] = field(default_factory=dict)
 
 
+_CLOSED = Element("")
+
+
 def parse_html(source: str) -> Element:
     """The implied ``body`` of a page or fragment. Any text is accepted; comments and declarations are left out."""
     builder, position = _TreeBuilder(), 0
@@ -82,11 +85,11 @@ def _unescape(text: str) -> str:
 class _TreeBuilder:
     """Keeps the stack of open elements, and their depths by tag, so that no step gets slower as nesting deepens.
 
-    An element that is closed while others above it stay open leaves None in its place.
+    An element that is closed while others above it stay open leaves ``_CLOSED`` in its place.
     """
 
     def __init__(self) -> None:
-        self.open: list[Element | None] = [Element("body")]
+        self.open = [Element("body")]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._inline_depths: list[int] = []
 
@@ -133,8 +136,8 @@ class _TreeBuilder:
         self.open.append(element)
 
     def _close_from(self, depth: int) -> None:
-        while len(self.open) > depth or self.open[-1] is None:
-            if element := self.open.pop():
+        while len(self.open) > depth or self.open[-1] is _CLOSED:
+            if (element := self.open.pop()) is not _CLOSED:
                 self._depths[element.tag].pop()
                 if element.tag not in _OUTLIVING:
                     self._inline_depths.pop()
@@ -144,7 +147,7 @@ class _TreeBuilder:
         while self._inline_depths and self._inline_depths[-1] >= depth:
             inner = self._inline_depths.pop()
             self._depths[self.open[inner].tag].pop()
-            self.open[inner] = None
+            self.open[inner] = _CLOSED
         self._close_from(len(self.open))
 
     def _start_table_part(self, element: Element) -> None:
