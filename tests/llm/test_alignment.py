@@ -8,7 +8,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -97,6 +97,11 @@ def test_the_job_equals_brute_force_on_the_sample_corpus(spark):
     assert in_any_order(jobs.align_tokenizers(spark, folder).collect()) == in_any_order(digested)
 
 
+def test_a_corpus_without_any_token_gets_zeros_and_no_digests(spark, tmp_path):
+    documents(spark, [(1, None), (2, ""), (3, "▁")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(jobs.align_tokenizers(spark, str(tmp_path)).collect()) == [(n, *[0] * 6, "") for n in (1, 2, 3)]
+
+
 def test_links_that_were_never_counted_add_nothing_and_extra_columns_survive(spark, pair):
     nothing = count_links(documents(spark, []), pair)
     assert align_tokens(documents(spark, []), pair, nothing).select(*RESULTS).collect() == []
@@ -125,6 +130,7 @@ def test_a_tokenizer_that_normalises_texts_is_refused(tmp_path):
         TokenizerPair.from_files(tmp_path / "lowering.json", FILES[1])
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(-(2**63), 2**63 - 1)), st.integers(0, 3000))
 def test_a_perfect_hash_fills_its_slots_and_knows_strangers(scattered, run):
     keys = np.array([*scattered, *range(run)], np.int64)

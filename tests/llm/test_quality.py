@@ -98,6 +98,7 @@ def test_odd_rows_are_scored_and_a_long_text_counts_to_its_end(spark, model):
     assert 0 < rows[0].score == rows[1].score == rows[2].score < 1 and rows[3].score == rows[4].score
     assert [row.predicted for row in rows[3:]] == [1, 1, 0]
     assert_clashing_columns_survive(rows)
+    assert score_quality(documents(spark, [(1, None)]), model).first().score == rows[0].score
     assert score_quality(documents(spark, []), model).collect() == []
 
 
