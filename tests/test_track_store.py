@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, counting_jobs, file_states, physical
 from wakeline.cli import main
 from wakeline.columns import VESSEL_IN_SPLIT
 from wakeline.operators.cleaning import CleaningRules, clean_reports
+from wakeline.operators.features import track_features
 from wakeline.operators.smoothing import smooth_tracks
 from wakeline.operators.tracks import Tracks
 from wakeline.plans.cleaning_sql import CLEAN_TRACKS
@@ -53,6 +54,11 @@ def test_other_rules_and_window_steps_give_what_they_give_on_the_reports(store):
     assert_same_rows(store.clean(stricter).points, clean_reports(whole.points, VESSEL_IN_SPLIT, rules=stricter).points)
 
 
+def test_features_from_the_store_equal_those_from_the_reports(spark, store, tables):
+    from_reports = clean_reports(stacked_points(spark, tables), VESSEL_IN_SPLIT)
+    assert_same_rows(track_features(store.clean()), track_features(from_reports))
+
+
 def test_cleaning_counts_nothing_and_shuffles_only_long_tracks_and_those_once(store):
     with counting_jobs(store.spark) as started:
         clean = store.clean()
