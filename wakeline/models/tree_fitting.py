@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.gear import CLASSES
 from wakeline.models.recipe import BoostingSettings
 from wakeline.models.trees import LEAF, Tree
+from wakeline.sources.workspace import held_in_memory
 
 # The curvature of the loss counts as at least this, which bounds the step for a track that is confidently wrong.
 MIN_CURVATURE = 0.05
@@ -75,7 +76,9 @@ class BoostingRound:
             minInfoGain=max(self.settings.min_split_gain / sum(self.class_sizes), _ROUNDING_GAIN),
             seed=self.settings.seed,
         )
-        nodes = iter(_NODE.findall(learner.fit(rows).toDebugString))
+        # MLlib passes over the rows three times before it keeps its own copy: to count, to find splits and to bin.
+        with held_in_memory(rows):
+            nodes = iter(_NODE.findall(learner.fit(rows).toDebugString))
         try:
             return self._read_seats(nodes, seats)[: len(codes)]
         except _SeatsMixed:
