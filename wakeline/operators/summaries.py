@@ -1,6 +1,6 @@
 """Reduce tracks to exact statistics, any number of them in a single aggregation."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,8 @@ from wakeline.operators.distributions import describe_few_counts, describe_large
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.places import place_profile
 from wakeline.operators.tracks import Tracks
-from wakeline.session import max_group_rows
+from wakeline.session import job_pool, max_group_rows
+from wakeline.sources.workspace import cut_lineage
 
 # Every statistic as SQL over a measure's description {d}. Deviation, skewness and excess kurtosis are the sample
 # estimates, corrected for bias: null with too few values, and 0 if the values are all equal.
@@ -68,9 +69,7 @@ def summarise(
     Short tracks reuse the partitioning of a preceding window step, so they need no shuffle of their own.
     """
     measures = list(dict.fromkeys(statistic.measure for statistic in wanted))
-    described = _describe_short(tracks, measures, aggregates, places, trim)
-    if tracks.long:
-        described = described.unionByName(_describe_long(tracks, measures, aggregates, places, trim))
+    described = (_describe_both if tracks.long else _describe_short)(tracks, measures, aggregates, places, trim)
     others = [name for name in described.columns if name not in (*tracks.keys, *measures)]
     return described.selectExpr(*tracks.keys, *(statistic.sql for statistic in wanted), *others)
 
@@ -93,6 +92,19 @@ def summarise_counts(
     return sizes.join(described, keys, "left").selectExpr(*sizes.columns, *(statistic.sql for statistic in wanted))
 
 
+def _describe_both(
+    tracks: Tracks, measures: list[str], aggregates: Sequence[Column], places: bool, trim: int
+) -> DataFrame:
+    """Long tracks take a chain of jobs, many of them small. The short ones use the cores that these leave idle."""
+
+    def stored(describe: Callable[..., DataFrame]) -> DataFrame:
+        return cut_lineage(describe(tracks, measures, aggregates, places, trim))
+
+    with job_pool(tracks.short.sparkSession, 2) as side_by_side:
+        short, long = side_by_side(stored, [_describe_short, _describe_long])
+    return short.unionByName(long)
+
+
 def _describe_short(
     tracks: Tracks, measures: list[str], aggregates: Sequence[Column], places: bool, trim: int
 ) -> DataFrame:
