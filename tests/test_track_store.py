@@ -14,6 +14,7 @@ from wakeline.operators.tracks import Tracks
 from wakeline.plans.cleaning_sql import CLEAN_TRACKS
 from wakeline.plans.inputs import stacked_points
 from wakeline.session import MAX_GROUP_ROWS
+from wakeline.sources import track_store
 from wakeline.sources.tables import read_published
 from wakeline.sources.track_store import IncompleteStore, TrackStore, travelled
 
@@ -69,6 +70,31 @@ def test_cleaning_counts_nothing_and_shuffles_only_long_tracks_and_those_once(st
     assert long.count("Exchange hash") == 1 and "Aggregate" not in long
 
 
+def test_compacting_counts_and_deals_only_the_new_reports_until_the_buckets_double(
+    spark, tables, tmp_path, monkeypatch
+):
+    store, reports, counted, dealt = TrackStore(spark, str(tmp_path)), delivered(spark, tables), [], []
+    catalogue_of, repartition = track_store._catalogue_of, type(reports).repartition
+
+    def watching(step, sizes):
+        return lambda rows, *others: sizes.append(rows.count()) or step(rows, *others)
+
+    def compact(delivery):
+        store.receive(arrived := reports.where(F.col("delivery") == delivery))
+        with monkeypatch.context() as watched:
+            watched.setattr(track_store, "_catalogue_of", watching(catalogue_of, counted))
+            watched.setattr(type(reports), "repartition", watching(repartition, dealt))
+            store.compact()
+        assert "Sort " not in physical_plan(store.clean().short)
+        return arrived.count()
+
+    sizes = [compact("0"), compact("1")]
+    assert counted == dealt == sizes
+    monkeypatch.setattr(track_store, "_ROWS_PER_BUCKET", reports.count() / 2 / spark.sparkContext.defaultParallelism)
+    assert (compact("2"), reports.count()) == (counted[-1], dealt[-1])
+    assert_same_rows(store.catalogue(), catalogue_of(reports, store.speed_limit))
+
+
 def test_a_version_that_loses_rows_never_counts_and_a_rerun_completes_it(spark, tables, tmp_path, monkeypatch):
     store, reports, write = TrackStore(spark, str(tmp_path)), delivered(spark, tables), TrackStore._write
     with pytest.raises(FileNotFoundError):

@@ -85,6 +85,20 @@ class Tracks:
         """Keep only the given columns or SQL expressions."""
         return self.transform(lambda rows: rows.selectExpr(*columns))
 
+    def restricted_to(self, chosen: DataFrame) -> "Tracks":
+        """Only the tracks whose keys occur in a stored table. Short ones keep their partitioning."""
+        keys = list(self.keys)
+        short = replace(self, short=self.short.join(chosen, keys, "left_semi"), long=None)
+        if not self.long:
+            return short
+        sizes = cut_lineage(self.long.sizes.table.join(chosen, keys, "left_semi"))
+        track_count, row_count = sizes.agg(F.count("*"), F.sum("track_points")).first()
+        if not row_count:
+            return short
+        lookup = Lookup(sizes, keys, track_count)
+        rows, placed = (table and lookup.join_onto(table, "left_semi") for table in (self.long.rows, self.long.placed))
+        return replace(short, long=LongTracks(rows, lookup, row_count, placed))
+
     def along(self, step: WindowStep, reach: int, numbered: bool = False) -> "Tracks":
         """Apply ``step(rows, window)``, whose result for a row depends on at most ``reach`` rows on either side.
 

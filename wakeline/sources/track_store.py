@@ -6,6 +6,9 @@ Deliveries are first received as they come. Compacting them writes a new version
 - ``short``: the reports of ordinary tracks, bucketed by track and sorted. Windows run on them without an exchange.
 - ``long``: the reports of the tracks beyond the group limit, each with its place. Blocks follow from that by division.
 - ``layout``: the numbers that readers plan with. It is written last, and makes the version count.
+
+Only the new reports are counted and dealt into buckets. Each bucket is then merged with its earlier self in one task,
+so the stored reports of ordinary tracks are shuffled again only when the buckets have doubled in size.
 """
 
 import math
@@ -25,7 +28,7 @@ from wakeline.operators.cleaning import CleaningRules, clean_plausible_tracks, c
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.points import drop_speed_outliers, with_finite_measures
 from wakeline.operators.tracks import LongTracks, Tracks
-from wakeline.session import max_group_rows
+from wakeline.session import max_group_rows, overriding
 from wakeline.sources.batches import AppendTable
 from wakeline.sources.folders import finished_attempts, matching_paths, new_attempt, qualified
 from wakeline.sources.tables import small_table, write_table
@@ -44,6 +47,15 @@ _LAYOUT_SCHEMA = """
 _TRACK = list(VESSEL_IN_SPLIT)
 _ROWS_PER_BUCKET = 4_000_000
 
+_COUNTS = ("deliveries", "reports", "usable_reports")
+_EXTREMES = [(end, name) for name in ("seq", "ts") for end in ("min", "max")]
+
+# Has a task read one stored bucket, and unite it with the new reports of the same bucket.
+_BUCKET_BY_BUCKET = {
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.unionOutputPartitioning": "true",
+}
+
 
 class IncompleteStore(ValueError):
     """A new version of the store doesn't hold exactly the rows of the deliveries."""
@@ -87,12 +99,13 @@ class TrackStore:
         new one is complete, and its rows have been counted against all deliveries.
         """
         versions, next_batch = self._versions(), self.deliveries.next_batch()
-        first = self._layout(self._latest()).next_batch if versions else 0
+        earlier = versions[max(versions)] if versions else None
+        first = self._layout(earlier).next_batch if earlier else 0
         if versions and first == next_batch:
             return False
-        reports = self.deliveries.read(since=first).where(F.col("batch") < next_batch).drop("batch")
+        arrived = self.deliveries.read(since=first).where(F.col("batch") < next_batch).drop("batch")
         folder = new_attempt(self.path, "version", len(versions))
-        layout = self._write(reports.unionByName(self.reports()) if versions else reports, folder, next_batch)
+        layout = self._write(arrived, earlier, folder, next_batch)
         self._validate(folder, layout)
         write_table(small_table(self.spark, [layout], _LAYOUT_SCHEMA), f"{folder}/layout")
         return True
@@ -110,38 +123,65 @@ class TrackStore:
         folder = self._latest()
         return self._tracks(folder, self._layout(folder), usable_only=False)
 
-    def clean(self, rules: CleaningRules = CleaningRules()) -> Tracks:
-        """What ``clean_reports`` gives for the stored rows. Only another speed limit makes it count and regroup."""
+    def clean(self, rules: CleaningRules = CleaningRules(), only: DataFrame | None = None) -> Tracks:
+        """What ``clean_reports`` gives for the stored rows. Only another speed limit makes it count and regroup.
+
+        ``only`` is a stored table that names the wanted tracks by ``split`` and ``vessel_id``. By default all are.
+        """
         folder = self._latest()
         layout = self._layout(folder)
         if rules.speed_limit != layout.speed_limit:
-            return clean_reports(self._reports(folder), _TRACK, rules=rules)
-        return clean_plausible_tracks(self._tracks(folder, layout, usable_only=True), rules)
-
-    def _write(self, reports: DataFrame, folder: str, next_batch: int) -> _Layout:
-        is_usable, group_rows = is_plausible(F.col("speed"), self.speed_limit), max_group_rows(self.spark)
-        catalogue = reports.groupBy("split", "vessel_id").agg(
-            F.count_distinct("delivery").alias("deliveries"),
-            F.count("*").alias("reports"),
-            F.count_if(is_usable).alias("usable_reports"),
-            *(F.expr(f"{end}({name}) AS {end}_{name}") for name in ("seq", "ts") for end in ("min", "max")),
-        )
+            reports = self._reports(folder)
+            if only is not None:
+                reports = Lookup.of(only.select(_TRACK).distinct(), _TRACK).join_onto(reports, "left_semi")
+            return clean_reports(reports, _TRACK, rules=rules)
+        tracks = self._tracks(folder, layout, usable_only=True)
+        return clean_plausible_tracks(tracks if only is None else tracks.restricted_to(only), rules)
+
+    def identity(self) -> str:
+        """A name that the store keeps through all its versions, and that no other store has, even at the same path."""
+        return self._existing_versions()[0].rpartition("/")[2]
+
+    def _write(self, arrived: DataFrame, earlier: str | None, folder: str, next_batch: int) -> _Layout:
+        """Write a version that holds the reports that have ``arrived`` and those of the ``earlier`` version."""
+        before, group_rows = earlier and self._layout(earlier), max_group_rows(self.spark)
+        reports = arrived.unionByName(self._reports(earlier)) if earlier else arrived
+        if before and before.speed_limit == self.speed_limit:
+            known = self.spark.read.parquet(f"{earlier}/catalogue")
+            catalogue = _merge_entries(_catalogue_of(arrived, self.speed_limit).unionByName(known))
+        else:
+            catalogue = _catalogue_of(reports, self.speed_limit)
         catalogue, is_long = write_table(catalogue, f"{folder}/catalogue"), F.col("reports") > group_rows
         rows = (F.coalesce(F.sum(F.when(kind, F.col("reports"))), F.lit(0)) for kind in (is_long, ~is_long))
         long_tracks, long_rows, short_rows = catalogue.agg(F.count_if(is_long), *rows).first()
+        long = Lookup(catalogue.where(is_long).select(_TRACK), _TRACK, long_tracks)
+        if long_tracks:
+            self._write_long(long.join_onto(reports, "left_semi"), long_rows, f"{folder}/long")
+
+        def short(rows: DataFrame) -> DataFrame:
+            return long.join_onto(rows, "left_anti") if long_tracks else rows
+
         wanted = max(math.ceil(short_rows / _ROWS_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
         buckets = min(wanted, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-        if long_tracks:
-            long = Lookup(catalogue.where(is_long).select(_TRACK), _TRACK, long_tracks)
-            blocked = cut_into_blocks(cut_lineage(long.join_onto(reports, "left_semi")), _TRACK, TABLE_ORDER, long_rows)
-            placed = _with_places(blocked, {"reports_before": F.lit(True), "usable_reports_before": is_usable})
-            write_table(merge_blocks(placed), f"{folder}/long")
-            reports = long.join_onto(reports, "left_anti")
-        writer = reports.repartition(buckets, *_TRACK).write.bucketBy(buckets, _TRACK).sortBy(*_TRACK, *TABLE_ORDER)
-        with self._table_name() as name:
-            writer.saveAsTable(name, "parquet", path=qualified(self.spark, f"{folder}/short"))
+        if before and before.group_rows == group_rows and buckets < 2 * before.buckets:
+            buckets = before.buckets
+            dealt = short(arrived).repartition(buckets, *_TRACK).unionByName(short(self._short(earlier, before)))
+        else:
+            dealt = short(reports).repartition(buckets, *_TRACK)
+        self._write_short(dealt, buckets, f"{folder}/short")
         return _Layout(next_batch, self.speed_limit, group_rows, buckets, long_tracks, long_rows)
 
+    def _write_long(self, reports: DataFrame, row_count: int, path: str) -> None:
+        blocked = cut_into_blocks(cut_lineage(reports), _TRACK, TABLE_ORDER, row_count)
+        is_usable = is_plausible(F.col("speed"), self.speed_limit)
+        placed = _with_places(blocked, {"reports_before": F.lit(True), "usable_reports_before": is_usable})
+        write_table(merge_blocks(placed), path)
+
+    def _write_short(self, dealt: DataFrame, buckets: int, path: str) -> None:
+        writer = dealt.write.bucketBy(buckets, _TRACK).sortBy(*_TRACK, *TABLE_ORDER)
+        with self._table_name() as name, overriding(self.spark, _BUCKET_BY_BUCKET):
+            writer.saveAsTable(name, "parquet", path=qualified(self.spark, path))
+
     def _validate(self, folder: str, layout: _Layout) -> None:
         received = self.deliveries.read().where(F.col("batch") < layout.next_batch).selectExpr("delivery", "1 AS owed")
         both = received.union(self._reports(folder).selectExpr("delivery", "-1"))
@@ -157,13 +197,7 @@ class TrackStore:
         def chosen(rows: DataFrame) -> DataFrame:
             return drop_speed_outliers(rows, layout.speed_limit) if usable_only else rows
 
-        with self._table_name() as name:
-            location = f"{folder}/short".replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"""
-                CREATE TABLE {name} ({REPORT_SCHEMA}) USING parquet CLUSTERED BY ({", ".join(_TRACK)})
-                SORTED BY ({", ".join([*_TRACK, *TABLE_ORDER])}) INTO {layout.buckets} BUCKETS LOCATION '{location}'
-            """)
-            short = chosen(self.spark.table(name))
+        short = chosen(self._short(folder, layout))
         if not layout.long_tracks:
             return Tracks(_TRACK, TABLE_ORDER, short)
         catalogue = self.spark.read.parquet(f"{folder}/catalogue").where(F.col("reports") > layout.group_rows)
@@ -172,6 +206,15 @@ class TrackStore:
         placed = stored.selectExpr(*short.columns, f"{counted}_before AS {PLACE}")
         return Tracks(_TRACK, TABLE_ORDER, short, LongTracks(placed.drop(PLACE), sizes, layout.long_rows, placed))
 
+    def _short(self, folder: str, layout: _Layout) -> DataFrame:
+        with self._table_name() as name:
+            location = f"{folder}/short".replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"""
+                CREATE TABLE {name} ({REPORT_SCHEMA}) USING parquet CLUSTERED BY ({", ".join(_TRACK)})
+                SORTED BY ({", ".join([*_TRACK, *TABLE_ORDER])}) INTO {layout.buckets} BUCKETS LOCATION '{location}'
+            """)
+            return self.spark.table(name)
+
     @contextmanager
     def _table_name(self) -> Iterator[str]:
         """Spark knows of buckets only through its catalog. Dropping an entry with its own location leaves the files."""
@@ -185,14 +228,33 @@ class TrackStore:
         return finished_attempts(self.spark, self.path, "version", "layout")
 
     def _latest(self) -> str:
+        return self._existing_versions()[-1]
+
+    def _existing_versions(self) -> list[str]:
         if not (versions := self._versions()):
             raise FileNotFoundError(f"No delivery has been compacted into {self.path}")
-        return versions[max(versions)]
+        return list(versions.values())
 
     def _layout(self, folder: str) -> _Layout:
         return _Layout(*self.spark.read.schema(_LAYOUT_SCHEMA).parquet(f"{folder}/layout").collect()[0])
 
 
+def _catalogue_of(reports: DataFrame, speed_limit: float) -> DataFrame:
+    counts = F.count_distinct("delivery"), F.count("*"), F.count_if(is_plausible(F.col("speed"), speed_limit))
+    return reports.groupBy("split", "vessel_id").agg(
+        *(count.alias(name) for count, name in zip(counts, _COUNTS)),
+        *(F.expr(f"{end}({name}) AS {end}_{name}") for end, name in _EXTREMES),
+    )
+
+
+def _merge_entries(catalogues: DataFrame) -> DataFrame:
+    """One entry per track from the catalogues of different deliveries."""
+    return catalogues.groupBy("split", "vessel_id").agg(
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        *(F.expr(f"{end}({end}_{name}) AS {end}_{name}") for end, name in _EXTREMES),
+    )
+
+
 def _with_places(blocked: DataFrame, counted: Mapping[str, Column]) -> DataFrame:
     """For each named condition, add the number of the track's earlier rows that meet it."""
     earlier = Window.partitionBy(*_TRACK, BLOCK).orderBy(*TABLE_ORDER).rowsBetween(Window.unboundedPreceding, -1)
