@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wakeline.models.recipe import Recipe, load_recipe
 from wakeline.operators.smoothing import SMOOTHERS
-from wakeline.plans import archive, cleaning, deliveries, features, fleet, profiles, reports, training
+from wakeline.plans import archive, cleaning, deliveries, features, fleet, profiles, reports, stored, training
 from wakeline.plans.inputs import stacked_points
 from wakeline.session import start_session
 from wakeline.sources.tables import publish_table, read_table
@@ -106,6 +106,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_table(travelled(store), f"{args.store}/travelled")
 
 
+def _classify_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Name the gear of the test vessels in a track store, repeating only what its latest deliveries have changed."""
+    stored.classify_store(TrackStore(spark, args.store), args.result, args.output, _recipe(spark, args))
+
+
 def _update_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring each vessel's exact statistics up to date with the next delivery of training reports, counted from 0."""
     ExactProfiles(spark, args.output).update(read_table(spark, args.tables, "train_reports"), int(args.delivery_number))
@@ -149,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, *_FOLDERS, "output")
     command("audit", _audit, *_FOLDERS, "output")
     command("compact", _compact, "tables", "delivery_name", "store")
+    classify_store = command("classify-store", _classify_store, "store", "result", "output")
     command("update-profiles", _update_profiles, "tables", "delivery_number", "output")
     run = command("run", _run, "tables", "output", jobs=list(TABLE_JOBS))
     streaming = [
@@ -158,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     ]
     for subparser in (classify, score):
         subparser.add_argument("--output", help="a folder for the points, scores and models; a rerun goes on from it")
-    for subparser in (classify, retrain, run):
+    for subparser in (classify, classify_store, retrain, run):
         _add_recipe_options(subparser)
     for subparser in streaming:
         subparser.add_argument("--interval", help="such as '1 minute'; without it, take what has arrived and end")

@@ -33,10 +33,13 @@ def pack_model_inputs(
     """
     names, carried = list(features or FEATURES), [*LABELLED_TRACK, *(f"bigint({name})" for name in counts)]
     packed = cut_lineage(pack_features(track_features(clean, list(dict.fromkeys([*names, *counts]))), carried, names))
-    if features:
-        return packed, names
+    return (packed, names) if features else prune_packed(packed)
+
+
+def prune_packed(packed: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Of a stored table with all features packed, keep those that survive pruning, and tell their names."""
     kept = kept_features(pruning_verdicts(packed))
-    return packed.withColumn("values", _values_of(kept, names)), kept
+    return packed.withColumn("values", _values_of(kept, FEATURES)), kept
 
 
 @dataclass(frozen=True)
