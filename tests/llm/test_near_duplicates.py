@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import assert_clashing_columns_survive, documents, in_any_order, prose, with_clashing_columns
+from wakeline.llm import bottom_k, near_duplicates
 from wakeline.llm.bottom_k import Similarity, connect_tile
 from wakeline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
@@ -37,6 +38,22 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
+def filled_in(seed, blanks=6):
+    """One template of 200 words, some of which are replaced by words that no other text has."""
+    words = prose(0, 200).split()
+    for place in random.Random(seed).sample(range(200), blanks):
+        words[place] = f"own{seed}x{place}"
+    return " ".join(words)
+
+
+def tile_of(texts, similarity):
+    """The texts as separate groups in one list."""
+    texts, everyone = pa.array([text.encode() for text in texts]), [True] * len(texts)
+    sizes, sketches = similarity.sketch(texts).flatten()
+    roles = {"label": range(len(texts)), "listed": [[0]] * len(texts), "is_probe": everyone, "is_target": everyone}
+    return pa.table({"text": texts, "n_shingles": sizes, "sketch": sketches, **roles})
+
+
 WORDS = prose(0, 400).split()
 
 ODD_ROWS = [
@@ -77,6 +94,44 @@ def test_no_link_is_lost_when_large_groups_near_the_threshold_are_cut_into_block
     assert in_any_order(groups.collect()) == in_any_order(expected)
 
 
+def test_most_texts_from_one_template_leave_their_lists_and_no_link_is_lost(spark, monkeypatch):
+    linkable, nodes = near_duplicates._linkable, []
+
+    def counting_nodes(postings, *others):
+        remaining = linkable(postings, *others)
+        nodes.extend(rows.select("node").distinct().count() for rows in (postings, remaining))
+        return remaining
+
+    monkeypatch.setattr(near_duplicates, "_linkable", counting_nodes)
+    monkeypatch.setattr(near_duplicates, "_BLOCKS_PER_PAGE", 3)
+    texts = [filled_in(seed, 6 if seed % 20 else 3) for seed in range(400)]
+    # With 49 more words, 197 of 246 shingles are shared, which is just enough. With 50 it isn't.
+    texts += [f"{texts[seed]} {prose(seed, 49 + seed % 2)}" for seed in range(1, 21)]
+    rows = list(enumerate(texts))
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(shingle_words=4), block_bytes=60_000)
+    assert in_any_order(groups.collect()) == in_any_order(list(brute_force(rows, width=4)))
+    assert nodes[0] == len(rows) > 2.5 * nodes[1]
+
+
+@pytest.mark.parametrize("size", [400, 800, 1600])
+def test_texts_from_one_template_cost_less_than_one_comparison_of_full_sets_each(size, monkeypatch):
+    are_linked, compared, similarity = bottom_k._ShingleSets.are_linked, [], Similarity(shingle_words=4)
+    monkeypatch.setattr(bottom_k._ShingleSets, "are_linked", lambda *of: compared.extend(of[2]) or are_linked(*of))
+    connect_tile(tile_of([filled_in(seed) for seed in range(size)], similarity), similarity)
+    assert len(compared) < size
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_bitmaps_rule_out_no_linked_pair(percent):
+    similarity = Similarity(shingle_words=1, percent=percent)
+    texts = [" ".join(WORDS[start : start + length]) for start in range(12) for length in (1, 4, 5, 9, 45, 90, 380)]
+    tile, sets = tile_of(texts, similarity), [shingle_set(text, 1) for text in texts]
+    bitmaps = bottom_k._Bitmaps(tile["text"], tile["n_shingles"].to_numpy(), similarity)
+    for probe, own in enumerate(sets):
+        linked = np.flatnonzero([100 * len(own & other) >= percent * len(own | other) for other in sets])
+        assert bitmaps.may_link(probe, linked).all()
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, ODD_ROWS))).collect()
     assert sorted(row.doc_id or 0 for row in kept) == [0, 0, 1, 3, 4, 5, 6, 7, 8, 9, 9, 10, 46, 47]

@@ -13,6 +13,9 @@ from xxhash import xxh3_64_intdigest
 
 from wakeline.llm.arrays import enumerate_runs, offsets_of, window_hashes
 
+# A tile's bitmaps have so many bits for each shingle of its average set.
+_BITS_PER_SHINGLE = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -48,6 +51,10 @@ class Similarity:
         values = np.sort(window_hashes(hashed, min(self.shingle_words, len(words))).view(np.int64))
         return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
+    def hash_lists(self, texts: pa.Array) -> pa.ListArray:
+        """All :meth:`hashes` of each text."""
+        return pa.array([self.hashes(text) for text in texts.to_pylist()], pa.list_(pa.int64()))
+
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """The number of distinct shingles of each text, and their ``sketch_size`` lowest hashes."""
         sets = [self.hashes(text) for text in texts.to_pylist()]
@@ -59,7 +66,8 @@ def connect_tile(tile: pa.Table, similarity: Similarity) -> np.ndarray:
     """For each row, the first row that it is connected to, through an equal ``label`` or through verified links.
 
     Each row that ``is_probe`` meets the rows that are targets in the inverted lists it is ``listed`` in. Rows that are
-    already connected are not compared, so a group of near copies costs about one comparison for each.
+    already connected are not compared, so a group of near copies costs about one comparison for each. Nor are rows
+    whose sizes or bitmaps prove that they differ too much.
     """
     _, firsts, labels = np.unique(tile["label"].to_numpy(), return_index=True, return_inverse=True)
     component, sizes = firsts[labels], tile["n_shingles"].to_numpy()
@@ -67,6 +75,7 @@ def connect_tile(tile: pa.Table, similarity: Similarity) -> np.ndarray:
     listed = tile["listed"].to_pylist()
     inverted = _inverted_lists(listed, np.flatnonzero(is_target).tolist())
     sketches, sets = _Sketches(tile["sketch"].combine_chunks(), similarity), _ShingleSets(tile["text"], similarity)
+    bitmaps = _Bitmaps(tile["text"], sizes, similarity)
     for probe in np.flatnonzero(tile["is_probe"].to_numpy()).tolist():
         overlaps = np.zeros(len(tile), bool)
         for value in inverted.keys() & listed[probe]:
@@ -75,10 +84,11 @@ def connect_tile(tile: pa.Table, similarity: Similarity) -> np.ndarray:
         smaller, larger = np.minimum(sizes[partners], sizes[probe]), np.maximum(sizes[partners], sizes[probe])
         partners = partners[100 * smaller >= similarity.percent * larger]
         has_probed[probe] = True
-        if len(partners) and len(partners := partners[sketches.may_link(probe, partners)]):
-            joined = component[np.append(partners[sets.are_linked(probe, partners)], probe)]
-            if len(joined) > 1:
-                component[np.isin(component, joined)] = joined.min()
+        for passes in (bitmaps.may_link, sketches.may_link, sets.are_linked):
+            partners = partners[passes(probe, partners)] if len(partners) else partners
+        if len(partners):
+            joined = component[np.append(partners, probe)]
+            component[np.isin(component, joined)] = joined.min()
     return component
 
 
@@ -90,6 +100,27 @@ def _inverted_lists(listed: list[list[int]], rows: list[int]) -> dict[int, np.nd
     return {value: np.array(found) for value, found in members.items()}
 
 
+class _Bitmaps:
+    """For each set of a tile, built when first needed: whether an odd number of its shingles fall on each bit.
+
+    Every bit in which two bitmaps differ stands for a shingle that only one of the sets has, so the filter loses no
+    link (Sandes, Teodoro and Melo, 2020). It parts texts from one template, which a small sketch cannot tell apart.
+    """
+
+    def __init__(self, texts: pa.ChunkedArray, sizes: np.ndarray, similarity: Similarity):
+        self._texts, self._sizes, self._similarity = texts, sizes, similarity
+        self._bitmaps = np.zeros((len(sizes), math.ceil(_BITS_PER_SHINGLE * sizes.mean() / 64)), np.uint64)
+        self._is_built = np.zeros(len(sizes), bool)
+
+    def may_link(self, probe: int, partners: np.ndarray) -> np.ndarray:
+        rows, bits, percent = np.append(partners, probe), 64 * self._bitmaps.shape[1], self._similarity.percent
+        for row in rows[~self._is_built[rows]].tolist():
+            falls = np.bincount(self._similarity.hashes(self._texts[row].as_py()) % bits, minlength=bits)
+            self._bitmaps[row], self._is_built[row] = np.packbits(falls & 1).view(np.uint64), True
+        apart = np.bitwise_count(self._bitmaps[partners] ^ self._bitmaps[probe]).sum(axis=1, dtype=np.int64)
+        return (100 + percent) * apart <= (100 - percent) * (self._sizes[partners] + self._sizes[probe])
+
+
 class _Sketches:
     """The sketches of a tile as rows of small codes. The code 0 pads a short sketch."""
 

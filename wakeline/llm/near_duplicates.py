@@ -7,7 +7,8 @@
    generate overlaps, the sketch of the union filters them, and exact Jaccard verifies. That settles most groups.
 4. A list is finished once all its nodes are connected. In any other, the *strays* outside its largest group are
    compared with the whole list, one pair of blocks at a time. No list is cut short, and only links that join two
-   groups leave a task.
+   groups leave a task. A list that outweighs a block first loses the nodes that have too many shingles all their own
+   to be linked with any other in it, as most texts from one template do.
 """
 
 import pyarrow as pa
@@ -28,6 +29,9 @@ BLOCK_BYTES = 2**21
 # About so many nodes of a large home visit all its blocks, so that the blocks agree on the label of a common group.
 _HUBS = 8
 
+# The names of a list's blocks travel in pages of about so many.
+_BLOCKS_PER_PAGE = 256
+
 _TILE_COLUMNS = ["node", "n_shingles", "sketch", "listed", "text"]
 
 
@@ -66,7 +70,7 @@ def _with_keepers(docs: DataFrame, similarity: Similarity, block_bytes: int) ->
         nodes = worded.groupBy("node", "n_shingles", "sketch").agg(F.min("key").alias("key"))
         candidates = _candidates(stage(nodes), similarity, block_bytes, stage)
         members = docs.select(document_key().alias("key"), text_bytes().alias("text")).join(candidates, "key")
-        members = stage(members.dropDuplicates(["key"]))
+        members = stage(members.dropDuplicates(["key"]).withColumn("number", F.monotonically_increasing_id()))
         labels = stage(_connect_blocks(members, similarity))
         links = stage(_connect_strays(members, labels, similarity, block_bytes, stage))
         roots = reduce_to_stars(links).withColumnRenamed("piece", "label")
@@ -131,24 +135,54 @@ def _connect_strays(
         links = pa.table({"piece": tile["label"], "parent": tile["label"].take(connect_tile(tile, similarity))})
         return links.filter(pc.field("piece") != pc.field("parent")).group_by(["piece", "parent"]).aggregate([])
 
-    def blocks_met(postings: DataFrame, others: DataFrame, own: str, other: str) -> DataFrame:
-        """One row for each node and each block that has one of ``others`` in one of the node's lists."""
-        reach = others.groupBy("value").agg(F.collect_set(other).alias("reach"))
-        met = join_spread(postings.select("value", "node", own), reach, "value", spread_by="node").groupBy("node", own)
-        return met.agg(F.explode(F.array_distinct(F.flatten(F.collect_set("reach")))).alias(other))
-
     labelled = members.join(labels, "node")
     postings = labelled.select("node", "label", "home", "block", "weight", F.explode("listed").alias("value"))
-    tallies = postings.groupBy("value", "label").count().groupBy("value")
-    mixed = tallies.agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("labels"))
+    tallies = postings.groupBy("value", "label").agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
+    mixed = tallies.groupBy("value").agg(
+        F.max(F.struct("count", "label"))["label"].alias("main"),
+        F.count("*").alias("labels"),
+        (F.sum("weight") > block_bytes).alias("is_crowded"),
+    )
     unsettled = stage(join_spread(postings, mixed.where("labels > 1"), "value", spread_by="node"))
+    if not (crowded := unsettled.where("is_crowded")).isEmpty():
+        unsettled = stage(unsettled.where("NOT is_crowded").union(_linkable(crowded, members, similarity, stage)))
     strays = unsettled.where("label != main").groupBy("node", "home", "weight")
     strays = _with_blocks(stage(strays.agg(F.collect_list("value").alias("listed"))), block_bytes)
     strays = stage(strays.select("node", F.col("block").alias("stray_block"), F.explode("listed").alias("value")))
 
-    probes = blocks_met(strays, unsettled, "stray_block", "block").withColumn("is_probe", F.lit(True))
-    targets = blocks_met(unsettled, strays, "block", "stray_block").withColumn("is_probe", F.lit(False))
+    probes = _blocks_met(strays, unsettled, "stray_block", "block").withColumn("is_probe", F.lit(True))
+    targets = _blocks_met(unsettled, strays, "block", "stray_block").withColumn("is_probe", F.lit(False))
     seats = probes.unionByName(targets).groupBy("node", "stray_block", "block")
     seats = seats.agg(F.bool_or("is_probe").alias("is_probe"), F.bool_or(~F.col("is_probe")).alias("is_target"))
     tiles = labelled.select("label", *_TILE_COLUMNS).join(seats, "node").groupBy("stray_block", "block")
     return tiles.applyInArrow(link_labels, "piece binary, parent binary").distinct()
+
+
+def _linkable(postings: DataFrame, members: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """The postings whose node shares enough shingles to be linked with a node of some size that is in the list.
+
+    A *private* shingle, which none of the other nodes has, adds to every union and to no intersection. That gives each
+    node a ``largest_partner``, the size beyond which no set is similar enough. The smaller node of a link is within its
+    own bound and the other's, so the filter loses no link.
+    """
+    nodes, percent = members.join(postings.select("node").distinct(), "node", "left_semi"), similarity.percent
+    hashed = nodes.select("number", text_function(similarity.hash_lists, "array<long>")("text").alias("hashes"))
+    shingles = hashed.select("number", F.explode("hashes").alias("shingle")).groupBy("shingle")
+    private = shingles.agg(F.max("number").alias("number"), F.count("*").alias("uses")).where("uses = 1")
+    counted = nodes.select("node", "number", "n_shingles").join(private.groupBy("number").count(), "number", "left")
+    bound = f"{100 + percent} * (n_shingles - coalesce(count, 0)) DIV {percent} - n_shingles AS largest_partner"
+    bounded = postings.join(stage(counted.selectExpr("node", "n_shingles", bound)), "node")
+    as_smaller = F.when(F.col("n_shingles") <= F.col("largest_partner"), F.col("n_shingles"))
+    extremes = dict(smallest=(F.min, as_smaller), largest=(F.max, "largest_partner"))
+    lists = with_group_aggregates(bounded, "value", spread_by="node", **extremes)
+    return lists.where("largest_partner >= smallest AND n_shingles <= largest").select(postings.columns)
+
+
+def _blocks_met(postings: DataFrame, others: DataFrame, own: str, other: str) -> DataFrame:
+    """One row for each node and each block that has one of ``others`` in one of the node's lists."""
+    blocks = others.select("value", other).distinct()
+    pages = 1 + (blocks.groupBy("value").count().agg(F.max("count")).first()[0] or 0) // _BLOCKS_PER_PAGE
+    reach = blocks.groupBy("value", F.pmod(other, F.lit(pages)).alias("page")).agg(F.collect_set(other).alias("reach"))
+    met = join_spread(postings.select("value", "node", own), reach, "value", spread_by="node")
+    in_any_list = F.explode(F.array_distinct(F.flatten(F.collect_set("reach")))).alias(other)
+    return met.groupBy("node", own, "page").agg(in_any_list).drop("page")
