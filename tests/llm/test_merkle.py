@@ -1,6 +1,8 @@
 """Merkle manifests against trees built in plain Python. The rows and their tampering are made up."""
 
 import hashlib
+from collections import Counter
+from dataclasses import replace
 from itertools import batched
 
 import pytest
@@ -109,3 +111,16 @@ def test_a_layout_must_cover_its_key_and_branch():
     for settings in ({"arity": 1}, {"fields": ("text", "source")}):
         with pytest.raises(ValueError, match="arity"):
             ManifestLayout(**settings)
+
+
+def test_two_manifests_tell_the_rows_that_were_added_removed_edited_or_repeated(spark):
+    same = [(1, "stays", "en", "same", 5), (2, "stays", "en", None, 5), (None, None, None, "repeats", None)]
+    old = [*same, (3, "old", "en", None, 3), (4, "gone", "en", "gone", 4)]
+    new = [*same, (3, "new", "en", None, 3), (5, "", "en", "", 0), same[2], same[2]]
+    earlier, later, empty = (MerkleManifest.build(documents(spark, rows)) for rows in (old, new, []))
+    for manifest, rows in ((earlier, old), (empty, []), (later, new)):
+        (changes := Counter(new)).subtract(rows)
+        expected = [(row[0], leaf_of(row), change) for row, change in changes.items() if change]
+        assert in_any_order(later.changes_since(manifest).collect()) == in_any_order(expected)
+    with pytest.raises(ValueError, match="same layout"):
+        later.changes_since(replace(earlier, layout=ManifestLayout(arity=3)))

@@ -19,6 +19,7 @@ from wakeline.columns import quoted
 from wakeline.llm.rows import pack, unpack
 from wakeline.llm.spread import join_spread, with_total_before
 from wakeline.llm.staging import keep, staging
+from wakeline.operators.lookup import Lookup
 from wakeline.sources.tables import small_table, write_table
 from wakeline.sources.workspace import new_folder
 
@@ -42,6 +43,9 @@ class ManifestLayout:
         if self.arity < 2 or not {self.key, self.source} <= set(self.fields):
             raise ValueError("A manifest needs an arity of at least 2, and its key and source among its fields")
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
     def row_key(self) -> Column:
         """The key, wrapped so that a null one can be joined on."""
         return F.struct(_named(self.key).alias("id")).alias("key")
@@ -92,7 +96,7 @@ class MerkleManifest:
             placed = with_total_before(subroots, "place", F.lit(1), ["below"]).withColumn("tree", F.lit(b""))
             top_levels = _grow(placed, sources, layout.arity, f"{path}/top")
         root = top_levels[-1].agg(_text(F.max("node"))).first()[0]
-        summary = (root, json.dumps(asdict(layout)), len(source_levels), len(top_levels))
+        summary = (root, layout.to_json(), len(source_levels), len(top_levels))
         write_table(small_table(spark, [summary], _SUMMARY_SCHEMA), f"{path}/summary")
         return cls(root, layout, source_levels, top_levels)
 
@@ -132,6 +136,22 @@ class MerkleManifest:
         shown = keep(pack(rows, node=self.layout.leaf(), copy=F.monotonically_increasing_id()), "shown-rows")
         return unpack(join_spread(shown, listed, "node", "copy", "left").where("listed IS NULL"))
 
+    def changes_since(self, earlier: "MerkleManifest") -> DataFrame:
+        """The key and ``leaf`` of each row that was added or removed, and the ``change`` in its number of copies.
+
+        An edited row shows as its old leaf removed and its new one added. No row is read, and only the leaves of
+        sources whose subroots differ are compared. Either manifest may be empty; both must have the same layout.
+        """
+        if self.layout.to_json() != earlier.layout.to_json():
+            raise ValueError("Only manifests with the same layout can be compared")
+        subroots = self.top_levels[0].unionByName(earlier.top_levels[0]).groupBy("below", "node").count()
+        sources = Lookup.of(subroots.where("count = 1").selectExpr("below AS tree").distinct(), ["tree"])
+        added = self.source_levels[0].withColumn("sign", F.lit(1))
+        removed = earlier.source_levels[0].withColumn("sign", F.lit(-1))
+        leaves = sources.join_onto(added.unionByName(removed), "left_semi").groupBy("key", "node")
+        changed = leaves.agg(F.sum("sign").alias("change")).where("change != 0")
+        return changed.select(F.col("key.id").alias(self.layout.key), _text(F.col("node")).alias("leaf"), "change")
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         arity, summit = self.layout.arity, len(self.top_levels) - 1
         root = _roots(summit, self.top_levels[-1]).select("below", "height", F.array().cast(_PROOF_TYPE).alias("proof"))
