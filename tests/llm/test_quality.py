@@ -13,7 +13,7 @@ import pytest
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import data_folder
 from wakeline.llm import jobs
-from wakeline.llm.quality import HashedGrams, QualityTraining, fit_quality_model, score_quality
+from wakeline.llm.quality import HashedGrams, QualityModel, QualityTraining, fit_quality_model, score_quality
 from wakeline.sources.tables import small_table
 
 IN_SHARDS = QualityTraining(examples_per_shard=25, epochs=3)
@@ -113,3 +113,11 @@ def test_the_job_finds_good_and_bad_held_out_documents(spark):
     assert sorted(rows["doc_id"]) == sorted(pd.read_parquet(f"{folder}/documents.parquet")["doc_id"])
     held_out = rows[rows["held_out"]].merge(pd.read_parquet(f"{folder}/labels.parquet"))
     assert (held_out["predicted"] == held_out["quality"]).groupby(held_out["quality"]).mean().mean() >= 0.95
+
+
+def test_the_latest_saved_model_scores_as_it_did_before(spark, model, tmp_path):
+    texts = as_bytes(["", *map(text_of, range(100, 110))])
+    for saved in (model, QualityModel(HashedGrams(3, 10), np.zeros(0, np.int64), np.zeros(0))):
+        saved.save(spark, str(tmp_path))
+        loaded = QualityModel.load(spark, str(tmp_path))
+        assert (loaded.grams, loaded.scores(texts)) == (saved.grams, saved.scores(texts))

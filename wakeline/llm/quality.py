@@ -13,15 +13,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import flat_bytes, offsets_of, slices_by_bytes, text_function, window_hashes
 from wakeline.llm.rows import pack, text_bytes, unpack
 from wakeline.llm.staging import staging
+from wakeline.sources.tables import publish_table, read_published, small_table
 from wakeline.sources.workspace import cut_lineage
 
 _SLICE_BYTES = 2**21
+_MODEL_SCHEMA = "longest_gram int, hash_bits int, features array<long>, weights array<double>"
 
 # The shards' changes to the state are summed in so many parts, side by side.
 _STATE_PARTS = 64
@@ -115,6 +117,17 @@ class QualityModel:
     features: np.ndarray
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the next version of a table of one row, whose size ``hash_bits`` bounds."""
+        row = (self.grams.longest_gram, self.grams.hash_bits, self.features, self.weights)
+        publish_table(small_table(spark, [row], _MODEL_SCHEMA), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The latest model that :meth:`save` has stored, to score a corpus that has no labels."""
+        *grams, features, weights = read_published(spark, path).first()
+        return cls(HashedGrams(*grams), np.array(features, np.int64), np.array(weights))
+
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability of label 1 for each text, given as bytes."""
         dense = np.zeros(self.grams.bias + 1)
