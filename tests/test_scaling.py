@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_folder, physical_plan
-from wakeline.operators import blocks
+from wakeline.operators import blocks, distributions
 from wakeline.operators.blocks import BLOCK, cut_into_blocks, is_at_home
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.ranking import with_dense_codes
@@ -106,3 +106,12 @@ def test_first_position_codes_are_joined_to_vessels_and_not_to_reports(spark):
 
 def test_the_rows_of_long_tracks_are_taken_from_their_source_once(skewed):
     assert "Range" not in physical_plan(Tracks.of(skewed).numbered().long.rows)
+
+
+def test_the_values_of_one_long_track_are_sorted_by_many_tasks_into_bounded_runs(skewed):
+    values = skewed.where("vessel_id = 0").selectExpr("vessel_id", "IF(seq % 2 = 0, 0D, seq) AS x")
+    counts = distributions.count_values(values, ["vessel_id"], ["x"])
+    runs = distributions._sorted_runs(counts, ["vessel_id", "measure"], 4 * distributions._VALUES_PER_SORT)
+    stored = runs.select("_values", F.input_file_name().alias("file")).orderBy("_run").collect()
+    assert len({run.file for run in stored}) >= 4 and max(len(run["_values"]) for run in stored) <= GROUP_LIMIT
+    assert [value for run in stored for value in run["_values"]] == sorted(row.value for row in counts.collect())

@@ -1,29 +1,23 @@
 """Exact descriptions of groups of any size, from a table of value counts that stays spread over the cluster.
 
-The counts are cut into blocks of consecutive values. Block totals give each group its mean, and tell which few
-blocks hold a quantile. Only those are sorted; the others just add to the sums of deviations.
+Spark sorts the counts by range, and they are stored as runs of consecutive values. The runs' totals give each group
+its mean, and each run its place in the group. One more pass takes deviations, mode and quantiles from all runs at once.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.descriptions import DESCRIPTION_FIELDS, QUANTILES, describe_points
-from wakeline.operators.blocks import BLOCK, cut_into_blocks, sum_of_earlier_blocks
-from wakeline.operators.lookup import Lookup
+from wakeline.functions.descriptions import DESCRIPTION_FIELDS, describe_points
+from wakeline.functions.runs import ORDER_STATISTICS, describe_runs, gather_runs
+from wakeline.session import max_group_rows
 from wakeline.sources.tables import stage_table
+from wakeline.sources.workspace import cut_lineage
 
-# What each value adds to the fields that are means of deviations.
-_DEVIATIONS = {
-    "m2": "pow(value - mean, 2)",
-    "m3": "pow(value - mean, 2) * (value - mean)",
-    "m4": "pow(pow(value - mean, 2), 2)",
-    "mad": "abs(value - mean)",
-}
-
-# The zero-based place of each quantile among the n sorted values.
-_PLACES = {name: f"({share}D * (n - 1))" for name, share in QUANTILES.items()}
+_VALUES_PER_SORT = 4_000_000
+_DEVIATIONS = ("m2", "m3", "m4", "mad")
 
 
 def describe_large_groups(
@@ -36,14 +30,23 @@ def describe_large_groups(
     return describe_many_counts(count_values(rows, keys, measures), keys, measures, row_count * len(measures), trim)
 
 
-def count_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The ``weight`` with which each ``value`` occurs in a group, for each ``measure`` by its place in the list."""
-    values = rows.select(*keys, F.posexplode(F.array(*measures)).alias("measure", "value")).dropna(subset="value")
-    return values.groupBy(*keys, "measure", "value").agg(F.count("*").alias("weight"))
+def count_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], weight: str = "1") -> DataFrame:
+    """The ``weight`` with which each ``value`` occurs in a group, for each ``measure`` by its place in the list.
+
+    The argument ``weight`` is SQL for how often a row counts. A negative one takes the row's values back.
+    """
+    cells = F.posexplode(F.array(*measures)).alias("measure", "value")
+    return add_up_counts(rows.select(*keys, F.expr(weight).alias("weight"), cells).dropna(subset="value"), keys)
+
+
+def add_up_counts(counts: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """One row for each value whose weights don't cancel out, with the ``others`` as further aggregates."""
+    return counts.groupBy(*keys, "measure", "value").agg(F.sum("weight").alias("weight"), *others).where("weight != 0")
 
 
 def describe_few_counts(counts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """As :func:`describe_large_groups`, from counts of groups that fit one task. A value may have several rows."""
+    counts = add_up_counts(counts.repartition(*keys), keys)
     points = F.flatten(F.collect_list(F.array_repeat(F.struct("value"), F.col("weight").cast("int")))).alias("_points")
     gathered = counts.groupBy(*keys, "measure").agg(points).withColumn("_points", describe_points("_points", ["value"]))
     return _side_by_side(gathered, keys, measures, F.col("_points.value"))
@@ -54,83 +57,48 @@ def describe_many_counts(
 ) -> DataFrame:
     """As :func:`describe_large_groups`, from at most ``most_values`` rows of :func:`count_values`."""
     group = [*keys, "measure"]
+    runs = _sorted_runs(counts, group, most_values)
+    so_far = Window.partitionBy(*group).orderBy("_run")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start, size = F.sum("_weight").over(so_far) - F.col("_weight") - trim, F.sum("_weight").over(whole) - 2 * trim
+    places = runs.select(*group, "_run", "_sum", start.alias("_start"), size.alias("n")).where("n > 0")
+    arrays = runs.select("_run", "_values", "_weights")
     if trim:
-        counts = _trim_counts(_with_block_totals(counts, group, most_values), group, trim)
-    described = _describe_counts(_with_block_totals(counts, group, most_values), group)
-    description = F.struct(*(F.col(field).cast("double").alias(field) for field in DESCRIPTION_FIELDS))
-    return _side_by_side(described, keys, measures, description)
+        trimmed_sum = describe_runs("_start", "n", F.lit(0.0))["m1"]
+        places = cut_lineage(arrays.join(places, "_run").withColumn("_sum", trimmed_sum).select(places.columns))
+    centred = arrays.join(places.withColumn("mean", F.sum("_sum").over(whole) / F.col("n")), "_run")
+    pieces = centred.select(*group, "n", "mean", describe_runs("_start", "n", F.col("mean")).alias("_piece"))
+    return _side_by_side(_add_pieces(pieces, group), keys, measures, _description())
 
 
 def _side_by_side(described: DataFrame, keys: Sequence[str], measures: Sequence[str], description: Column) -> DataFrame:
-    return described.groupBy(*keys).agg(
-        *(F.max(F.when(F.col("measure") == number, description)).alias(name) for number, name in enumerate(measures))
-    )
+    columns = (F.expr(f"max(IF(measure = {number}, _own, NULL))").alias(name) for number, name in enumerate(measures))
+    return described.select(*keys, "measure", description.alias("_own")).groupBy(*keys).agg(*columns)
 
 
-def _with_block_totals(counts: DataFrame, group: list[str], most_values: int) -> DataFrame:
-    """Give each counted value its block, the places that the block spans and the totals of its group."""
-    blocked = cut_into_blocks(stage_table(counts, "value-counts"), group, ["value"], most_values)
-    blocks = blocked.groupBy(*group, BLOCK).agg(
-        F.sum("weight").alias("block_weight"),
-        F.sum(F.col("weight") * F.col("value")).alias("block_sum"),
-        F.max("weight").alias("mode_weight"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    whole = Window.partitionBy(*group)
-    totals = blocks.withColumns(
-        {
-            "block_start": sum_of_earlier_blocks("block_weight", group),
-            "n": F.sum("block_weight").over(whole),
-            "mean": F.sum("block_sum").over(whole) / F.sum("block_weight").over(whole),
-            "mode_weight": F.max("mode_weight").over(whole),
-            "min": F.min("min").over(whole),
-            "max": F.max("max").over(whole),
-        }
-    )
-    # Rounding must not carry the mean of equal values off that value, or they would seem to vary.
-    totals = totals.withColumn("mean", F.greatest("min", F.least("max", "mean")))
-    return Lookup.of(totals, [*group, BLOCK]).join_onto(blocked)
+def _sorted_runs(counts: DataFrame, group: list[str], most_values: int) -> DataFrame:
+    """Store the counts as runs, whose number ``_run`` rises with their values."""
+    spark = counts.sparkSession
+    sorts = max(math.ceil(most_values / _VALUES_PER_SORT), spark.sparkContext.defaultParallelism)
+    ordered = counts.repartitionByRange(sorts, *group, "value").sortWithinPartitions(*group, "value")
+    runs = gather_runs(ordered, group, max_group_rows(spark))
+    return stage_table(runs.withColumn("_run", F.monotonically_increasing_id()), "value-runs")
 
 
-def _end_place(group: list[str]) -> Column:
-    """The number of the group's values that are at most this one."""
-    return F.col("block_start") + F.sum("weight").over(Window.partitionBy(*group, BLOCK).orderBy("value"))
+def _add_pieces(pieces: DataFrame, group: list[str]) -> DataFrame:
+    def interpolated(number: int, share: float) -> str:
+        below, above = (f"max(_piece.{side}[{number}])" for side in ("below", "above"))
+        return f"{below} + ({above} - {below}) * ({share}D * (n - 1) % 1)"
 
-
-def _value_if_block_holds(places: Sequence[str]) -> Column:
-    """The value in blocks that hold one of the places, or a neighbour of it; null in the others."""
-    tests = (f"({place} > block_start - 1 AND {place} < block_start + block_weight)" for place in places)
-    return F.when(F.expr(" OR ".join(tests)), F.col("value"))
-
-
-def _trim_counts(counts: DataFrame, group: list[str], trim: int) -> DataFrame:
-    is_inner = F.expr(f"block_start >= {trim} AND block_start + block_weight <= n - {trim}")
-    outer = counts.where(~is_inner).withColumn("end_place", _end_place(group))
-    outer = outer.withColumn("weight", F.expr(f"least(end_place, n - {trim}) - greatest(end_place - weight, {trim})"))
-    remaining = counts.where(is_inner).unionByName(outer.where(F.col("weight") > 0).drop("end_place"))
-    return remaining.select(*group, "value", "weight")
-
-
-def _describe_counts(counts: DataFrame, group: list[str]) -> DataFrame:
-    totals = ["n", "min", "max", "mean"]
-    pieces = counts.groupBy(*group, BLOCK, _value_if_block_holds(list(_PLACES.values())).alias("value")).agg(
-        *(F.first(name).alias(name) for name in ("block_start", *totals)),
-        F.sum("weight").alias("weight"),
-        F.expr("min(value) FILTER (WHERE weight = mode_weight) AS mode"),
-        *(F.expr(f"sum(weight * {term}) AS {name}") for name, term in _DEVIATIONS.items()),
+    return pieces.groupBy(*group, "n").agg(
+        F.max("mean").alias("mean"),
+        F.expr("min(struct(-_piece.mode_weight AS rarity, _piece.mode)).mode AS mode"),
+        *(F.expr(f"sum(_piece.{name}) / n AS {name}") for name in _DEVIATIONS),
+        *(F.expr(interpolated(at, share)).alias(name) for at, (name, share) in enumerate(ORDER_STATISTICS.items())),
     )
 
-    def quantile(place: str) -> str:
-        below, above = (f"min(value) FILTER (WHERE end_place > {rounded}({place}))" for rounded in ("floor", "ceil"))
-        return f"{below} + ({above} - {below}) * ({place} - floor({place}))"
-
-    return (
-        pieces.withColumn("end_place", _end_place(group))
-        .groupBy(*group, *totals)
-        .agg(
-            F.min("mode").alias("mode"),
-            *(F.expr(f"sum({name}) / n AS {name}") for name in _DEVIATIONS),
-            *(F.expr(f"{quantile(place)} AS {name}") for name, place in _PLACES.items()),
-        )
-    )
+
+def _description() -> Column:
+    """Rounding must not carry the mean of equal values off that value, or they would seem to vary."""
+    mended = {"mean": "greatest(min, least(max, mean))", **{name: f"IF(min = max, 0, {name})" for name in _DEVIATIONS}}
+    return F.expr(f"struct({', '.join(f'double({mended.get(name, name)}) AS {name}' for name in DESCRIPTION_FIELDS)})")

@@ -7,11 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.descriptions import PLACE_FIELDS, QUANTILES, describe_points
-from wakeline.operators.distributions import describe_few_counts, describe_large_groups, describe_many_counts
+from wakeline.operators.distributions import (
+    add_up_counts,
+    describe_few_counts,
+    describe_large_groups,
+    describe_many_counts,
+)
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.places import place_profile
 from wakeline.operators.tracks import Tracks
 from wakeline.session import max_group_rows
+from wakeline.sources.workspace import cut_lineage
 
 # Every statistic as SQL over a measure's description {d}. Deviation, skewness and excess kurtosis are the sample
 # estimates, corrected for bias: null with too few values, and 0 if the values are all equal.
@@ -70,7 +76,8 @@ def summarise(
     measures = list(dict.fromkeys(statistic.measure for statistic in wanted))
     described = _describe_short(tracks, measures, aggregates, places, trim)
     if tracks.long:
-        described = described.unionByName(_describe_long(tracks, measures, aggregates, places, trim))
+        # Left in the caller's plan, each of these small stages would have all its wide projections planned anew.
+        described = described.unionByName(cut_lineage(_describe_long(tracks, measures, aggregates, places, trim)))
     others = [name for name in described.columns if name not in (*tracks.keys, *measures)]
     return described.selectExpr(*tracks.keys, *(statistic.sql for statistic in wanted), *others)
 
@@ -87,8 +94,7 @@ def summarise_counts(
     lookup = Lookup(long.select(keys), keys, long_tracks)
     described = describe_few_counts(lookup.join_onto(counts, "left_anti") if long_tracks else counts, keys, measures)
     if long_tracks:
-        same_values = lookup.join_onto(counts, "left_semi").groupBy(*keys, "measure", "value")
-        merged = same_values.agg(F.sum("weight").alias("weight"))
+        merged = add_up_counts(lookup.join_onto(counts, "left_semi"), keys)
         described = described.unionByName(describe_many_counts(merged, keys, measures, long_rows * len(measures)))
     return sizes.join(described, keys, "left").selectExpr(*sizes.columns, *(statistic.sql for statistic in wanted))
 
