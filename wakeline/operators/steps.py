@@ -21,7 +21,8 @@ def _change(measure: str, window: WindowSpec, rows_back: int = 0) -> Column:
     return later - F.lag(measure, rows_back + 1).over(window)
 
 
-def _differences(window: WindowSpec) -> dict[str, Column]:
+def differences(window: WindowSpec) -> dict[str, Column]:
+    """The ``DIFFS`` from the previous row, which need no times."""
     return {name: _change(measure, window) for name, measure in zip(DIFFS, MEASURES)}
 
 
@@ -34,7 +35,7 @@ def add_changes(rows: DataFrame, window: WindowSpec, **others: Column) -> DataFr
 
     Any ``others`` are added in the same pass along the window.
     """
-    diffs = _differences(window)
+    diffs = differences(window)
     return (
         rows.withColumns({**diffs, "seconds": elapsed_seconds(F.lag("ts").over(window), F.col("ts")), **others})
         .withColumn("step", planar_distance(F.col("x_diff"), F.col("y_diff")))
@@ -50,11 +51,6 @@ def add_steps(rows: DataFrame, window: WindowSpec) -> DataFrame:
     return changes.withColumns({"speed": speed, "speed_diff": speed - F.col("_last_speed")}).drop("_last_speed")
 
 
-def with_differences(tracks: Tracks) -> Tracks:
-    """Add only the ``DIFFS`` along every track, which needs no times."""
-    return tracks.along(lambda rows, window: rows.withColumns(_differences(window)), reach=1)
-
-
 def with_changes(tracks: Tracks) -> Tracks:
     """Apply :func:`add_changes` along every track."""
     return tracks.along(add_changes, reach=1)
