@@ -107,6 +107,19 @@ def test_a_stop_inside_the_folds_leads_to_the_same_log_and_models(spark, matrix,
     assert again.rounds_fitted == 0
 
 
+def test_other_limits_reuse_the_saved_rounds_and_give_the_models_of_a_fresh_run(spark, matrix, fitted, tmp_path):
+    def train(recipe):
+        models, fits = fit_folds(matrix, recipe, SavedProgress(spark, str(tmp_path), sitting := Sitting()))
+        return models.trees(spark).collect(), [fit.curve for fit in fits], sitting.rounds_fitted
+
+    impatient = SAMPLING.with_boosting(round_limit=3, patience=1)
+    assert impatient.boosting.tree_settings == SAMPLING.boosting.tree_settings != QUICK.boosting.tree_settings
+    (*short_run, first_rounds), (trees, _, further_rounds) = train(impatient), train(SAMPLING)
+    assert trees == fitted[0].trees(spark).collect()
+    assert 0 < further_rounds == sum(len(fit.rounds) for fit in fitted[1]) - first_rounds
+    assert train(impatient) == (*short_run, 0)
+
+
 def test_the_main_model_ends_600_rounds_after_its_best_or_at_its_limit():
     for last_gain, end in ((37, 637), (9999, 10_000)):
         fit = FoldFit(0, ONE_AGAINST_REST)

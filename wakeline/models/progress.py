@@ -90,7 +90,7 @@ class Sitting:
 
 @dataclass
 class SavedProgress:
-    """The progress of one matrix under one set of settings, as numbered saves in the folder ``path``.
+    """The progress of one matrix under one set of ``tree_settings``, as numbered saves in the folder ``path``.
 
     A save holds the ``log_odds`` of the tracks, and then the ``rounds`` fitted since the save before. It counts once
     these are complete. The first also holds the ``edges`` of the bins, which all later rounds must share.
@@ -107,10 +107,12 @@ class SavedProgress:
         return folder and np.array([row.edges for row in sorted(self.spark.read.parquet(f"{folder}/edges").collect())])
 
     def restore(self, fits: Mapping[int, FoldFit]) -> None:
-        """Add the saved rounds to new fits, which are given by their folds."""
+        """Add the saved rounds to new fits, which are given by their folds, as far as their own limits let them go."""
         if saves := self._saves():
             rounds = self.spark.read.parquet(*(f"{folder}/rounds" for folder in saves.values()))
             for row in rounds.where(F.col("fold").isin(list(fits))).orderBy("round_no").toLocalIterator():
+                if fits[row.fold].is_finished:
+                    continue
                 fits[row.fold].add(list(map(Tree.from_fields, row.trees)), HeldOut(row.confusion, row.log_loss))
                 self._saved_rounds[row.fold], self._restored_from[row.fold] = row.round_no, saves[row.part]
 

@@ -40,6 +40,12 @@ class BoostingSettings:
         if min(self.round_limit, self.patience) < 1 or self.goal not in ("macro_f1", "log_loss"):
             raise ValueError("Boosting needs a positive round limit and patience, and macro_f1 or log_loss as goal")
 
+    @property
+    def tree_settings(self) -> dict[str, object]:
+        """All that a round's trees depend on. The other settings decide only which rounds are used, and how."""
+        unused = ("round_limit", "patience", "goal", "normalised")
+        return {name: value for name, value in asdict(self).items() if name not in unused}
+
 
 ONE_AGAINST_REST = BoostingSettings(
     max_depth=5, learning_rate=0.09, round_limit=10_000, patience=600, feature_share=0.5, balanced=True

@@ -44,10 +44,11 @@ def publish_boosting(
 ) -> DataFrame:
     """Cross-validate boosted trees, store the models and their held-out curves, and publish all tracks' scores.
 
-    No boosting round is fitted again that an earlier call has saved in ``output`` for the same matrix and settings.
+    No round is fitted again that an earlier call has saved in ``output`` for the same matrix and kind of tree.
+    So a higher round limit or patience extends a finished run, and a lower one picks its models from the saved rounds.
     The matrix is known by its content, unless ``inputs`` gives a fingerprint of what it was made from.
     """
-    spark, inputs = matrix.rows.sparkSession, fingerprint(inputs or matrix.fingerprint(), recipe.boosting)
+    spark, inputs = matrix.rows.sparkSession, fingerprint(inputs or matrix.fingerprint(), recipe.boosting.tree_settings)
     models, fits = fit_folds(matrix, recipe, SavedProgress(spark, f"{output}/progress/{inputs}", sitting or Sitting()))
     save_models(spark, models, f"{output}/models/{model}")
     publish_table(training_log(spark, fits), f"{output}/curves/{model}")

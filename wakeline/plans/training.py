@@ -3,10 +3,12 @@
 A ``recipe`` chooses the cleaning, the features and the boosting settings. ``round_limit`` and ``patience``, where
 given, take the place of the recipe's. A search saves its winner in ``<output>/recipe``, for ``load_recipe``. Running a
 job again with the same ``output`` is safe, whether or not the first run came to its end. Jobs that save their models
-then go on from the last boosting round that was saved there.
+then go on from the last boosting round that was saved there, also under another round limit or patience.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +95,37 @@ def full_length_training(
     return read_published(spark, f"{output}/curves/{MAIN_MODEL}").drop("log_loss")
 
 
+def train_in_stages(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    recipe: Recipe = Recipe(),
+    round_limit: int | None = None,
+    patience: int | None = None,
+    stages: Sequence[int] = (1, 10, 100),
+) -> DataFrame:
+    """Train with ever more patience, so that usable models are saved long before the full run ends.
+
+    The patience rises through the lower ones among ``stages`` to the recipe's. Each stage publishes its models and
+    scores, and fits only rounds that no earlier one has. One row per stage and fold shows what the patience has gained
+    and cost: ``best_round``, its held-out ``macro_f1``, ``last_round``, and the stage's ``rounds_fitted`` in all folds.
+    """
+    output = output or new_folder(spark, "training")
+    recipe = recipe.with_boosting(round_limit=round_limit, patience=patience)
+    matrix = Matrix.of(*model_inputs(spark, folder, recipe))
+    inputs, most, outcomes = matrix.fingerprint(), recipe.boosting.patience, []
+    for stage in sorted({min(stage, most) for stage in (*stages, most)}):
+        publish_boosting(matrix, recipe.with_boosting(patience=stage), MAIN_MODEL, output, sitting := Sitting(), inputs)
+        log = read_published(spark, f"{output}/curves/{MAIN_MODEL}").withColumn("patience", F.lit(stage))
+        by_fold = log.groupBy("patience", "fold").agg(
+            F.max_by("round_no", "is_best").alias("best_round"),
+            F.max_by("macro_f1", "is_best").alias("macro_f1"),
+            F.max("round_no").alias("last_round"),
+        )
+        outcomes.append(by_fold.withColumn("rounds_fitted", F.lit(sitting.rounds_fitted)))
+    return reduce(DataFrame.union, outcomes)
+
+
 def export_boosted_trees(
     spark: SparkSession,
     folder: str,
