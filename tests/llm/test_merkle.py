@@ -22,6 +22,7 @@ ODD_ROWS = [
     *[(9002, text, None, "odd", None) for text in (None, "", "-", "é", prose(0, 50_000))],
     (None, "no id", "en", "odd", 5),
 ]
+ALL_ROWS = ROWS + ODD_ROWS
 
 
 def digest(*parts):
@@ -75,13 +76,13 @@ def assert_proofs_are_right(manifest, rows):
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
     path = f"{tmp_path_factory.mktemp('manifest')}/corpus"
-    docs = with_clashing_columns(documents(spark, ROWS + ODD_ROWS), "tree", "place", "before", "proof", "copy")
+    docs = with_clashing_columns(documents(spark, ALL_ROWS), "tree", "place", "before", "proof", "copy")
     MerkleManifest.build(docs.repartition(5), ManifestLayout(arity=3), path)
     return MerkleManifest.load(spark, path)
 
 
 def test_a_stored_manifest_proves_every_row(stored):
-    assert_proofs_are_right(stored, ROWS + ODD_ROWS)
+    assert_proofs_are_right(stored, ALL_ROWS)
 
 
 @pytest.mark.parametrize(("arity", "rows"), [(2, ROWS[:10]), (5, ROWS[:20]), (3, ROWS[:1])])
@@ -91,12 +92,12 @@ def test_other_arities_and_a_lone_leaf(spark, arity, rows):
 
 def test_changed_missing_and_added_rows_are_found(spark, stored):
     changed, missing, added = (ROWS[7][0], "forged", *ROWS[7][2:]), ROWS[4], (7777, "smuggled", "en", "web", 8)
-    now = [changed, added, *(row for row in ROWS + ODD_ROWS if row not in (ROWS[7], missing))]
+    now = [changed, added, *(row for row in ALL_ROWS if row not in (ROWS[7], missing))]
     docs = with_clashing_columns(documents(spark, now), "listed")
     checked = stored.verify(docs).collect()
-    path = next(path for row, *_, path in brute_force(ROWS + ODD_ROWS, 3) if row == ROWS[7])
+    path = next(path for row, *_, path in brute_force(ALL_ROWS, 3) if row == ROWS[7])
     failed = {row.doc_id: row.folded_root for row in checked if not row.verified}
-    assert len(checked) == len(ROWS + ODD_ROWS) and failed == {changed[0]: folded(changed, path), missing[0]: None}
+    assert len(checked) == len(ALL_ROWS) and failed == {changed[0]: folded(changed, path), missing[0]: None}
     unlisted = stored.unlisted(docs).collect()
     assert {row[:5] for row in unlisted} == {changed, added}
     assert_clashing_columns_survive(unlisted)
@@ -124,3 +125,20 @@ def test_two_manifests_tell_the_rows_that_were_added_removed_edited_or_repeated(
         assert in_any_order(later.changes_since(manifest).collect()) == in_any_order(expected)
     with pytest.raises(ValueError, match="same layout"):
         later.changes_since(replace(earlier, layout=ManifestLayout(arity=3)))
+
+
+def test_replacing_and_withdrawing_sources_gives_the_manifest_of_the_new_dataset(spark, stored, tmp_path):
+    renewed = [(1, "all that is left", "en", "web", 16), *[(2, None, None, "news", None)] * 2]
+    docs = with_clashing_columns(documents(spark, renewed), "tree")
+    stored.with_sources(docs, [None, "😀", "news", "unknown"], f"{tmp_path}/new")
+    kept = [row for row in ALL_ROWS if row[3] not in (None, "😀", "web")]
+    assert_proofs_are_right(MerkleManifest.load(spark, f"{tmp_path}/new"), kept + renewed)
+    assert stored.with_sources(documents(spark, [])).root == stored.root
+
+
+def test_chosen_keys_get_the_proofs_of_all_their_leaves_once(spark, stored):
+    ids = [ROWS[7][0], ROWS[7][0], ROWS[4][0], 9001, None, 7777]
+    found = stored.proofs_of(documents(spark, [(doc_id, None) for doc_id in ids]))
+    chosen = [(leaf, "".join(map("".join, path))) for row, leaf, *_, path in brute_force(ALL_ROWS, 3) if row[0] in ids]
+    assert in_any_order(found.select("leaf", proof_text(F.col("proof"))).collect()) == in_any_order(chosen)
+    assert stored.proofs_of(documents(spark, [])).collect() == []

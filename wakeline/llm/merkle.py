@@ -9,8 +9,9 @@ Digests are SHA-256, and enter other digests as lower-case hexadecimal text.
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from wakeline.llm.spread import join_spread, with_total_before
 from wakeline.llm.staging import keep, staging
 from wakeline.operators.lookup import Lookup
 from wakeline.sources.tables import small_table, write_table
-from wakeline.sources.workspace import new_folder
+from wakeline.sources.workspace import new_folder, scratch_folder
 
 _SUMMARY_SCHEMA = "root string, layout string, source_levels int, top_levels int"
 
@@ -46,6 +47,11 @@ class ManifestLayout:
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
+    def tree(self) -> Column:
+        """The name of the source's tree: bytes that sort as the sources do, and none for a null source."""
+        source = _named(self.source).cast("string").cast("binary")
+        return F.coalesce(F.concat(F.lit(b"+"), source), F.lit(b"")).alias("tree")
+
     def row_key(self) -> Column:
         """The key, wrapped so that a null one can be joined on."""
         return F.struct(_named(self.key).alias("id")).alias("key")
@@ -81,17 +87,23 @@ class MerkleManifest:
         their leaves' bytes, and repeated rows are each a leaf. Texts are hashed whole, and a null one differs from an
         empty one. Columns beyond the ``fields`` don't matter. An empty table has no leaves and a null root.
         """
-        spark, source = rows.sparkSession, _named(layout.source).cast("string").cast("binary")
-        path = path or new_folder(spark, "manifest")
-        tree = F.coalesce(F.concat(F.lit(b"+"), source), F.lit(b"")).alias("tree")
-        with staging(spark, "leaves") as stage:
-            leaves = rows.select(tree, layout.row_key(), layout.leaf().alias("node"))
+        path = path or new_folder(rows.sparkSession, "manifest")
+        with staging(rows.sparkSession, "leaves") as stage:
+            leaves = rows.select(layout.tree(), layout.row_key(), layout.leaf().alias("node"))
             leaves = stage(leaves.withColumn("copy", F.monotonically_increasing_id()))
             sizes = leaves.groupBy("tree").count()
             sources, largest = sizes.agg(F.count("*"), F.coalesce(F.max("count"), F.lit(0))).first()
             placed = with_total_before(leaves, "place", F.lit(1), ["key", "node", "copy"], ["tree"]).drop("copy")
             source_levels = _grow(placed, largest, layout.arity, f"{path}/sources")
+        return cls._over_sources(source_levels, sources, layout, path)
 
+    @classmethod
+    def _over_sources(
+        cls, source_levels: Sequence[DataFrame], sources: int, layout: ManifestLayout, path: str
+    ) -> "MerkleManifest":
+        """Complete a manifest whose sources' trees are stored, with the top tree and then the summary."""
+        spark = source_levels[0].sparkSession
+        with staging(spark, "subroots") as stage:
             subroots = stage(reduce(DataFrame.union, (_roots(*level) for level in enumerate(source_levels))))
             placed = with_total_before(subroots, "place", F.lit(1), ["below"]).withColumn("tree", F.lit(b""))
             top_levels = _grow(placed, sources, layout.arity, f"{path}/top")
@@ -110,10 +122,46 @@ class MerkleManifest:
         )
         return cls(root, ManifestLayout(**json.loads(layout)), *levels)
 
+    def with_sources(
+        self, rows: DataFrame, withdrawn: Sequence[str | None] = (), path: str | None = None
+    ) -> "MerkleManifest":
+        """The manifest once ``withdrawn`` sources are gone, and each source in ``rows`` has just those rows.
+
+        It equals a :meth:`build` of the whole new dataset, and is stored likewise. The trees of the other sources are
+        copied, so their rows needn't be at hand. Withdrawing an unknown source, or giving no rows, changes nothing.
+        """
+        spark, layout = rows.sparkSession, self.layout
+        path = path or new_folder(spark, "manifest")
+        gone = small_table(spark, [(name,) for name in withdrawn], "name string").toDF(layout.source)
+        with scratch_folder(spark, "renewed") as folder:
+            renewed = self.build(rows, layout, folder)
+            outdated = gone.select(layout.tree()).union(renewed.top_levels[0].select("below"))
+            outdated = Lookup.of(outdated.distinct(), ["tree"])
+            kept = (outdated.join_onto(level, "left_anti") for level in self.source_levels)
+            levels = [
+                write_table(reduce(DataFrame.unionByName, filter(None, parts)), f"{path}/sources/level-{height}")
+                for height, parts in enumerate(zip_longest(kept, renewed.source_levels))
+            ]
+        return self._over_sources(levels, levels[0].where("place = 0").count(), layout, path)
+
     def proofs(self) -> DataFrame:
         """One row per leaf: its key, ``leaf``, ``subroot`` and ``root``, and the ``proof`` that leads through them."""
         return self._with_proofs(self.source_levels[0]).select(*self._entry())
 
+    def proofs_of(self, wanted: DataFrame) -> DataFrame:
+        """The :meth:`proofs` of the leaves whose key is in ``wanted``, each once. A null key asks for those without.
+
+        Of the sources' trees, only these leaves' ancestors are joined.
+        """
+        keys = Lookup.of(wanted.select(self.layout.row_key()).distinct(), ["key"])
+        leaves = Lookup.of(keys.join_onto(self.source_levels[0], "left_semi"), ["tree", "place"])
+
+        def on_paths(height: int) -> DataFrame:
+            ancestors = leaves.table.selectExpr("tree", f"place DIV {self.layout.arity**height} AS place").distinct()
+            return replace(leaves, table=ancestors).join_onto(self.source_levels[height], "left_semi")
+
+        return replace(self, source_levels=[leaves.table, *map(on_paths, range(1, len(self.source_levels)))]).proofs()
+
     def verify(self, rows: DataFrame) -> DataFrame:
         """The :meth:`proofs`, with the ``folded_root`` of each leaf's row as it is now, and whether it is ``verified``.
 
