@@ -24,7 +24,7 @@ from tests.llm.support import (
 from tests.support import data_folder
 from wakeline.llm import jobs
 from wakeline.llm.alignment import align_tokens, count_links
-from wakeline.llm.pair_counts import CountLayout
+from wakeline.llm.pair_counts import CountLayout, PairCounts
 from wakeline.llm.perfect_hash import PerfectHash
 from wakeline.llm.tokenizer_pair import TokenizerPair
 
@@ -90,6 +90,26 @@ def test_alignment_and_counts_equal_brute_force(spark, pair, layout):
     assert in_any_order(align_tokens(docs, pair, counts).select(*RESULTS).collect()) == in_any_order(expected)
 
 
+def test_saved_counts_grow_by_a_later_corpus_and_map_one_vocabulary_to_the_other(spark, pair, tmp_path):
+    rows, path = list(enumerate([*ODD_TEXTS[:16], *ODD_TEXTS[-40:]])), str(tmp_path)
+    docs, (expected, expected_counts) = documents(spark, rows), brute_force(rows)
+    count_links(docs.where("false"), pair).save(path)
+    assert PairCounts.from_saved(spark, path).best_partners().collect() == []
+    for half in (0, 1):
+        saved = PairCounts.from_saved(spark, path, CountLayout(pairs_per_shard=50))
+        saved.plus(count_links(docs.where(f"doc_id % 2 = {half}"), pair)).save(path)
+    counts = PairCounts.from_saved(spark, path)
+    assert counts.shard_count > 1
+    assert in_any_order(align_tokens(docs, pair, counts).select(*RESULTS).collect()) == in_any_order(expected)
+
+    def entry(a_id):
+        own = {b_id: count for (first, b_id), count in expected_counts.items() if first == a_id}
+        b_id = max(sorted(own), key=own.get)
+        return a_id, b_id, own[b_id], own[b_id] / sum(own.values())
+
+    assert sorted(counts.best_partners().collect()) == sorted({entry(a_id) for a_id, _ in expected_counts})
+
+
 def test_the_job_equals_brute_force_on_the_sample_corpus(spark):
     folder = data_folder("sf0.001")
     expected, _ = brute_force(jobs.read_documents(spark, folder).select("doc_id", "text").collect())

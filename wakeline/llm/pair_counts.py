@@ -11,12 +11,13 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import offsets_of
 from wakeline.llm.perfect_hash import PerfectHash
 from wakeline.llm.staging import keep, staging
+from wakeline.sources.tables import publish_table, read_published
 
 # A pair is one integer, with the second id in so many low bits.
 ID_BITS = 32
@@ -70,10 +71,32 @@ class PairCounts:
             shards = functions.join(vectors.drop("branch").hint("merge"), "shard")
             return cls(keep(shards, "pair-counts"), shard_count, layout)
 
+    @classmethod
+    def from_saved(cls, spark: SparkSession, path: str, layout: CountLayout = CountLayout()) -> "PairCounts":
+        """The latest counts that :meth:`save` has stored, with their hash functions ready for looking up."""
+        shards = read_published(spark, path)
+        return cls(shards, shards.schema["shard"].metadata["count"], layout)
+
+    def save(self, path: str) -> None:
+        """Store the shards as the next version of a table."""
+        publish_table(self.shards.withMetadata("shard", {"count": self.shard_count}), path)
+
+    def plus(self, other: "PairCounts") -> "PairCounts":
+        """The counts of two corpora together, without aligning either again. Either may be empty."""
+        return self.of(self._pairs().union(other._pairs()), self.layout)
+
     def as_rows(self) -> DataFrame:
         """``a_id``, ``b_id`` and ``count`` of every pair."""
-        pairs = self.shards.select(F.inline(F.arrays_zip("keys", "counts")))
-        return pairs.selectExpr(f"keys >> {ID_BITS} AS a_id", f"keys % {2**ID_BITS} AS b_id", "counts AS count")
+        return self._pairs().selectExpr(f"pair >> {ID_BITS} AS a_id", f"pair % {2**ID_BITS} AS b_id", "count")
+
+    def best_partners(self) -> DataFrame:
+        """A map between the vocabularies: each counted ``a_id`` with its most frequent ``b_id``, the lowest on ties.
+
+        ``share`` is that pair's part of all counts of the ``a_id``, and so tells how far the entry can be trusted.
+        """
+        best = F.min(F.struct((-F.col("count")).alias("rarity"), "b_id", "count")).alias("best")
+        by_id = self.as_rows().groupBy("a_id").agg(best, F.sum("count").alias("total"))
+        return by_id.selectExpr("a_id", "best.b_id", "best.count", "best.count / total AS share")
 
     def portions(self) -> list[list[int]]:
         """The shards in runs that are small enough to broadcast. There is always at least one."""
@@ -92,6 +115,9 @@ class PairCounts:
             loaded[shard] = (*function, counts, counts == highest[first_id])
         return loaded
 
+    def _pairs(self) -> DataFrame:
+        return self.shards.select(F.inline(F.arrays_zip("keys", "counts"))).toDF("pair", "count")
+
 
 def look_up(pairs: np.ndarray, portion: Portion, shard_count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each pair's count, and whether none with its first id is higher; 0 and false if the portion doesn't hold it."""
