@@ -13,7 +13,15 @@ import pytest
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import data_folder
 from wakeline.llm import jobs
-from wakeline.llm.quality import HashedGrams, QualityModel, QualityTraining, fit_quality_model, score_quality
+from wakeline.llm.quality import (
+    HashedGrams,
+    QualityModel,
+    QualityTraining,
+    compare_bars,
+    fit_quality_model,
+    keep_good,
+    score_quality,
+)
 from wakeline.sources.tables import small_table
 
 IN_SHARDS = QualityTraining(examples_per_shard=25, epochs=3)
@@ -121,3 +129,23 @@ def test_the_latest_saved_model_scores_as_it_did_before(spark, model, tmp_path):
         saved.save(spark, str(tmp_path))
         loaded = QualityModel.load(spark, str(tmp_path))
         assert (loaded.grams, loaded.scores(texts)) == (saved.grams, saved.scores(texts))
+
+
+def test_the_filter_keeps_good_rows_unchanged_and_those_exactly_at_the_bar(spark, model):
+    rows = [(1, text_of(1)), (1, text_of(1)), (3, text_of(3)), (None, text_of(2) * 3000)]
+    docs = with_clashing_columns(documents(spark, rows), "score")
+    kept = keep_good(docs, model).collect()
+    assert [(row.doc_id, row.score) for row in kept] == [(1, "mine"), (1, "mine"), (None, "mine")]
+    assert_clashing_columns_survive(kept)
+    blank = QualityModel(HashedGrams(), np.zeros(0, np.int64), np.zeros(0))
+    assert keep_good(documents(spark, [(1, None), (2, "")]), blank).count() == 2
+    assert keep_good(documents(spark, []), model).collect() == []
+
+
+def test_bars_are_compared_by_the_rows_that_they_keep(spark):
+    rows = [(1, 1.0), (2, 0.5), (2, 0.5), (3, 0.49), (4, 0.0), (5, 0.7), (None, 0.7)]
+    scored = with_clashing_columns(small_table(spark, rows, "doc_id bigint, score double"), "step", "label")
+    known = labels(spark, [(1, 1), (2, 0), (3, 1), (3, 1), (4, 0), (5, None), (6, 1)])
+    by_bar = {bar: others for bar, *others in compare_bars(scored, known).collect()}
+    assert [by_bar[bar] for bar in (0, 0.25, 0.5, 1)] == [[7, 2 / 5, 1], [6, 2 / 4, 1], [5, 1 / 3, 0.5], [1, 1, 0.5]]
+    assert {row[1:] for row in compare_bars(scored.where("false"), known).collect()} == {(0, None, None)}

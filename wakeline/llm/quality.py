@@ -25,6 +25,9 @@ from wakeline.sources.workspace import cut_lineage
 _SLICE_BYTES = 2**21
 _MODEL_SCHEMA = "longest_gram int, hash_bits int, features array<long>, weights array<double>"
 
+# A power of two, so that no rounding moves a score across a bar.
+_BARS = 64
+
 # The shards' changes to the state are summed in so many parts, side by side.
 _STATE_PARTS = 64
 
@@ -145,8 +148,7 @@ def fit_quality_model(
     averaged, and of its texts the one with the lowest hash counts. Without examples every text scores 0.5. The fit
     doesn't depend on how the tables are partitioned.
     """
-    known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
-    present = known.join(docs.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+    present = _known_labels(labels, label).join(docs.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     drawn = cut_lineage(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples))
     shards = math.ceil(drawn.count() / training.examples_per_shard)
     if not shards:
@@ -173,6 +175,37 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return unpack(scored, score=F.col("score"), predicted=(F.col("score") >= 0.5).cast("int"))
 
 
+def keep_good(docs: DataFrame, model: QualityModel, bar: float = 0.5) -> DataFrame:
+    """The unchanged rows that :func:`score_quality` scores at or above the bar."""
+    scored = pack(docs, score=text_function(model.scores, "double", _SLICE_BYTES)(text_bytes()))
+    return unpack(scored.where(F.col("score") >= bar))
+
+
+def compare_bars(scored: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
+    """For each ``bar`` from 0 to 1 in 64ths: the rows that are ``kept``, and their ``precision`` and ``recall``.
+
+    Give it labels that the model hasn't learned from. They count as in :func:`fit_quality_model`, once for each row
+    with their id; a row without one counts only as kept. A share of no rows is null, as for an empty table.
+    """
+    step = F.floor(F.col("score") * _BARS).alias("step")
+    tallies = scored.select("doc_id", step).groupBy("doc_id", "step").count()
+    by_step = tallies.join(_known_labels(labels, label), "doc_id", "left").groupBy("step")
+    sums = by_step.agg(*map(F.expr, ("sum(count)", "sum(count) FILTER (WHERE label >= 0)", "sum(count * label)")))
+    counted = np.zeros((_BARS + 1, 3))
+    for highest_bar, *amounts in sums.collect():
+        counted[: highest_bar + 1] += [amount or 0 for amount in amounts]
+    all_good = counted[0, -1]
+    rows = [
+        (number / _BARS, int(kept), good / labelled if labelled else None, good / all_good if all_good else None)
+        for number, (kept, labelled, good) in enumerate(counted)
+    ]
+    return small_table(scored.sparkSession, rows, "bar double, kept bigint, precision double, recall double")
+
+
+def _known_labels(labels: DataFrame, label: str) -> DataFrame:
+    return labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
+
+
 def _run_epoch(examples: DataFrame, state: np.ndarray, training: QualityTraining) -> np.ndarray:
     """The changes to the state, summed over the shards. The hash bounds their size."""
     start = examples.sparkSession.sparkContext.broadcast(state)
