@@ -18,7 +18,7 @@ from wakeline.models.bins import bin_edges, with_bins
 from wakeline.models.boosting import fit_folds
 from wakeline.models.fold_models import FoldModels
 from wakeline.models.matrix import Matrix
-from wakeline.models.node_table import ExportedTrees, ExportMismatch
+from wakeline.models.node_table import ExportedTrees, ExportMismatch, node_table
 from wakeline.models.progress import FoldFit, HeldOut, SavedProgress, Sitting, TrainingPaused, training_log
 from wakeline.models.recipe import ONE_AGAINST_REST
 from wakeline.models.tree_fitting import BoostingRound, drawn_features
@@ -168,3 +168,9 @@ def test_the_node_table_holds_the_trees_and_suffices_for_scoring(spark, matrix,
     assert_same_rows(export.score(reordered), expected)
     with pytest.raises(ExportMismatch, match="vessel 7 "):
         export.validate(matrix, expected.withColumn("score_1", F.expr("score_1 + IF(vessel_id = 7, 1e-6, 0)")))
+
+
+def test_the_node_table_counts_tracks_by_leaf_before_it_lists_any_path(matrix, fitted):
+    plan = physical_plan(node_table(matrix, fitted[0]))
+    (paths,) = (line for line in plan.splitlines() if "explode(aggregate(" in line)
+    assert "values#" not in paths
