@@ -174,3 +174,9 @@ def test_the_node_table_counts_tracks_by_leaf_before_it_lists_any_path(matrix, f
     plan = physical_plan(node_table(matrix, fitted[0]))
     (paths,) = (line for line in plan.splitlines() if "explode(aggregate(" in line)
     assert "values#" not in paths
+
+
+def test_scoring_walks_the_trees_without_an_interpreted_function(matrix, fitted):
+    plan = physical_plan(fitted[0].score_matrix(matrix.rows))
+    before_the_shuffle = plan.partition("Exchange hash")[2]
+    assert "BroadcastHashJoin" in before_the_shuffle and "lambdafunction" not in before_the_shuffle
