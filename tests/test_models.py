@@ -1,5 +1,6 @@
 """Tree models on a small made-up feature table, in which two of six features give the class away."""
 
+import threading
 import weakref
 from dataclasses import replace
 
@@ -217,3 +218,21 @@ def test_retraining_adds_each_vessel_once_and_promotes_only_better_models(spark,
     assert again[["source", "fold"]].equals(first[["source", "fold"]])
     assert again["current_predicted"].equals(first["candidate_predicted"])
     assert not again["promoted"].any() and file_states(tmp_path / "models") == promoted
+
+
+@pytest.fixture
+def trials_in_threes(monkeypatch):
+    """Made-up trials, of which none ends until three are under way."""
+    together = threading.Barrier(3, timeout=30)
+
+    def run_trial(*_):
+        together.wait()
+        return search.Trial(None, [1, 0, 0, 0, 1, 0, 0, 0, 1])
+
+    monkeypatch.setattr(Matrix, "trials_at_once", 3)
+    monkeypatch.setattr(search, "run_trial", run_trial)
+
+
+def test_ablation_runs_its_trials_side_by_side(matrix, trials_in_threes):
+    rows = search.ablate_blocks(matrix, ONE_ROUND, {NAMES[0]: "first", NAMES[1]: "second"}).collect()
+    assert [(row.block, row.features, row.change) for row in rows] == [("first", 1, 0), ("second", 1, 0)]
