@@ -236,3 +236,17 @@ def trials_in_threes(monkeypatch):
 def test_ablation_runs_its_trials_side_by_side(matrix, trials_in_threes):
     rows = search.ablate_blocks(matrix, ONE_ROUND, {NAMES[0]: "first", NAMES[1]: "second"}).collect()
     assert [(row.block, row.features, row.change) for row in rows] == [("first", 1, 0), ("second", 1, 0)]
+
+
+def test_groves_share_the_cores_and_the_budget_instead_of_thinning_the_partitions(spark, matrix, monkeypatch):
+    cores, groves, fit = spark.sparkContext.defaultParallelism, [], RandomForestClassifier.fit
+
+    def watched_fit(learner, rows):
+        groves.append((learner.getNumTrees(), rows.rdd.getNumPartitions()))
+        return fit(learner, rows)
+
+    monkeypatch.setattr("wakeline.models.matrix._ROWS_PER_PARTITION", (10, 200))
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched_fit)
+    a_tree_per_core = ForestSettings(trees=2, max_depth=2, node_budget=7 * cores)
+    assert forest_scores(matrix, a_tree_per_core).count() == 240
+    assert groves == [(1, 1)] * 2 * 3
