@@ -24,6 +24,7 @@ from wakeline.models.resumable import ResumableTraining
 from wakeline.models.retraining import ModelsInService
 from wakeline.models.store import load_models, save_models
 from wakeline.models.trees import LEAF
+from wakeline.operators.tracks import Tracks
 
 
 @pytest.fixture(scope="module")
@@ -250,3 +251,12 @@ def test_groves_share_the_cores_and_the_budget_instead_of_thinning_the_partition
     a_tree_per_core = ForestSettings(trees=2, max_depth=2, node_budget=7 * cores)
     assert forest_scores(matrix, a_tree_per_core).count() == 240
     assert groves == [(1, 1)] * 2 * 3
+
+
+def test_smoothers_are_tried_side_by_side(spark, matrix, trials_in_threes, monkeypatch):
+    monkeypatch.setattr(search, "SMOOTHERS", ["none", "median", "cubic"])
+    monkeypatch.setattr(search, "pack_model_inputs", lambda *_: ())
+    monkeypatch.setattr(Matrix, "of", lambda: matrix)
+    tracks = Tracks(["id"], ["id"], spark.range(1).withColumn("step", F.lit(1.0)))
+    rows = search.choose_smoother(lambda _: tracks, ONE_ROUND)[0].select("smoother", "is_best").collect()
+    assert rows == [("none", True), ("median", False), ("cubic", False)]
