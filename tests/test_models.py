@@ -25,6 +25,7 @@ from wakeline.models.retraining import ModelsInService
 from wakeline.models.store import load_models, save_models
 from wakeline.models.trees import LEAF
 from wakeline.operators.tracks import Tracks
+from wakeline.plans import training
 
 
 @pytest.fixture(scope="module")
@@ -260,3 +261,16 @@ def test_smoothers_are_tried_side_by_side(spark, matrix, trials_in_threes, monke
     tracks = Tracks(["id"], ["id"], spark.range(1).withColumn("step", F.lit(1.0)))
     rows = search.choose_smoother(lambda _: tracks, ONE_ROUND)[0].select("smoother", "is_best").collect()
     assert rows == [("none", True), ("median", False), ("cubic", False)]
+
+
+def test_the_ensemble_trains_its_boosters_side_by_side(spark, matrix, fitted, trials_in_threes, tmp_path, monkeypatch):
+    scores = fitted[0].score_matrix(matrix.rows).checkpoint()
+
+    def publish_boosting(own, recipe, model, output):
+        search.run_trial(own, recipe)
+        return training.publish_scores(scores, model, output)
+
+    monkeypatch.setattr(training, "model_inputs", lambda *_: (matrix.rows.drop("fold"), NAMES))
+    monkeypatch.setattr(training, "forest_scores", lambda *_: scores)
+    monkeypatch.setattr(training, "publish_boosting", publish_boosting)
+    assert training.stacked_gear_ensemble(spark, "unread", str(tmp_path)).count() == 240
