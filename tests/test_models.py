@@ -274,3 +274,8 @@ def test_the_ensemble_trains_its_boosters_side_by_side(spark, matrix, fitted, tr
     monkeypatch.setattr(training, "forest_scores", lambda *_: scores)
     monkeypatch.setattr(training, "publish_boosting", publish_boosting)
     assert training.stacked_gear_ensemble(spark, "unread", str(tmp_path)).count() == 240
+
+
+def test_tuning_tries_the_values_of_a_setting_side_by_side(matrix, trials_in_threes):
+    table, winner = search.tune_settings(matrix, ONE_ROUND, {"max_depth": (1, 2, 3)})
+    assert ([row.max_depth for row in table.collect()], winner) == ([2, 1, 3], ONE_ROUND)
