@@ -14,7 +14,7 @@ from wakeline.operators.tracks import Tracks
 from wakeline.plans.cleaning_sql import CLEAN_TRACKS
 from wakeline.plans.inputs import stacked_points
 from wakeline.session import MAX_GROUP_ROWS
-from wakeline.sources import track_store
+from wakeline.sources import batches, track_store
 from wakeline.sources.tables import read_published
 from wakeline.sources.track_store import IncompleteStore, TrackStore, travelled
 
@@ -108,3 +108,12 @@ def test_a_version_that_loses_rows_never_counts_and_a_rerun_completes_it(spark,
     assert read_published(spark, f"{tmp_path}/travelled").agg(F.sum("reports")).first()[0] == reports.count()
     finished = file_states(tmp_path)
     assert not store.compact() and file_states(tmp_path) == finished
+
+
+def test_deliveries_are_received_without_a_shuffle_or_a_sort(spark, tables, tmp_path, monkeypatch):
+    plans, write = [], batches.write_table
+    monkeypatch.setattr(batches, "write_table", lambda rows, *to: plans.append(physical_plan(rows)) or write(rows, *to))
+    store, reports = TrackStore(spark, str(tmp_path)), delivered(spark, tables)
+    store.receive(reports)
+    assert len(plans) == 1 and "REBALANCE" not in plans[0] and "Sort " not in plans[0]
+    assert_same_rows(store.deliveries.read().drop("batch"), reports)
