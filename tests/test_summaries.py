@@ -1,10 +1,14 @@
 """Track statistics and features against worked cases and against pandas."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.support import points, track
+from wakeline.functions import descriptions
 from wakeline.operators import profiles
 from wakeline.operators.cleaning import CleaningRules, clean_reports
 from wakeline.operators.features import FEATURES, HAND_PICKED, track_features
@@ -103,3 +107,17 @@ def test_pruning_keeps_the_first_copy_and_a_mirror_image(spark):
 @pytest.mark.parametrize("rows", [[], [([1.0, 2.0],)]])
 def test_under_two_tracks_have_no_correlations(spark, rows):
     assert np.isnan(correlation_matrix(small_table(spark, rows, "values array<double>"), ["a", "b"])).all()
+
+
+def test_describing_a_large_batch_takes_less_memory_than_one_copy_of_its_points(monkeypatch):
+    values, length = np.arange(2_000_000.0), 2000
+    points = pa.StructArray.from_arrays([values], ["x"])
+    batch = pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length), points)
+    monkeypatch.setattr(descriptions, "batched_function", lambda compute, _: compute)
+    tracemalloc.start()
+    try:
+        described, peak = descriptions.describe_points(batch, ["x"]), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < values.nbytes
+    np.testing.assert_array_equal(described.field("x").field("mean"), values.reshape(-1, length).mean(axis=1))
