@@ -115,3 +115,14 @@ def test_the_values_of_one_long_track_are_sorted_by_many_tasks_into_bounded_runs
     stored = runs.select("_values", F.input_file_name().alias("file")).orderBy("_run").collect()
     assert len({run.file for run in stored}) >= 4 and max(len(run["_values"]) for run in stored) <= GROUP_LIMIT
     assert [value for run in stored for value in run["_values"]] == sorted(row.value for row in counts.collect())
+
+
+@pytest.mark.parametrize("waves", [2, 6])
+def test_more_short_tracks_make_more_tasks_and_still_one_shuffle(spark, monkeypatch, waves):
+    monkeypatch.setattr("wakeline.operators.tracks._ROWS_PER_TASK", 1000)
+    rows = waves * 1000 * spark.sparkContext.defaultParallelism
+    tracks = Tracks.of(spark.range(rows).selectExpr("id DIV 4 AS vessel_id", "id AS seq")).numbered()
+    stepped = tracks.along(lambda own, window: own.withColumn("before", F.lag("pos").over(window)), reach=1).points
+    sizes = stepped.where("pos = seq % 4").rdd.glom().map(len).collect()
+    assert sum(sizes) == rows and max(sizes) < 1500
+    assert physical_plan(stepped).count("Exchange ") == 1
