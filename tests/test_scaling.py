@@ -10,6 +10,7 @@ from wakeline.operators import blocks, distributions
 from wakeline.operators.blocks import BLOCK, cut_into_blocks, is_at_home
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.ranking import with_dense_codes
+from wakeline.operators.thinning import Thinning, thin_to_limit
 from wakeline.operators.tracks import Tracks
 from wakeline.plans.features import feature_split_shift
 from wakeline.plans.fleet import approx_frequent_stops
@@ -126,3 +127,12 @@ def test_more_short_tracks_make_more_tasks_and_still_one_shuffle(spark, monkeypa
     sizes = stepped.where("pos = seq % 4").rdd.glom().map(len).collect()
     assert sum(sizes) == rows and max(sizes) < 1500
     assert physical_plan(stepped).count("Exchange ") == 1
+
+
+def test_repeated_thinning_spreads_short_tracks_over_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("wakeline.operators.tracks._ROWS_PER_TASK", 1000)
+    rows = 4000 * spark.sparkContext.defaultParallelism
+    tracks = Tracks.of(spark.range(rows).selectExpr("id DIV 4 AS vessel_id", "id AS seq"))
+    parts = thin_to_limit(tracks, Thinning(max_points=3)).select("seq", "pos", "passes").rdd.glom().collect()
+    assert sorted(tuple(row) for part in parts for row in part) == [(n, n % 4 - 1, 1) for n in range(rows) if n % 4]
+    assert max(map(len, parts)) < 1000
