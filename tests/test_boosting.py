@@ -76,12 +76,43 @@ def test_a_round_takes_a_fixed_number_of_jobs_and_neither_moves_nor_writes_bins_
 
         monkeypatch.setattr(boosting, "_measure", watched_measure)
         fit_folds(matrix, QUICK.with_boosting(patience=3))
-    to_prepare, to_part_seats, to_update_and_measure = 3, 2, 2
-    per_round = 3 * (to_prepare + to_part_seats + QUICK.boosting.max_depth) + to_update_and_measure
+    to_update_and_measure = 2
+    per_round = QUICK.boosting.max_depth + to_update_and_measure
     assert len(jobs) == 3 and np.diff(jobs).max() == per_round
     assert not any("bins" in rows.columns for rows in stored)
 
 
+def test_the_trees_depend_neither_on_the_partitions_nor_on_how_many_nodes_are_added_up_at_once(matrix, monkeypatch):
+    def trees():
+        recipe = SAMPLING.with_boosting(max_depth=4, min_leaf_tracks=2, round_limit=2)
+        return [[tree.fields() for own in fit.rounds for tree in own] for fit in fit_folds(matrix, recipe)[1]]
+
+    at_once = trees()
+    monkeypatch.setattr(Matrix, "parts_per_model", 3)
+    monkeypatch.setattr(tree_fitting, "_CELLS_AT_ONCE", 7 * 3 * 64)
+    assert trees() == at_once and max(len(tree["feature"]) for tree in at_once[0]) > 7
+
+
+def test_below_the_roots_at_most_half_of_the_tracks_are_added_up(matrix, monkeypatch):
+    counted, add_up = [], tree_fitting._histograms
+
+    def watched_histograms(tracks, wanted):
+        histograms = add_up(tracks, wanted)
+        counted.append(histograms[:, 0, 0].sum())
+        return histograms
+
+    monkeypatch.setattr(tree_fitting, "_histograms", watched_histograms)
+    fit_folds(matrix, QUICK.with_boosting(round_limit=1))
+    roots, children = counted
+    assert roots == len(CLASSES) * sum(sum(matrix.learned(fold)) for fold in range(3)) and 0 < children <= roots / 2
+
+
+def test_a_partition_holds_the_tracks_of_one_model(matrix):
+    with boosting._stored_bins(matrix, bin_edges(matrix, 8), [0, 2], 3) as bins:
+        held = bins.select(F.spark_partition_id(), "model").distinct().collect()
+    assert sorted(map(tuple, held)) == [(0, 0), (1, 0), (2, 0), (3, 2), (4, 2), (5, 2)]
+
+
 def test_a_stop_inside_the_folds_leads_to_the_same_log_and_models(spark, matrix, fitted, tmp_path, monkeypatch):
     def sit(sitting):
         return fit_folds(matrix, SAMPLING, SavedProgress(spark, str(tmp_path), sitting))
