@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from tests.small_fleet import NAMES, QUICK, by_vessel, fleet_matrix, model_scores, path_through
+from tests.small_fleet import NAMES, QUICK, by_vessel, fleet_matrix, model_scores, packed_table, path_through
 from tests.support import assert_same_rows, counting_jobs, physical_plan
 from wakeline.functions.gear import CLASSES, SCORES
 from wakeline.models import boosting, tree_fitting
@@ -23,6 +23,7 @@ from wakeline.models.progress import FoldFit, HeldOut, SavedProgress, Sitting, T
 from wakeline.models.recipe import ONE_AGAINST_REST
 from wakeline.models.tree_fitting import BoostingRound, drawn_features
 from wakeline.models.trees import LEAF, BoostedModel, Tree
+from wakeline.operators.features import FEATURES
 
 SAMPLING = QUICK.with_boosting(feature_share=0.5, row_share=0.8, round_limit=5, patience=3)
 
@@ -211,3 +212,14 @@ def test_scoring_walks_the_trees_without_an_interpreted_function(matrix, fitted)
     plan = physical_plan(fitted[0].score_matrix(matrix.rows))
     before_the_shuffle = plan.partition("Exchange hash")[2]
     assert "BroadcastHashJoin" in before_the_shuffle and "lambdafunction" not in before_the_shuffle
+
+
+def test_the_edges_of_many_features_are_found_without_sorting_their_values(spark, monkeypatch):
+    values, groups = np.random.default_rng(0).normal(size=(60, len(FEATURES))), []
+    wide = Matrix.of(packed_table(spark, [0, 1, 2] * 20, values), FEATURES, fold_count=2)
+    learned = np.stack(by_vessel(wide.rows.where("fold != 0"))["values"])
+    frame, collect = type(wide.rows), type(wide.rows).collect
+    monkeypatch.setattr(frame, "collect", lambda rows: groups.append(len(found := collect(rows))) or found)
+    edges = bin_edges(wide, 4)
+    assert max(groups) < int(spark.conf.get("spark.sql.objectHashAggregate.sortBased.fallbackThreshold"))
+    np.testing.assert_array_equal(edges[0], np.quantile(learned, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf").T)
