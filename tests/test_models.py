@@ -7,7 +7,6 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from tests.small_fleet import NAMES, ONE_ROUND, QUICK, by_vessel, fleet_matrix, held_out_f1, model_scores, packed_table
@@ -23,6 +22,7 @@ from wakeline.models.recipe import SHALLOW, load_recipe
 from wakeline.models.resumable import ResumableTraining
 from wakeline.models.retraining import ModelsInService
 from wakeline.models.store import load_models, save_models
+from wakeline.models.tree_fitting import fit_together
 from wakeline.models.trees import LEAF
 from wakeline.operators.tracks import Tracks
 from wakeline.plans import training
@@ -65,8 +65,8 @@ def test_a_model_never_learns_from_the_labels_or_values_of_the_fold_it_holds_out
 
 
 def test_boosting_fits_each_tree_once_and_only_until_the_patience_runs_out(matrix, monkeypatch):
-    fits, fit = [], DecisionTreeRegressor.fit
-    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda self, rows: fits.append(self) or fit(self, rows))
+    fits, fit = [], "wakeline.models.boosting.fit_together"
+    monkeypatch.setattr(fit, lambda rows, rounds: fits.extend(rounds) or fit_together(rows, rounds))
     (stalling,) = boost(matrix, replace(QUICK.boosting, learning_rate=1e-6, round_limit=1000, patience=2), [0])
     assert (len(stalling.curve), len(stalling.model.rounds), len(fits)) == (3, 1, 3)
     (improving,) = boost(matrix, replace(SHALLOW, max_depth=1, round_limit=5, patience=1), [0])
