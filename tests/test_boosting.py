@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.small_fleet import NAMES, QUICK, by_vessel, fleet_matrix, model_scores, packed_table, path_through
 from tests.support import assert_same_rows, counting_jobs, physical_plan
 from wakeline.functions.gear import CLASSES, SCORES
-from wakeline.models import boosting, tree_fitting
+from wakeline.models import boosting, track_blocks, tree_fitting
 from wakeline.models.bins import bin_edges, with_bins
 from wakeline.models.boosting import fit_folds
 from wakeline.models.fold_models import FoldModels
@@ -108,6 +108,23 @@ def test_below_the_roots_at_most_half_of_the_tracks_are_added_up(matrix, monkeyp
     assert roots == len(CLASSES) * sum(sum(matrix.learned(fold)) for fold in range(3)) and 0 < children <= roots / 2
 
 
+@pytest.mark.parametrize(("unmerged", "bin_count"), [(100, 64), (1, 300)], ids=["collected", "merged"])
+def test_many_tracks_are_added_up_in_blocks_and_give_the_same_trees(spark, matrix, monkeypatch, unmerged, bin_count):
+    def trees():
+        recipe = SAMPLING.with_boosting(max_depth=4, min_leaf_tracks=2, round_limit=2, bin_count=bin_count)
+        return [[tree.fields() for own in fit.rounds for tree in own] for fit in fit_folds(matrix, recipe)[1]]
+
+    by_cell, plans, pack = trees(), [], tree_fitting.cached_blocks
+    monkeypatch.setattr(Matrix, "parts_per_model", 2)
+    monkeypatch.setitem(boosting._ROUND_SETTINGS, "spark.sql.execution.arrow.maxRecordsPerBatch", "17")
+    monkeypatch.setattr(track_blocks, "_MOST_UNMERGED_PARTITIONS", unmerged)
+    monkeypatch.setattr(tree_fitting, "_FEWEST_TRACKS_IN_BLOCKS", 1)
+    monkeypatch.setattr(tree_fitting, "_seated_rows", lambda *_: pytest.fail("Tracks were grouped by cell"))
+    monkeypatch.setattr(tree_fitting, "cached_blocks", lambda rows, n: plans.append(physical_plan(rows)) or pack(rows, n))
+    assert trees() == by_cell and len(plans) == 2
+    assert not any("Exchange" in plan.partition("InMemoryRelation")[0] for plan in plans)
+
+
 def test_a_partition_holds_the_tracks_of_one_model(matrix):
     with boosting._stored_bins(matrix, bin_edges(matrix, 8), [0, 2], 3) as bins:
         held = bins.select(F.spark_partition_id(), "model").distinct().collect()
