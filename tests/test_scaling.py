@@ -136,3 +136,14 @@ def test_repeated_thinning_spreads_short_tracks_over_tasks_of_bounded_size(spark
     parts = thin_to_limit(tracks, Thinning(max_points=3)).select("seq", "pos", "passes").rdd.glom().collect()
     assert sorted(tuple(row) for part in parts for row in part) == [(n, n % 4 - 1, 1) for n in range(rows) if n % 4]
     assert max(map(len, parts)) < 1000
+
+
+def test_repeated_thinning_spreads_a_long_track_over_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("wakeline.operators.tracks._ROWS_PER_TASK", 1000)
+    rows = 4000 * spark.sparkContext.defaultParallelism
+    with overriding(spark, {MAX_GROUP_ROWS: 100}):
+        tracks = Tracks.of(spark.range(rows).selectExpr("0L AS vessel_id", "id AS seq"))
+        parts = thin_to_limit(tracks, Thinning(max_points=rows - 1)).select("seq", "pos").rdd.glom().collect()
+    kept = [(seq, pos) for pos, seq in enumerate(n for n in range(rows) if n % 5)]
+    assert sorted(tuple(row) for part in parts for row in part) == kept
+    assert max(map(len, parts)) < 2000
