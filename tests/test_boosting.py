@@ -121,10 +121,35 @@ def test_many_tracks_are_added_up_in_blocks_and_give_the_same_trees(spark, matri
     monkeypatch.setattr(tree_fitting, "_FEWEST_TRACKS_IN_BLOCKS", 1)
     monkeypatch.setattr(tree_fitting, "_seated_rows", lambda *_: pytest.fail("Tracks were grouped by cell"))
     monkeypatch.setattr(tree_fitting, "cached_blocks", lambda rows, n: plans.append(physical_plan(rows)) or pack(rows, n))
-    assert trees() == by_cell and len(plans) == 2
+    assert trees() == by_cell and len(plans) == 1
     assert not any("Exchange" in plan.partition("InMemoryRelation")[0] for plan in plans)
 
 
+def test_blocks_last_many_rounds_and_are_packed_anew_from_saved_log_odds(spark, matrix, fitted, tmp_path, monkeypatch):
+    def sit(sitting):
+        return fit_folds(matrix, SAMPLING, SavedProgress(spark, str(tmp_path), sitting))
+
+    packings, pack = [], tree_fitting.cached_blocks
+    monkeypatch.setattr(tree_fitting, "_FEWEST_TRACKS_IN_BLOCKS", 1)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_PACKING", 2)
+    monkeypatch.setattr(tree_fitting, "cached_blocks", lambda *given: packings.append(given) or pack(*given))
+    with pytest.raises(TrainingPaused):
+        sit(Sitting(pause_after=3))
+    assert len(packings) == 2
+    models, fits = sit(Sitting())
+    assert models.as_table(spark).collect() == fitted[0].as_table(spark).collect()
+    for fit, in_rows in zip(fits, fitted[1], strict=True):
+        assert [own.confusion for own in fit.curve] == [own.confusion for own in in_rows.curve]
+        np.testing.assert_allclose(*([own.log_loss for own in each.curve] for each in (fit, in_rows)))
+
+
+def test_blocks_draw_tracks_by_the_hash_that_spark_gives(spark):
+    ids = np.array([-(2**63), -1, 0, 7, 2**63 - 1])
+    rows = spark.range(1).select(F.explode(F.lit(ids.tolist())).alias("id"))
+    seeds, hashes = zip(*rows.selectExpr("xxhash64('salt')", "xxhash64('salt', id)").collect())
+    assert tuple(track_blocks._xxhash64(seeds[0], ids).view(np.int64)) == hashes
+
+
 def test_a_partition_holds_the_tracks_of_one_model(matrix):
     with boosting._stored_bins(matrix, bin_edges(matrix, 8), [0, 2], 3) as bins:
         held = bins.select(F.spark_partition_id(), "model").distinct().collect()
