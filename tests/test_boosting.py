@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -143,6 +144,15 @@ def test_blocks_last_many_rounds_and_are_packed_anew_from_saved_log_odds(spark,
         np.testing.assert_allclose(*([own.log_loss for own in each.curve] for each in (fit, in_rows)))
 
 
+def test_a_fleet_of_a_few_hundred_plans_and_stores_nothing_from_round_to_round(spark, monkeypatch):
+    stored, store = [], boosting.cut_lineage
+    monkeypatch.setattr(boosting, "cut_lineage", lambda rows: stored.append(rows) or store(rows))
+    monkeypatch.setattr(tree_fitting, "_seated_rows", lambda *_: pytest.fail("Tracks were grouped by cell"))
+    _, fits = fit_folds(fleet_matrix(spark, labelled=330), QUICK.with_boosting(patience=3))
+    assert [len(fit.rounds) for fit in fits] == [3, 3, 3] and len(stored) == 1
+    assert min(fit.best.merit("macro_f1") for fit in fits) > 0.8
+
+
 def test_blocks_draw_tracks_by_the_hash_that_spark_gives(spark):
     ids = np.array([-(2**63), -1, 0, 7, 2**63 - 1])
     rows = spark.range(1).select(F.explode(F.lit(ids.tolist())).alias("id"))
@@ -150,6 +160,17 @@ def test_blocks_draw_tracks_by_the_hash_that_spark_gives(spark):
     assert tuple(track_blocks._xxhash64(seeds[0], ids).view(np.int64)) == hashes
 
 
+@pytest.mark.parametrize(("cores", "parts"), [(8, [3, 3, 11]), (12, [2, 2, 12]), (100, [20, 20, 20])])
+def test_a_growing_fleet_sends_more_histograms_only_once_its_partitions_are_full(monkeypatch, cores, parts):
+    rows = SimpleNamespace(sparkSession=SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores)))
+
+    def parts_for(tracks):
+        monkeypatch.setattr(Matrix, "sizes", {(0, 0): tracks})
+        return Matrix(rows, NAMES).parts_per_model
+
+    assert [parts_for(tracks) for tracks in (350_000, 2_100_000, 20_000_000)] == parts
+
+
 def test_a_partition_holds_the_tracks_of_one_model(matrix):
     with boosting._stored_bins(matrix, bin_edges(matrix, 8), [0, 2], 3) as bins:
         held = bins.select(F.spark_partition_id(), "model").distinct().collect()
